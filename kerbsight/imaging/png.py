@@ -1,0 +1,94 @@
+"""Decoding of the 8-bit, non-interlaced PNG files that the cameras send."""
+
+import struct
+import zlib
+
+import numpy as np
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+
+# Samples per pixel of each colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
+_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_PALETTE = 3
+_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+
+# A header may claim any size; one this large is damage or malice, and would exhaust a worker's memory.
+_MAX_PIXELS = 1 << 28
+
+
+class BrokenImage(ValueError):
+    """The bytes are not an image that decodes completely."""
+
+
+def _chunks(data: bytes) -> dict[bytes, list[bytes]]:
+    if not data.startswith(SIGNATURE):
+        raise BrokenImage("not a PNG file")
+    chunks: dict[bytes, list[bytes]] = {}
+    start = len(SIGNATURE)
+    while b"IEND" not in chunks:
+        end = start + 8 + int.from_bytes(data[start : start + 4], "big")
+        if end + 4 > len(data):
+            raise BrokenImage("the file is cut off")
+        if zlib.crc32(data[start + 4 : end]) != int.from_bytes(data[end : end + 4], "big"):
+            raise BrokenImage("a checksum is wrong")
+        chunks.setdefault(data[start + 4 : start + 8], []).append(data[start + 8 : end])
+        start = end + 4
+    return chunks
+
+
+def _unfilter_by_diagonals(filters: np.ndarray, deltas: np.ndarray) -> np.ndarray:
+    """Undo any mix of row filters. The pixels of one anti-diagonal depend only on earlier diagonals."""
+    height, width, channels = deltas.shape
+    padded = np.zeros((height + 1, width + 1, channels), np.int16)
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x = diagonal - y
+        left, up, corner = padded[y + 1, x], padded[y, x + 1], padded[y, x]
+        nearest = np.abs([up - corner, left - corner, left + up - 2 * corner]).argmin(axis=0)
+        predictions = (0, left, up, (left + up) >> 1, np.choose(nearest, (left, up, corner)))
+        padded[y + 1, x + 1] = (deltas[y, x] + np.choose(filters[y, None], predictions)) & 255
+    return padded[1:, 1:].astype(np.uint8)
+
+
+def _unfilter(filters: np.ndarray, deltas: np.ndarray) -> np.ndarray:
+    hardest = filters.max()
+    if hardest == _NONE:
+        return deltas
+    if hardest > _PAETH:
+        raise BrokenImage("unknown row filter")
+    if hardest >= _AVERAGE:
+        return _unfilter_by_diagonals(filters, deltas)
+    samples = np.where((filters == _SUB)[:, None, None], deltas.cumsum(axis=1, dtype=np.uint8), deltas)
+    for above in np.flatnonzero(filters[1:] == _UP):
+        samples[above + 1] += samples[above]
+    return samples
+
+
+def decode_png(data: bytes) -> np.ndarray:
+    """The stored pixels as a height x width x RGB array. Grey is copied to all channels and alpha is dropped."""
+    chunks = _chunks(data)
+    try:
+        width, height, depth, colour, *methods = struct.unpack(">IIBBBBB", chunks[b"IHDR"][0])
+        if depth != 8 or colour not in _CHANNELS or any(methods) or not 0 < width * height <= _MAX_PIXELS:
+            raise BrokenImage("not an 8-bit, non-interlaced image of a plausible size")
+        channels = _CHANNELS[colour]
+        size = height * (1 + width * channels)
+        inflater = zlib.decompressobj()
+        raw = inflater.decompress(b"".join(chunks[b"IDAT"]), size + 1)
+        if len(raw) != size or not inflater.eof:
+            raise BrokenImage("the pixel data does not fit the image size")
+        rows = np.frombuffer(raw, np.uint8).reshape(height, -1)
+        samples = _unfilter(rows[:, 0], rows[:, 1:].reshape(height, width, channels))
+        if colour == _PALETTE:
+            return np.array(list(struct.iter_unpack("BBB", chunks[b"PLTE"][0])), np.uint8)[samples[..., 0]]
+    except (LookupError, struct.error, zlib.error) as error:
+        raise BrokenImage("a chunk is missing or damaged") from error
+    return samples[..., :3] if channels >= 3 else samples[..., :1].repeat(3, axis=2)
+
+
+def try_decode(data: bytes | None) -> np.ndarray | None:
+    """Like :func:`decode_png`, with None for a missing or broken image."""
+    try:
+        return decode_png(data) if data else None
+    except BrokenImage:
+        return None

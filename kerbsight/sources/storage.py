@@ -1,0 +1,51 @@
+"""Single small files and folder listings, on any file system that Spark is configured for."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path in a Hadoop file system, for manifests, markers and other small files. Not for use inside tasks."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._text = path.rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self._text}/{name}")
+
+    def __str__(self) -> str:
+        return self._text
+
+    def absolute(self) -> str:
+        """The path as tasks and outside tools need it: a full URI, or a plain path on a mounted file system."""
+        return self._system.makeQualified(self._path).toString().removeprefix("file:")
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._system.exists(self._path)
+
+    def size(self) -> int:
+        """The length of the file in bytes."""
+        return self._system.getFileStatus(self._path).getLen()
+
+    def names(self) -> list[str]:
+        """The sorted entries of the folder; none if it does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path)) if self.exists() else []
+
+    def make_folder(self) -> None:
+        """Create the folder and any missing parents."""
+        self._system.mkdirs(self._path)
+
+    def write_text(self, text: str) -> None:
+        """Create or replace the file."""
+        stream = self._system.create(self._path, True)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def discard(self) -> None:
+        """Remove a scratch folder. Only for folders that the caller has itself just written."""
+        self._system.delete(self._path, True)
