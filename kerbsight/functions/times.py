@@ -47,6 +47,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period(time, DAY).cast("int"))
 
 
+def date_and_hour(time: Column | str) -> dict[str, Column]:
+    """The columns ``date`` and ``hour`` (since 1970), by which a stored history is looked up."""
+    return {"date": utc_date(time), "hour": period(time, HOUR)}
+
+
 def utc_hour(time: Column | str) -> Column:
     """The hour of the UTC day, 0-23."""
     return F.pmod(period(time, HOUR), 24).cast("int")

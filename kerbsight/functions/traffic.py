@@ -10,13 +10,14 @@ from kerbsight.settings import CLASS_IDS, DEFAULT_RULES, MonitorRules
 ALERTS = {"JAMMED": "Jammed!", "CROWDED": "Crowded!", "ERROR": "Invalid frame"}
 
 
-def _boxed_of_class(objects: Column | str, class_id: Column) -> Column:
-    return F.coalesce(F.filter(objects, lambda item: (item["class_id"] == class_id) & has_box(item)), F.array())
+def boxed_classes(objects: Column | str) -> Column:
+    """The class ids of the objects that have a box."""
+    return F.coalesce(F.filter(objects, has_box)["class_id"], F.array())
 
 
-def class_counts(objects: Column | str) -> Column:
-    """The number of boxes of each known class, as an array indexed by class id."""
-    return F.transform(F.lit(list(CLASS_IDS)), lambda class_id: F.array_size(_boxed_of_class(objects, class_id)))
+def class_count(classes: Column | str, class_id: int) -> Column:
+    """How often a class occurs among :func:`boxed_classes`."""
+    return F.array_size(classes) - F.array_size(F.array_remove(classes, class_id))
 
 
 def class_centres(objects: Column | str) -> Column:
@@ -26,7 +27,10 @@ def class_centres(objects: Column | str) -> Column:
         bbox = item["bbox"]
         return F.struct(whole_pixels(bbox, 0).alias("cx"), whole_pixels(bbox, 1).alias("cy"))
 
-    return F.transform(F.lit(list(CLASS_IDS)), lambda class_id: F.transform(_boxed_of_class(objects, class_id), centre))
+    def centres(class_id: Column) -> Column:
+        return F.transform(F.filter(objects, lambda item: (item["class_id"] == class_id) & has_box(item)), centre)
+
+    return F.transform(F.lit(list(CLASS_IDS)), centres)
 
 
 def covered_pixels(objects: Column | str) -> Column:

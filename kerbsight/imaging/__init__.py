@@ -1 +1 @@
-"""Small NumPy helpers that run inside tasks, on one image or one batch of images at a time."""
+"""Small NumPy helpers that run inside tasks, on one batch of images or outlines at a time."""

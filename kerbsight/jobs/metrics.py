@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from kerbsight.functions import times
 from kerbsight.functions.text import image_bytes, safe_name
+from kerbsight.imaging.detectors import DetectorLoader
 from kerbsight.operators import reports
-from kerbsight.operators.detections import boxes_or_labels, measure_boxes, usable_boxes
+from kerbsight.operators.detections import boxes_or_labels, found_or_labels, measure_boxes, usable_boxes
 from kerbsight.operators.execution import pinned, spread
 from kerbsight.operators.geometry import road_lookup
 from kerbsight.operators.heatmaps import position_heatmap
-from kerbsight.operators.images import with_image_facts
+from kerbsight.operators.images import in_full_frame, with_detections, with_image_facts
 from kerbsight.operators.messages import RECORD_KEY, parse_frames
 from kerbsight.operators.monitor import timed_frames, with_event_time
+from kerbsight.operators.tracking import with_track_ids
 from kerbsight.session import run_together
 from kerbsight.settings import REPORT_CLASSES
 from kerbsight.sources.documents import DocumentStore
@@ -123,9 +125,23 @@ def store_reports(detections: DataFrame, output: Warehouse) -> None:
     )
 
 
+def _checked_frames(records: DataFrame, load_detector: DetectorLoader | None) -> DataFrame:
+    """The records without their images: each with the ``fault`` that rules it out and, given a detector, its ``boxes``."""
+    parsed = with_event_time(parse_frames(spread(records), with_image=True))
+    kept = [*RECORD_KEY, "camera_id", "event_time", "objects"]
+    frames = parsed.select(*kept, "corrupt", image_bytes(F.col("image")).alias("image"))
+    image_fault = F.expr("CASE image_status WHEN 'missing' THEN 'no_image' WHEN 'broken' THEN 'bad_image' END")
+    fault = F.coalesce(F.expr("if(corrupt, 'corrupt', NULL)"), _frame_fault(), image_fault)
+    if load_detector is None:
+        return with_image_facts(frames).select(*kept, fault.alias("fault"))
+    fault = F.coalesce(fault, F.expr("if(error IS NULL, NULL, 'detector_failed')"))
+    detected = in_full_frame(with_detections(frames, load_detector))
+    return detected.select(*kept, fault.alias("fault"), F.col("found").alias("boxes"))
+
+
 def run_batch_metrics(
     records: DataFrame,
-    detector_boxes: DataFrame,
+    detector: DetectorLoader | DataFrame,
     cameras: DataFrame,
     geometry: DataFrame,
     output: Warehouse,
@@ -133,21 +149,18 @@ def run_batch_metrics(
 ) -> DataFrame:
     """Run the whole analysis over topic records and return the stored daily summary.
 
-    Images are read once, where they lie, and never shuffled or stored. Without detections nothing is written.
+    ``detector`` is either a detector to run, whose boxes are then tracked, or the ``detector_boxes`` that an outside
+    one reported. Images are read once, where they lie, and never stored. Without detections nothing is written.
     """
-
-    def checked_frames() -> DataFrame:
-        frames = parse_frames(spread(records), with_image=True).withColumn("image", image_bytes(F.col("image")))
-        fault = F.coalesce(
-            F.expr("if(corrupt, 'corrupt', NULL)"),
-            _frame_fault(),
-            F.expr("CASE image_status WHEN 'missing' THEN 'no_image' WHEN 'broken' THEN 'bad_image' END"),
-        )
-        checked = with_image_facts(with_event_time(frames.drop("msg_key", "msg_value")))
-        return pinned(checked.select(*RECORD_KEY, "camera_id", "event_time", "objects", fault.alias("fault")))
-
-    frames, roads = run_together(output.spark, checked_frames, lambda: road_lookup(cameras, geometry))
-    boxes = boxes_or_labels(frames.where("fault IS NULL"), usable_boxes(detector_boxes), RECORD_KEY)
+    load_detector = None if isinstance(detector, DataFrame) else detector
+    frames, roads = run_together(
+        output.spark, lambda: pinned(_checked_frames(records, load_detector)), lambda: road_lookup(cameras, geometry)
+    )
+    sound = frames.where("fault IS NULL")
+    if load_detector:
+        boxes = found_or_labels(with_track_ids(sound, RECORD_KEY), RECORD_KEY)
+    else:
+        boxes = boxes_or_labels(sound, usable_boxes(detector), RECORD_KEY)
     detections = pinned(measure_boxes(boxes, roads, RECORD_KEY))
     if detections.isEmpty():
         return output.read(DAILY_SUMMARY).limit(0)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from kerbsight.functions import times
 from kerbsight.operators.detections import track_summaries, usable_boxes
-from kerbsight.operators.execution import in_hours_of
 from kerbsight.operators.reports import DAY_KEY
 from kerbsight.operators.sketches import vehicle_sketches
 from kerbsight.sources.warehouse import Table, Warehouse
@@ -55,10 +54,10 @@ def _minute_totals(boxes: DataFrame) -> DataFrame:
 
 
 def _with_revised_minutes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    kept = "map_filter(coalesce(minutes, map()), (minute, totals) -> NOT map_contains_key(revised, minute))"
-    revised = (
-        changes.join(stored.select(*DAY_KEY, "minutes"), DAY_KEY, "left")
-        .selectExpr(*DAY_KEY, f"map_concat({kept}, revised) AS minutes")
+    latest = "map_zip_with(minutes, revised, (minute, old, new) -> coalesce(new, old))"
+    return (
+        changes.join(stored, DAY_KEY, "full")
+        .selectExpr(*DAY_KEY, f"coalesce({latest}, revised, minutes) AS minutes")
         .selectExpr("*", "aggregate(map_values(minutes).boxes, 0L, (sum, boxes) -> sum + boxes) AS detections")
         .selectExpr(
             "*",
@@ -67,7 +66,6 @@ def _with_revised_minutes(stored: DataFrame, changes: DataFrame) -> DataFrame:
             "array_max(map_values(minutes).last_box_id) AS last_box_id",
         )
     )
-    return stored.join(changes, DAY_KEY, "left_anti").unionByName(revised)
 
 
 def apply_increment(detector_boxes: DataFrame, name: str, output: Warehouse) -> None:
@@ -76,18 +74,11 @@ def apply_increment(detector_boxes: DataFrame, name: str, output: Warehouse) ->
     The touched camera-minutes are recomputed from all their loaded boxes, each ``box_id`` once. Applying an increment
     again, under any name, therefore changes nothing, and is also how a stopped run is resumed.
     """
-    boxes = usable_boxes(detector_boxes).withColumns(
-        {"date": times.utc_date("timestamp"), "hour": times.period("timestamp", times.HOUR)}
-    )
+    boxes = usable_boxes(detector_boxes).withColumns(times.date_and_hour("timestamp"))
     output.append(LOADED_BOXES, boxes, name)
-    touched = (
-        output.read(LOADED_BOXES)
-        .where(in_hours_of(boxes, "timestamp"))
-        .join(boxes.select(*_MINUTE_KEY).distinct(), _MINUTE_KEY, "left_semi")
-        .repartition(*_MINUTE_KEY)
-        .drop("batch")
-        .distinct()
-    )
+    nearby = output.read_near(LOADED_BOXES, boxes, "hour")
+    minutes = nearby.where(F.col("batch") == name).select(*_MINUTE_KEY).distinct()
+    touched = nearby.join(minutes, _MINUTE_KEY, "left_semi").drop("batch").repartition(*_MINUTE_KEY).distinct()
     output.merge(DAILY_TOTALS, _minute_totals(touched), _with_revised_minutes)
 
 

@@ -7,13 +7,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.imaging.png import try_decode
 from kerbsight.operators.archive import ARCHIVE_KEY, sound_records
 from kerbsight.operators.dataset import HOLDOUT
 from kerbsight.operators.execution import lookup
+from kerbsight.operators.ordered import first_rows
 from kerbsight.settings import CLASS_IDS
 from kerbsight.sources.warehouse import Table
 
@@ -30,8 +31,7 @@ def with_held_out(archive: DataFrame, most: int = HOLDOUT, one_in: int = 5) -> D
     """Add ``held_out``: true for the first fifth of each camera's records by image id, but no more than ``most``."""
     quotas = archive.groupBy("camera_id").agg(F.ceil(F.count("*") / one_in).alias("quota"))
     borders = (
-        archive.select(*ARCHIVE_KEY, F.row_number().over(Window.partitionBy("camera_id").orderBy("image_id")).alias("rank"))
-        .where(F.col("rank") <= most)
+        first_rows(archive.select(*ARCHIVE_KEY), ["camera_id"], ["image_id"], most)
         .join(quotas, "camera_id")
         .where("rank <= quota")
         .groupBy("camera_id")

@@ -1,13 +1,13 @@
 """Checks on what reached the topic: who sends, how it is routed, and what came late, twice or never."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.functions import times
 from kerbsight.functions.cameras import camera_partition
 from kerbsight.functions.numbers import total
-from kerbsight.operators.ordered import balanced_chunks, counter_chunks, with_earlier
 from kerbsight.operators.monitor import timed_frames
+from kerbsight.operators.ordered import counter_chunks, with_balanced_chunk, with_earlier
 from kerbsight.settings import TOPIC_PARTITIONS
 
 
@@ -41,7 +41,7 @@ def partition_load(records: DataFrame, partitions: int = TOPIC_PARTITIONS) -> Da
             total("bytes").alias("value_bytes"),
             total(F.when(proper != F.col("topic_partition"), F.col("sent"))).alias("misrouted"),
         )
-        .withColumn("record_share", F.col("records") / F.sum("records").over(Window.partitionBy()))
+        .withColumn("record_share", F.col("records") / records.agg(F.count("*")).scalar())
         .select("topic_partition", "records", "record_share", "cameras", "value_bytes", "misrouted")
     )
 
@@ -86,13 +86,9 @@ def delivery_audit(sends: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def late_frame_report(frames: DataFrame, stale_seconds: float = 20.0) -> DataFrame:
     """Per camera, how many frames arrived after a newer one, and how far behind it they were."""
-    arrivals = with_earlier(
-        timed_frames(frames).select("camera_id", "frame_id", "event_time"),
-        ["camera_id"],
-        ["frame_id"],
-        balanced_chunks(frames, ["camera_id", "frame_id"]),
-        newest=(F.max, F.col("event_time")),
-    )
+    timed = timed_frames(frames).select("camera_id", "frame_id", "event_time")
+    chunked = with_balanced_chunk(timed, ["camera_id", "frame_id"], like=frames)
+    arrivals = with_earlier(chunked, ["camera_id"], ["frame_id"], F.col("chunk"), newest=(F.max, F.col("event_time")))
     lateness = F.when(F.expr("event_time < newest"), times.seconds_between("event_time", "newest"))
     return arrivals.groupBy("camera_id").agg(
         F.count("*").alias("timed_frames"),

@@ -130,21 +130,31 @@ def label_boxes(objects: Column | str) -> Column:
     return F.when(complete, F.transform(objects, as_box))
 
 
+def _detected_or_labels(frames: DataFrame, detected: Column, keys: Sequence[str]) -> DataFrame:
+    """One row per box in ``detected`` or, for a frame where that is null, per label."""
+    return frames.select(*keys, *FRAME_KEY, F.inline(F.coalesce(detected, label_boxes("objects")))).select(
+        *keys, "object_idx", *FRAME_KEY, "source", "class_id", "track_id", "corners.*"
+    )
+
+
 def boxes_or_labels(frames: DataFrame, boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each frame's boxes: the detector's for that camera and time, or the frame's labels if the detector has none.
+    """Each frame's boxes: an outside detector's for that camera and time, or the frame's labels if it has none.
 
     ``frames`` has its ``keys``, ``camera_id``, ``event_time`` and ``objects``.
     """
-    in_frame = Window.partitionBy(*FRAME_KEY).orderBy("box_id")
-    detected = boxes.withColumn("object_idx", F.row_number().over(in_frame) - 1).selectExpr(
-        *FRAME_KEY, "struct(object_idx, 'detector' AS source, class_id, track_id, struct(x1, y1, x2, y2) AS corners) AS box"
-    )
-    return (
-        frames.select(*keys, "camera_id", F.col("event_time").alias("timestamp"), "objects")
-        .join(detected, FRAME_KEY, "left")
-        .select(*keys, *FRAME_KEY, F.inline(F.when(F.isnotnull("box"), F.array("box")).otherwise(label_boxes("objects"))))
-        .select(*keys, "object_idx", *FRAME_KEY, "source", "class_id", "track_id", "corners.*")
-    )
+    in_frame = Window.partitionBy("timestamp", "camera_id").orderBy("box_id")
+    box = "struct(object_idx, 'detector' AS source, class_id, track_id, struct(x1, y1, x2, y2) AS corners) AS box"
+    detected = boxes.withColumn("object_idx", F.row_number().over(in_frame) - 1).selectExpr(*FRAME_KEY, box)
+    paired = frames.withColumnRenamed("event_time", "timestamp").join(detected, ["timestamp", "camera_id"], "left")
+    return _detected_or_labels(paired, F.expr("if(box IS NULL, NULL, array(box))"), keys)
+
+
+def found_or_labels(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`boxes_or_labels`, for frames that hold the detector's ``boxes`` and their ``track_ids`` themselves."""
+    detected = """if(size(boxes) = 0, NULL, transform(boxes, (box, i) -> struct(
+        i AS object_idx, 'detector' AS source, box.class_id, track_ids[i] AS track_id,
+        struct(box.x1, box.y1, box.x2, box.y2) AS corners)))"""
+    return _detected_or_labels(frames.withColumnRenamed("event_time", "timestamp"), F.expr(detected), keys)
 
 
 def measure_boxes(boxes: DataFrame, roads: DataFrame, keys: Sequence[str]) -> DataFrame:

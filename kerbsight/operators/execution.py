@@ -4,15 +4,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kerbsight.functions import times
 from kerbsight.session import shared_folder
 from kerbsight.sources.storage import Location
 
 BROADCAST_LIMIT_BYTES = 64 << 20
-_FULL_SPLIT_BYTES = 128 << 20
 _LEAST_TASK_BYTES = 96 << 10
 
 
@@ -37,24 +35,24 @@ def lookup(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFra
 
     Beyond the limit it carries no hint, and adaptive execution shuffles the join and splits its hot keys.
     """
-    rows = pinned(rows)
-    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    measured = Observation()
+    rows = pinned(rows.observe(measured, F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0) AS bytes")))
+    return F.broadcast(rows) if measured.get["bytes"] <= limit_bytes else rows
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan of a few small files among all cores, ahead of costly work per row.
+    """Share a Parquet scan among all cores, ahead of costly work per row, if it has too few row groups to occupy them.
 
-    An input with enough files or bytes to keep the cores busy by itself is never shuffled.
+    An input of any real size has enough row groups, and is never shuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) >= cores:
+    paths = rows.inputFiles()
+    if len(paths) * 2 >= cores or not all(path.endswith(".parquet") for path in paths):
         return rows
-    size = sum(Location(spark, unquote(file)).size() for file in files)
-    tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks) if len(files) < tasks and size < cores * _FULL_SPLIT_BYTES else rows
+    files = [Location(spark, unquote(path)) for path in paths]
+    tasks = min(cores, sum(file.size() for file in files) // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if sum(file.row_groups() for file in files) * 2 < tasks else rows
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -63,16 +61,3 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     A filter on an ordinary derived column is pushed below it and repeats its expression; it cannot pass a generator.
     """
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
-
-
-def in_hours_of(rows: DataFrame, time: str, reach_seconds: int = 0) -> Column:
-    """A filter on ``date`` and ``hour`` (since 1970) that prunes a stored table to the times of ``rows``.
-
-    ``reach_seconds`` widens each time in both directions. Only the distinct hours leave the executors.
-    """
-    first, last = (F.floor((F.unix_seconds(time) + shift) / times.HOUR) for shift in (-reach_seconds, reach_seconds))
-    hours = rows.select(F.explode(F.sequence(first, last)).alias("hour")).agg(F.collect_set("hour")).first()[0]
-    if not hours:
-        return F.lit(False)
-    dates = [f"date_from_unix_date({day})" for day in sorted({hour // 24 for hour in hours})]
-    return F.expr(f"date IN ({', '.join(dates)}) AND hour IN ({', '.join(map(str, sorted(hours)))})")

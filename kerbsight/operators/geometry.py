@@ -4,11 +4,15 @@ There are two measures of a road. The live monitor counts the pixels under the s
 reports use the exact area of the union of all polygons, whatever their labels.
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbsight.functions.boxes import CORNERS
 from kerbsight.functions.numbers import are_finite
 from kerbsight.functions.text import json_object
+from kerbsight.imaging import polygons
 from kerbsight.operators.execution import lookup, with_computed
 from kerbsight.settings import FRAME_HEIGHT, FRAME_WIDTH
 
@@ -22,45 +26,11 @@ DEFAULT_ROAD_AREA = 1.0
 # Overlaps smaller than this, in square pixels, are rounding noise.
 LEAST_OVERLAP = 0.001
 
-# The edges of the closed outline through `points`, each from (xa, ya) to (xb, yb).
-_EDGES = """
-    transform(points, (p, i) -> struct(
-        p[0] AS xa, p[1] AS ya, points[(i + 1) % size(points)][0] AS xb, points[(i + 1) % size(points)][1] AS yb))
-"""
-
-# The x of every vertex in `edges` and of every point where two of them cross, in ascending order.
-_CUTS = """
-    array_sort(array_distinct(flatten(transform(edges, a -> concat(
-        array(a.left, a.right),
-        filter(
-            transform(
-                filter(edges, b -> a.slope < b.slope AND a.left < b.right AND b.left < a.right),
-                b -> struct(
-                    a.left + (b.y + b.slope * (a.left - b.left) - a.y) / (a.slope - b.slope) AS x,
-                    greatest(a.left, b.left) AS left, least(a.right, b.right) AS right)),
-            crossing -> crossing.left < crossing.x AND crossing.x < crossing.right).x)))))
-"""
-
-# The area shared by the box (_left, _top, _right, _height) and the road enclosed by `borders`. Every border adds, with
-# its sign, the part of the box above it: its width within the box times its mean depth, clamped to the box's height.
-_OVERLAP = """
+# Twice the signed area of the closed outline through `points`.
+_SHOELACE = """
     aggregate(
-        transform(
-            filter(borders, b -> b.left < _right AND b.right > _left AND b.lowest > _top),
-            b -> struct(
-                b.sign * (least(b.right, _right) - greatest(b.left, _left)) AS width,
-                b.y - _top + b.slope * (greatest(b.left, _left) - b.left) AS near,
-                b.y - _top + b.slope * (least(b.right, _right) - b.left) AS far)),
-        0D,
-        (area, s) -> area + s.width * CASE
-            WHEN s.near >= _height AND s.far >= _height THEN _height
-            WHEN s.near = s.far THEN greatest(s.near, 0D)
-            ELSE (
-                (least(greatest(s.far, 0D), _height) - least(greatest(s.near, 0D), _height))
-                * (least(greatest(s.far, 0D), _height) + least(greatest(s.near, 0D), _height)) / 2
-                + _height * (greatest(s.far, _height) - greatest(s.near, _height))
-            ) / (s.far - s.near)
-        END)
+        zip_with(points, concat(slice(points, 2, point_count), slice(points, 1, 1)), (a, b) -> a[0] * b[1] - b[0] * a[1]),
+        0D, (sum, term) -> sum + term)
 """
 
 
@@ -100,7 +70,7 @@ def road_shapes(files: DataFrame) -> DataFrame:
         "array_min(transform(points, p -> p[1])) AS min_y",
         "array_max(transform(points, p -> p[0])) AS max_x",
         "array_max(transform(points, p -> p[1])) AS max_y",
-        f"if(point_count < 3, 0D, abs(aggregate({_EDGES}, 0D, (a, e) -> a + (e.xa * e.yb - e.xb * e.ya))) / 2) AS area",
+        f"if(point_count < 3, 0D, abs({_SHOELACE}) / 2) AS area",
     )
 
 
@@ -120,55 +90,18 @@ def camera_shapes(cameras: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _covered_pixels(masks: DataFrame) -> DataFrame:
-    """Per ``mask``, the frame pixels on or inside any of its ``outlines``, found row of pixels by row of pixels."""
-    touches = (
-        masks.selectExpr("mask", "posexplode(outlines) AS (outline, exact)")
-        .selectExpr("mask", "outline", "transform(exact, p -> transform(p, v -> v - v % 1)) AS points")
-        .selectExpr("mask", "outline", f"inline({_EDGES})")
-        .selectExpr("*", "greatest(least(ya, yb), 0) AS top", f"least(greatest(ya, yb), {FRAME_HEIGHT - 1}) AS bottom")
-        .where("top <= bottom")
-        .selectExpr("*", "explode(sequence(int(top), int(bottom))) AS y")
-        .selectExpr(
-            "mask",
-            "outline",
-            "y",
-            "if(ya = yb, least(xa, xb), xa + (y - ya) * (xb - xa) / (yb - ya)) AS x",
-            "if(ya = yb, greatest(xa, xb), NULL) AS level_until",
-            "y < greatest(ya, yb) AS crosses",
-        )
-    )
-    # An edge covers the pixels it touches. After an odd number of crossings, the inside reaches to the next touch.
-    along_outline = Window.partitionBy("y", "mask", "outline").orderBy("x")
-    inside = F.count_if("crosses").over(along_outline.rowsBetween(Window.unboundedPreceding, 0)) % 2 == 1
-    spans = touches.withColumn("inside_until", F.when(inside, F.lead("x").over(along_outline))).selectExpr(
-        "mask",
-        "y",
-        f"ceil(least(greatest(x, 0), {FRAME_WIDTH})) AS start",
-        f"floor(least(greatest(x, level_until, inside_until, -1), {FRAME_WIDTH - 1})) + 1 AS stop",
-    )
-    along_row = Window.partitionBy("y", "mask").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        spans.withColumn("reached", F.max("stop").over(along_row))
-        .groupBy("mask")
-        .agg(F.expr("sum(greatest(stop - greatest(start, reached), 0)) AS pixels"))
-    )
+def _count_pixels(roads: pa.Array) -> pa.Array:
+    counts = [polygons.covered_pixels(outlines or [], FRAME_WIDTH, FRAME_HEIGHT) for outlines in roads.to_pylist()]
+    return pa.array(counts, pa.int32())
 
 
 def road_pixel_areas(cameras: DataFrame, files: DataFrame) -> DataFrame:
-    """Per camera, the frame pixels that show road; the whole frame (``is_default``) if none do.
-
-    Coordinates are truncated, outlines count as covered, and cameras with the same shapes share one computation.
-    """
-    masked = cameras.join(parse_geometry(files), "geometry_file", "left").selectExpr(
-        "camera_id",
-        "struct(geometry_file, if(array_contains(shapes.label, camera_id), camera_id, NULL) AS own_label) AS mask",
-        f"filter(shapes, shape -> shape.label IN ('{ROAD_LABEL}', camera_id)).points AS outlines",
-    )
-    cores = cameras.sparkSession.sparkContext.defaultParallelism
-    pixels = _covered_pixels(masked.repartition(cores, "mask").dropDuplicates(["mask"])).where("pixels > 0")
-    return masked.join(pixels, "mask", "left").selectExpr(
-        "camera_id", f"int(coalesce(pixels, {DEFAULT_ROAD_PIXELS})) AS road_px", "pixels IS NULL AS is_default"
+    """Per camera, the frame pixels on or inside its road shapes; the whole frame (``is_default``) if there are none."""
+    outlines = F.expr(f"array_compact(filter(shapes, shape -> shape.label IN ('{ROAD_LABEL}', camera_id)).points)")
+    return (
+        cameras.join(parse_geometry(files), "geometry_file", "left")
+        .select("camera_id", F.arrow_udf(_count_pixels, "int")(outlines).alias("pixels"))
+        .selectExpr("camera_id", f"if(pixels = 0, {DEFAULT_ROAD_PIXELS}, pixels) AS road_px", "pixels = 0 AS is_default")
     )
 
 
@@ -177,59 +110,22 @@ def road_pixel_lookup(cameras: DataFrame, files: DataFrame) -> DataFrame:
     return lookup(road_pixel_areas(cameras, files).select("camera_id", "road_px"))
 
 
-def _union_borders(polygons: DataFrame) -> DataFrame:
-    """Per ``geometry_file``, the straight pieces that border the union of its ``outlines``.
-
-    The plane is cut into vertical slabs at every vertex and crossing, so that the edges within a slab have a fixed
-    order from top to bottom. Walking down a slab, an edge borders the union where the number of shapes covering the
-    ground leaves 0 (sign -1) or returns to it (sign +1).
-    """
-    slanted_edges = f"""
-        flatten(transform(outlines, (points, outline) -> transform(filter({_EDGES}, e -> e.xa != e.xb), e -> struct(
-            outline AS outline, least(e.xa, e.xb) AS left, greatest(e.xa, e.xb) AS right,
-            if(e.xa < e.xb, e.ya, e.yb) AS y, (e.yb - e.ya) / (e.xb - e.xa) AS slope))))
-    """
-    pieces = (
-        polygons.selectExpr("geometry_file", f"{slanted_edges} AS edges")
-        .selectExpr("geometry_file", "edges", f"{_CUTS} AS cuts")
-        .selectExpr("geometry_file", "cuts", "posexplode(edges) AS (edge, e)")
-        .selectExpr("geometry_file", "edge", "e", "filter(cuts, x -> x BETWEEN e.left AND e.right) AS cuts")
-        .selectExpr("*", "inline(transform(slice(cuts, 2, size(cuts)), (x, i) -> struct(cuts[i] AS left, x AS right)))")
-        .selectExpr("geometry_file", "edge", "e", "left", "right", "e.y + e.slope * ((left + right) / 2 - e.left) AS y")
-    )
-    down_slab = Window.partitionBy("left", "geometry_file").orderBy("y", "edge")
-    down_outline = Window.partitionBy("left", "geometry_file", "e.outline").orderBy("y", "edge")
-    along_edge = Window.partitionBy("edge", "geometry_file", "step").orderBy("left")
-    border = """
-        struct(left, right, e.y + e.slope * (left - e.left) AS y, e.slope AS slope, double(-step) AS sign,
-            e.y + e.slope * (if(e.slope > 0, right, left) - e.left) AS lowest)
-    """
-    return (
-        pieces.withColumn("step", F.row_number().over(down_outline) % 2 * 2 - 1)
-        .withColumn("covering", F.sum("step").over(down_slab))
-        .where("covering = 0 OR covering = step")
-        .withColumn("resumes", ~F.lag("right").over(along_edge).eqNullSafe(F.col("left")))
-        .withColumn("stretch", F.count_if("resumes").over(along_edge))
-        .groupBy("geometry_file", "edge", "step", "stretch", "e")
-        .agg(F.min("left").alias("left"), F.max("right").alias("right"))
-        .groupBy("geometry_file")
-        .agg(F.expr(f"sort_array(collect_list({border})) AS borders"))
-    )
+def _unite(roads: pa.Array) -> pa.Array:
+    borders = [polygons.union_borders(outlines) for outlines in roads.to_pylist()]
+    areas = pa.array(map(polygons.enclosed_area, borders), pa.float64())
+    return pa.StructArray.from_arrays([areas, pa.array(map(np.ndarray.tobytes, borders), pa.binary())], ["area", "borders"])
 
 
 def road_unions(cameras: DataFrame, files: DataFrame) -> DataFrame:
-    """Per camera, its number of ``polygons``, the exact ``road_area`` of their union and that union's ``borders``.
+    """Per camera, its number of ``polygons``, the exact ``road_area`` of their union and that union's packed ``borders``.
 
-    The area is 1 for a camera without a file and 0 for a file without polygons.
-    """
-    polygons = parse_geometry(files).selectExpr(
-        "geometry_file", "filter(shapes.points, points -> array_size(points) >= 3) AS outlines"
-    )
-    area = """
-        aggregate(borders, 0D, (a, b) -> a + b.sign * (b.right - b.left) * (b.y + b.slope * (b.right - b.left) / 2))
+    The area is 1 for a camera without a file and 0 for a file without polygons. Each file is united once.
     """
-    unions = polygons.join(_union_borders(polygons.repartition("geometry_file")), "geometry_file", "left").selectExpr(
-        "geometry_file", "size(outlines) AS polygons", "borders", f"{area} AS area"
+    unions = (
+        parse_geometry(files)
+        .selectExpr("geometry_file", "filter(shapes.points, points -> array_size(points) >= 3) AS outlines")
+        .withColumn("united", F.arrow_udf(_unite, "area double, borders binary")("outlines"))
+        .selectExpr("geometry_file", "size(outlines) AS polygons", "united.*")
     )
     return cameras.join(unions, "geometry_file", "left").selectExpr(
         "camera_id",
@@ -244,14 +140,26 @@ def road_lookup(cameras: DataFrame, files: DataFrame) -> DataFrame:
     return lookup(road_unions(cameras, files).drop("polygons"))
 
 
+def _clip(x1: pa.Array, y1: pa.Array, x2: pa.Array, y2: pa.Array, borders: pa.Array) -> pa.Array:
+    a, b = np.array([x1, y1]), np.array([x2, y2])
+    roads = borders.fill_null(b"").dictionary_encode()
+    distinct = [np.frombuffer(packed).reshape(-1, 4) for packed in roads.dictionary.to_pylist()]
+    boxes = np.vstack([np.minimum(a, b), np.maximum(a, b)])
+    return pa.array(polygons.shared_areas(boxes, distinct, roads.indices.to_numpy()))
+
+
 def with_road_overlap(boxes: DataFrame, roads: DataFrame) -> DataFrame:
-    """Add each box's own ``bbox_area``, its ``overlap_area`` with its camera's road, and that ``road_area``."""
-    spanned = boxes.join(roads, "camera_id", "left").selectExpr(
-        "*", "least(x1, x2) AS _left", "greatest(x1, x2) AS _right", "least(y1, y2) AS _top", "abs(y2 - y1) AS _height"
-    )
-    return spanned.selectExpr("*", f"{_OVERLAP} AS _overlap").selectExpr(
-        *boxes.columns,
-        "(x2 - x1) * (y2 - y1) AS bbox_area",
-        f"if(_overlap >= {LEAST_OVERLAP}D, least(_overlap, (_right - _left) * _height, road_area), 0D) AS overlap_area",
-        f"coalesce(road_area, {DEFAULT_ROAD_AREA}D) AS road_area",
+    """Add each box's own ``bbox_area``, its ``overlap_area`` with its camera's road, and that ``road_area``.
+
+    Boxes are clipped where they lie, a whole Arrow batch at a time, which is several times faster than array lambdas.
+    """
+    return (
+        boxes.join(roads, "camera_id", "left")
+        .withColumn("_shared", F.arrow_udf(_clip, "double")(*CORNERS, "borders"))
+        .selectExpr("*", "(x2 - x1) * (y2 - y1) AS bbox_area")
+        .selectExpr(
+            "* EXCEPT (borders, _shared, road_area)",
+            f"if(_shared >= {LEAST_OVERLAP}D, least(_shared, abs(bbox_area), road_area), 0D) AS overlap_area",
+            f"coalesce(road_area, {DEFAULT_ROAD_AREA}D) AS road_area",
+        )
     )

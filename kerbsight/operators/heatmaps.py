@@ -43,7 +43,7 @@ def thin_positions(points: DataFrame, above: int = 3000) -> DataFrame:
     dated = points.withColumn("date", times.utc_date("timestamp"))
     busy = dated.groupBy(*DAY_KEY).count().where(F.col("count") > above).selectExpr(*DAY_KEY, "true AS busy")
     return (
-        with_row_number(dated, DAY_KEY, BOX_ORDER, "point_rank", chunk=F.col("batch_group"))
+        with_row_number(dated, DAY_KEY, BOX_ORDER, F.col("batch_group"), "point_rank")
         .join(lookup(busy), DAY_KEY, "left")
         .where("busy IS NULL OR point_rank % 2 = 1")
         .drop("busy")

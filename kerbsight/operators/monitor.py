@@ -90,7 +90,7 @@ def with_density(frames: DataFrame, road_pixels: DataFrame, rules: MonitorRules
             {
                 "road_px": road_px,
                 "density": F.when(is_sound, traffic.covered_pixels("objects") / road_px).otherwise(0.0),
-                "_counts": F.when(is_sound, traffic.class_counts("objects")),
+                "_classes": F.when(is_sound, traffic.boxed_classes("objects")),
             }
         )
     )
@@ -99,9 +99,9 @@ def with_density(frames: DataFrame, road_pixels: DataFrame, rules: MonitorRules
         measured.withColumn("traffic_status", status)
         .withColumns(
             {"alert_message": traffic.alert_message(F.col("traffic_status"))}
-            | {name: F.get("_counts", class_id) for class_id, name in enumerate(COUNTS)}
+            | {name: traffic.class_count("_classes", class_id) for class_id, name in enumerate(COUNTS)}
         )
-        .drop("_counts")
+        .drop("_classes")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 Fold = tuple[Callable[[str], Column], Column]
 
 _ROWS_PER_CHUNK = 250_000
-_FEWEST_CHUNKS = 128
+_FEWEST_CHUNKS = 96
 _MOST_CHUNKS = 65_536
 
 
@@ -54,30 +54,48 @@ def counter_chunks(counter: str) -> Column:
     return F.shiftright(counter, 16)
 
 
-def balanced_chunks(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """Chunks of similar size for an order whose distribution is unknown. Pass the keys, then the order columns.
+def with_balanced_chunk(rows: DataFrame, columns: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Add ``chunk``, of similar size throughout, for an order whose distribution is unknown.
 
-    The borders are a random draw of bounded size from ``rows``. They only divide the work and never affect a result.
+    Pass the keys and then the order columns. The borders are a random draw of bounded size from the rows, or from a
+    table ``like`` them that is cheaper to read. They only divide the work and never affect a result.
     """
-    position = F.struct(*columns)
-    positions = rows.select(position.alias("border"))
-    count = rows.count()
+    position = f"struct({', '.join(columns)})"
+    positions = (rows if like is None else like).selectExpr(f"{position} AS border")
+    count = positions.count()
     wanted = min(max(count // _ROWS_PER_CHUNK, _FEWEST_CHUNKS), _MOST_CHUNKS)
     drawn = positions.sample(wanted / max(count, 4 * wanted), seed=0)
     text, found = drawn.selectExpr("to_json(collect_list(border))", "count(*)").first()
     borders = F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema["border"].dataType)))
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(borders, passed + step) <= position, passed + step).otherwise(passed)
+    # A binary search for the number of borders at or before each row, one halving per projection.
+    passed, place = F.lit(0), F.expr(position)
+    for bit in reversed(range(max(found, 1).bit_length())):
+        further = passed + (1 << bit)
+        rows = rows.withColumn("chunk", F.when(F.try_element_at(borders, further) <= place, further).otherwise(passed))
+        passed = F.col("chunk")
+    return rows
 
-    halving_steps = [1 << bit for bit in range(found.bit_length(), -1, -1)]
-    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
 
-
-def with_row_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, chunk: Column | None = None
-) -> DataFrame:
+def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, name: str) -> DataFrame:
     """Number each group's rows from 1, as a 64-bit integer."""
-    chunk = balanced_chunks(rows, [*keys, *order]) if chunk is None else chunk
     counted = with_earlier(rows, keys, order, chunk, **{name: (F.sum, F.lit(1))})
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
+
+
+def with_balanced_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """:func:`with_row_number` for an order that suggests no chunks, such as one by text."""
+    return with_row_number(with_balanced_chunk(rows, [*keys, *order]), keys, order, F.col("chunk"), name).drop("chunk")
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """Each group's first rows, numbered from 1 by ``rank``. The order must have no ties.
+
+    Groups are narrowed down within shares of the input first, so that a large group does not reach one task with
+    ``count`` rows from each of the input's partitions.
+    """
+    rows = rows.withColumn("_share", F.spark_partition_id() % 1024)
+    for group in ([*keys, "_share"], keys):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        rows = rows.withColumn("rank", rank).where(f"rank <= {count}")
+    return rows.drop("_share")

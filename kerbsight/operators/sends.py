@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbsight.functions import times
 from kerbsight.functions.numbers import is_finite, total
-from kerbsight.operators.ordered import balanced_chunks, with_earlier
+from kerbsight.operators.ordered import with_balanced_chunk, with_earlier
 
 # A send is blocked above the first duration and flagged above the second, in seconds.
 BLOCKED_ABOVE = 0.05
@@ -59,13 +59,10 @@ def exact_percentiles(sends: DataFrame) -> DataFrame:
     Equal values are counted first, and their positions follow from a running sum that no single task has to hold.
     """
     timed = _timed(sends)
-    positions = with_earlier(
-        timed.groupBy("send_seconds").agg(F.count("*").alias("sends")),
-        [],
-        ["send_seconds"],
-        balanced_chunks(timed, ["send_seconds"]),
-        faster=(F.sum, F.col("sends")),
-    ).withColumn("n", timed.agg(F.count("*")).scalar())
+    order = ["send_seconds"]
+    counts = with_balanced_chunk(timed.groupBy(*order).agg(F.count("*").alias("sends")), order, like=timed)
+    positions = with_earlier(counts, [], order, F.col("chunk"), faster=(F.sum, F.col("sends")))
+    positions = positions.withColumn("n", timed.agg(F.count("*")).scalar())
     reached = "coalesce(min(send_seconds) FILTER (WHERE coalesce(faster, 0) + sends > n * {0} div 100), 0) AS p{0}_seconds"
     return positions.agg(total("sends").alias("total_frames"), *[F.expr(reached.format(p)) for p in PERCENTILES])
 

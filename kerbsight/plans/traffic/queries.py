@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbsight.imaging.detectors import colour_region_detector
 from kerbsight.jobs import metrics, totals
 from kerbsight.models import forecast, routes, speed_density
 from kerbsight.operators import detections, heatmaps, movement, reports, sketches, tracking
@@ -17,13 +18,13 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_fallback_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's boxes: the detector's, or the frame's own labels where the detector found nothing."""
-    frames = timed_frames(read_table(spark, data_dir, "frames"))
+    frames = timed_frames(spread_table(spark, data_dir, "frames"))
     return detections.boxes_or_labels(frames, boxes(spark, data_dir), ["frame_id"])
 
 
 def build_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the detection table of the landed frames: ground position, road overlap and speed per box."""
-    frames, reported = (read_table(spark, data_dir, name) for name in ("frames", "detector_boxes"))
+    frames, reported = spread_table(spark, data_dir, "frames"), read_table(spark, data_dir, "detector_boxes")
     output = fresh_warehouse(spark, "detections")
     return metrics.build_detections(frames, reported, *road_tables(spark, data_dir), output).drop("road_area")
 
@@ -34,6 +35,12 @@ def batch_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.run_batch_metrics(records, reported, *road_tables(spark, data_dir), fresh_warehouse(spark, "metrics"))
 
 
+def detected_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch analysis from pixels alone: the stand-in detector and the built-in tracker supply the boxes."""
+    records, output = read_table(spark, data_dir, "frame_log"), fresh_warehouse(spark, "detected-metrics")
+    return metrics.run_batch_metrics(records, colour_region_detector, *road_tables(spark, data_dir), output)
+
+
 def track_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """A track id for each labelled box, the same across the frames of one camera-minute."""
     return tracking.track_labels(timed_frames(spread_table(spark, data_dir, "frames")))

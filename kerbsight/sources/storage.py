@@ -23,13 +23,18 @@ class Location:
         return self._system.makeQualified(self._path).toString().removeprefix("file:")
 
     def exists(self) -> bool:
-        """Whether there is a file or folder here."""
-        return self._system.exists(self._path)
+        """Whether there is a file or folder here or, if the path is a pattern, at any place that it matches."""
+        return bool(self._system.globStatus(self._path))
 
     def size(self) -> int:
         """The length of the file in bytes."""
         return self._system.getFileStatus(self._path).getLen()
 
+    def row_groups(self) -> int:
+        """The number of pieces in which the Parquet file can be read."""
+        parquet = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return parquet.readFooter(self._system.getConf(), self._path).getBlocks().size()
+
     def names(self) -> list[str]:
         """The sorted entries of the folder; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path)) if self.exists() else []

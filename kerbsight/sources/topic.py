@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbsight.operators.execution import lookup
-from kerbsight.operators.ordered import with_row_number
+from kerbsight.operators.ordered import with_balanced_row_number
 from kerbsight.settings import TOPIC_NAME
 from kerbsight.sources.storage import Location
 from kerbsight.sources.tables import SCHEMAS, stream_parquet
@@ -83,7 +83,7 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         """Append messages, numbering each partition's offsets onwards in camera and image id order."""
         spark = messages.sparkSession
-        records = with_row_number(messages, ["topic_partition"], ["msg_key", "image_id"], "position")
+        records = with_balanced_row_number(messages, ["topic_partition"], ["msg_key", "image_id"], "position")
         if Location(spark, self.path).exists():
             ends = self.read(spark).groupBy("topic_partition").agg(F.max("log_offset").alias("last_offset"))
             records = records.join(lookup(ends), "topic_partition", "left")

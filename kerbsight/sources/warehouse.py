@@ -12,6 +12,8 @@ from kerbsight.operators.execution import cached
 from kerbsight.sources.storage import Location
 from kerbsight.sources.tables import no_rows
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -46,8 +48,26 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows; none if the table was never written."""
-        folder = self.root / table.name
-        return self._load(table, folder) if folder.exists() else no_rows(self.spark, table.columns)
+        return self._load(table, self.root / table.name)
+
+    def read_near(self, table: Table, rows: DataFrame, within: str | None = None) -> DataFrame:
+        """The stored partitions, of any batch, in which ``rows`` fall. No other folder is even listed.
+
+        ``within`` names an integer column of few values, such as the hour, and keeps only those that the rows have.
+        """
+        levels = [f"'{name}=' || coalesce(string({name}), '{_NULL_FOLDER}')" for name in table.partition_by if name != "batch"]
+        if not levels:
+            return self.read(table)
+        folders, values = (
+            rows.selectExpr(*set(table.partition_by) - {"batch"}, f"{within or 0} AS value")
+            .distinct()
+            .selectExpr(f"collect_set(concat_ws('/', {', '.join(levels)}))", "collect_set(string(value))")
+            .first()
+        )
+        if not folders:
+            return no_rows(self.spark, table.columns)
+        stored = self._load(table, self.root / table.name, "{" + ",".join(folders) + "}")
+        return stored.where(f"{within} IS NULL OR {within} IN ({', '.join(values) or 'NULL'})") if within else stored
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -84,7 +104,7 @@ class Warehouse:
             return
         staged = journal / "staged" / step
         with cached(changes):
-            self._save(table, self._clustered(table, combine(self._touched(table, changes), changes)), staged, "static")
+            self._save(table, self._clustered(table, combine(self.read_near(table, changes), changes)), staged, "static")
         (staged / "_complete").write_text("")
         self._publish(table, journal, step)
         staged.discard()
@@ -95,16 +115,11 @@ class Warehouse:
             self._save(table, self._load(table, staged), self.root / table.name, "dynamic")
             done.write_text("")
 
-    def _touched(self, table: Table, changes: DataFrame) -> DataFrame:
-        """The stored partitions that hold a change. Only their names, one per folder, leave the executors."""
-        stored = self.read(table)
-        if not table.partition_by:
-            return stored
-        partition = F.to_json(F.struct(*table.partition_by))
-        return stored.where(partition.isin(changes.agg(F.collect_set(partition)).first()[0]))
-
-    def _load(self, table: Table, folder: Location) -> DataFrame:
-        return self.spark.read.schema(table.columns).load(str(folder), table.format).selectExpr(*table.names)
+    def _load(self, table: Table, folder: Location, partitions: str = "") -> DataFrame:
+        if not (folder / partitions).exists():
+            return no_rows(self.spark, table.columns)
+        reader = self.spark.read.schema(table.columns).option("basePath", str(folder))
+        return reader.load(str(folder / partitions), table.format).selectExpr(*table.names)
 
     @staticmethod
     def _clustered(table: Table, rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbsight.functions import times
 from kerbsight.functions.numbers import total
-from kerbsight.operators.execution import cached, in_hours_of
+from kerbsight.operators.execution import cached
 from kerbsight.operators.messages import parse_frames
 from kerbsight.operators.monitor import with_event_time
 from kerbsight.session import run_together
@@ -83,15 +83,13 @@ def start_dropping_resent(frames: DataFrame, output: Warehouse, schedule: Schedu
     copies = Window.partitionBy("identity").orderBy("frame_id")
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
-        with cached(with_event_time(arrived)) as timed:
-            nearby = in_hours_of(timed, "event_time") | F.expr("date IS NULL AND hour IS NULL")
-            seen = output.read(UNIQUE_FRAMES).where(nearby & (F.col("batch") != batch.label)).select(identity)
+        with cached(with_event_time(arrived).withColumns(times.date_and_hour("event_time"))) as timed:
+            seen = output.read_near(UNIQUE_FRAMES, timed, "hour").where(F.col("batch") != batch.label).select(identity)
             fresh = (
                 timed.select("*", identity)
                 .withColumn("copy", F.row_number().over(copies))
                 .where("copy = 1")
                 .join(seen, "identity", "left_anti")
-                .withColumns({"date": times.utc_date("event_time"), "hour": times.period("event_time", times.HOUR)})
             )
             output.append(UNIQUE_FRAMES, fresh, batch.label)
 

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbsight.operators.congestion import vehicle_count
 from kerbsight.operators.execution import cached
 from kerbsight.operators.monitor import rated_frames
-from kerbsight.operators.ordered import balanced_chunks, with_earlier
+from kerbsight.operators.ordered import with_balanced_chunk, with_earlier
 from kerbsight.session import run_together
 from kerbsight.sources.warehouse import Table, Warehouse
-from kerbsight.streaming.runner import Batch, CarriedRows, Schedule, start_batches
+from kerbsight.streaming.runner import Batch, CarriedRows, Schedule, spread_batch, start_batches
 
 LATEST_STATUS = Table(
     "latest_status",
@@ -51,12 +51,12 @@ def start_alerts(frames: DataFrame, road_pixels: DataFrame, output: Warehouse, s
     carried = CarriedRows(output.spark, schedule, _STANDINGS)
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
-        rated = rated_frames(arrived, road_pixels).selectExpr("frame_id", "camera_id", "event_time", "density", _STANDING)
+        rated = rated_frames(spread_batch(arrived), road_pixels).selectExpr("frame_id", "camera_id", "event_time", "density", _STANDING)
         with cached(rated):
             known = rated.unionByName(carried.before(batch), allowMissingColumns=True)
-            chunk = balanced_chunks(rated, ["camera_id", "frame_id"])
+            chunked = with_balanced_chunk(known, ["camera_id", "frame_id"])
             alerts = (
-                with_earlier(known, ["camera_id"], ["frame_id"], chunk, until_now=(F.min, F.col("standing")))
+                with_earlier(chunked, ["camera_id"], ["frame_id"], F.col("chunk"), until_now=(F.min, F.col("standing")))
                 .where("frame_id IS NOT NULL AND (until_now IS NULL OR standing.age < until_now.age)")
                 .selectExpr("*", "coalesce(until_now.traffic_status, 'NORMAL') AS old_status")
                 .selectExpr("*", "standing.traffic_status AS new_status")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbsight.functions import times
 from kerbsight.operators.detections import usable_boxes
-from kerbsight.operators.execution import cached, in_hours_of
+from kerbsight.operators.execution import cached
 from kerbsight.operators.reports import WINDOW_KEY, in_windows, with_window_bounds
 from kerbsight.settings import REPORT_CLASSES
 from kerbsight.sources.warehouse import Table, Warehouse
@@ -38,7 +38,7 @@ def _sightings(boxes: DataFrame) -> DataFrame:
         boxes.withColumn("slot", times.period_start("timestamp", times.SLIDE_SECONDS))
         .groupingSets([[*place, "timestamp"], [*place, "class_id", "track_id"]], *place, "timestamp", "class_id", "track_id")
         .agg(F.count("*").alias("boxes"))
-        .withColumns({"date": times.utc_date("slot"), "hour": times.period("slot", times.HOUR)})
+        .withColumns(times.date_and_hour("slot"))
     )
 
 
@@ -67,8 +67,9 @@ def start_window_stats(detector_boxes: DataFrame, output: Warehouse, schedule: S
     def handle(arrived: DataFrame, batch: Batch) -> None:
         with cached(_sightings(arrived)) as new:
             output.append(WINDOW_SIGHTINGS, new, batch.label)
-            nearby = output.read(WINDOW_SIGHTINGS).where(in_hours_of(new, "slot", times.WINDOW_SECONDS))
             changed = in_windows(new, "slot").select(*WINDOW_KEY).distinct()
+            ends = changed.select(F.explode(F.array("window_start", times.window_end("window_start"))).alias("end"))
+            nearby = output.read_near(WINDOW_SIGHTINGS, ends.withColumns(times.date_and_hour("end")), "hour")
             seen = in_windows(nearby, "slot").join(changed, WINDOW_KEY, "left_semi")
             output.upsert(LIVE_WINDOWS, with_window_bounds(_window_counts(seen)))
 
