@@ -48,6 +48,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results. Any failure is raised."""
+
+    def in_session(action: Callable[[], object]) -> object:
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions]
     return [future.result() for future in futures]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbsight.operators.execution import cached
+from kerbsight.operators.execution import pinned
 from kerbsight.sources.storage import Location
 from kerbsight.sources.tables import no_rows
 
@@ -102,9 +102,8 @@ class Warehouse:
             self.replace_partitions(table, combine(no_rows(self.spark, table.columns), changes))
             (journal / "done" / step).write_text("")
             return
-        staged = journal / "staged" / step
-        with cached(changes):
-            self._save(table, self._clustered(table, combine(self.read_near(table, changes), changes)), staged, "static")
+        staged, changes = journal / "staged" / step, pinned(changes)
+        self._save(table, self._clustered(table, combine(self.read_near(table, changes), changes)), staged, "static")
         (staged / "_complete").write_text("")
         self._publish(table, journal, step)
         staged.discard()

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbsight.functions import times
 from kerbsight.operators.detections import usable_boxes
-from kerbsight.operators.execution import cached
+from kerbsight.operators.execution import pinned
 from kerbsight.operators.reports import WINDOW_KEY, in_windows, with_window_bounds
 from kerbsight.settings import REPORT_CLASSES
 from kerbsight.sources.warehouse import Table, Warehouse
@@ -65,13 +65,13 @@ def start_window_stats(detector_boxes: DataFrame, output: Warehouse, schedule: S
     """
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
-        with cached(_sightings(arrived)) as new:
-            output.append(WINDOW_SIGHTINGS, new, batch.label)
-            changed = in_windows(new, "slot").select(*WINDOW_KEY).distinct()
-            ends = changed.select(F.explode(F.array("window_start", times.window_end("window_start"))).alias("end"))
-            nearby = output.read_near(WINDOW_SIGHTINGS, ends.withColumns(times.date_and_hour("end")), "hour")
-            seen = in_windows(nearby, "slot").join(changed, WINDOW_KEY, "left_semi")
-            output.upsert(LIVE_WINDOWS, with_window_bounds(_window_counts(seen)))
+        new = pinned(_sightings(arrived))
+        output.append(WINDOW_SIGHTINGS, new, batch.label)
+        changed = in_windows(new, "slot").select(*WINDOW_KEY)
+        ends = changed.select(F.explode(F.array("window_start", times.window_end("window_start"))).alias("end"))
+        nearby = output.read_near(WINDOW_SIGHTINGS, ends.withColumns(times.date_and_hour("end")), "hour")
+        seen = in_windows(nearby, "slot").join(changed.distinct(), WINDOW_KEY, "left_semi")
+        output.upsert(LIVE_WINDOWS, with_window_bounds(_window_counts(seen)))
 
     boxes = usable_boxes(detector_boxes).select("camera_id", "timestamp", "class_id", "track_id")
     return start_batches(boxes, handle, schedule)

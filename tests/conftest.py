@@ -4,11 +4,16 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 
 from kerbsight.session import build_session
+from kerbsight.sources.tables import no_rows
 from kerbsight.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
 
+settings.register_profile("repeatable", deadline=None, derandomize=True)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -49,6 +54,12 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def whole_frames(spark):
+    """Road sizes that know no camera, so that every road is the whole frame."""
+    return no_rows(spark, "camera_id string, road_px int")
+
+
 @pytest.fixture
 def output(spark, tmp_path) -> Warehouse:
     """An empty warehouse."""
