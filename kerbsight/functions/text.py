@@ -29,7 +29,7 @@ def encode_image(image: Column) -> Column:
 
 
 def image_bytes(encoded: Column) -> Column:
-    """The bytes of a base64 text. Other text passes as it is, so that it counts as a broken image, not a missing one."""
+    """The bytes of a base64 text. Other text passes as it is, to count as a broken image and not as a missing one."""
     return F.coalesce(F.try_to_binary(encoded, F.lit("base64")), encoded.cast("binary"))
 
 

@@ -23,7 +23,8 @@ FRAME_ARCHIVE = Table(
     sort_by=("image_id",),
 )
 ACCEPTED_UPLOADS = Table(
-    "accepted_uploads", "camera_id string, image_id string, action string, image_path string, label_path string, bad_lines int"
+    "accepted_uploads",
+    "camera_id string, image_id string, action string, image_path string, label_path string, bad_lines int",
 )
 REJECTED_UPLOADS = Table("rejected_uploads", "file_path string, reason string")
 UNPUBLISHED_RECORDS = Table("unpublished_records", "camera_id string, image_id string, boxes array<array<double>>")

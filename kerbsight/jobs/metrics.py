@@ -12,8 +12,9 @@ from kerbsight.operators import reports
 from kerbsight.operators.detections import boxes_or_labels, found_or_labels, measure_boxes, usable_boxes
 from kerbsight.operators.execution import pinned, spread
 from kerbsight.operators.geometry import road_lookup
+from kerbsight.operators.groups import is_crowded
 from kerbsight.operators.heatmaps import position_heatmap
-from kerbsight.operators.images import in_full_frame, with_detections, with_image_facts
+from kerbsight.operators.images import in_full_frame, with_detections, with_image_size
 from kerbsight.operators.messages import RECORD_KEY, parse_frames
 from kerbsight.operators.monitor import timed_frames, with_event_time
 from kerbsight.operators.tracking import with_track_ids
@@ -69,6 +70,16 @@ def _frame_fault() -> Column:
     return F.expr("CASE WHEN camera_id IS NULL THEN 'no_camera' WHEN event_time IS NULL THEN 'bad_time' END")
 
 
+def _detections(frames: DataFrame, reported: DataFrame | None, roads: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The detection table of timed frames: from the ``reported`` boxes, or else by tracking the frames' own."""
+    crowded = is_crowded(frames, "camera_id", times.tracking_minute("event_time"))
+    if reported is None:
+        return measure_boxes(found_or_labels(with_track_ids(frames, keys), keys), roads, keys, crowded)
+    boxes = usable_boxes(reported)
+    crowded = crowded or is_crowded(boxes, "camera_id", "batch_group")
+    return measure_boxes(boxes_or_labels(frames, boxes, keys), roads, keys, crowded)
+
+
 def _skipped(frames: DataFrame, detections: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The frames without a detection, each with its ``fault`` or else the reason why its labels gave none."""
     return frames.selectExpr(
@@ -79,12 +90,13 @@ def _skipped(frames: DataFrame, detections: DataFrame, keys: Sequence[str]) -> D
 def build_detections(
     frames: DataFrame, detector_boxes: DataFrame, cameras: DataFrame, geometry: DataFrame, output: Warehouse
 ) -> DataFrame:
-    """Store and return :data:`FRAME_DETECTIONS` for landed frames. :data:`SKIPPED_FRAMES` explains those without any."""
+    """Store and return :data:`FRAME_DETECTIONS` for landed frames. :data:`SKIPPED_FRAMES` explains those with none."""
     keys = ["frame_id"]
-    boxes = boxes_or_labels(timed_frames(frames), usable_boxes(detector_boxes), keys)
-    output.replace(FRAME_DETECTIONS, measure_boxes(boxes, road_lookup(cameras, geometry), keys))
+    roads = road_lookup(cameras, geometry)
+    output.replace(FRAME_DETECTIONS, _detections(timed_frames(frames), detector_boxes, roads, keys))
     detections = output.read(FRAME_DETECTIONS)
-    output.replace(SKIPPED_FRAMES, _skipped(with_event_time(frames).withColumn("fault", _frame_fault()), detections, keys))
+    checked = with_event_time(frames).withColumn("fault", _frame_fault())
+    output.replace(SKIPPED_FRAMES, _skipped(checked, detections, keys))
     return detections
 
 
@@ -94,7 +106,7 @@ def store_heatmaps(points: DataFrame, output: Warehouse) -> None:
     cores = output.spark.sparkContext.defaultParallelism
     grids = pinned(position_heatmap(points).repartition(cores, *reports.DAY_KEY))
     folder = safe_name(F.col("camera_id"))
-    output.replace_partitions(HEATMAP_GRIDS, grids.withColumn("camera", folder))
+    output.replace(HEATMAP_GRIDS, grids.withColumn("camera", folder))
     catalog = grids.groupBy(F.expr("string(date) AS date"), "camera_id").agg(
         F.expr("int(count(*)) AS cells"), F.sum("points").alias("points"), F.max("points").alias("peak_points")
     )
@@ -104,7 +116,7 @@ def store_heatmaps(points: DataFrame, output: Warehouse) -> None:
         "heatmap_url": F.format_string("%s/date=%s/camera=%s", root, "date", folder),
         "description": F.lit("Heatmap"),
     }
-    output.replace_partitions(HEATMAP_CATALOG, catalog.withColumns(described))
+    output.replace(HEATMAP_CATALOG, catalog.withColumns(described))
 
 
 def store_reports(detections: DataFrame, output: Warehouse) -> None:
@@ -115,25 +127,25 @@ def store_reports(detections: DataFrame, output: Warehouse) -> None:
         stats = reports.window_traffic_stats(reports.window_class_stats(detections), occupancy)
         # A window is filed under the day of its middle, so that a day's first window does not replace the day before.
         middle = F.timestamp_seconds(F.unix_seconds("window_start") + times.WINDOW_SECONDS // 2)
-        output.replace_partitions(WINDOW_STATS, stats.withColumn("date", times.utc_date(middle)))
+        output.replace(WINDOW_STATS, stats.withColumn("date", times.utc_date(middle)))
 
     run_together(
         output.spark,
         store_windows,
-        lambda: output.replace_partitions(DAILY_SUMMARY, reports.daily_summary(reports.tracks_of(detections), occupancy)),
+        lambda: output.replace(DAILY_SUMMARY, reports.daily_summary(reports.tracks_of(detections), occupancy)),
         lambda: store_heatmaps(detections, output),
     )
 
 
 def _checked_frames(records: DataFrame, load_detector: DetectorLoader | None) -> DataFrame:
-    """The records without their images: each with the ``fault`` that rules it out and, given a detector, its ``boxes``."""
+    """The records without their images, with any ``fault`` that rules one out and, given a detector, its ``boxes``."""
     parsed = with_event_time(parse_frames(spread(records), with_image=True))
     kept = [*RECORD_KEY, "camera_id", "event_time", "objects"]
     frames = parsed.select(*kept, "corrupt", image_bytes(F.col("image")).alias("image"))
     image_fault = F.expr("CASE image_status WHEN 'missing' THEN 'no_image' WHEN 'broken' THEN 'bad_image' END")
     fault = F.coalesce(F.expr("if(corrupt, 'corrupt', NULL)"), _frame_fault(), image_fault)
     if load_detector is None:
-        return with_image_facts(frames).select(*kept, fault.alias("fault"))
+        return with_image_size(frames).select(*kept, fault.alias("fault"))
     fault = F.coalesce(fault, F.expr("if(error IS NULL, NULL, 'detector_failed')"))
     detected = in_full_frame(with_detections(frames, load_detector))
     return detected.select(*kept, fault.alias("fault"), F.col("found").alias("boxes"))
@@ -152,16 +164,11 @@ def run_batch_metrics(
     ``detector`` is either a detector to run, whose boxes are then tracked, or the ``detector_boxes`` that an outside
     one reported. Images are read once, where they lie, and never stored. Without detections nothing is written.
     """
-    load_detector = None if isinstance(detector, DataFrame) else detector
+    reported, load_detector = (detector, None) if isinstance(detector, DataFrame) else (None, detector)
     frames, roads = run_together(
         output.spark, lambda: pinned(_checked_frames(records, load_detector)), lambda: road_lookup(cameras, geometry)
     )
-    sound = frames.where("fault IS NULL")
-    if load_detector:
-        boxes = found_or_labels(with_track_ids(sound, RECORD_KEY), RECORD_KEY)
-    else:
-        boxes = boxes_or_labels(sound, usable_boxes(detector), RECORD_KEY)
-    detections = pinned(measure_boxes(boxes, roads, RECORD_KEY))
+    detections = pinned(_detections(frames.where("fault IS NULL"), reported, roads, RECORD_KEY))
     if detections.isEmpty():
         return output.read(DAILY_SUMMARY).limit(0)
     run_together(

@@ -30,7 +30,7 @@ MONITOR_HISTORY = Table(
 def backfill(
     frames: DataFrame, cameras: DataFrame, geometry: DataFrame, output: Warehouse, rules: MonitorRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Analyse all frames in event-time order, replace :data:`MONITOR_HISTORY` with the result, and return it."""
+    """Analyse all frames in event-time order, replace their days in :data:`MONITOR_HISTORY`, and return that table."""
     rows = frame_monitor(frames, road_pixel_lookup(cameras, geometry), rules)
     output.replace(MONITOR_HISTORY, rows.withColumn("date", times.utc_date("event_time")))
     return output.read(MONITOR_HISTORY)

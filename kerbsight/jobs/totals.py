@@ -13,8 +13,8 @@ _MINUTE_KEY = ["camera_id", "batch_group"]
 
 LOADED_BOXES = Table(
     "loaded_boxes",
-    "box_id bigint, camera_id string, timestamp timestamp, batch_group bigint, track_id int, x1 double, x2 double, "
-    "y2 double, hour bigint, date date, batch string",
+    "box_id bigint, camera_id string, timestamp timestamp, batch_group bigint, class_id int, track_id int, "
+    "x1 double, x2 double, y2 double, hour bigint, date date, batch string",
     partition_by=("date", "batch"),
     cluster_by=("date",),
     sort_by=("hour",),
@@ -45,7 +45,7 @@ def _minute_totals(boxes: DataFrame) -> DataFrame:
     totals = """struct(sum(points) AS boxes, sum(points * avg_speed) AS speed_sum,
         sort_array(collect_list(track_id)) AS track_ids, max(last_box_id) AS last_box_id)"""
     return (
-        track_summaries(boxes, F.max("box_id").alias("last_box_id"))
+        track_summaries(boxes)
         .groupBy(times.utc_date("first_time").alias("date"), *_MINUTE_KEY)
         .agg(F.expr(f"{totals} AS totals"))
         .groupBy(*DAY_KEY)
@@ -95,5 +95,5 @@ def load_in_increments(detector_boxes: DataFrame, increments: int, output: Wareh
 
 def store_vehicle_sketches(detector_boxes: DataFrame, output: Warehouse) -> DataFrame:
     """Replace the days that these boxes cover in :data:`VEHICLE_SKETCHES`, and return the whole table."""
-    output.replace_partitions(VEHICLE_SKETCHES, vehicle_sketches(usable_boxes(detector_boxes)))
+    output.replace(VEHICLE_SKETCHES, vehicle_sketches(usable_boxes(detector_boxes)))
     return output.read(VEHICLE_SKETCHES)

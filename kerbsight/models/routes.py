@@ -17,7 +17,9 @@ ROUTE = ("start_x", "start_y", "end_x", "end_y")
 
 # Tracks join the nearest of the `guides`; `centres` are the means of the groups that result. One anchor track per
 # group always stays in it, so that no group can run empty.
-_GROUPING = "camera_id string, guides array<array<double>>, centres array<array<double>>, anchors array<bigint>, stable boolean"
+_GROUPING = (
+    "camera_id string, guides array<array<double>>, centres array<array<double>>, anchors array<bigint>, stable boolean"
+)
 _MAX_LOCAL_STEPS = 300
 
 
@@ -85,7 +87,11 @@ def _lloyd_step(tracks: DataFrame, grouping: DataFrame, tolerance: float) -> Dat
         )
     )
     moved = measured.join(moving, "camera_id").selectExpr(
-        "camera_id", "if(fits, guides, centres) AS guides", "if(fits, centres, means) AS centres", "anchors", "fits AS stable"
+        "camera_id",
+        "if(fits, guides, centres) AS guides",
+        "if(fits, centres, means) AS centres",
+        "anchors",
+        "fits AS stable",
     )
     return lookup(grouping.where("stable").unionByName(moved))
 
@@ -119,8 +125,9 @@ def cluster_routes(boxes: DataFrame, groups: int = 4, tolerance: float = 0.005,
     accepted_share = -1.0
     while not grouping.where("NOT stable").isEmpty():
         grouping, accepted_share = _lloyd_step(tracks, grouping, accepted_share), tolerance
+    centre = [f"centres[route_id][{axis}] AS {name}" for axis, name in enumerate(ROUTE)]
     return (
         tracks.join(grouping, "camera_id")
         .selectExpr(*TRACK_KEY, f"{_group('guides')} AS route_id", "centres")
-        .selectExpr(*TRACK_KEY, "route_id", *[f"centres[route_id][{axis}] AS {name}" for axis, name in enumerate(ROUTE)])
+        .selectExpr(*TRACK_KEY, "route_id", *centre)
     )

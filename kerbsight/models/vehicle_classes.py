@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.imaging.png import try_decode
+from kerbsight.imaging.decoding import try_decode
 from kerbsight.operators.archive import ARCHIVE_KEY, sound_records
 from kerbsight.operators.dataset import HOLDOUT
 from kerbsight.operators.execution import lookup
@@ -21,7 +21,9 @@ from kerbsight.sources.warehouse import Table
 # Perspective scales a vehicle with its row, so rows and sizes are compared as logarithms.
 FEATURES = ("x", "log_y", "log_w", "log_h", "red", "green", "blue")
 
-CLASS_MODEL = Table("vehicle_class_model", "class_id int, examples bigint, mean array<double>, covariance array<double>")
+CLASS_MODEL = Table(
+    "vehicle_class_model", "class_id int, examples bigint, mean array<double>, covariance array<double>"
+)
 
 # Added to every variance, so that a class with few or identical examples still has a usable Gaussian.
 _VARIANCE_FLOOR = 1e-3
@@ -86,12 +88,11 @@ def _log_likelihood(examples: int, mean: list[float], covariance: list[float]) -
     """SQL for the logarithm of a class's prior times its density, up to a constant that all classes share."""
     size = len(FEATURES)
     whitening = np.linalg.inv(np.linalg.cholesky(np.reshape(covariance, (size, size)) + _VARIANCE_FLOOR * np.eye(size)))
-    axes = [
-        " + ".join([f"{-weights @ mean}D", *[f"{weight}D * {name}" for weight, name in zip(weights[: axis + 1], FEATURES)]])
-        for axis, weights in enumerate(whitening)
-    ]
-    squares = " + ".join(f"pow({axis}, 2)" for axis in axes)
-    return f"{np.log(examples) + np.log(np.diag(whitening)).sum()}D - ({squares}) / 2"
+    squares = []
+    for weights in whitening:
+        terms = [f"{weight}D * {name}" for weight, name in zip(weights, FEATURES) if weight]
+        squares.append(f"pow({' + '.join(terms)} + {-weights @ mean}D, 2)")
+    return f"{np.log(examples) + np.log(np.diag(whitening)).sum()}D - ({' + '.join(squares)}) / 2"
 
 
 def with_predicted_class(examples: DataFrame, model: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbsight.functions.boxes import are_label_rows, box_corners, boxes_to_objects
 from kerbsight.functions.labels import label_rows
 from kerbsight.functions.text import filled_lines
-from kerbsight.operators.images import with_image_facts
+from kerbsight.operators.images import with_image_size
 
 ARCHIVE_KEY = ["camera_id", "image_id"]
 
@@ -35,7 +35,7 @@ def archive_objects(archive: DataFrame) -> DataFrame:
 
 def archive_corners(archive: DataFrame) -> DataFrame:
     """The labelled boxes of sound records with a sound image, as corners in that image's own pixels."""
-    sized = with_image_facts(sound_records(archive).where("array_size(boxes) > 0")).where("image_status = 'ok'")
+    sized = with_image_size(sound_records(archive).where("array_size(boxes) > 0")).where("image_status = 'ok'")
     return (
         _exploded(sized)
         .withColumn("corners", box_corners(F.col("item.bbox"), F.col("width"), F.col("height")))

@@ -97,3 +97,23 @@ def late_frame_report(frames: DataFrame, stale_seconds: float = 20.0) -> DataFra
         F.avg(lateness).alias("avg_late_seconds"),
         F.max(lateness).alias("max_late_seconds"),
     )
+
+
+def ingest_lag(parsed: DataFrame, overdue_seconds: float = 15.0) -> DataFrame:
+    """Per camera and hour of arrival, how long frames took from their own time to the topic.
+
+    Overdue frames took longer than one micro-batch of the monitor. Early ones arrived before their own time, which
+    shows a camera whose clock runs ahead.
+    """
+    lag = times.seconds_between("event_time", "appended_at")
+    return (
+        timed_frames(parsed)
+        .groupBy("camera_id", times.period_start("appended_at", times.HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("frames"),
+            F.avg(lag).alias("avg_lag_seconds"),
+            F.max(lag).alias("max_lag_seconds"),
+            F.count_if(lag > overdue_seconds).alias("overdue_frames"),
+            F.count_if(lag < 0).alias("early_frames"),
+        )
+    )

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbsight.functions import times
-from kerbsight.operators.monitor import COUNTS
+from kerbsight.operators.groups import Groups
+from kerbsight.operators.monitor import COUNTS, SLICE_SECONDS, has_crowded_slice, rated_frames
 
 STATUSES = ("NORMAL", "CROWDED", "JAMMED", "ERROR")
 
@@ -19,21 +20,18 @@ def vehicle_count() -> Column:
     return F.expr(f"coalesce({' + '.join(COUNTS)}, 0)")
 
 
-def congestion_episodes(rated: DataFrame, max_gap_seconds: float = 20.0, slice_seconds: int = 600) -> DataFrame:
-    """Longest runs of a camera's jammed frames with no other status, and no gap of the given length, in between.
-
-    Runs are found within slices of time. Only the first and last run of each slice then meet per camera.
-    """
-    in_slice = Window.partitionBy("slice", "camera_id").orderBy("event_time", "frame_id")
-    jammed = F.col("jammed")
-    frame_gap = times.seconds_between(F.lag("event_time").over(in_slice), "event_time")
-    same_run = (F.lag(jammed).over(in_slice) == jammed) & (frame_gap < max_gap_seconds)
+def _status_runs(rated: DataFrame, max_gap_seconds: float, crowded: bool) -> DataFrame:
+    """The unbroken runs of jammed, or of other, frames within each slice of a camera's time, numbered from 1."""
+    slices = Groups(["slice", "camera_id"], ["event_time", "frame_id"], crowded)
+    frames = rated.withColumns(
+        {"slice": times.period("event_time", SLICE_SECONDS), "jammed": F.col("traffic_status") == "JAMMED"}
+    )
+    gap = times.seconds_between("previous.event_time", "event_time")
+    same_run = F.expr("previous.jammed = jammed") & (gap < max_gap_seconds)
+    marked = slices.with_previous(frames, "event_time", "jammed").withColumn("opens", ~same_run.eqNullSafe(True))
     runs = (
-        rated.withColumn("slice", times.period("event_time", slice_seconds))
-        .withColumn("jammed", F.col("traffic_status") == "JAMMED")
-        .withColumn("opens", ~same_run.eqNullSafe(True))
-        .withColumn("run", F.count_if("opens").over(in_slice))
-        .groupBy("slice", "camera_id", "run", "jammed")
+        slices.with_count(marked, "run", F.col("opens"))
+        .groupBy(*slices.keys, "run", "jammed")
         .agg(
             F.expr("max(if(opens, frame_id, NULL)) AS first_frame_id"),
             F.min("event_time").alias("started_at"),
@@ -41,9 +39,20 @@ def congestion_episodes(rated: DataFrame, max_gap_seconds: float = 20.0, slice_s
             F.count("*").alias("frames"),
             F.max("density").alias("peak_density"),
         )
-        .withColumn("inner", F.expr("run > 1 AND run < max(run) OVER (PARTITION BY slice, camera_id)"))
-        .where("jammed OR NOT inner")
-        .withColumn("alone", F.expr("if(inner, first_frame_id, NULL)"))
+    )
+    return slices.with_overall(runs, "last_run", F.max("run"))
+
+
+def congestion_episodes(frames: DataFrame, road_pixels: DataFrame, max_gap_seconds: float = 20.0) -> DataFrame:
+    """Longest runs of a camera's jammed frames with no other status, and no gap of the given length, in between.
+
+    Runs are found within slices of time. Only the first and last run of each slice then meet per camera.
+    """
+    jammed = F.col("jammed")
+    runs = (
+        _status_runs(rated_frames(frames, road_pixels), max_gap_seconds, has_crowded_slice(frames))
+        .withColumn("alone", F.expr("if(run IN (1, last_run), NULL, first_frame_id)"))
+        .where("jammed OR alone IS NULL")
     )
     across_slices = Window.partitionBy("camera_id", "alone").orderBy("slice", "run")
     run_gap = times.seconds_between(F.lag("ended_at").over(across_slices), "started_at")
@@ -96,7 +105,10 @@ def live_batch_agreement(rated: DataFrame, occupancy: DataFrame) -> DataFrame:
     live = (
         rated.withColumnRenamed("event_time", "timestamp")
         .groupBy("camera_id", "timestamp")
-        .agg(F.expr("min_by(traffic_status = 'JAMMED', frame_id) AS jammed"), F.expr("min_by(density, frame_id) AS live"))
+        .agg(
+            F.expr("min_by(traffic_status = 'JAMMED', frame_id) AS jammed"),
+            F.expr("min_by(density, frame_id) AS live"),
+        )
     )
     return (
         live.join(occupancy, ["camera_id", "timestamp"], "left")

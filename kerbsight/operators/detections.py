@@ -7,7 +7,7 @@ busy a camera is, its work falls into as many groups as it has minutes.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.functions import times
@@ -15,6 +15,7 @@ from kerbsight.functions.boxes import CORNERS, box_corners, ground_point
 from kerbsight.functions.numbers import are_finite
 from kerbsight.operators.execution import lookup
 from kerbsight.operators.geometry import with_road_overlap
+from kerbsight.operators.groups import Groups, is_crowded
 from kerbsight.settings import SHARED_HOMOGRAPHY, UNTRACKED
 
 FRAME_KEY = ["camera_id", "timestamp"]
@@ -22,6 +23,9 @@ TRACK_KEY = ["camera_id", "batch_group", "track_id"]
 BOX_ORDER = ("timestamp", "box_id")
 IS_TRACKED = f"track_id != {UNTRACKED}"
 
+# The track key with its numbers first, which Spark sorts fastest.
+_TRACK_SORT_KEY = ("batch_group", "track_id", "camera_id")
+
 # Speeds from this many km/h upwards are tracking errors.
 MAX_SPEED_KMH = 150.0
 
@@ -48,9 +52,9 @@ def foot() -> tuple[Column, Column]:
     return F.expr("(x1 + x2) / 2"), F.col("y2")
 
 
-def along_track(order: Sequence[str] = BOX_ORDER) -> Window:
-    """The window of one track's boxes in time order."""
-    return Window.partitionBy("batch_group", "track_id", "camera_id").orderBy(*order)
+def track_groups(boxes: DataFrame) -> Groups:
+    """The tracks of these boxes, each in time order."""
+    return Groups(_TRACK_SORT_KEY, BOX_ORDER, is_crowded(boxes, *TRACK_KEY))
 
 
 def with_ground_point(boxes: DataFrame, matrix: Sequence[float] = SHARED_HOMOGRAPHY) -> DataFrame:
@@ -71,25 +75,26 @@ def with_calibrated_point(boxes: DataFrame, cameras: DataFrame) -> DataFrame:
     )
 
 
-def _with_segment_speed(points: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``segment_kmh``, the speed since the track's previous point; null if standing still or implausible."""
-    track = along_track(order)
-    dx, dy = (F.col(axis) - F.lag(axis).over(track) for axis in ("world_x", "world_y"))
-    seconds = times.seconds_between(F.lag("timestamp").over(track), "timestamp")
+def _with_segment_speed(boxes: DataFrame, tracks: Groups) -> DataFrame:
+    """Add ``segment_kmh``, the speed since the ``previous`` point; null if standing still or implausible."""
+    points = boxes if "world_x" in boxes.columns else with_ground_point(boxes)
+    metres = F.expr("sqrt(pow(world_x - previous.world_x, 2) + pow(world_y - previous.world_y, 2))")
+    plausible = f"{IS_TRACKED} AND _kmh > 0 AND _kmh < {MAX_SPEED_KMH}D"
     return (
-        points.withColumns({"_dx": dx, "_dy": dy, "_seconds": seconds})
-        .selectExpr(*points.columns, "try_divide(3.6D * sqrt(_dx * _dx + _dy * _dy), _seconds) AS _kmh")
-        .selectExpr(*points.columns, f"if({IS_TRACKED} AND _kmh > 0 AND _kmh < {MAX_SPEED_KMH}D, _kmh, NULL) AS segment_kmh")
+        tracks.with_previous(points, "timestamp", "world_x", "world_y")
+        .withColumn("_kmh", F.try_divide(metres * 3.6, times.seconds_between("previous.timestamp", "timestamp")))
+        .selectExpr("* EXCEPT (_kmh)", f"if({plausible}, _kmh, NULL) AS segment_kmh")
     )
 
 
-def track_summaries(boxes: DataFrame, *extra: Column, order: Sequence[str] = BOX_ORDER) -> DataFrame:
+def track_summaries(boxes: DataFrame) -> DataFrame:
     """One row per track, the untracked boxes of a minute counting as one, with its size, span and mean speed.
 
-    The mean is the plain mean of the plausible, moving segments, and 0 without any. ``extra`` adds aggregates.
+    The mean is the plain mean of the plausible, moving segments, and 0 without any. Boxes that bring no ``world_x``
+    and ``world_y`` are placed by the shared calibration. A track has the class of its first box.
     """
     return (
-        _with_segment_speed(with_ground_point(boxes), order)
+        _with_segment_speed(boxes, track_groups(boxes))
         .groupBy(*TRACK_KEY)
         .agg(
             F.count("*").alias("points"),
@@ -97,7 +102,8 @@ def track_summaries(boxes: DataFrame, *extra: Column, order: Sequence[str] = BOX
             F.expr("coalesce(avg(segment_kmh), 0D) AS avg_speed"),
             F.min("timestamp").alias("first_time"),
             F.max("timestamp").alias("last_time"),
-            *extra,
+            F.expr("max(if(previous IS NULL, class_id, NULL)) AS class_id"),
+            F.max("box_id").alias("last_box_id"),
         )
     )
 
@@ -107,11 +113,11 @@ def track_speeds(boxes: DataFrame) -> DataFrame:
     return track_summaries(boxes.where(IS_TRACKED))
 
 
-def with_track_speed(boxes: DataFrame, order: Sequence[str] = BOX_ORDER) -> DataFrame:
+def with_track_speed(boxes: DataFrame, tracks: Groups | None = None) -> DataFrame:
     """Add the ground point and ``avg_speed``, the mean speed of the box's track; 0 for untracked boxes."""
-    whole_track = Window.partitionBy("batch_group", "track_id", "camera_id")
-    mean = F.coalesce(F.avg("segment_kmh").over(whole_track), F.lit(0.0))
-    return _with_segment_speed(with_ground_point(boxes), order).withColumn("avg_speed", mean).drop("segment_kmh")
+    tracks = tracks or track_groups(boxes)
+    averaged = tracks.with_overall(_with_segment_speed(boxes, tracks), "_mean", F.avg("segment_kmh"))
+    return averaged.selectExpr("* EXCEPT (previous, segment_kmh, _mean)", "coalesce(_mean, 0D) AS avg_speed")
 
 
 def label_boxes(objects: Column | str) -> Column:
@@ -142,25 +148,30 @@ def boxes_or_labels(frames: DataFrame, boxes: DataFrame, keys: Sequence[str]) ->
 
     ``frames`` has its ``keys``, ``camera_id``, ``event_time`` and ``objects``.
     """
-    in_frame = Window.partitionBy("timestamp", "camera_id").orderBy("box_id")
-    box = "struct(object_idx, 'detector' AS source, class_id, track_id, struct(x1, y1, x2, y2) AS corners) AS box"
-    detected = boxes.withColumn("object_idx", F.row_number().over(in_frame) - 1).selectExpr(*FRAME_KEY, box)
-    paired = frames.withColumnRenamed("event_time", "timestamp").join(detected, ["timestamp", "camera_id"], "left")
+    by_frame = Groups(["timestamp", "camera_id"], ["box_id"], is_crowded(boxes, *FRAME_KEY))
+    box = """struct(
+        int(number - 1) AS object_idx, 'detector' AS source, class_id, track_id, struct(x1, y1, x2, y2) AS corners)"""
+    detected = by_frame.with_count(boxes, "number", F.lit(True)).selectExpr(*FRAME_KEY, f"{box} AS box")
+    paired = frames.withColumnRenamed("event_time", "timestamp").join(detected, by_frame.keys, "left")
     return _detected_or_labels(paired, F.expr("if(box IS NULL, NULL, array(box))"), keys)
 
 
 def found_or_labels(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like :func:`boxes_or_labels`, for frames that hold the detector's ``boxes`` and their ``track_ids`` themselves."""
+    """Like :func:`boxes_or_labels`, for frames that themselves hold detected ``boxes`` and their ``track_ids``."""
     detected = """if(size(boxes) = 0, NULL, transform(boxes, (box, i) -> struct(
         i AS object_idx, 'detector' AS source, box.class_id, track_ids[i] AS track_id,
         struct(box.x1, box.y1, box.x2, box.y2) AS corners)))"""
     return _detected_or_labels(frames.withColumnRenamed("event_time", "timestamp"), F.expr(detected), keys)
 
 
-def measure_boxes(boxes: DataFrame, roads: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The detection table: every box of :func:`boxes_or_labels` with its ground point, road overlap and track speed."""
+def measure_boxes(boxes: DataFrame, roads: DataFrame, keys: Sequence[str], crowded: bool) -> DataFrame:
+    """The detection table: every box of :func:`boxes_or_labels` with its ground point, road overlap and track speed.
+
+    ``crowded`` says whether some camera-minute is, which is cheaper to learn from the inputs than from their join.
+    """
     minutes = boxes.withColumn("batch_group", times.tracking_minute("timestamp"))
-    measured = with_road_overlap(with_track_speed(minutes, ["timestamp", *keys, "object_idx"]), roads)
+    tracks = Groups(_TRACK_SORT_KEY, ["timestamp", *keys, "object_idx"], crowded)
+    measured = with_road_overlap(with_track_speed(minutes, tracks), roads)
     return measured.select(
         *keys,
         "object_idx",

@@ -11,7 +11,10 @@ from kerbsight.session import shared_folder
 from kerbsight.sources.storage import Location
 
 BROADCAST_LIMIT_BYTES = 64 << 20
-_LEAST_TASK_BYTES = 96 << 10
+
+# The least input that is worth a task of its own, and the least into which Spark splits a file.
+_LEAST_TASK_BYTES = 128 << 10
+_LEAST_SPLIT_BYTES = 4 << 20
 
 
 def pinned(rows: DataFrame) -> DataFrame:
@@ -22,9 +25,9 @@ def pinned(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached for the length of a block. Lost blocks are recomputed."""
-    rows.persist()
+    """Compute rows once and keep them cached for the length of a block. What an executor loses is recomputed."""
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()
@@ -40,19 +43,26 @@ def lookup(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFra
     return F.broadcast(rows) if measured.get["bytes"] <= limit_bytes else rows
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of everything that a plan reads. No job runs."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a Parquet scan among all cores, ahead of costly work per row, if it has too few row groups to occupy them.
+    """Share a Parquet scan among all cores, ahead of costly work per row, if it would leave half of them idle.
 
     An input of any real size has enough row groups, and is never shuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     paths = rows.inputFiles()
-    if len(paths) * 2 >= cores or not all(path.endswith(".parquet") for path in paths):
+    if len(paths) * 2 > cores or not all(path.endswith(".parquet") for path in paths):
         return rows
     files = [Location(spark, unquote(path)) for path in paths]
     tasks = min(cores, sum(file.size() for file in files) // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks) if sum(file.row_groups() for file in files) * 2 < tasks else rows
+    pieces = sum(min(file.row_groups(), file.size() // _LEAST_SPLIT_BYTES + 1) for file in files)
+    return rows.repartition(tasks) if 0 < pieces * 2 <= tasks else rows
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -29,7 +29,8 @@ LEAST_OVERLAP = 0.001
 # Twice the signed area of the closed outline through `points`.
 _SHOELACE = """
     aggregate(
-        zip_with(points, concat(slice(points, 2, point_count), slice(points, 1, 1)), (a, b) -> a[0] * b[1] - b[0] * a[1]),
+        zip_with(points, concat(slice(points, 2, point_count), slice(points, 1, 1)),
+            (a, b) -> a[0] * b[1] - b[0] * a[1]),
         0D, (sum, term) -> sum + term)
 """
 
@@ -100,8 +101,8 @@ def road_pixel_areas(cameras: DataFrame, files: DataFrame) -> DataFrame:
     outlines = F.expr(f"array_compact(filter(shapes, shape -> shape.label IN ('{ROAD_LABEL}', camera_id)).points)")
     return (
         cameras.join(parse_geometry(files), "geometry_file", "left")
-        .select("camera_id", F.arrow_udf(_count_pixels, "int")(outlines).alias("pixels"))
-        .selectExpr("camera_id", f"if(pixels = 0, {DEFAULT_ROAD_PIXELS}, pixels) AS road_px", "pixels = 0 AS is_default")
+        .select("camera_id", F.arrow_udf(_count_pixels, "int")(outlines).alias("px"))
+        .selectExpr("camera_id", f"if(px = 0, {DEFAULT_ROAD_PIXELS}, px) AS road_px", "px = 0 AS is_default")
     )
 
 
@@ -113,11 +114,12 @@ def road_pixel_lookup(cameras: DataFrame, files: DataFrame) -> DataFrame:
 def _unite(roads: pa.Array) -> pa.Array:
     borders = [polygons.union_borders(outlines) for outlines in roads.to_pylist()]
     areas = pa.array(map(polygons.enclosed_area, borders), pa.float64())
-    return pa.StructArray.from_arrays([areas, pa.array(map(np.ndarray.tobytes, borders), pa.binary())], ["area", "borders"])
+    packed = pa.array(map(np.ndarray.tobytes, borders), pa.binary())
+    return pa.StructArray.from_arrays([areas, packed], ["area", "borders"])
 
 
 def road_unions(cameras: DataFrame, files: DataFrame) -> DataFrame:
-    """Per camera, its number of ``polygons``, the exact ``road_area`` of their union and that union's packed ``borders``.
+    """Per camera, its number of ``polygons``, and the exact ``road_area`` and packed ``borders`` of their union.
 
     The area is 1 for a camera without a file and 0 for a file without polygons. Each file is united once.
     """

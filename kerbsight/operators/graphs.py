@@ -7,7 +7,7 @@ from kerbsight.operators.execution import pinned
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
-    """For acyclic links that give each ``node`` one ``parent``: each such node's ``root`` and its ``depth`` below it."""
+    """For acyclic links that give a ``node`` one ``parent``: each such node's ``root`` and its ``depth`` below it."""
     links = pinned(links)
     reach = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS settled")
     while not reach.where("NOT settled").isEmpty():
@@ -37,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every node is merged into its least neighbour, and the edges that remain are handled in the same way.
     """
-    edges = pinned(edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other"))
+    downwards = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+    edges = pinned(downwards.where("node != other"))
     if edges.isEmpty():
         return edges.limit(0).withColumnRenamed("other", "component")
     roots = follow_to_roots(edges.groupBy("node").agg(F.min("other").alias("parent")))

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.functions import times
@@ -10,7 +10,8 @@ from kerbsight.imaging.regions import least_connected
 from kerbsight.operators.detections import BOX_ORDER, foot
 from kerbsight.operators.execution import lookup, pinned
 from kerbsight.operators.graphs import connected_components
-from kerbsight.operators.ordered import with_row_number
+from kerbsight.operators.groups import is_crowded
+from kerbsight.operators.ordered import with_balanced_row_number, with_row_number
 from kerbsight.operators.reports import DAY_KEY
 
 
@@ -20,21 +21,22 @@ def position_heatmap(points: DataFrame, bins: int = 50) -> DataFrame:
     The points are read twice, for the extents and for the counts, and only partial aggregates are shuffled.
     """
     dated = points.select(times.utc_date("timestamp").alias("date"), "camera_id", "world_x", "world_y")
-    ranges = []
-    for axis in "xy":
-        margin = f"if(min(world_{axis}) = max(world_{axis}), 0.5D, 0D)"
-        ranges += [f"min(world_{axis}) - {margin} AS low_{axis}", f"max(world_{axis}) + {margin} AS high_{axis}"]
-    extents = dated.groupBy(*DAY_KEY).agg(*map(F.expr, ranges))
-    grids = extents.selectExpr(*DAY_KEY, "low_x", "low_y", *[f"(high_{a} - low_{a}) / {bins} AS step_{a}" for a in "xy"])
+
+    def per_axis(*expressions: str) -> list[Column]:
+        return [F.expr(text.format(axis=axis, bins=bins)) for text in expressions for axis in "xy"]
+
+    margin = "if(min(world_{axis}) = max(world_{axis}), 0.5D, 0D)"
+    low, high = "(min(world_{axis}) - " + margin + ")", "(max(world_{axis}) + " + margin + ")"
+    grids = dated.groupBy(*DAY_KEY).agg(*per_axis(low + " AS low_{axis}", high + " AS high_{axis}"))
+    grids = grids.select("*", *per_axis("(high_{axis} - low_{axis}) / {bins} AS step_{axis}"))
+    cell = per_axis("int(least(try_divide(world_{axis} - low_{axis}, step_{axis}), {bins} - 1)) AS bin_{axis}")
+    centre = per_axis("min(low_{axis}) + (bin_{axis} + 0.5D) * min(step_{axis}) AS centre_{axis}")
     return (
-        dated.join(lookup(grids), DAY_KEY)
-        .selectExpr("*", *[f"int(least(try_divide(world_{a} - low_{a}, step_{a}), {bins - 1})) AS bin_{a}" for a in "xy"])
-        .where("world_x IS NOT NULL")
+        dated.where("world_x IS NOT NULL")
+        .join(lookup(grids), DAY_KEY)
+        .select("*", *cell)
         .groupBy(*DAY_KEY, "bin_x", "bin_y")
-        .agg(
-            F.count("*").alias("points"),
-            *[F.expr(f"min(low_{a}) + (bin_{a} + 0.5D) * min(step_{a}) AS centre_{a}") for a in "xy"],
-        )
+        .agg(F.count("*").alias("points"), *centre)
     )
 
 
@@ -42,12 +44,11 @@ def thin_positions(points: DataFrame, above: int = 3000) -> DataFrame:
     """Number each camera-day's points in time order, and keep every second one where there are more than ``above``."""
     dated = points.withColumn("date", times.utc_date("timestamp"))
     busy = dated.groupBy(*DAY_KEY).count().where(F.col("count") > above).selectExpr(*DAY_KEY, "true AS busy")
-    return (
-        with_row_number(dated, DAY_KEY, BOX_ORDER, F.col("batch_group"), "point_rank")
-        .join(lookup(busy), DAY_KEY, "left")
-        .where("busy IS NULL OR point_rank % 2 = 1")
-        .drop("busy")
-    )
+    if is_crowded(points, "camera_id", "batch_group"):
+        numbered = with_balanced_row_number(dated, DAY_KEY, BOX_ORDER, "point_rank")
+    else:
+        numbered = with_row_number(dated, DAY_KEY, BOX_ORDER, F.col("batch_group"), "point_rank")
+    return numbered.join(lookup(busy), DAY_KEY, "left").where("busy IS NULL OR point_rank % 2 = 1").drop("busy")
 
 
 def _hot_cells(boxes: DataFrame, cell_px: int, factor: float) -> DataFrame:

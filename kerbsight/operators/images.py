@@ -1,56 +1,61 @@
-"""Work on image bytes. It runs in Arrow batches where the images are read, so that no image is ever shuffled for it."""
+"""Work on image bytes. It runs in Arrow batches where the images are read, so it shuffles none of them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import DataType
 
+from kerbsight.imaging.decoding import BrokenImage, checked_size, decode_image, try_decode
 from kerbsight.imaging.detectors import Detector, DetectorLoader, Found
-from kerbsight.imaging.png import BrokenImage, decode_png, try_decode
 from kerbsight.settings import FRAME_HEIGHT, FRAME_WIDTH
 
-_FACTS = "width int, height int, mean_red double, mean_green double, mean_blue double"
-_BOX = "class_id int, confidence double, x1 double, y1 double, x2 double, y2 double, pixels double"
-DETECTED_COLUMNS = f"width int, height int, error string, found array<struct<{_BOX}>>"
+_SIZE = [("width", pa.int32()), ("height", pa.int32())]
+_COLOUR = [(f"mean_{channel}", pa.float64()) for channel in ("red", "green", "blue")]
+_BOX_MEASURES = ("confidence", "x1", "y1", "x2", "y2", "pixels")
+DETECTED_COLUMNS = (
+    "width int, height int, error string, "
+    f"found array<struct<class_id int, {' double, '.join(_BOX_MEASURES)} double>>"
+)
 
 # Decoded pixels that a task holds before it runs the detector on them.
 _STACK_PIXELS = 1 << 20
 
-_IMAGE_STATUS = "CASE WHEN width IS NOT NULL THEN 'ok' WHEN _has_image THEN 'broken' ELSE 'missing' END AS image_status"
 
-
-def _with_image_result(frames: DataFrame, function, fields: str) -> DataFrame:
+def _with_image_result(frames: DataFrame, function: Callable, result_type: DataType | str) -> DataFrame:
+    """Replace ``image`` by the fields that a function returns for it, and by its ``image_status``."""
     # Marked non-deterministic so that the optimizer never runs it a second time for a filter on its result.
-    result = F.arrow_udf(function, f"struct<{fields}>").asNondeterministic()("image")
-    return (
-        frames.select("*", result.alias("_result"), (F.length("image") > 0).alias("_has_image"))
-        .select("*", "_result.*")
-        .selectExpr("* EXCEPT (image, _result, _has_image)", _IMAGE_STATUS)
-    )
+    result = F.arrow_udf(function, result_type).asNondeterministic()("image")
+    status = "CASE WHEN _result.width IS NOT NULL THEN 'ok' WHEN length(image) > 0 THEN 'broken' ELSE 'missing' END"
+    kept = "* EXCEPT (image, _result)"
+    return frames.withColumn("_result", result).selectExpr(kept, "_result.*", f"{status} AS image_status")
 
 
-def with_image_facts(frames: DataFrame, colours: bool = False) -> DataFrame:
-    """Replace ``image`` by its ``image_status`` (``ok``, ``missing`` or ``broken``), ``width`` and ``height``.
+def _with_image_facts(frames: DataFrame, facts: Callable[[bytes | None], tuple | None], fields: list) -> DataFrame:
+    def describe(images: pa.Array) -> pa.Array:
+        return pa.array(map(facts, images.to_pylist()), pa.struct(fields))
 
-    With ``colours``, also fill ``mean_red``, ``mean_green`` and ``mean_blue``. A broken image fails nothing.
-    """
+    return _with_image_result(frames, describe, from_arrow_type(pa.struct(fields)))
 
-    def describe(images: pa.Array) -> pa.Array:
-        facts = np.zeros((len(images), 5))
-        for row, data in zip(facts, images.to_pylist()):
-            if (pixels := try_decode(data)) is not None:
-                row[1::-1] = pixels.shape[:2]
-                if colours:
-                    row[2:] = pixels.sum(axis=0, dtype=np.int64).sum(axis=0) / (row[0] * row[1])
-        return pa.StructArray.from_arrays(
-            [*facts.T[:2].astype(np.int32), *facts.T[2:]],
-            ["width", "height", "mean_red", "mean_green", "mean_blue"],
-            mask=pa.array(facts[:, 0] == 0),
-        )
 
-    return _with_image_result(frames, describe, _FACTS)
+def with_image_size(frames: DataFrame) -> DataFrame:
+    """Replace ``image`` by its ``width``, ``height`` and ``image_status``: ``ok``, ``missing`` or ``broken``."""
+    return _with_image_facts(frames, checked_size, _SIZE)
+
+
+def with_mean_colour(frames: DataFrame) -> DataFrame:
+    """Like :func:`with_image_size`, and also give ``mean_red``, ``mean_green`` and ``mean_blue``."""
+
+    def size_and_colour(data: bytes | None) -> tuple | None:
+        if (pixels := try_decode(data)) is None:
+            return None
+        height, width, _ = pixels.shape
+        return width, height, *pixels.sum(axis=0, dtype=np.int64).sum(axis=0) / (width * height)
+
+    return _with_image_facts(frames, size_and_colour, _SIZE + _COLOUR)
 
 
 def _stacks(images: list, sizes: np.ndarray, errors: list) -> Iterator[dict[int, np.ndarray]]:
@@ -59,7 +64,7 @@ def _stacks(images: list, sizes: np.ndarray, errors: list) -> Iterator[dict[int,
     held = 0
     for row, data in enumerate(images):
         try:
-            pixels = decode_png(data or b"")
+            pixels = decode_image(data or b"")
         except BrokenImage as error:
             errors[row] = str(error) if data else "no image"
             continue
@@ -89,12 +94,9 @@ def _detect(detector: Detector, stack: dict[int, np.ndarray], errors: list) -> I
 
 def _box_lists(parts: list[Found], rows: int) -> pa.Array:
     """The boxes of a batch as one list per row."""
-    tables = [np.column_stack([p.image, p.class_id, p.confidence, np.reshape(p.corners, (-1, 4)), p.pixels]) for p in parts]
-    table = np.concatenate([np.empty((0, 8)), *tables])
+    table = np.vstack([np.empty((0, 2 + len(_BOX_MEASURES))), *[np.column_stack(p) for p in parts if len(p.image)]])
     row, class_id, *measures = table[np.argsort(table[:, 0], kind="stable")].T
-    boxes = pa.StructArray.from_arrays(
-        [class_id.astype(np.int32), *measures], ["class_id", "confidence", "x1", "y1", "x2", "y2", "pixels"]
-    )
+    boxes = pa.StructArray.from_arrays([class_id.astype(np.int32), *measures], ["class_id", *_BOX_MEASURES])
     return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(rows + 1)).astype(np.int32), boxes)
 
 

@@ -6,14 +6,15 @@ Frames have ``camera_id``, ``time_text`` and ``objects``. Landed frames also hav
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.functions import boxes, times, traffic
 from kerbsight.functions.numbers import round_metric
 from kerbsight.operators.execution import with_computed
 from kerbsight.operators.geometry import DEFAULT_ROAD_PIXELS
-from kerbsight.operators.ordered import with_earlier
+from kerbsight.operators.groups import Groups, is_crowded
+from kerbsight.operators.ordered import with_balanced_chunk, with_earlier
 from kerbsight.settings import DEFAULT_RULES, MONITOR_CLASSES, MonitorRules
 
 COUNTS = [f"count_{name}" for name in MONITOR_CLASSES]
@@ -26,7 +27,7 @@ _FRAME_ORDER = ("event_time", "image_id", "frame_id")
 _PIXEL_FIELDS = ("cx", "cy", "width_px", "height_px")
 
 # The most of one camera's time that is sorted as one group.
-_SLICE_SECONDS = 600
+SLICE_SECONDS = 600
 
 
 def with_event_time(frames: DataFrame) -> DataFrame:
@@ -39,6 +40,12 @@ def timed_frames(frames: DataFrame) -> DataFrame:
     return with_event_time(frames.where("camera_id IS NOT NULL")).where("event_time IS NOT NULL")
 
 
+def has_crowded_slice(frames: DataFrame) -> bool:
+    """Whether some camera has more landed frames in one slice of time than a task should sort."""
+    time_slice = times.period(times.event_time(F.col("time_text")), SLICE_SECONDS)
+    return is_crowded(frames, "camera_id", F.coalesce(time_slice, "frame_id"))
+
+
 def with_validity(frames: DataFrame) -> DataFrame:
     """Add ``validity``: ``OK``, ``EMPTY`` or ``ERROR``."""
     return with_computed(frames, validity=boxes.validity("objects"))
@@ -113,15 +120,15 @@ def rated_frames(frames: DataFrame, road_pixels: DataFrame, rules: MonitorRules
 def previous_frames(frames: DataFrame, rules: MonitorRules = DEFAULT_RULES) -> DataFrame:
     """Pair each usable frame with its camera's last usable one, however old. Other frames are passed over."""
     usable = F.expr(IS_USABLE)
-    # Frames that are passed over contribute nothing, so they may lie in any chunk.
-    chunk = F.when(usable, times.period("event_time", _SLICE_SECONDS)).otherwise(F.pmod(F.hash("frame_id"), 1024))
-    paired = with_earlier(
-        with_validity(with_event_time(frames)),
-        ["camera_id"],
-        _FRAME_ORDER,
-        chunk,
-        previous=(F.max, F.when(usable, F.struct(*_FRAME_ORDER))),
-    )
+    timed = with_event_time(frames)
+    if has_crowded_slice(frames):
+        chunked = with_balanced_chunk(timed, ["camera_id", *_FRAME_ORDER])
+    else:
+        # Frames without a time contribute nothing, so they may lie in any chunk.
+        anywhere = F.pmod(F.hash("frame_id"), 1024)
+        chunked = timed.withColumn("chunk", F.coalesce(times.period("event_time", SLICE_SECONDS), anywhere))
+    previous = (F.max, F.when(usable, F.struct(*_FRAME_ORDER)))
+    paired = with_earlier(with_validity(chunked), ["camera_id"], _FRAME_ORDER, F.col("chunk"), previous=previous)
     gap = F.when(usable, times.seconds_between("previous.event_time", "event_time"))
     return paired.select(
         "frame_id",
@@ -131,28 +138,31 @@ def previous_frames(frames: DataFrame, rules: MonitorRules = DEFAULT_RULES) -> D
     )
 
 
-def _with_recent_frame(frames: DataFrame, carried: list[str], rules: MonitorRules) -> DataFrame:
+def _with_recent_frame(frames: DataFrame, carried: list[str], rules: MonitorRules, crowded: bool) -> DataFrame:
     """Add ``gap_seconds`` and ``previous``, the ``carried`` columns of the previous frame, if that is recent enough.
 
     Each camera is cut into slices of time. The frames at the end of a slice are repeated as the lead-in of the next,
     so one shuffle finds every predecessor that can yield a speed. Unusable frames each form a group of their own.
     """
     usable = F.expr(IS_USABLE)
-    last_reached = F.floor((F.unix_seconds("event_time") + math.ceil(rules.max_gap_seconds)) / _SLICE_SECONDS)
-    slices = F.when(usable, F.sequence(times.period("event_time", _SLICE_SECONDS), last_reached))
-    in_slice = Window.partitionBy("_slice", "camera_id", F.when(~usable, F.col("frame_id"))).orderBy(*_FRAME_ORDER)
+    last_reached = F.floor((F.unix_seconds("event_time") + math.ceil(rules.max_gap_seconds)) / SLICE_SECONDS)
+    slices = F.when(usable, F.sequence(times.period("event_time", SLICE_SECONDS), last_reached))
+    sliced = frames.select(
+        "*", F.posexplode_outer(slices).alias("_repeat", "_slice"), F.when(~usable, F.col("frame_id")).alias("_alone")
+    )
+    gap = times.seconds_between("previous.event_time", "event_time")
     return (
-        frames.select("*", F.posexplode_outer(slices).alias("_repeat", "_slice"))
-        .withColumn("previous", F.lag(F.struct("event_time", *carried)).over(in_slice))
+        Groups(["_slice", "camera_id", "_alone"], _FRAME_ORDER, crowded)
+        .with_previous(sliced, "event_time", *carried)
         .where("coalesce(_repeat, 0) = 0")
-        .select(*frames.columns, "previous", times.seconds_between("previous.event_time", "event_time").alias("gap_seconds"))
+        .select(*frames.columns, "previous", gap.alias("gap_seconds"))
     )
 
 
 def nearest_previous_boxes(frames: DataFrame, rules: MonitorRules = DEFAULT_RULES) -> DataFrame:
     """Match each box to the nearest box of its class in the previous frame, and give the speed that implies."""
     listed = with_pixel_boxes(with_event_time(frames), ("cx", "cy"))
-    paired = _with_recent_frame(listed, ["frame_id", "pixel_boxes"], rules)
+    paired = _with_recent_frame(listed, ["frame_id", "pixel_boxes"], rules, has_crowded_slice(frames))
     gap = F.col("gap_seconds")
 
     def with_nearest(box: Column) -> Column:
@@ -196,9 +206,14 @@ def with_speeds_since_previous(paired: DataFrame, rules: MonitorRules = DEFAULT_
     return paired.withColumn("_speeds", speeds).selectExpr("* EXCEPT (_speeds)", *columns)
 
 
-def with_speeds(frames: DataFrame, rules: MonitorRules = DEFAULT_RULES) -> DataFrame:
-    """Add the class speeds, in event-time order, to landed frames that have ``validity`` and ``event_time``."""
-    return with_speeds_since_previous(_with_recent_frame(with_centres(frames), ["centres"], rules), rules)
+def _with_speeds(frames: DataFrame, rules: MonitorRules, crowded: bool) -> DataFrame:
+    return with_speeds_since_previous(_with_recent_frame(with_centres(frames), ["centres"], rules, crowded), rules)
+
+
+def frame_speeds(frames: DataFrame, rules: MonitorRules = DEFAULT_RULES) -> DataFrame:
+    """The unrounded class speeds of each landed frame, since its camera's previous frame in event time."""
+    checked = with_validity(with_event_time(frames))
+    return _with_speeds(checked, rules, has_crowded_slice(frames)).select("frame_id", *SPEEDS)
 
 
 def monitor_columns() -> list[Column | str]:
@@ -216,12 +231,13 @@ def monitor_columns() -> list[Column | str]:
 
 def frame_monitor(frames: DataFrame, road_pixels: DataFrame, rules: MonitorRules = DEFAULT_RULES) -> DataFrame:
     """The whole analysis of landed frames: one monitor row per frame, with its ``frame_id`` and ``event_time``."""
-    analysed = with_speeds(with_density(with_event_time(frames), road_pixels, rules), rules)
+    rated = with_density(with_event_time(frames), road_pixels, rules)
+    analysed = _with_speeds(rated, rules, has_crowded_slice(frames))
     return analysed.select("frame_id", *monitor_columns(), "event_time")
 
 
 def with_insights_json(monitor: DataFrame) -> DataFrame:
-    """Add ``insights_json``, a monitor row's analysis as one document. A malformed frame has empty counts and speeds."""
+    """Add ``insights_json``, a monitor row as one document. A malformed frame has empty counts and speeds."""
 
     def by_class(columns: list[str]) -> Column:
         named = F.map_from_arrays(F.lit(list(MONITOR_CLASSES)), F.array(*columns))

@@ -5,44 +5,42 @@ from pyspark.sql import functions as F
 
 from kerbsight.functions import times
 from kerbsight.functions.boxes import CORNERS
-from kerbsight.operators.detections import IS_TRACKED, TRACK_KEY, along_track, foot
+from kerbsight.operators.detections import BOX_ORDER, IS_TRACKED, TRACK_KEY, foot, track_groups
 from kerbsight.operators.geometry import with_road_overlap
 from kerbsight.settings import FRAME_HEIGHT
 
 
 def line_crossings(boxes: DataFrame, line_row: float = FRAME_HEIGHT / 2) -> DataFrame:
     """Vehicles whose foot crosses a row of pixels, per camera, hour, class and direction. Each track counts once."""
-    track = along_track()
-    below = F.col("y2") >= line_row
-    crosses = (F.lag(below).over(track) != below) & (F.lag("timestamp").over(track) < F.col("timestamp"))
+    tracked = boxes.where(IS_TRACKED).withColumn("below", F.col("y2") >= line_row)
     return (
-        boxes.where(IS_TRACKED)
-        .withColumn("crosses", crosses)
-        .where("crosses")
-        .withColumn("crossing", F.row_number().over(track))
-        .where("crossing = 1")
+        track_groups(tracked)
+        .with_previous(tracked, "timestamp", "below")
+        .where("previous.below != below AND previous.timestamp < timestamp")
+        .groupBy(*TRACK_KEY)
+        .agg(F.min(F.struct(*BOX_ORDER, "class_id", "below")).alias("crossing"))
+        .select("camera_id", "crossing.*")
         .groupBy(
             "camera_id",
             times.period_start("timestamp", times.HOUR).alias("hour_start"),
             "class_id",
-            F.when(below, "down").otherwise("up").alias("direction"),
+            F.expr("if(below, 'down', 'up') AS direction"),
         )
         .agg(F.count("*").alias("vehicles"))
     )
 
 
 def stops(boxes: DataFrame, roads: DataFrame, min_seconds: float = 10.0, max_move_px: float = 2.0) -> DataFrame:
-    """The spells in which a track's foot barely moves from box to box, and whether most of the vehicle is on the road."""
-    track = along_track()
-    du, dv = (axis - F.lag(axis).over(track) for axis in foot())
-    of_first_box = [F.expr(f"max(if(opens, {name}, NULL)) AS {name}") for name in ("box_id", "class_id", *CORNERS)]
+    """The spells in which a track's foot barely moves from box to box, and whether the vehicle is then on the road."""
+    tracked = boxes.where(IS_TRACKED).withColumns(dict(zip("uv", foot())))
+    tracks = track_groups(tracked)
+    moved = F.expr("sqrt(pow(u - previous.u, 2) + pow(v - previous.v, 2))")
+    marked = tracks.with_previous(tracked, "u", "v").withColumn("opens", ~(moved < max_move_px).eqNullSafe(True))
     spells = (
-        boxes.where(IS_TRACKED)
-        .withColumn("opens", ~(F.sqrt(du**2 + dv**2) < max_move_px).eqNullSafe(True))
-        .withColumn("spell", F.count_if("opens").over(track))
+        tracks.with_count(marked, "spell", F.col("opens"))
         .groupBy(*TRACK_KEY, "spell")
         .agg(
-            *of_first_box,
+            *[F.expr(f"max(if(opens, {name}, NULL)) AS {name}") for name in ("box_id", "class_id", *CORNERS)],
             F.min("timestamp").alias("started_at"),
             times.seconds_between(F.min("timestamp"), F.max("timestamp")).alias("seconds"),
             F.count("*").alias("boxes"),

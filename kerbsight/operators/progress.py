@@ -91,7 +91,7 @@ def first_data_batches(batches: DataFrame, count: int = 10) -> DataFrame:
 def cumulative_progress(batches: DataFrame, runs: DataFrame) -> DataFrame:
     """From each run's first batch with data onwards: the rows so far, the time since its start and the overall rate."""
     counted = batches.selectExpr(
-        *BATCH_KEY, "reported_at", "greatest(num_input_rows, 0) AS added", f"if({_HAS_DATA}, batch_id, NULL) AS data_batch"
+        "*", "greatest(num_input_rows, 0) AS added", f"if({_HAS_DATA}, batch_id, NULL) AS data_batch"
     )
     running = with_earlier(
         counted,
@@ -115,7 +115,7 @@ def cumulative_progress(batches: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def run_summary(batches: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run in either table: its batches and run time, and the rows, phase times and rates of its batches with data."""
+    """Per run in either table: its batches and run time, and the rows, phase times and rates of those with data."""
     rate = _measured("process_rate")
     of_data_batches = {
         "data_batches": "count(*)",
@@ -185,6 +185,13 @@ def run_endings(batches: DataFrame, runs: DataFrame) -> DataFrame:
             F.expr(f"min(batch_id) FILTER (WHERE batch_id > first_data AND NOT {_HAS_DATA}) AS stop_batch_id"),
             F.count("repeated").alias("repeated_batches"),
         )
-        .withColumn("ending", F.coalesce("unclean", F.expr(clean)))
-        .select("run_id", "query_id", "ending", "stop_batch_id", "previous_run_id", "downtime_seconds", "repeated_batches")
+        .selectExpr(
+            "run_id",
+            "query_id",
+            f"coalesce(unclean, {clean}) AS ending",
+            "stop_batch_id",
+            "previous_run_id",
+            "downtime_seconds",
+            "repeated_batches",
+        )
     )

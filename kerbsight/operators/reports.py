@@ -21,7 +21,11 @@ def frame_occupancy(detections: DataFrame, congested_above: float = CONGESTED_AB
     """Per frame, the percentage of road under boxes. Overlapping boxes count in full; a road of no area gives null."""
     return (
         detections.groupBy(*FRAME_KEY)
-        .agg(F.count("*").alias("boxes"), F.sum("overlap_area").alias("total_overlap"), F.max("road_area").alias("road_area"))
+        .agg(
+            F.count("*").alias("boxes"),
+            F.sum("overlap_area").alias("total_overlap"),
+            F.max("road_area").alias("road_area"),
+        )
         .selectExpr("*", "try_divide(100 * total_overlap, road_area) AS density_pct")
         .withColumn("congested", (F.col("density_pct") > congested_above).eqNullSafe(True))
     )
@@ -79,7 +83,8 @@ def window_traffic_stats(class_stats: DataFrame, occupancy: DataFrame) -> DataFr
         "sum(if(class_id = {id}, avg_speed, 0)) AS mean_speed_{name}_kmh",
     )
     columns = [F.expr(text.format(id=id, name=name)) for text in measures for id, name in enumerate(REPORT_CLASSES)]
-    return with_window_bounds(class_stats.groupBy(*WINDOW_KEY).agg(*columns).join(window_density(occupancy), WINDOW_KEY))
+    by_class = class_stats.groupBy(*WINDOW_KEY).agg(*columns)
+    return with_window_bounds(by_class.join(window_density(occupancy), WINDOW_KEY))
 
 
 def daily_totals(tracks: DataFrame) -> DataFrame:

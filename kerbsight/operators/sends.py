@@ -63,8 +63,12 @@ def exact_percentiles(sends: DataFrame) -> DataFrame:
     counts = with_balanced_chunk(timed.groupBy(*order).agg(F.count("*").alias("sends")), order, like=timed)
     positions = with_earlier(counts, [], order, F.col("chunk"), faster=(F.sum, F.col("sends")))
     positions = positions.withColumn("n", timed.agg(F.count("*")).scalar())
-    reached = "coalesce(min(send_seconds) FILTER (WHERE coalesce(faster, 0) + sends > n * {0} div 100), 0) AS p{0}_seconds"
-    return positions.agg(total("sends").alias("total_frames"), *[F.expr(reached.format(p)) for p in PERCENTILES])
+    values = [
+        F.expr(f"coalesce(min(send_seconds) FILTER (WHERE reached > n * {p} div 100), 0) AS p{p}_seconds")
+        for p in PERCENTILES
+    ]
+    reached = positions.selectExpr("*", "coalesce(faster, 0) + sends AS reached")
+    return reached.agg(total("sends").alias("total_frames"), *values)
 
 
 def estimated_percentiles(sends: DataFrame, accuracy: int = 2000) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from kerbsight.functions import times
 from kerbsight.operators.congestion import rollup_level
-from kerbsight.operators.detections import IS_TRACKED, TRACK_KEY, along_track, track_summaries
+from kerbsight.operators.detections import IS_TRACKED, TRACK_KEY, track_speeds
 
 
 def vehicle_sketches(boxes: DataFrame, precision_bits: int = 14) -> DataFrame:
-    """Per day and camera, a HyperLogLog sketch of its tracks. The default takes 16 KB at most and errs by about 0.8%."""
+    """Per day and camera, a HyperLogLog sketch of its tracks: by default of at most 16 KB, erring by about 0.8%."""
     return (
         boxes.where(IS_TRACKED)
         .groupBy(times.utc_date("timestamp").alias("date"), "camera_id")
@@ -28,13 +28,9 @@ def estimated_vehicles(sketches: DataFrame) -> DataFrame:
 
 
 def speed_percentiles(boxes: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """The median and 85th-percentile speed of moving tracks per camera and class, within 1/``accuracy`` in rank.
-
-    A track has the class of its first box.
-    """
-    numbered = boxes.where(IS_TRACKED).withColumn("position", F.row_number().over(along_track()))
+    """The median and 85th-percentile speed of moving tracks per camera and class, within 1/``accuracy`` in rank."""
     return (
-        track_summaries(numbered, F.min_by("class_id", "position").alias("class_id"))
+        track_speeds(boxes)
         .where("avg_speed > 0")
         .groupBy("camera_id", "class_id")
         .agg(F.count("*").alias("tracks"), F.percentile_approx("avg_speed", [0.5, 0.85], accuracy).alias("kmh"))

@@ -3,12 +3,12 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.functions import times
 from kerbsight.functions.boxes import CORNERS, intersection_over_union
-from kerbsight.operators.detections import IS_TRACKED, TRACK_KEY, along_track
+from kerbsight.operators.detections import BOX_ORDER, IS_TRACKED, TRACK_KEY
 from kerbsight.operators.execution import pinned
 from kerbsight.operators.graphs import follow_to_roots
 from kerbsight.operators.monitor import with_pixel_boxes
@@ -104,36 +104,18 @@ def track_labels(frames: DataFrame) -> DataFrame:
 
 def track_ends(boxes: DataFrame) -> DataFrame:
     """One row per track with its ``first`` and ``last`` box: structs of time, ``box_id``, class and corners."""
-    track = along_track()
-    box = F.struct("timestamp", "box_id", "class_id", *CORNERS)
-    return (
-        boxes.where(IS_TRACKED)
-        .select(
-            *TRACK_KEY,
-            F.nth_value(box, 1).over(track.rowsBetween(Window.unboundedPreceding, 0)).alias("first"),
-            box.alias("last"),
-            F.lead("box_id").over(track).alias("next_box"),
-        )
-        .where("next_box IS NULL")
-        .drop("next_box")
-    )
+    box = F.struct(*BOX_ORDER, "class_id", *CORNERS)
+    return boxes.where(IS_TRACKED).groupBy(*TRACK_KEY).agg(F.min(box).alias("first"), F.max(box).alias("last"))
 
 
 def _mutual_links(ends: DataFrame, max_gap_seconds: int, min_overlap: float) -> DataFrame:
     """Pairs of tracks, named by their first ``box_id``, of which each is the other's best continuation."""
-    ending = ends.select(
-        "camera_id",
-        "last.class_id",
-        F.explode(F.array(*[times.period("last.timestamp", max_gap_seconds) + ahead for ahead in (0, 1)])).alias("slot"),
-        F.col("first.box_id").alias("parent"),
-        "last",
+    end_slot, start_slot = (times.period(f"{end}.timestamp", max_gap_seconds) for end in ("last", "first"))
+    ending = ends.withColumn("slot", F.explode(F.array(end_slot, end_slot + 1))).selectExpr(
+        "slot", "camera_id", "last.class_id", "first.box_id AS parent", "last"
     )
-    starting = ends.select(
-        "camera_id",
-        "first.class_id",
-        times.period("first.timestamp", max_gap_seconds).alias("slot"),
-        F.col("first.box_id").alias("node"),
-        "first",
+    starting = ends.withColumn("slot", start_slot).selectExpr(
+        "slot", "camera_id", "first.class_id", "first.box_id AS node", "first"
     )
     gap = times.seconds_between("last.timestamp", "first.timestamp")
     candidates = (
@@ -147,7 +129,9 @@ def _mutual_links(ends: DataFrame, max_gap_seconds: int, min_overlap: float) ->
     return followers.join(predecessors, ["node", "parent"], "left_semi")
 
 
-def stitch_tracks(boxes: DataFrame, max_gap_seconds: int = MAX_AGE_SECONDS, min_overlap: float = MIN_OVERLAP) -> DataFrame:
+def stitch_tracks(
+    boxes: DataFrame, max_gap_seconds: int = MAX_AGE_SECONDS, min_overlap: float = MIN_OVERLAP
+) -> DataFrame:
     """Chain tracks that a new minute or a lost id has cut apart. A vehicle is named by the first box of its chain.
 
     Only track ends of the same camera and class in neighbouring slots of time are compared.
@@ -162,3 +146,13 @@ def stitch_tracks(boxes: DataFrame, max_gap_seconds: int = MAX_AGE_SECONDS, min_
         .join(lengths, "vehicle_id", "left")
         .selectExpr(*TRACK_KEY, "vehicle_id", "chain_position", "int(coalesce(links, 0) + 1) AS chain_tracks")
     )
+
+
+def daily_vehicles(stitched: DataFrame) -> DataFrame:
+    """Per day and camera, the vehicles that were first seen then, and how many tracks they consist of."""
+    date = times.utc_date(F.timestamp_seconds(F.col("batch_group") * times.MINUTE))
+    return (
+        stitched.where("chain_position = 1")
+        .groupBy(date.alias("date"), "camera_id")
+        .agg(F.count("*").alias("vehicles"), F.sum("chain_tracks").alias("tracks"))
+    )

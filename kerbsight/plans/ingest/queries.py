@@ -11,7 +11,7 @@ from kerbsight.operators.monitor import with_event_time
 from kerbsight.plans.inputs import fresh_warehouse, spread_table
 from kerbsight.sources.tables import SCHEMAS, no_rows, read_table
 from kerbsight.sources.topic import FolderTopic
-from kerbsight.sources.warehouse import Table
+from kerbsight.sources.warehouse import Table, Warehouse
 
 PARSED_RECORDS = Table(
     "parsed_records",
@@ -72,6 +72,11 @@ def late_frame_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_frame_report(read_table(spark, data_dir, "frames"))
 
 
+def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each camera's frames take to reach the topic, hour by hour, and whose clock runs ahead."""
+    return audits.ingest_lag(messages.parse_frames(spread_table(spark, data_dir, "frame_log")))
+
+
 def archive_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled boxes of the archive as typed rows. A record with an unusable box gives none."""
     return archive.archive_objects(read_table(spark, data_dir, "frame_archive"))
@@ -94,31 +99,33 @@ def publish_archive_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_frame_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the uploaded files into a new archive, and describe each stored record and where it came from."""
-    output = fresh_warehouse(spark, "new-archive")
-    archive_jobs.merge_uploads(read_table(spark, data_dir, "upload_files"), output)
+def _described_archive(output: Warehouse) -> DataFrame:
+    """Each stored record without its image and boxes, and what the last uploads did to it."""
     return (
         output.read(archive_jobs.FRAME_ARCHIVE)
         .selectExpr(
             *archive.ARCHIVE_KEY,
+            "captured_at",
             "sha2(image, 256) AS image_sha256",
             "array_size(boxes) AS box_count",
-            "aggregate(boxes, 0D, (area, box) -> area + box[3] * box[4]) AS box_area",
+            "aggregate(boxes, 0D, (area, box) -> area + get(box, 3) * get(box, 4)) AS box_area",
         )
-        .join(output.read(archive_jobs.ACCEPTED_UPLOADS), archive.ARCHIVE_KEY)
-        .select(*archive.ARCHIVE_KEY, "image_path", "image_sha256", "box_count", "box_area", "bad_lines")
+        .join(output.read(archive_jobs.ACCEPTED_UPLOADS), archive.ARCHIVE_KEY, "left")
+        .fillna({"action": "kept"})
     )
 
 
+def build_frame_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the uploaded files into a new archive, and describe each stored record and where it came from."""
+    output = fresh_warehouse(spark, "new-archive")
+    archive_jobs.merge_uploads(read_table(spark, data_dir, "upload_files"), output)
+    described = _described_archive(output)
+    return described.select(*archive.ARCHIVE_KEY, "image_path", "image_sha256", "box_count", "box_area", "bad_lines")
+
+
 def merge_archive_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the uploaded files into a copy of the archive, and say what happened to each stored record."""
     output = fresh_warehouse(spark, "merged-archive")
     archive_jobs.import_archive(read_table(spark, data_dir, "frame_archive"), output)
     archive_jobs.merge_uploads(read_table(spark, data_dir, "upload_files"), output)
-    return (
-        output.read(archive_jobs.FRAME_ARCHIVE)
-        .selectExpr(*archive.ARCHIVE_KEY, "captured_at", "sha2(image, 256) AS image_sha256", "array_size(boxes) AS box_count")
-        .join(output.read(archive_jobs.ACCEPTED_UPLOADS), archive.ARCHIVE_KEY, "left")
-        .selectExpr(*archive.ARCHIVE_KEY, "coalesce(action, 'kept') AS action", "captured_at", "image_sha256", "box_count")
-    )
+    return _described_archive(output).select(*archive.ARCHIVE_KEY, "action", "captured_at", "image_sha256", "box_count")

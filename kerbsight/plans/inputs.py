@@ -42,7 +42,8 @@ def boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boxes_on_road(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's usable boxes with their road overlap."""
-    return geometry.with_road_overlap(usable_boxes(spread_table(spark, data_dir, "detector_boxes")), roads(spark, data_dir))
+    reported = spread_table(spark, data_dir, "detector_boxes")
+    return geometry.with_road_overlap(usable_boxes(reported), roads(spark, data_dir))
 
 
 def occupancy(spark: SparkSession, data_dir: str) -> DataFrame:

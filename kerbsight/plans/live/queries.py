@@ -32,7 +32,8 @@ def stream_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monitor with expiring state, and list the frame it then holds for each camera and when that expires."""
     output, schedule = _fresh_drain(spark, "expiring-monitor")
     records, roads = stream_table(spark, data_dir, "frame_log"), road_pixels(spark, data_dir)
-    monitor.start_monitor(records, roads, output, schedule, state_ttl_seconds=monitor.STATE_TTL_SECONDS).awaitTermination()
+    query = monitor.start_monitor(records, roads, output, schedule, state_ttl_seconds=monitor.STATE_TTL_SECONDS)
+    query.awaitTermination()
     return monitor.remembered_frames(spark, schedule)
 
 

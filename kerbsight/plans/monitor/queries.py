@@ -13,10 +13,6 @@ def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.spread_table(spark, data_dir, "frames")
 
 
-def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitor.rated_frames(_frames(spark, data_dir), inputs.road_pixels(spark, data_dir))
-
-
 def _backfilled(spark: SparkSession, data_dir: str) -> DataFrame:
     output = inputs.fresh_warehouse(spark, "monitor-history")
     return backfill(_frames(spark, data_dir), *inputs.road_tables(spark, data_dir), output)
@@ -55,8 +51,7 @@ def nearest_previous_box(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_class_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's unrounded mean speed per vehicle class."""
-    frames = monitor.with_validity(monitor.with_event_time(_frames(spark, data_dir)))
-    return monitor.with_speeds(frames).select("frame_id", *monitor.SPEEDS)
+    return monitor.frame_speeds(_frames(spark, data_dir))
 
 
 def backfill_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +84,7 @@ def frame_insights_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jams as episodes with a start, an end and a peak, instead of one alert per frame."""
-    return congestion.congestion_episodes(_rated(spark, data_dir))
+    return congestion.congestion_episodes(_frames(spark, data_dir), inputs.road_pixels(spark, data_dir))
 
 
 def daily_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,4 +95,5 @@ def daily_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_batch_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the monitor's quick jam alerts agree with the batch reports' exact road occupancy, per camera."""
-    return congestion.live_batch_agreement(_rated(spark, data_dir), inputs.occupancy(spark, data_dir))
+    rated = monitor.rated_frames(_frames(spark, data_dir), inputs.road_pixels(spark, data_dir))
+    return congestion.live_batch_agreement(rated, inputs.occupancy(spark, data_dir))

@@ -32,7 +32,8 @@ def build_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch analysis over the topic, store its minute, day and heatmap tables, and return the days."""
     records, reported = (read_table(spark, data_dir, name) for name in ("frame_log", "detector_boxes"))
-    return metrics.run_batch_metrics(records, reported, *road_tables(spark, data_dir), fresh_warehouse(spark, "metrics"))
+    output = fresh_warehouse(spark, "metrics")
+    return metrics.run_batch_metrics(records, reported, *road_tables(spark, data_dir), output)
 
 
 def detected_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,14 @@ def track_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked vehicle's mean ground speed."""
-    return detections.track_speeds(boxes(spark, data_dir))
+    return detections.track_speeds(boxes(spark, data_dir)).drop("class_id", "last_box_id")
+
+
+def calibrated_track_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracked vehicle's class and mean ground speed, by its camera's own calibration where it has one."""
+    points = detections.with_calibrated_point(boxes(spark, data_dir), read_table(spark, data_dir, "cameras"))
+    on_own_ground = points.withColumnsRenamed({"calibrated_x": "world_x", "calibrated_y": "world_y"})
+    return detections.track_speeds(on_own_ground).select(*detections.TRACK_KEY, "class_id", "segments", "avg_speed")
 
 
 def stitch_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +64,11 @@ def stitch_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.stitch_tracks(boxes(spark, data_dir))
 
 
+def stitched_daily_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles per day and camera with each counted once, beside the number of tracks that they were cut into."""
+    return tracking.daily_vehicles(stitch_tracks(spark, data_dir))
+
+
 def line_crossing_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles crossing the middle of the frame, per camera, hour, class and direction."""
     return movement.line_crossings(boxes(spark, data_dir))
@@ -97,6 +110,11 @@ def hourly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_profile(track_speeds(spark, data_dir), occupancy(spark, data_dir))
 
 
+def hourly_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each camera's road was congested: frames and seconds per day and hour."""
+    return reports.hourly_congestion(occupancy(spark, data_dir))
+
+
 def top_congested_cameras(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's five cameras with the most congested seconds."""
     return reports.most_congested(occupancy(spark, data_dir))
@@ -127,8 +145,8 @@ def traffic_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique vehicles per camera and day, per day and overall, estimated from stored sketches."""
-    stored = totals.store_vehicle_sketches(read_table(spark, data_dir, "detector_boxes"), fresh_warehouse(spark, "sketches"))
-    return sketches.estimated_vehicles(stored)
+    reported, output = read_table(spark, data_dir, "detector_boxes"), fresh_warehouse(spark, "sketches")
+    return sketches.estimated_vehicles(totals.store_vehicle_sketches(reported, output))
 
 
 def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,5 +165,5 @@ def fit_speed_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles in view per camera and hour on the last quarter of the dates, beside a forecast from the earlier ones."""
+    """Vehicles in view per camera and hour on the last quarter of the dates, beside a forecast from the rest."""
     return forecast.forecast(*forecast.split_by_date(pinned(forecast.hourly_examples(boxes(spark, data_dir)))))

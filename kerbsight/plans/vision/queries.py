@@ -18,7 +18,7 @@ from kerbsight.sources.tables import read_table
 
 def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived image's size and mean colour, or that it is missing or broken."""
-    return images.with_image_facts(spread_table(spark, data_dir, "frame_archive"), colours=True).selectExpr(
+    return images.with_mean_colour(spread_table(spark, data_dir, "frame_archive")).selectExpr(
         *ARCHIVE_KEY, "image_status AS status", "width", "height", "mean_red", "mean_green", "mean_blue"
     )
 
@@ -43,7 +43,8 @@ def detect_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = spread_table(spark, data_dir, "frame_archive")
     output = fresh_warehouse(spark, "detected-objects")
-    labelled = archive.sound_records(records).where("boxes IS NOT NULL").withColumn("objects", boxes_to_objects("boxes"))
+    sound = archive.sound_records(records).where("boxes IS NOT NULL")
+    labelled = sound.withColumn("objects", boxes_to_objects("boxes"))
     detected = detect_in_archive(records, retraining.train_colour_detector(labelled, output, None), output)
     return detected.selectExpr("*", "posexplode_outer(found) AS (object_idx, box)").select(
         *ARCHIVE_KEY, "object_idx", "box.class_id", "box.confidence", *[f"box.{name}" for name in CORNERS], "error"
@@ -56,7 +57,8 @@ def learn_vehicle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     records = vehicle_classes.with_held_out(spread_table(spark, data_dir, "frame_archive").drop("captured_at"))
     examples = pinned(vehicle_classes.box_examples(records))
     output.replace(vehicle_classes.CLASS_MODEL, vehicle_classes.fit_classes(examples.where("NOT held_out")))
-    predicted = vehicle_classes.with_predicted_class(examples.where("held_out"), output.read(vehicle_classes.CLASS_MODEL))
+    model = output.read(vehicle_classes.CLASS_MODEL)
+    predicted = vehicle_classes.with_predicted_class(examples.where("held_out"), model)
     return predicted.select(*ARCHIVE_KEY, "object_idx", "class_id", "predicted_class", "score")
 
 
@@ -67,12 +69,13 @@ def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed frame's objects as the text of a label file."""
-    return dataset.with_label_text(spread_table(spark, data_dir, "frames")).select("frame_id", "label_text", "line_count")
+    frames = spread_table(spark, data_dir, "frames")
+    return dataset.with_label_text(frames).select("frame_id", "label_text", "line_count")
 
 
 def export_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the export: how many frames each split would get, and why the rest would fail."""
-    checked = images.with_image_facts(dataset.training_frames(spread_table(spark, data_dir, "frame_log")))
+    checked = images.with_image_size(dataset.training_frames(spread_table(spark, data_dir, "frame_log")))
     return dataset.export_counts(checked.withColumn("status", dataset.export_status()))
 
 
@@ -125,7 +128,7 @@ def detector_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The epochs of all training runs as one typed table."""
-    return training_logs.epochs(read_table(spark, data_dir, "training_logs")).drop("created_at")
+    return training_logs.epochs(spread_table(spark, data_dir, "training_logs")).drop("created_at")
 
 
 def final_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +138,7 @@ def final_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_model_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training run's best epoch, and whether it beat every earlier run."""
-    return training_logs.best_model_history(read_table(spark, data_dir, "training_logs"))
+    return training_logs.best_model_history(spread_table(spark, data_dir, "training_logs"))
 
 
 def training_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted entries of the folder; none if it does not exist."""
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path)) if self.exists() else []
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self) -> None:
         """Create the folder and any missing parents."""

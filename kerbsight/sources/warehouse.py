@@ -55,31 +55,25 @@ class Warehouse:
 
         ``within`` names an integer column of few values, such as the hour, and keeps only those that the rows have.
         """
-        levels = [f"'{name}=' || coalesce(string({name}), '{_NULL_FOLDER}')" for name in table.partition_by if name != "batch"]
-        if not levels:
+        columns = [name for name in table.partition_by if name != "batch"]
+        if not columns:
             return self.read(table)
-        folders, values = (
-            rows.selectExpr(*set(table.partition_by) - {"batch"}, f"{within or 0} AS value")
-            .distinct()
-            .selectExpr(f"collect_set(concat_ws('/', {', '.join(levels)}))", "collect_set(string(value))")
-            .first()
-        )
+        levels = ", ".join(f"'{name}=' || coalesce(string({name}), '{_NULL_FOLDER}')" for name in columns)
+        places = rows.selectExpr(*columns, f"{within or 0} AS value").distinct()
+        folders, values = places.selectExpr(f"collect_set(concat_ws('/', {levels}))", "collect_set(value)").first()
         if not folders:
             return no_rows(self.spark, table.columns)
         stored = self._load(table, self.root / table.name, "{" + ",".join(folders) + "}")
-        return stored.where(f"{within} IS NULL OR {within} IN ({', '.join(values) or 'NULL'})") if within else stored
+        listed = ", ".join(map(str, values)) or "NULL"
+        return stored.where(f"{within} IS NULL OR {within} IN ({listed})") if within else stored
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._save(table, self._clustered(table, rows), self.root / table.name, "static")
-
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions in which these rows fall, and leave the others as they are."""
+        """Replace the partitions in which these rows fall and leave the others; an unpartitioned table is one."""
         self._save(table, self._clustered(table, rows), self.root / table.name, "dynamic")
 
     def append(self, table: Table, rows: DataFrame, batch: str) -> None:
         """Add a named batch to a table partitioned by ``batch``. Adding it again replaces it."""
-        self.replace_partitions(table, rows.withColumn("batch", F.lit(batch)))
+        self.replace(table, rows.withColumn("batch", F.lit(batch)))
 
     def upsert(self, table: Table, changes: DataFrame) -> None:
         """Insert rows, replacing the stored ones with the same key."""
@@ -99,7 +93,7 @@ class Warehouse:
             return
         if not (self.root / table.name).exists() or (journal / "first" / step).exists():
             (journal / "first" / step).write_text("")
-            self.replace_partitions(table, combine(no_rows(self.spark, table.columns), changes))
+            self.replace(table, combine(no_rows(self.spark, table.columns), changes))
             (journal / "done" / step).write_text("")
             return
         staged, changes = journal / "staged" / step, pinned(changes)

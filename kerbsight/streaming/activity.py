@@ -101,7 +101,9 @@ def retrain_checks(arrivals: DataFrame, threshold: int = RETRAIN_THRESHOLD) -> D
     """
     return (
         arrivals.selectExpr("unix_date(check_date) AS day", "day_records")
-        .selectExpr("min(day) AS first_day", "max(day) AS last_day", "map_from_entries(collect_list(struct(*))) AS counts")
+        .selectExpr(
+            "min(day) AS first_day", "max(day) AS last_day", "map_from_entries(collect_list(struct(*))) AS counts"
+        )
         .selectExpr("first_day", f"posexplode({walk}) AS (number, counted)")
         .where("number > 0")
         .selectExpr(

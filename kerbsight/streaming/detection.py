@@ -21,21 +21,24 @@ LIVE_DETECTIONS = Table(
 
 
 def count_vehicles(records: DataFrame, load_detector: DetectorLoader) -> DataFrame:
-    """Per record that is not corrupt: the vehicles in its image and the share of it they cover, or why there are none."""
+    """Per record that is not corrupt: the vehicles in its image and the share they cover, or its error."""
     frames = parse_frames(records, with_image=True).where("NOT corrupt")
     images = frames.select(*RECORD_KEY, "camera_id", image_bytes(F.col("image")).alias("image"))
+    covered = "aggregate(found, 0D, (sum, box) -> sum + box.pixels)"
     return with_detections(images, load_detector).selectExpr(
         *RECORD_KEY,
         "camera_id",
         """CASE WHEN error IS NULL THEN 'ok' WHEN image_status = 'missing' THEN 'no_image'
         WHEN image_status = 'broken' THEN 'bad_image' ELSE 'detector_failed' END AS status""",
         "if(error IS NULL, size(found), NULL) AS vehicles",
-        "if(error IS NULL, aggregate(found, 0D, (sum, box) -> sum + box.pixels) / (width * height), NULL) AS covered_share",
+        f"if(error IS NULL, {covered} / (width * height), NULL) AS covered_share",
         "error",
     )
 
 
-def start_detecting(records: DataFrame, load_detector: DetectorLoader, output: Warehouse, schedule: Schedule) -> StreamingQuery:
+def start_detecting(
+    records: DataFrame, load_detector: DetectorLoader, output: Warehouse, schedule: Schedule
+) -> StreamingQuery:
     """Append :func:`count_vehicles` to :data:`LIVE_DETECTIONS`. Only a detector that does not load stops the stream."""
 
     def handle(arrived: DataFrame, batch: Batch) -> None:

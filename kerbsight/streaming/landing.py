@@ -19,8 +19,8 @@ _COPY_KEY = ["camera_id", "image_id", "time_text"]
 
 LANDED_FRAMES = Table(
     "landed_frames",
-    "topic_partition int, log_offset bigint, camera_id string, time_text string, event_time timestamp, image_id string, "
-    f"objects {OBJECTS_TYPE}, date date, batch string",
+    "topic_partition int, log_offset bigint, camera_id string, time_text string, event_time timestamp, "
+    f"image_id string, objects {OBJECTS_TYPE}, date date, batch string",
     sort_by=("camera_id", "event_time"),
     **_DAILY_LOG,
 )
@@ -35,7 +35,7 @@ UNIQUE_FRAMES = Table(
 
 
 def start_landing(records: DataFrame, output: Warehouse, schedule: Schedule) -> StreamingQuery:
-    """Store every record once: in :data:`LANDED_FRAMES`, without its image, or in :data:`QUARANTINE` with its raw bytes.
+    """Store every record once: in :data:`LANDED_FRAMES` without its image, or whole in :data:`QUARANTINE`.
 
     Frames are filed under the date of their own time, quarantined records under the date on which they arrived.
     """
@@ -64,12 +64,11 @@ def start_landing(records: DataFrame, output: Warehouse, schedule: Schedule) ->
 
 def landing_summary(output: Warehouse) -> DataFrame:
     """The stored records and their objects per outcome, date and camera."""
-    landed = output.read(LANDED_FRAMES).selectExpr("'landed' AS outcome", "date", "camera_id", "array_size(objects) AS held")
-    refused = output.read(QUARANTINE).selectExpr("reason AS outcome", "date", "camera_id", "object_count AS held")
+    landed = output.read(LANDED_FRAMES).selectExpr("*", "'landed' AS reason", "array_size(objects) AS object_count")
     return (
-        landed.unionByName(refused)
-        .groupBy("outcome", "date", "camera_id")
-        .agg(F.count("*").alias("records"), total("held").alias("object_count"))
+        landed.unionByName(output.read(QUARANTINE), allowMissingColumns=True)
+        .groupBy(F.col("reason").alias("outcome"), "date", "camera_id")
+        .agg(F.count("*").alias("records"), total("object_count").alias("object_count"))
     )
 
 

@@ -41,8 +41,10 @@ _REMEMBERED = (
 
 def _analysed(records: DataFrame, road_pixels: DataFrame, batch: Batch, now: float, rules: MonitorRules) -> DataFrame:
     """All that can be said of each record on its own. ``frame`` is what its successors need to know of a usable one."""
-    frames = monitor.with_centres(monitor.with_density(monitor.with_event_time(parse_frames(records)), road_pixels, rules))
-    frame = f"struct({batch.number}L AS batch_number, log_offset, event_time, centres, timestamp_seconds({now}D) AS stored_at)"
+    timed = monitor.with_event_time(parse_frames(records))
+    frames = monitor.with_centres(monitor.with_density(timed, road_pixels, rules))
+    frame = f"""struct(
+        {batch.number}L AS batch_number, log_offset, event_time, centres, timestamp_seconds({now}D) AS stored_at)"""
     return frames.selectExpr(
         "* EXCEPT (msg_key, msg_value, appended_at, image_id, objects, centres)",
         f"if({monitor.IS_USABLE}, {frame}, NULL) AS frame",
@@ -81,7 +83,7 @@ def start_monitor(
         now = clock()
         remembered = carried.before(batch)
         if state_ttl_seconds is not None:
-            remembered = remembered.where(F.col("frame.stored_at") > F.timestamp_seconds(F.lit(now - state_ttl_seconds)))
+            remembered = remembered.where(f"frame.stored_at > timestamp_seconds({now - state_ttl_seconds}D)")
         with cached(_analysed(spread_batch(arrived), road_pixels, batch, now, rules)) as analysed:
             frames = analysed.where("NOT corrupt").unionByName(remembered, allowMissingColumns=True)
             latest = frames.where("frame IS NOT NULL").groupBy(*_FEED).agg(F.max("frame").alias("frame"))
@@ -97,7 +99,9 @@ def start_monitor(
     return start_batches(records, handle, schedule)
 
 
-def remembered_frames(spark: SparkSession, schedule: Schedule, state_ttl_seconds: float = STATE_TTL_SECONDS) -> DataFrame:
+def remembered_frames(
+    spark: SparkSession, schedule: Schedule, state_ttl_seconds: float = STATE_TTL_SECONDS
+) -> DataFrame:
     """The previous frame that a monitor holds for each camera, and the moment at which it will be forgotten."""
     return (
         CarriedRows(spark, schedule, _REMEMBERED)

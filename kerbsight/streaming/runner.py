@@ -23,7 +23,8 @@ class Schedule:
         """Start a query on this schedule."""
         writer = writer.option("checkpointLocation", self.checkpoint)
         writer = writer.queryName(self.name) if self.name else writer
-        return (writer.trigger(availableNow=True) if self.drain else writer.trigger(processingTime=self.interval)).start()
+        trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
+        return writer.trigger(**trigger).start()
 
 
 @dataclass(frozen=True)

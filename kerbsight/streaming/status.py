@@ -31,7 +31,9 @@ _STANDING = "struct(-unix_micros(event_time) AS age, frame_id, traffic_status) A
 _STANDINGS = "camera_id string, standing struct<age bigint, frame_id bigint, traffic_status string>"
 
 
-def start_latest_status(frames: DataFrame, road_pixels: DataFrame, output: Warehouse, schedule: Schedule) -> StreamingQuery:
+def start_latest_status(
+    frames: DataFrame, road_pixels: DataFrame, output: Warehouse, schedule: Schedule
+) -> StreamingQuery:
     """Keep each camera's newest sound frame in :data:`LATEST_STATUS`. A late frame is counted but replaces nothing."""
     newest = F.max(F.struct("event_time", "frame_id", "traffic_status", "density", vehicle_count().alias("vehicles")))
     statuses = (
@@ -51,8 +53,8 @@ def start_alerts(frames: DataFrame, road_pixels: DataFrame, output: Warehouse, s
     carried = CarriedRows(output.spark, schedule, _STANDINGS)
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
-        rated = rated_frames(spread_batch(arrived), road_pixels).selectExpr("frame_id", "camera_id", "event_time", "density", _STANDING)
-        with cached(rated):
+        kept = ("frame_id", "camera_id", "event_time", "density", _STANDING)
+        with cached(rated_frames(spread_batch(arrived), road_pixels).selectExpr(*kept)) as rated:
             known = rated.unionByName(carried.before(batch), allowMissingColumns=True)
             chunked = with_balanced_chunk(known, ["camera_id", "frame_id"])
             alerts = (

@@ -33,10 +33,10 @@ LIVE_WINDOWS = Table(
 
 
 def _sightings(boxes: DataFrame) -> DataFrame:
-    place = ["camera_id", "slot"]
+    place, frame, vehicle = ["camera_id", "slot"], ["timestamp"], ["class_id", "track_id"]
     return (
         boxes.withColumn("slot", times.period_start("timestamp", times.SLIDE_SECONDS))
-        .groupingSets([[*place, "timestamp"], [*place, "class_id", "track_id"]], *place, "timestamp", "class_id", "track_id")
+        .groupingSets([place + frame, place + vehicle], *place, *frame, *vehicle)
         .agg(F.count("*").alias("boxes"))
         .withColumns(times.date_and_hour("slot"))
     )

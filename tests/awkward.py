@@ -7,6 +7,7 @@ import base64
 import json
 import math
 import random
+from itertools import product
 from pathlib import Path
 
 from tests import building as make
@@ -32,7 +33,7 @@ def _bursts(chance: random.Random):
         for step in range(16):
             seconds += chance.choice(STEPS) if chance.random() < 0.96 else chance.choice([20, 30, -25])
             seen = [vehicle for vehicle in vehicles if chance.random() < 0.85]
-            yield camera, seconds, [(number, kind, x, 0.4375 + pace * (step - 6), size) for number, kind, x, pace in seen]
+            yield camera, seconds, [(*vehicle, 0.4375 + pace * (step - 6), size) for *vehicle, pace in seen]
 
 
 def _frames_and_boxes(chance: random.Random) -> tuple[list[dict], list[dict]]:
@@ -112,7 +113,7 @@ def _roads() -> tuple[list[dict], list[dict]]:
 
 
 def _archive_and_uploads(chance: random.Random) -> tuple[list[dict], list[dict]]:
-    sound = [[0, 0.3, 0.3, 0.3, 0.3], [1.9, 0.6, 0.6, 0.4, 0.5, None], [-0.5, 1.5, -0.1, 0, 0.1], [7, 0.1, 0.1, 0.1, 0.1]]
+    sound = [[0] + [0.3] * 4, [1.9, 0.6, 0.6, 0.4, 0.5, None], [-0.5, 1.5, -0.1, 0, 0.1], [7] + [0.1] * 4]
     odd = [None, [], [None], [[1, 0.5, 0.5, 0.1]], [sound[0], [1, math.nan, 0.5, 0.1, 0.1]], [[None, 1, 1, 1, 1]]]
     archive = [
         {"camera_id": camera, "image_id": f"i{number}", "image": _image(chance),
@@ -122,8 +123,8 @@ def _archive_and_uploads(chance: random.Random) -> tuple[list[dict], list[dict]]
     ]
     labels = [b"", b"1 0.5 0.5 0.25 0.5\n", b"class x y w h\r\n 2\t.5  5e-1 +1. 1E-1 \r\n\r\n \t\n1 2 3",
               b"1 nan 1 1 1\n1 1 1 1 1e999\n1 1 1 1 1f\n1 1 1 1 1 1\n0 0 0 2 3\n0 0 0 2 3"]
-    paths = {f"{folder}/{camera}/i{number}.{ending}" for folder in ("in", "Re", "é") for camera in ("cam_01", "gâte 7", "new")
-             for number in range(6, 18) for ending in ("png", "txt") if chance.random() < 0.35}
+    places = product(("in", "Re", "é"), ("cam_01", "gâte 7", "new"), range(6, 18), ("png", "txt"))
+    paths = {"{}/{}/i{}.{}".format(*place) for place in places if chance.random() < 0.35}
     paths |= {"i1.png", "in//i1.png", "in/cam_01/.png", "a/in/cam_01/i1.png", "in/cam_01/i1.PNG", "in/cam_01/a.b.png"}
     uploads = [{"file_path": path, "modified_at": make.at(chance.randrange(2)),
                 "file_bytes": chance.choice(labels) if path.endswith("txt") else _image(chance) or b""}
@@ -136,9 +137,16 @@ def _runs_and_progress(chance: random.Random) -> tuple[list[dict], list[dict]]:
                '{"traffic_data": "{\\"0\\": 1}"}', '{"traffic_data": [1]}', '{"logOffset": 3}', "4"]
     phases = [None, {}, {"triggerExecution": 9, "addBatch": 5, "getBatch": 1}, {"addBatch": None, "Zip": 0, "é": 2}]
     rates = [None, 0.0, math.nan, math.inf, 79.0, 80.0, 100.0, 100.0]
-    runs = [{"run_id": f"run{number}", "query_id": f"query{number % 2}", "started_at": make.at(chance.randrange(3) * 2000),
-             "ended_at": chance.choice([None] + [make.at(2000)] * 4), "error_text": chance.choice([None, None, "", "boom"])}
-            for number in range(16)]
+    runs = [
+        {
+            "run_id": f"run{number}",
+            "query_id": f"query{number % 2}",
+            "started_at": make.at(chance.randrange(3) * 2000),
+            "ended_at": chance.choice([None] + [make.at(2000)] * 4),
+            "error_text": chance.choice([None, None, "", "boom"]),
+        }
+        for number in range(16)
+    ]
     progress = []
     for run in range(2, 18):
         for batch in chance.sample(range(65_520, 65_560), 30 if run == 2 else chance.randrange(1, 8)):
@@ -152,10 +160,17 @@ def _runs_and_progress(chance: random.Random) -> tuple[list[dict], list[dict]]:
 
 
 def _training_logs() -> list[dict]:
-    texts = [None, "", "epoch,metrics/mAP50-95(B)\n", "\n \nepoch,metrics/mAP50-95(B)\n1,0.5\n\n2,0.5\n1,nan",
-             " epoch , metrics/mAP50-95(B),metrics/precision(B)\r\n 1.0 , 0.5 ,.25\r\n2.5,,1e-1\r\n",
-             "metrics/mAP50-95(B),epoch,metrics/mAP50-95(B),Epoch,\n0.9,1,0.4,7,3\n0.9,2,0.6,inf,4,5",
-             "epoch,metrics/mAP50-95(B),val/box_loss\n1,0.6,2\n2,0.1", "lr/pg0\n0x10\n1d", "epoch,metrics/mAP50-95(B)\n1,0"]
+    texts = [
+        None,
+        "",
+        "epoch,metrics/mAP50-95(B)\n",
+        "\n \nepoch,metrics/mAP50-95(B)\n1,0.5\n\n2,0.5\n1,nan",
+        " epoch , metrics/mAP50-95(B),metrics/precision(B)\r\n 1.0 , 0.5 ,.25\r\n2.5,,1e-1\r\n",
+        "metrics/mAP50-95(B),epoch,metrics/mAP50-95(B),Epoch,\n0.9,1,0.4,7,3\n0.9,2,0.6,inf,4,5",
+        "epoch,metrics/mAP50-95(B),val/box_loss\n1,0.6,2\n2,0.1",
+        "lr/pg0\n0x10\n1d",
+        "epoch,metrics/mAP50-95(B)\n1,0",
+    ]
     return [{"run_id": f"job{9 - number}", "created_at": make.at(number // 2 * 2500), "csv_text": text}
             for number, text in enumerate(texts)]
 

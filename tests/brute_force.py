@@ -77,7 +77,7 @@ def grouped(rows, key) -> dict:
 
 
 def track(frames: list[tuple[int, list[tuple]]]) -> list[list[int]]:
-    """Track ids for one camera-minute's (microseconds, [(class, corners)]) frames: take the best pair until none is left."""
+    """Track ids for frames of (microseconds, [(class, corners)]), taking the best pair until none is left."""
     tracks, result = [], []
     for micros, boxes in frames:
         ids = {}

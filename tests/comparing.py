@@ -15,8 +15,8 @@ from kerbsight.sources.tables import SCHEMAS, table_path
 def rows_of(table: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with times as naive UTC."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    fields = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
-    return table.cast(pa.schema(fields)).to_pylist()
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.schema.names, types))).to_pylist()
 
 
 def tuples_of(table: DataFrame, *columns: str) -> list[tuple]:

@@ -3,7 +3,8 @@
 import json
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +18,8 @@ from tests.brute_force import grouped
 from tests.building import read_rows, write_tables
 from tests.comparing import assert_same_rows, rows_of, stated_result
 
+track_of = itemgetter("camera_id", "batch_group", "track_id")
+
 
 @pytest.fixture
 def run(spark, data_dir):
@@ -28,10 +31,6 @@ def stated(data_dir):
     return lambda name: rows_of(stated_result(name, data_dir))
 
 
-def values(rows: list[dict]) -> Counter:
-    return Counter(tuple(row.values()) for row in rows)
-
-
 def assert_values(rows: list[dict], expected: list[tuple]) -> None:
     assert expected
     assert_same_rows(rows, [dict(zip(rows[0], row, strict=True)) for row in expected])
@@ -172,9 +171,11 @@ def test_export_and_its_dry_run(spark, run, stated, data_dir, tmp_path, output,
 
     def counts(name: str, corrupt: int) -> tuple:
         seen = Counter(row[5] for row in expected if name in (row[4], "total"))
-        return name, seen.total() + corrupt, *[seen[s] for s in ("exported", "no_image", "bad_image", "bad_label")], corrupt
+        statuses = ("exported", "no_image", "bad_image", "bad_label")
+        return name, seen.total() + corrupt, *[seen[status] for status in statuses], corrupt
 
-    assert_values(run("export_counts"), [counts("train", 0), counts("val", 0), counts("total", len(records) - len(messages))])
+    total = counts("total", len(records) - len(messages))
+    assert_values(run("export_counts"), [counts("train", 0), counts("val", 0), total])
 
 
 def test_batch_metrics_job(run, stated, data_dir, tmp_path):
@@ -182,11 +183,13 @@ def test_batch_metrics_job(run, stated, data_dir, tmp_path):
     roads = {name: read_rows(data_dir, name) for name in ("cameras", "road_geometry")}
     frames = as_frames([message for message in stated("topic_messages") if not image_fault(message)])
     first = write_tables(tmp_path / "frames", frames=frames, detector_boxes=read_rows(data_dir, "detector_boxes"))
-    boxes = stated_result("label_fallback_boxes", first).sort_by([("frame_id", "ascending"), ("object_idx", "ascending")])
+    in_order = [("frame_id", "ascending"), ("object_idx", "ascending")]
+    boxes = stated_result("label_fallback_boxes", first).sort_by(in_order)
     boxes = boxes.rename_columns({"timestamp": "frame_time"}).append_column("box_id", [np.arange(len(boxes))])
     second = write_tables(tmp_path / "boxes", **roads)
     pq.write_table(boxes, f"{second}/detector_boxes.parquet")
-    sizes = {(r["date"], r["camera_id"]): r["detections"] for r in rows_of(stated_result("upsert_daily_totals", second))}
+    totals = rows_of(stated_result("upsert_daily_totals", second))
+    sizes = {(day["date"], day["camera_id"]): day["detections"] for day in totals}
     days = rows_of(stated_result("daily_traffic_summary", second))
     assert_values(run("batch_metrics_job"), [(*day.values(), sizes[day["date"], day["camera_id"]]) for day in days])
 
@@ -218,21 +221,24 @@ def test_detector_scores(run, stated, data_dir):
     reported.sort(key=lambda box: (-box["confidence"], box["box_id"]))
     ranked = grouped(enumerate(reported), lambda r: (r[1]["camera_id"], round(r[1]["frame_time"].timestamp() * 1e6)))
     sound = [frame for frame in timed_frames(stated) if frame["validity"] != "ERROR"]
-    label_counts, outcomes = Counter(), grouped([], None)
+    label_counts, outcomes = Counter(), defaultdict(list)
     for instant, (frame, *_) in grouped(sound, lambda f: (f["camera_id"], f["micros"])).items():
+        boxed = [item for item in frame["objects"] or [] if item["bbox"]]
         for kind in range(4):
             key = (splits[frame["frame_id"]], kind)
-            labels = [plain.centred(*o["bbox"], 1280, 720) for o in frame["objects"] or [] if o["bbox"] and o["class_id"] == kind]
+            labels = [plain.centred(*item["bbox"], 1280, 720) for item in boxed if item["class_id"] == kind]
             found = {rank: (b["x1"], b["y1"], b["x2"], b["y2"]) for rank, b in ranked[instant] if b["class_id"] == kind}
+            claims = [plain.claims(labels, list(found.values()), percent / 100) for percent in range(50, 100, 5)]
             label_counts[key] += len(labels)
-            outcomes[key] += zip(found, *[plain.claims(labels, list(found.values()), t / 100) for t in range(50, 100, 5)])
+            outcomes[key] += zip(found, *claims)
 
     counted, averaged = [], []
     for key, labels in label_counts.items():
         by_threshold = [[row[level] for row in sorted(outcomes[key])] for level in range(1, 11)]
         found, matched = len(outcomes[key]), sum(by_threshold[0])
         if labels or found:
-            counted.append((*key, labels, found, matched, matched / found if found else None, matched / labels if labels else None))
+            shares = [matched / whole if whole else None for whole in (found, labels)]
+            counted.append((*key, labels, found, matched, *shares))
         if labels:
             precisions = [plain.average_precision(hits, labels) for hits in by_threshold]
             averaged.append((*key, labels, precisions[0], sum(precisions) / 10))
@@ -247,7 +253,8 @@ def test_heatmap_catalog_leads_to_each_grid(run, stated):
         points = [cell["points"] for cell in cells]
         assert_same_rows(pq.read_table(row["heatmap_url"], partitioning=None).to_pylist(), cells)
         assert (row["cells"], row["points"], row["peak_points"]) == (len(cells), sum(points), max(points))
-        assert (row["heatmap_name"], row["description"]) == (f"{row['camera_id']}_{row['date'].replace('-', '')}", "Heatmap")
+        assert row["heatmap_name"] == f"{row['camera_id']}_{row['date'].replace('-', '')}"
+        assert row["description"] == "Heatmap"
     assert not grids
 
 
@@ -258,7 +265,7 @@ def test_estimated_vehicles_are_close(run, stated):
         for key in (("camera", date, track["camera_id"]), ("day", date, None), ("all", None, None)):
             vehicles[key] += 1
             boxes[key] += track["points"]
-    for *key, counted, estimate in values(run("approx_daily_vehicles")).elements():
+    for *key, counted, estimate in map(dict.values, run("approx_daily_vehicles")):
         exact = vehicles.pop(tuple(key))
         assert counted == boxes[tuple(key)]
         assert estimate >= 1 and abs(estimate - exact) <= max(2, 0.05 * exact)
@@ -283,9 +290,6 @@ def test_estimated_send_percentiles_are_close(run, data_dir):
 
 
 def test_estimated_speed_percentiles_are_close(run, stated):
-    def track_of(row: dict) -> tuple:
-        return row["camera_id"], row["batch_group"], row["track_id"]
-
     classes = {track_of(step): step["class_id"] for step in stated("track_steps") if step["place"] == 1}
     moving = [track for track in stated("track_speeds") if track["avg_speed"] > 0]
     groups = grouped(moving, lambda track: (track["camera_id"], classes[track_of(track)]))
@@ -299,7 +303,7 @@ def test_estimated_speed_percentiles_are_close(run, stated):
 
 def test_routes_are_a_stable_grouping(run, stated):
     routes = {}
-    for key, steps in grouped(stated("track_steps"), lambda s: (s["camera_id"], s["batch_group"], s["track_id"])).items():
+    for key, steps in grouped(stated("track_steps"), track_of).items():
         first, last = min(steps, key=lambda step: step["place"]), max(steps, key=lambda step: step["place"])
         if first["micros"] < last["micros"]:
             routes[key] = (first["u"], first["y2"], last["u"], last["y2"])

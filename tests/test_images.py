@@ -1,7 +1,9 @@
 """Decoding, region finding and running detectors. The damaged files are made up for these tests."""
 
 import struct
+import sys
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,8 +12,8 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.errors import PythonException
 
+from kerbsight.imaging.decoding import BrokenImage, checked_size, decode_image, file_ending
 from kerbsight.imaging.detectors import colour_region_detector
-from kerbsight.imaging.png import BrokenImage, decode_png
 from kerbsight.models.onnx_detector import onnx_detector
 from kerbsight.operators.images import found_boxes, with_detections
 from tests import brute_force as plain
@@ -28,11 +30,20 @@ HEADER, END = SOUND[:33], png_chunk(b"IEND", b"")
 )
 def test_any_mix_of_filters_round_trips(samples, filters):
     channels = [0, 1, 2] if samples.shape[2] >= 3 else [0, 0, 0]
-    assert (decode_png(png(samples, tuple(filters))) == samples[..., channels]).all()
+    assert (decode_image(png(samples, tuple(filters))) == samples[..., channels]).all()
 
 
 def test_palette_images():
-    assert decode_png(png(np.array([[[1], [0]]]), palette=bytes(RED + BLUE))).tolist() == [[list(BLUE), list(RED)]]
+    assert decode_image(png(np.array([[[1], [0]]]), palette=bytes(RED + BLUE))).tolist() == [[list(BLUE), list(RED)]]
+
+
+def test_jpeg_is_left_to_pillow_where_it_is_installed(monkeypatch):
+    jpeg = b"\xff\xd8\xff stands for a photograph"
+    monkeypatch.setitem(sys.modules, "PIL", None)
+    assert checked_size(jpeg) is None
+    opened = SimpleNamespace(convert={"RGB": scene()}.get)
+    monkeypatch.setitem(sys.modules, "PIL", SimpleNamespace(Image=SimpleNamespace(open=lambda _: opened)))
+    assert (checked_size(jpeg), file_ending(jpeg), file_ending(SOUND)) == ((32, 18), "jpg", "png")
 
 
 def test_every_cut_and_every_flipped_byte_is_noticed():
@@ -40,7 +51,7 @@ def test_every_cut_and_every_flipped_byte_is_noticed():
         flipped = SOUND[:position] + bytes([SOUND[position] ^ 1]) + SOUND[position + 1 :]
         for damaged in (SOUND[:position], flipped):
             with pytest.raises(BrokenImage):
-                decode_png(damaged)
+                decode_image(damaged)
 
 
 @pytest.mark.parametrize(
@@ -56,7 +67,7 @@ def test_every_cut_and_every_flipped_byte_is_noticed():
 )
 def test_sound_chunks_with_unsound_content(damaged):
     with pytest.raises(BrokenImage):
-        decode_png(damaged)
+        decode_image(damaged)
 
 
 @given(arrays(np.int8, st.tuples(st.integers(1, 3), st.integers(1, 9), st.integers(1, 9)), elements=st.integers(0, 3)))

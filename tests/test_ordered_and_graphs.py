@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kerbsight.operators import ordered
+from kerbsight.operators import groups, ordered
 from kerbsight.operators.graphs import connected_components, follow_to_roots
 from tests.comparing import tuples_of
 
@@ -38,6 +38,14 @@ def test_balanced_chunks_split_a_hot_key_and_a_hot_value(skewed):
     assert sizes.agg(F.max("count")).first()[0] < 3_000
 
 
+def test_only_large_groups_of_large_inputs_count_as_crowded(skewed, monkeypatch):
+    monkeypatch.setattr(groups, "CROWDED_ROWS", 5_000)
+    assert not groups.is_crowded(skewed, "key")
+    monkeypatch.setattr(groups, "CHECKED_FROM_BYTES", 100_000)
+    assert groups.is_crowded(skewed, "key")
+    assert not groups.is_crowded(skewed.where("key IS NOT NULL"), "key")
+
+
 def test_first_rows_equal_a_plain_ranking(skewed):
     ranked = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("name", "id")))
     assert tuples_of(ordered.first_rows(skewed, ["key"], ["name", "id"], 9)) == tuples_of(ranked.where("rank <= 9"))

@@ -74,10 +74,16 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, plan_of):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_only_inputs_with_few_row_groups_are_spread(spark, tmp_path, plan_of):
-    if spark.sparkContext.defaultParallelism < 3:
+def test_only_inputs_that_would_leave_cores_idle_are_spread(spark, tmp_path, plan_of):
+    cores = spark.sparkContext.defaultParallelism
+    if cores < 2:
         pytest.skip("there are no idle cores to spread to")
     rows = spark.range(0, 100_000, numPartitions=1).selectExpr("md5(string(id)) AS text")
-    rows.write.parquet(str(tmp_path / "one"))
-    rows.write.option("parquet.block.size", 16_000).parquet(str(tmp_path / "many"))
-    assert [shuffles(plan_of(spread(spark.read.parquet(str(tmp_path / name))))) for name in ("one", "many")] == [1, 0]
+    writers = {
+        "one_row_group": rows.write,
+        "one_split": rows.write.option("parquet.block.size", 16_000),
+        "a_file_per_core": rows.repartition(cores).write,
+    }
+    for name, writer in writers.items():
+        writer.parquet(str(tmp_path / name))
+    assert [shuffles(plan_of(spread(spark.read.parquet(str(tmp_path / name))))) for name in writers] == [1, 1, 0]

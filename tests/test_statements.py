@@ -2,6 +2,7 @@
 
 import pytest
 
+from kerbsight.operators import groups
 from kerbsight.plans.catalog import QUERIES
 from kerbsight.plans.statements import has_statement
 from tests.comparing import assert_matches_statement
@@ -10,3 +11,24 @@ from tests.comparing import assert_matches_statement
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
 def test_query_matches_its_statement(spark, data_dir, name):
     assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "previous_frame",
+        "nearest_previous_box",
+        "backfill_monitor",
+        "congestion_episodes",
+        "build_detections",
+        "track_speeds",
+        "line_crossing_flow",
+        "stopped_vehicles",
+        "window_class_stats",
+        "thinned_positions",
+    ],
+)
+def test_splitting_crowded_groups_changes_no_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(groups, "CHECKED_FROM_BYTES", 0)
+    monkeypatch.setattr(groups, "CROWDED_ROWS", 2)
+    assert_matches_statement(QUERIES[name](spark, awkward_dir), name, awkward_dir)
