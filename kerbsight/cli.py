@@ -40,7 +40,6 @@ _OPTIONS = {
     "--model": {"help": "ONNX file of a trained detector"},
     "--camera-set": {"default": "all", "choices": ["dev", "demo", "all"]},
     "--uploads": {"help": "folder of loose files (default: the upload_files table)"},
-    "--increment": {"required": True, "help": "name of this load of detector_boxes"},
     "--threshold": {"type": int, "default": RETRAIN_THRESHOLD, "help": "messages needed to retrain"},
     "--since": {"type": _instant, "help": "count only messages from this ISO time on"},
     "--checkpoint": {"required": True, "help": "folder from which the stream restarts"},
@@ -85,7 +84,7 @@ class _Run:
 
     @property
     def topic(self) -> Topic:
-        address = self.args.topic or table_path(self.args.data, "frame_log")
+        address = self.args.topic or table_path(self.spark, self.args.data, "frame_log")
         if not address.startswith("kafka://"):
             return FolderTopic(address)
         servers, _, name = address.removeprefix("kafka://").partition("/")
@@ -136,10 +135,10 @@ def _metrics(run: _Run) -> None:
     metrics.run_batch_metrics(run.topic.read(run.spark), detector, *run.road_tables, run.output, run.dashboards)
 
 
-@_job("daily-totals", "--increment")
+@_job("daily-totals")
 def _daily_totals(run: _Run) -> None:
     """Correct the daily totals with one increment of detector boxes."""
-    totals.apply_increment(run.table("detector_boxes"), run.args.increment, run.output)
+    totals.apply_increment(run.table("detector_boxes"), run.output)
 
 
 @_job("detect", "--model")

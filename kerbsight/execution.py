@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbsight.session import shared_folder
-from kerbsight.sources.storage import Location
+from kerbsight.storage import Location
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 

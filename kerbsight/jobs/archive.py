@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbsight.execution import pinned
 from kerbsight.functions import times
 from kerbsight.functions.text import safe_name
 from kerbsight.operators import archive as records
-from kerbsight.operators.execution import pinned
 from kerbsight.operators.messages import encode_frames, select_cameras
+from kerbsight.schemas import SCHEMAS
 from kerbsight.session import run_together
-from kerbsight.sources.tables import SCHEMAS
 from kerbsight.sources.topic import Topic
 from kerbsight.sources.warehouse import Table, Warehouse
 
@@ -45,6 +45,7 @@ def merge_uploads(files: DataFrame, output: Warehouse) -> None:
     :data:`ACCEPTED_UPLOADS` tells which files went into which record. :data:`REJECTED_UPLOADS` lists stray files and
     labels that match no image. Merging the same files again changes no record.
     """
+    output.complete_merges(FRAME_ARCHIVE)
     uploads = pinned(records.classify_uploads(records.latest_uploads(files), output.read(FRAME_ARCHIVE)))
     accepted = uploads.where("action != 'no_image'")
     lone_labels = uploads.where("action = 'no_image'").selectExpr("label_path AS file_path", "action AS reason")

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbsight.execution import pinned, spread
 from kerbsight.functions import times
 from kerbsight.functions.text import image_bytes, safe_name
 from kerbsight.imaging.detectors import DetectorLoader
 from kerbsight.operators import reports
 from kerbsight.operators.detections import boxes_or_labels, found_or_labels, measure_boxes, usable_boxes
-from kerbsight.operators.execution import pinned, spread
 from kerbsight.operators.geometry import road_lookup
 from kerbsight.operators.groups import is_crowded
 from kerbsight.operators.heatmaps import position_heatmap

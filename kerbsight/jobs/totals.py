@@ -1,5 +1,7 @@
 """Daily vehicle totals that stay current as increments of new and late boxes arrive."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,12 +70,13 @@ def _with_revised_minutes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def apply_increment(detector_boxes: DataFrame, name: str, output: Warehouse) -> None:
-    """Load a named increment and correct the rows of :data:`DAILY_TOTALS` that it touches.
+def apply_increment(detector_boxes: DataFrame, output: Warehouse) -> None:
+    """Load an increment and correct the rows of :data:`DAILY_TOTALS` that it touches.
 
     The touched camera-minutes are recomputed from all their loaded boxes, each ``box_id`` once. Applying an increment
-    again, under any name, therefore changes nothing, and is also how a stopped run is resumed.
+    again therefore changes nothing, and is also how a stopped run is resumed.
     """
+    name = uuid.uuid4().hex
     boxes = usable_boxes(detector_boxes).withColumns(times.date_and_hour("timestamp"))
     output.append(LOADED_BOXES, boxes, name)
     nearby = output.read_near(LOADED_BOXES, boxes, "hour")
@@ -89,7 +92,7 @@ def load_in_increments(detector_boxes: DataFrame, increments: int, output: Wareh
         width = (last - first) // increments + 1
         for low in range(first, last + 1, width):
             high = min(low + width - 1, last)
-            apply_increment(detector_boxes.where(F.col("box_id").between(low, high)), f"from_{low}_to_{high}", output)
+            apply_increment(detector_boxes.where(F.col("box_id").between(low, high)), output)
     return output.read(DAILY_TOTALS).drop("minutes")
 
 

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbsight.execution import lookup, pinned
 from kerbsight.operators.detections import TRACK_KEY
-from kerbsight.operators.execution import lookup, pinned
 from kerbsight.operators.tracking import track_ends
 
 ROUTE = ("start_x", "start_y", "end_x", "end_y")

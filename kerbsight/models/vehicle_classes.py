@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbsight.execution import lookup
 from kerbsight.imaging.decoding import try_decode
 from kerbsight.operators.archive import ARCHIVE_KEY, sound_records
 from kerbsight.operators.dataset import HOLDOUT
-from kerbsight.operators.execution import lookup
 from kerbsight.operators.ordered import first_rows
 from kerbsight.settings import CLASS_IDS
 from kerbsight.sources.warehouse import Table

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbsight.execution import lookup
 from kerbsight.functions import times
 from kerbsight.functions.boxes import CORNERS, box_corners, ground_point
 from kerbsight.functions.numbers import are_finite
-from kerbsight.operators.execution import lookup
 from kerbsight.operators.geometry import with_road_overlap
 from kerbsight.operators.groups import Groups, is_crowded
 from kerbsight.settings import SHARED_HOMOGRAPHY, UNTRACKED

@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbsight.execution import lookup, with_computed
 from kerbsight.functions.boxes import CORNERS
 from kerbsight.functions.numbers import are_finite
 from kerbsight.functions.text import json_object
 from kerbsight.imaging import polygons
-from kerbsight.operators.execution import lookup, with_computed
 from kerbsight.settings import FRAME_HEIGHT, FRAME_WIDTH
 
 SHAPES_FIELD = "shapes array<struct<label string, points array<array<double>>>>"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.operators.execution import pinned
+from kerbsight.execution import pinned
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:

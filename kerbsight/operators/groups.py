@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbsight.operators.execution import input_bytes, lookup
+from kerbsight.execution import input_bytes, lookup
 from kerbsight.operators.ordered import Fold, with_balanced_chunk, with_earlier
 
 # More rows than this are too many for one task. An input smaller than the bytes cannot trouble one, and is not checked.

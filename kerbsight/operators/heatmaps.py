@@ -5,10 +5,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbsight.execution import lookup, pinned
 from kerbsight.functions import times
 from kerbsight.imaging.regions import least_connected
 from kerbsight.operators.detections import BOX_ORDER, foot
-from kerbsight.operators.execution import lookup, pinned
 from kerbsight.operators.graphs import connected_components
 from kerbsight.operators.groups import is_crowded
 from kerbsight.operators.ordered import with_balanced_row_number, with_row_number

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbsight.execution import with_computed
 from kerbsight.functions import boxes, cameras, text, times
-from kerbsight.operators.execution import with_computed
+from kerbsight.schemas import OBJECTS_TYPE
 from kerbsight.settings import TOPIC_PARTITIONS
-from kerbsight.sources.tables import OBJECTS_TYPE
 
 # The one message schema. Readers name the fields they need, so that the parser skips the rest.
 MESSAGE_FIELDS = {

@@ -9,9 +9,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbsight.execution import with_computed
 from kerbsight.functions import boxes, times, traffic
 from kerbsight.functions.numbers import round_metric
-from kerbsight.operators.execution import with_computed
 from kerbsight.operators.geometry import DEFAULT_ROAD_PIXELS
 from kerbsight.operators.groups import Groups, is_crowded
 from kerbsight.operators.ordered import with_balanced_chunk, with_earlier

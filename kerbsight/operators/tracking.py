@@ -6,10 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbsight.execution import pinned
 from kerbsight.functions import times
 from kerbsight.functions.boxes import CORNERS, intersection_over_union
 from kerbsight.operators.detections import BOX_ORDER, IS_TRACKED, TRACK_KEY
-from kerbsight.operators.execution import pinned
 from kerbsight.operators.graphs import follow_to_roots
 from kerbsight.operators.monitor import with_pixel_boxes
 from kerbsight.settings import UNTRACKED

@@ -9,7 +9,8 @@ from kerbsight.jobs import archive as archive_jobs
 from kerbsight.operators import archive, audits, messages
 from kerbsight.operators.monitor import with_event_time
 from kerbsight.plans.inputs import fresh_warehouse, spread_table
-from kerbsight.sources.tables import SCHEMAS, no_rows, read_table
+from kerbsight.schemas import SCHEMAS
+from kerbsight.sources.tables import no_rows, read_table
 from kerbsight.sources.topic import FolderTopic
 from kerbsight.sources.warehouse import Table, Warehouse
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbsight.execution import spread
 from kerbsight.operators import geometry, reports
 from kerbsight.operators.detections import usable_boxes
-from kerbsight.operators.execution import spread
 from kerbsight.session import fresh_folder
 from kerbsight.sources.tables import read_table
 from kerbsight.sources.warehouse import Warehouse

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbsight.execution import pinned
 from kerbsight.imaging.detectors import colour_region_detector
 from kerbsight.jobs import metrics, totals
 from kerbsight.models import forecast, routes, speed_density
 from kerbsight.operators import detections, heatmaps, movement, reports, sketches, tracking
-from kerbsight.operators.execution import pinned
 from kerbsight.operators.monitor import timed_frames
 from kerbsight.plans.inputs import boxes, fresh_warehouse, occupancy, road_tables, roads, spread_table
 from kerbsight.sources.tables import read_table

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbsight.execution import pinned
 from kerbsight.functions.boxes import CORNERS, boxes_to_objects
 from kerbsight.imaging.detectors import colour_region_detector
 from kerbsight.jobs import export, retraining
@@ -10,7 +11,6 @@ from kerbsight.jobs.detection import detect_in_archive
 from kerbsight.models import vehicle_classes
 from kerbsight.operators import archive, dataset, evaluation, images, training_logs
 from kerbsight.operators.archive import ARCHIVE_KEY
-from kerbsight.operators.execution import pinned
 from kerbsight.plans.inputs import fresh_warehouse, spread_table
 from kerbsight.settings import RETRAIN_THRESHOLD
 from kerbsight.sources.tables import read_table

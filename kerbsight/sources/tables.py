@@ -1,30 +1,10 @@
-"""The input tables and their declared schemas. Nothing is inferred from the data."""
+"""Reading the input tables, whole or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-OBJECTS_TYPE = "array<struct<class_id int, bbox array<float>>>"
-
-SCHEMAS = {
-    "frame_log": "log_offset bigint, topic_partition int, appended_at timestamp, msg_key binary, msg_value binary",
-    "frames": f"frame_id bigint, camera_id string, time_text string, image_id string, objects {OBJECTS_TYPE}",
-    "detector_boxes": (
-        "box_id bigint, camera_id string, frame_time timestamp, class_id int, track_id int, confidence float, "
-        "x1 float, y1 float, x2 float, y2 float"
-    ),
-    "frame_archive": (
-        "camera_id string, image_id string, captured_at timestamp, image binary, boxes array<array<double>>"
-    ),
-    "upload_files": "file_path string, modified_at timestamp, file_bytes binary",
-    "cameras": "camera_id string, geometry_file string, homography array<double>",
-    "road_geometry": "geometry_file string, json_text string",
-    "send_log": "camera_id string, image_id string, sent_at timestamp, send_seconds double",
-    "stream_runs": "run_id string, query_id string, started_at timestamp, ended_at timestamp, error_text string",
-    "progress_log": (
-        "run_id string, batch_id bigint, reported_at timestamp, num_input_rows bigint, input_rate double, "
-        "process_rate double, duration_ms map<string, bigint>, start_offset string"
-    ),
-    "training_logs": "run_id string, created_at timestamp, csv_text string",
-}
+from kerbsight.schemas import SCHEMAS
+from kerbsight.storage import Location
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -32,14 +12,16 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a folder of input tables keeps one of them, as a Parquet file or a folder of such files."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a folder keeps an input table: in ``<name>.parquet`` or, if a job stored it there, in ``<name>``."""
+    given, stored = (f"{str(data_dir).rstrip('/')}/{name}{ending}" for ending in (".parquet", ""))
+    return given if Location(spark, given).exists() or not Location(spark, stored).exists() else stored
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one input table, a file or a folder, with its declared columns only."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(table_path(spark, data_dir, name)).selectExpr(*schema.names)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,9 +30,10 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file source refuses the path of a single file, but accepts a pattern that matches just that file.
-    return reader.parquet(path.removesuffix("t") + "[t]" if path.endswith(".parquet") else path)
+    pattern = path.removesuffix("t") + "[t]" if path.endswith(".parquet") else path
+    return reader.parquet(pattern).selectExpr(*StructType.fromDDL(schema).names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read one input table as a stream."""
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
+    return stream_parquet(spark, table_path(spark, data_dir, name), SCHEMAS[name], files_per_batch)

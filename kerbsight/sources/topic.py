@@ -10,11 +10,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbsight.operators.execution import lookup
+from kerbsight.execution import lookup
 from kerbsight.operators.ordered import with_balanced_row_number
+from kerbsight.schemas import SCHEMAS
 from kerbsight.settings import TOPIC_NAME
-from kerbsight.sources.storage import Location
-from kerbsight.sources.tables import SCHEMAS, stream_parquet
+from kerbsight.sources.tables import stream_parquet
+from kerbsight.storage import Location
 
 _FROM_KAFKA = (
     "offset AS log_offset",

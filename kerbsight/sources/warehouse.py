@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbsight.operators.execution import pinned
-from kerbsight.sources.storage import Location
+from kerbsight.execution import pinned
 from kerbsight.sources.tables import no_rows
+from kerbsight.storage import Location
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -85,28 +85,33 @@ class Warehouse:
         The new partitions are staged in full before they replace the old ones, and a merge that was stopped in between
         is completed by the next. A named ``step`` takes effect once, however often it is repeated.
         """
-        journal = self.root / "_journal" / table.name
-        for stopped in (journal / "staged").names():
-            self._publish(table, journal, stopped)
-        step = step or uuid.uuid4().hex
+        self.complete_merges(table)
+        journal, step = self._journal(table), step or uuid.uuid4().hex
         if (journal / "done" / step).exists():
             return
         if not (self.root / table.name).exists() or (journal / "first" / step).exists():
-            (journal / "first" / step).write_text("")
+            # A new table has nothing to lose, so it needs no staging. The marker lets this step start afresh.
+            (journal / "first" / step).write()
             self.replace(table, combine(no_rows(self.spark, table.columns), changes))
-            (journal / "done" / step).write_text("")
+            (journal / "done" / step).write()
             return
         staged, changes = journal / "staged" / step, pinned(changes)
         self._save(table, self._clustered(table, combine(self.read_near(table, changes), changes)), staged, "static")
-        (staged / "_complete").write_text("")
-        self._publish(table, journal, step)
+        (staged / "_complete").write()
+        self.complete_merges(table)
         staged.discard()
 
-    def _publish(self, table: Table, journal: Location, step: str) -> None:
-        staged, done = journal / "staged" / step, journal / "done" / step
-        if (staged / "_complete").exists() and not done.exists():
-            self._save(table, self._load(table, staged), self.root / table.name, "dynamic")
-            done.write_text("")
+    def complete_merges(self, table: Table) -> None:
+        """Put in place what a merge has staged in full but not yet finished publishing."""
+        journal = self._journal(table)
+        for step in (journal / "staged").names():
+            staged, done = journal / "staged" / step, journal / "done" / step
+            if (staged / "_complete").exists() and not done.exists():
+                self._save(table, self._load(table, staged), self.root / table.name, "dynamic")
+                done.write()
+
+    def _journal(self, table: Table) -> Location:
+        return self.root / "_journal" / table.name
 
     def _load(self, table: Table, folder: Location, partitions: str = "") -> DataFrame:
         if not (folder / partitions).exists():

@@ -44,11 +44,11 @@ class Location:
         """Create the folder and any missing parents."""
         self._system.mkdirs(self._path)
 
-    def write_text(self, text: str) -> None:
+    def write(self, content: str | bytes = b"") -> None:
         """Create or replace the file."""
         stream = self._system.create(self._path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbsight.execution import cached
 from kerbsight.functions import times
 from kerbsight.functions.numbers import total
-from kerbsight.operators.execution import cached
 from kerbsight.operators.messages import parse_frames
 from kerbsight.operators.monitor import with_event_time
+from kerbsight.schemas import SCHEMAS
 from kerbsight.session import run_together
-from kerbsight.sources.tables import OBJECTS_TYPE, SCHEMAS
 from kerbsight.sources.warehouse import Table, Warehouse
 from kerbsight.streaming.runner import Batch, Schedule, spread_batch, start_batches
 
@@ -18,9 +18,8 @@ _DAILY_LOG = {"partition_by": ("date", "batch"), "cluster_by": ("date",)}
 _COPY_KEY = ["camera_id", "image_id", "time_text"]
 
 LANDED_FRAMES = Table(
-    "landed_frames",
-    "topic_partition int, log_offset bigint, camera_id string, time_text string, event_time timestamp, "
-    f"image_id string, objects {OBJECTS_TYPE}, date date, batch string",
+    "frames",
+    f"{SCHEMAS['frames']}, topic_partition int, log_offset bigint, event_time timestamp, date date, batch string",
     sort_by=("camera_id", "event_time"),
     **_DAILY_LOG,
 )
@@ -38,6 +37,7 @@ def start_landing(records: DataFrame, output: Warehouse, schedule: Schedule) ->
     """Store every record once: in :data:`LANDED_FRAMES` without its image, or whole in :data:`QUARANTINE`.
 
     Frames are filed under the date of their own time, quarantined records under the date on which they arrived.
+    A ``frame_id`` is made of the offset and one of up to 4,096 partitions, so it is unique and rises with arrival.
     """
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
@@ -48,6 +48,7 @@ def start_landing(records: DataFrame, output: Warehouse, schedule: Schedule) ->
                 """CASE WHEN corrupt THEN 'corrupt' WHEN camera_id IS NULL THEN 'no_camera'
                 WHEN event_time IS NULL THEN 'bad_time' END AS reason""",
                 "array_size(objects) AS object_count",
+                "shiftleft(log_offset, 12) | topic_partition AS frame_id",
             )
             .withColumn("msg_value", F.expr("if(reason IS NULL, NULL, msg_value)"))
             .withColumn("date", times.utc_date(F.expr("if(reason IS NULL, event_time, appended_at)")))

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbsight.execution import cached
 from kerbsight.functions import times
 from kerbsight.jobs.monitor import MONITOR_COLUMNS
 from kerbsight.operators import monitor
-from kerbsight.operators.execution import cached
 from kerbsight.operators.messages import RECORD_KEY, parse_frames
 from kerbsight.operators.ordered import counter_chunks, with_earlier
 from kerbsight.session import run_together

@@ -1,58 +1,68 @@
 """Recording the runs and micro-batches of a streaming query, in the schemas of ``stream_runs`` and ``progress_log``."""
 
+import io
 import json
 import threading
 from collections.abc import Callable
 from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
+from pyspark.sql.types import StructType
 
-from kerbsight.sources.tables import SCHEMAS
+from kerbsight.schemas import SCHEMAS
 from kerbsight.sources.warehouse import Table, Warehouse
 
-STREAM_RUNS = Table("stream_runs", SCHEMAS["stream_runs"], format="json")
-PROGRESS_LOG = Table("progress_log", SCHEMAS["progress_log"], format="json")
+STREAM_RUNS = Table("stream_runs", SCHEMAS["stream_runs"])
+PROGRESS_LOG = Table("progress_log", SCHEMAS["progress_log"])
 
 _EVENT_TIMEOUT_SECONDS = 120
 
 
 class ProgressRecorder(StreamingQueryListener):
-    """Writes one small JSON file per run and per batch of the query with the given name. It starts no Spark job."""
+    """Writes one small Parquet file per run and per batch of the query with the given name. It starts no Spark job."""
 
     def __init__(self, output: Warehouse, query_name: str):
         self._output = output
         self._query_name = query_name
+        self._schemas = {t: to_arrow_schema(StructType.fromDDL(t.columns)) for t in (STREAM_RUNS, PROGRESS_LOG)}
         self._open_runs: dict[str, dict] = {}
         self._ended = threading.Event()
 
     def _write(self, table: Table, name: str, row: dict) -> None:
-        (self._output.root / table.name / f"{name}.json").write_text(json.dumps(row))
+        content = io.BytesIO()
+        pq.write_table(pa.Table.from_pylist([row], self._schemas[table]), content)
+        (self._output.root / table.name / f"{name}.parquet").write(content.getvalue())
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         if event.name == self._query_name:
-            run = {"run_id": str(event.runId), "query_id": str(event.id), "started_at": event.timestamp}
+            started_at = datetime.fromisoformat(event.timestamp)
+            run = {"run_id": str(event.runId), "query_id": str(event.id), "started_at": started_at}
             self._open_runs[run["run_id"]] = run
             self._write(STREAM_RUNS, run["run_id"], run)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
         if str(progress.runId) in self._open_runs:
+            start = json.loads(progress.json)["sources"][0].get("startOffset")
             report = {
                 "run_id": str(progress.runId),
                 "batch_id": progress.batchId,
-                "reported_at": progress.timestamp,
+                "reported_at": datetime.fromisoformat(progress.timestamp),
                 "num_input_rows": progress.numInputRows,
                 "input_rate": progress.inputRowsPerSecond,
                 "process_rate": progress.processedRowsPerSecond,
                 "duration_ms": progress.durationMs,
-                "start_offset": json.loads(progress.json)["sources"][0].get("startOffset"),
+                "start_offset": None if start is None else json.dumps(start),
             }
             self._write(PROGRESS_LOG, f"{progress.runId}_{progress.batchId:08d}", report)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         if run := self._open_runs.pop(str(event.runId), None):
-            ending = {"ended_at": datetime.now(UTC).isoformat(), "error_text": event.exception}
+            ending = {"ended_at": datetime.now(UTC), "error_text": event.exception}
             self._write(STREAM_RUNS, run["run_id"], run | ending)
             self._ended.set()
 

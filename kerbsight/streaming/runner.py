@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbsight.sources.storage import Location
 from kerbsight.sources.tables import no_rows
+from kerbsight.storage import Location
 
 
 @dataclass(frozen=True)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbsight.execution import cached
 from kerbsight.operators.congestion import vehicle_count
-from kerbsight.operators.execution import cached
 from kerbsight.operators.monitor import rated_frames
 from kerbsight.operators.ordered import with_balanced_chunk, with_earlier
 from kerbsight.session import run_together

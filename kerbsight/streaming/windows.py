@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbsight.execution import pinned
 from kerbsight.functions import times
 from kerbsight.operators.detections import usable_boxes
-from kerbsight.operators.execution import pinned
 from kerbsight.operators.reports import WINDOW_KEY, in_windows, with_window_bounds
 from kerbsight.settings import REPORT_CLASSES
 from kerbsight.sources.warehouse import Table, Warehouse

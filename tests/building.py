@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbsight.sources.tables import SCHEMAS
+from kerbsight.schemas import SCHEMAS
 
 MORNING = datetime(2025, 3, 3, 8, 0, tzinfo=UTC)
 GREY, RED, BLUE, GREEN = (90, 90, 90), (220, 40, 40), (40, 40, 220), (40, 220, 40)

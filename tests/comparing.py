@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbsight.plans.statements import statement
-from kerbsight.sources.tables import SCHEMAS, table_path
+from kerbsight.schemas import SCHEMAS
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[dict]:
@@ -29,7 +29,7 @@ def stated_result(name: str, data_dir: str) -> pa.Table:
     """What DuckDB gives for a statement over a folder of tables."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            path = Path(table_path(data_dir, table))
+            path = Path(data_dir, f"{table}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return database.sql(statement(name)).to_arrow_table()
 

@@ -4,6 +4,7 @@ import pytest
 
 from kerbsight import cli
 from kerbsight.plans.catalog import QUERIES
+from tests.comparing import tuples_of
 
 STREAM = "--drain --checkpoint {folder}/checkpoint"
 COMMANDS = {
@@ -11,14 +12,14 @@ COMMANDS = {
     "publish --camera-set dev --topic {folder}/topic": "topic",
     "backfill": "monitor_history",
     "metrics": "traffic_stats_1min",
-    "daily-totals --increment monday": "daily_totals",
+    "daily-totals": "daily_totals",
     "detect": "archive_detections",
     "export": "images",
     "gate --threshold 5 --since 2025-03-04": "training_jobs",
     "retrain --threshold 5": "model_runs",
     "run-reports": "run_reports",
     f"monitor {STREAM}": "realtime_monitor",
-    f"land {STREAM}": "landed_frames",
+    f"land {STREAM}": "frames",
     f"detect-live {STREAM}": "live_detections",
     f"arrivals {STREAM}": "daily_arrivals",
     f"drop-resent {STREAM}": "unique_frames",
@@ -35,6 +36,19 @@ def test_job(spark, awkward_dir, tmp_path, command):
     assert any(path.stat().st_size for path in (tmp_path / COMMANDS[command]).rglob("[!._]*") if path.is_file())
 
 
+def test_the_results_of_one_job_are_the_input_of_the_next(spark, awkward_dir, tmp_path):
+    def run(command: str, data: object = tmp_path) -> None:
+        cli.main([*command.format(folder=tmp_path).split(), "--data", str(data), "--output", str(tmp_path)])
+
+    run("merge-uploads", data=awkward_dir)
+    run("publish --topic {folder}/frame_log")
+    run("land --drain --checkpoint {folder}/landing")
+    run("drop-resent --drain --checkpoint {folder}/dropping")
+    archived = spark.read.parquet(str(tmp_path / "frame_archive")).count()
+    assert QUERIES["previous_frame"](spark, str(tmp_path)).select("frame_id").distinct().count() == archived > 0
+    assert tuples_of(QUERIES["stream_run_summary"](spark, str(tmp_path)), "total_rows") == [(archived,)] * 2
+
+
 def test_a_query_can_be_saved(spark, awkward_dir, tmp_path):
     cli.main(["query", "road_union_area", "--data", awkward_dir, "--save", str(tmp_path / "areas")])
     assert spark.read.parquet(str(tmp_path / "areas")).count() == 7

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbsight.functions import boxes, cameras, labels, numbers, text, times
-from kerbsight.sources.tables import OBJECTS_TYPE
+from kerbsight.schemas import OBJECTS_TYPE
 from tests.building import at, item
 from tests.comparing import rows_of
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from kerbsight.operators.execution import lookup, spread
+from kerbsight.execution import lookup, spread
 from kerbsight.operators.monitor import frame_monitor
 from kerbsight.plans import inputs
 from kerbsight.plans.catalog import QUERIES

@@ -10,7 +10,8 @@ from kerbsight.imaging.detectors import colour_region_detector
 from kerbsight.operators import progress
 from kerbsight.plans.catalog import QUERIES
 from kerbsight.plans.inputs import road_pixels
-from kerbsight.sources.tables import SCHEMAS, read_table, stream_parquet
+from kerbsight.schemas import SCHEMAS
+from kerbsight.sources.tables import read_table, stream_parquet
 from kerbsight.streaming import activity, detection, landing, monitor, recorder, status, windows
 from kerbsight.streaming.runner import Schedule
 from tests import building as make

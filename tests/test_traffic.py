@@ -137,9 +137,8 @@ def test_the_batch_job_writes_nothing_without_detections(spark, left_half, outpu
 
 def test_overlapping_and_repeated_increments_give_the_same_totals(spark, awkward_dir, output):
     reported = read_table(spark, awkward_dir, "detector_boxes")
-    parts = {"even": "box_id % 2 = 0", "early": "box_id < 2000", "late": "box_id >= 1000"}
-    for name in ("even", "early", "early", "late"):
-        totals.apply_increment(reported.where(parts[name]), name, output)
+    for part in ("box_id % 2 = 0", "box_id < 2000", "box_id < 2000", "box_id >= 1000"):
+        totals.apply_increment(reported.where(part), output)
     assert_matches_statement(output.read(totals.DAILY_TOTALS).drop("minutes"), "upsert_daily_totals", awkward_dir)
 
 
@@ -147,8 +146,8 @@ def test_an_increment_leaves_the_files_of_other_days_alone(spark, output):
     def first_day_files() -> list[Path]:
         return sorted(Path(str(output.root), totals.DAILY_TOTALS.name, "date=2025-03-03").iterdir())
 
-    totals.apply_increment(table(spark, "detector_boxes", [box(1, 0, 1, (0, 0, 9, 9))]), "first", output)
+    totals.apply_increment(table(spark, "detector_boxes", [box(1, 0, 1, (0, 0, 9, 9))]), output)
     before = first_day_files()
-    totals.apply_increment(table(spark, "detector_boxes", [box(2, 86_400, 1, (0, 0, 9, 9))]), "second", output)
+    totals.apply_increment(table(spark, "detector_boxes", [box(2, 86_400, 1, (0, 0, 9, 9))]), output)
     assert first_day_files() == before
     assert output.read(totals.DAILY_TOTALS).agg(F.max("date")).first()[0] == date(2025, 3, 4)
