@@ -10,9 +10,14 @@ from kerbsight.functions import times
 from kerbsight.functions.text import image_bytes, safe_name
 from kerbsight.imaging.detectors import DetectorLoader
 from kerbsight.operators import reports
-from kerbsight.operators.detections import boxes_or_labels, found_or_labels, measure_boxes, usable_boxes
+from kerbsight.operators.detections import (
+    boxes_or_labels,
+    found_or_labels,
+    has_crowded_minute,
+    measure_boxes,
+    usable_boxes,
+)
 from kerbsight.operators.geometry import road_lookup
-from kerbsight.operators.groups import is_crowded
 from kerbsight.operators.heatmaps import position_heatmap
 from kerbsight.operators.images import in_full_frame, with_detections, with_image_size
 from kerbsight.operators.messages import RECORD_KEY, parse_frames
@@ -72,12 +77,14 @@ def _frame_fault() -> Column:
 
 def _detections(frames: DataFrame, reported: DataFrame | None, roads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The detection table of timed frames: from the ``reported`` boxes, or else by tracking the frames' own."""
-    crowded = is_crowded(frames, "camera_id", times.tracking_minute("event_time"))
     if reported is None:
-        return measure_boxes(found_or_labels(with_track_ids(frames, keys), keys), roads, keys, crowded)
-    boxes = usable_boxes(reported)
-    crowded = crowded or is_crowded(boxes, "camera_id", "batch_group")
-    return measure_boxes(boxes_or_labels(frames, boxes, keys), roads, keys, crowded)
+        crowded = has_crowded_minute(frames)
+        boxes = found_or_labels(with_track_ids(frames, keys), keys)
+    else:
+        usable = usable_boxes(reported)
+        crowded = has_crowded_minute(frames, usable)
+        boxes = boxes_or_labels(frames, usable, keys, crowded)
+    return measure_boxes(boxes, roads, keys, crowded)
 
 
 def _skipped(frames: DataFrame, detections: DataFrame, keys: Sequence[str]) -> DataFrame:

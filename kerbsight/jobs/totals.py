@@ -81,7 +81,7 @@ def apply_increment(detector_boxes: DataFrame, output: Warehouse) -> None:
     output.append(LOADED_BOXES, boxes, name)
     nearby = output.read_near(LOADED_BOXES, boxes, "hour")
     minutes = nearby.where(F.col("batch") == name).select(*_MINUTE_KEY).distinct()
-    touched = nearby.join(minutes, _MINUTE_KEY, "left_semi").drop("batch").repartition(*_MINUTE_KEY).distinct()
+    touched = nearby.join(minutes, _MINUTE_KEY, "left_semi").drop("batch").distinct()
     output.merge(DAILY_TOTALS, _minute_totals(touched), _with_revised_minutes)
 
 

@@ -143,16 +143,30 @@ def _detected_or_labels(frames: DataFrame, detected: Column, keys: Sequence[str]
     )
 
 
-def boxes_or_labels(frames: DataFrame, boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def has_crowded_minute(frames: DataFrame, boxes: DataFrame | None = None) -> bool:
+    """Whether timed frames, or the boxes reported for them, overfill some camera-minute."""
+    if is_crowded(frames, "camera_id", times.tracking_minute("event_time")):
+        return True
+    return boxes is not None and is_crowded(boxes, "camera_id", "batch_group")
+
+
+def boxes_or_labels(frames: DataFrame, boxes: DataFrame, keys: Sequence[str], crowded: bool) -> DataFrame:
     """Each frame's boxes: an outside detector's for that camera and time, or the frame's labels if it has none.
 
-    ``frames`` has its ``keys``, ``camera_id``, ``event_time`` and ``objects``.
+    ``frames`` has its ``keys``, ``camera_id``, ``event_time`` and ``objects``. ``crowded`` is the answer of
+    :func:`has_crowded_minute`.
     """
-    by_frame = Groups(["timestamp", "camera_id"], ["box_id"], is_crowded(boxes, *FRAME_KEY))
+    frames, instant = frames.withColumnRenamed("event_time", "timestamp"), ["timestamp", "camera_id"]
+    numbered = Groups(instant, ["box_id"], crowded).with_count(boxes, "number", F.lit(True))
     box = """struct(
         int(number - 1) AS object_idx, 'detector' AS source, class_id, track_id, struct(x1, y1, x2, y2) AS corners)"""
-    detected = by_frame.with_count(boxes, "number", F.lit(True)).selectExpr(*FRAME_KEY, f"{box} AS box")
-    paired = frames.withColumnRenamed("event_time", "timestamp").join(detected, by_frame.keys, "left")
+    detected = numbered.selectExpr(*instant, f"{box} AS box")
+    if crowded:
+        # Adaptive execution can split a hot key on both sides of an inner join, but not of an outer one.
+        undetected = frames.join(boxes.select(*instant).distinct(), instant, "left_anti")
+        paired = frames.join(detected, instant).unionByName(undetected, allowMissingColumns=True)
+    else:
+        paired = frames.join(detected, instant, "left")
     return _detected_or_labels(paired, F.expr("if(box IS NULL, NULL, array(box))"), keys)
 
 
@@ -165,10 +179,7 @@ def found_or_labels(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def measure_boxes(boxes: DataFrame, roads: DataFrame, keys: Sequence[str], crowded: bool) -> DataFrame:
-    """The detection table: every box of :func:`boxes_or_labels` with its ground point, road overlap and track speed.
-
-    ``crowded`` says whether some camera-minute is, which is cheaper to learn from the inputs than from their join.
-    """
+    """The detection table: every box of :func:`boxes_or_labels` with its ground point, road overlap and track speed."""
     minutes = boxes.withColumn("batch_group", times.tracking_minute("timestamp"))
     tracks = Groups(_TRACK_SORT_KEY, ["timestamp", *keys, "object_idx"], crowded)
     measured = with_road_overlap(with_track_speed(minutes, tracks), roads)

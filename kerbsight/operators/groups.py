@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbsight.execution import input_bytes, lookup
+from kerbsight.execution import input_bytes
 from kerbsight.operators.ordered import Fold, with_balanced_chunk, with_earlier
 
 # More rows than this are too many for one task. An input smaller than the bytes cannot trouble one, and is not checked.
@@ -40,9 +40,11 @@ class Groups:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
+    def _chunked(self, rows: DataFrame) -> DataFrame:
+        return with_balanced_chunk(rows, [*self.keys, *self.order])
+
     def _with_earlier(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        chunked = with_balanced_chunk(rows, [*self.keys, *self.order])
-        return with_earlier(chunked, self.keys, self.order, F.col("chunk"), **folds).drop("chunk")
+        return with_earlier(self._chunked(rows), self.keys, self.order, F.col("chunk"), **folds).drop("chunk")
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``, a struct of these columns of the row before; null for a group's first row."""
@@ -64,4 +66,7 @@ class Groups:
         """Add an aggregate over each row's whole group. The keys must not be null."""
         if not self.crowded:
             return rows.withColumn(name, aggregate.over(Window.partitionBy(*self.keys)))
-        return rows.join(lookup(rows.groupBy(*self.keys).agg(aggregate.alias(name))), list(self.keys))
+        chunked, chunk_key = self._chunked(rows), [*self.keys, "chunk"]
+        per_group = rows.groupBy(*self.keys).agg(aggregate.alias(name))
+        per_chunk = chunked.select(*chunk_key).distinct().join(per_group, list(self.keys))
+        return chunked.join(per_chunk, chunk_key).drop("chunk")

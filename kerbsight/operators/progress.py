@@ -167,31 +167,28 @@ def run_endings(batches: DataFrame, runs: DataFrame) -> DataFrame:
         previous=(F.max, F.struct("started_at", "run_id", "ended_at")),
     ).withColumn("previous_run_id", F.col("previous.run_id"))
     first_data = batches.where(_HAS_DATA).groupBy("run_id").agg(F.min("batch_id").alias("first_data"))
+    described = restarts.join(first_data, "run_id", "left")
     earlier = batches.selectExpr("run_id AS previous_run_id", "batch_id", "true AS repeated")
-    described = restarts.join(first_data, "run_id", "left").select(
-        "run_id",
-        "query_id",
-        "previous_run_id",
-        "first_data",
-        F.expr("CASE WHEN failed THEN 'failed' WHEN ended_at IS NULL THEN 'open' END AS unclean"),
-        times.seconds_between("previous.ended_at", "started_at").alias("downtime_seconds"),
-    )
-    clean = "CASE WHEN first_data IS NULL THEN 'no_data' WHEN stop_batch_id IS NULL THEN 'stopped' ELSE 'drained' END"
-    return (
-        described.join(batches, "run_id", "left")
+    counted = (
+        batches.join(described, "run_id")
         .join(earlier, ["previous_run_id", "batch_id"], "left")
-        .groupBy(*described.columns)
+        .groupBy("run_id")
         .agg(
             F.expr(f"min(batch_id) FILTER (WHERE batch_id > first_data AND NOT {_HAS_DATA}) AS stop_batch_id"),
-            F.count("repeated").alias("repeated_batches"),
+            F.count("repeated").alias("repeated"),
         )
+    )
+    return (
+        described.join(counted, "run_id", "left")
+        .withColumn("downtime_seconds", times.seconds_between("previous.ended_at", "started_at"))
         .selectExpr(
             "run_id",
             "query_id",
-            f"coalesce(unclean, {clean}) AS ending",
+            """CASE WHEN failed THEN 'failed' WHEN ended_at IS NULL THEN 'open' WHEN first_data IS NULL THEN 'no_data'
+            WHEN stop_batch_id IS NOT NULL THEN 'drained' ELSE 'stopped' END AS ending""",
             "stop_batch_id",
             "previous_run_id",
             "downtime_seconds",
-            "repeated_batches",
+            "coalesce(repeated, 0) AS repeated_batches",
         )
     )

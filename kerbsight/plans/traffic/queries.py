@@ -18,8 +18,8 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_fallback_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's boxes: the detector's, or the frame's own labels where the detector found nothing."""
-    frames = timed_frames(spread_table(spark, data_dir, "frames"))
-    return detections.boxes_or_labels(frames, boxes(spark, data_dir), ["frame_id"])
+    frames, reported = timed_frames(spread_table(spark, data_dir, "frames")), boxes(spark, data_dir)
+    return detections.boxes_or_labels(frames, reported, ["frame_id"], detections.has_crowded_minute(frames, reported))
 
 
 def build_detections(spark: SparkSession, data_dir: str) -> DataFrame:
