@@ -12,8 +12,7 @@ from kerbsight.storage import Location
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 
-# The least input that is worth a task of its own, and the least into which Spark splits a file.
-_LEAST_TASK_BYTES = 128 << 10
+# Spark splits no file into pieces smaller than this.
 _LEAST_SPLIT_BYTES = 4 << 20
 
 
@@ -49,10 +48,10 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, task_bytes: int = 128 << 10) -> DataFrame:
     """Share a Parquet scan among all cores, ahead of costly work per row, if it would leave half of them idle.
 
-    An input of any real size has enough row groups, and is never shuffled.
+    ``task_bytes`` is the least input worth a task. An input of any real size has enough pieces and is not shuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -60,7 +59,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if len(paths) * 2 > cores or not all(path.endswith(".parquet") for path in paths):
         return rows
     files = [Location(spark, unquote(path)) for path in paths]
-    tasks = min(cores, sum(file.size() for file in files) // _LEAST_TASK_BYTES)
+    tasks = min(cores, sum(file.size() for file in files) // task_bytes)
     pieces = sum(min(file.row_groups(), file.size() // _LEAST_SPLIT_BYTES + 1) for file in files)
     return rows.repartition(tasks) if 0 < pieces * 2 <= tasks else rows
 

@@ -40,7 +40,7 @@ def _status_runs(rated: DataFrame, max_gap_seconds: float, crowded: bool) -> Dat
             F.max("density").alias("peak_density"),
         )
     )
-    return slices.with_overall(runs, "last_run", F.max("run"))
+    return Groups(slices.keys, ["run"], crowded).with_overall(runs, "last_run", F.max("run"))
 
 
 def congestion_episodes(frames: DataFrame, road_pixels: DataFrame, max_gap_seconds: float = 20.0) -> DataFrame:

@@ -42,7 +42,7 @@ def boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boxes_on_road(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's usable boxes with their road overlap."""
-    reported = spread_table(spark, data_dir, "detector_boxes")
+    reported = spread(read_table(spark, data_dir, "detector_boxes"), task_bytes=2 << 20)
     return geometry.with_road_overlap(usable_boxes(reported), roads(spark, data_dir))
 
 

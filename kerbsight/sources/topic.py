@@ -82,7 +82,7 @@ class FolderTopic:
         return stream_parquet(spark, self.path, SCHEMAS["frame_log"], self.files_per_batch)
 
     def publish(self, messages: DataFrame) -> None:
-        """Append messages, numbering each partition's offsets onwards in camera and image id order."""
+        """Append messages to their partitions' folders, numbering offsets onwards in camera and image id order."""
         spark = messages.sparkSession
         records = with_balanced_row_number(messages, ["topic_partition"], ["msg_key", "image_id"], "position")
         if Location(spark, self.path).exists():
@@ -90,13 +90,15 @@ class FolderTopic:
             records = records.join(lookup(ends), "topic_partition", "left")
         else:
             records = records.withColumn("last_offset", F.lit(None))
-        records.selectExpr(
+        records = records.selectExpr(
             "coalesce(last_offset, -1) + position AS log_offset",
             "topic_partition",
             "current_timestamp() AS appended_at",
             "binary(msg_key) AS msg_key",
             "binary(msg_value) AS msg_value",
-        ).write.mode("append").parquet(self.path)
+        )
+        in_order = records.sortWithinPartitions("topic_partition", "log_offset")
+        in_order.write.mode("append").partitionBy("topic_partition").parquet(self.path)
 
 
 Topic = KafkaTopic | FolderTopic

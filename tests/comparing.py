@@ -1,6 +1,8 @@
 """Comparing results regardless of row order and of the last bits of floating-point numbers."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -56,3 +58,10 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> Non
     """A speed that lies exactly between two hundredths may be published as either."""
     slack = {column: 0.0101 for column, kind in result.dtypes if column.startswith("speed_") and kind == "float"}
     assert_same_rows(rows_of(result), rows_of(stated_result(name, data_dir)), slack)
+
+
+def side_by_side(request, check: Callable[[str], object]) -> dict[str, Future]:
+    """Run a check for the ``name`` of each selected test that uses a fixture. Small queries leave cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in {test.callspec.params["name"] for test in tests}}

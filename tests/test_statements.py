@@ -5,12 +5,17 @@ import pytest
 from kerbsight.operators import groups
 from kerbsight.plans.catalog import QUERIES
 from kerbsight.plans.statements import has_statement
-from tests.comparing import assert_matches_statement
+from tests.comparing import assert_matches_statement, side_by_side
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    return side_by_side(request, lambda name: assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
