@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -91,9 +92,11 @@ class _Run:
         return KafkaTopic(servers, name or TOPIC_NAME)
 
     def follow(self, start: Callable[..., StreamingQuery], *sources: object, **settings: object) -> None:
-        """Run a streaming job until it ends, recording its runs and batches beside its results."""
+        """Run a streaming job until it ends or is interrupted, recording its runs and batches beside its results."""
         schedule = Schedule(self.args.checkpoint, self.args.drain, self.args.interval, self.args.command)
-        ProgressRecorder(self.output, schedule.name).record(lambda: start(*sources, self.output, schedule, **settings))
+        recorder = ProgressRecorder(self.output, schedule.name)
+        with suppress(KeyboardInterrupt):
+            recorder.record(lambda: start(*sources, self.output, schedule, **settings))
 
 
 _JOBS: dict[str, tuple[Callable[[_Run], object], tuple[str, ...]]] = {}

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kerbsight.session import shared_folder
+from kerbsight.session import fresh_folder, shared_folder
 from kerbsight.storage import Location
 
 BROADCAST_LIMIT_BYTES = 64 << 20
@@ -32,6 +32,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def written(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows as a Parquet table in the shared folder for the length of a block, for readers of few columns each."""
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "intermediate")
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        Location(spark, folder).discard()
+
+
 def lookup(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Prepare the small side of a join: computed once, measured, and broadcast only if it is within the limit.
 

@@ -88,7 +88,9 @@ def shared_areas(boxes: np.ndarray, unions: list[np.ndarray], union_of_box: np.n
     xa, ya, xb, yb = xa[border], ya[border], xb[border], yb[border]
     start, stop = (x.clip(boxes[0][box], boxes[2][box]) for x in (xa, xb))
 
-    top, height = boxes[1][box], (boxes[3] - boxes[1])[box]
+    # What lies above the whole union cancels out. Leaving it out keeps a very tall box from swamping the sum.
+    top = np.maximum(boxes[1], np.array([borders[:, 1::2].min(initial=0) for borders in unions])[union_of_box])
+    top, height = top[box], (boxes[3] - top).clip(min=0)[box]
     near, far = (ya - top + (yb - ya) / (xb - xa) * (x - xa) for x in (start, stop))
     near_inside, far_inside = near.clip(0, height), far.clip(0, height)
     swept = (far_inside - near_inside) * (far_inside + near_inside) / 2

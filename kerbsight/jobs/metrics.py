@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import pinned, spread
+from kerbsight.execution import pinned, spread, written
 from kerbsight.functions import times
 from kerbsight.functions.text import image_bytes, safe_name
 from kerbsight.imaging.detectors import DetectorLoader
@@ -29,17 +29,16 @@ from kerbsight.sources.documents import DocumentStore
 from kerbsight.sources.warehouse import Table, Warehouse
 
 _BY_DATE = {"partition_by": ("date",), "cluster_by": ("date",)}
-_RECORD = "topic_partition int, log_offset bigint"
-_DETECTION = (
-    "object_idx int, camera_id string, timestamp timestamp, batch_group bigint, class_id int, track_id int, "
-    "world_x double, world_y double, overlap_area double, bbox_area double, avg_speed double, road_area double"
-)
 _CLASS_MEASURES = ("unique_{}_count bigint", "avg_speed_{}_kmh double", "mean_speed_{}_kmh double")
 
-FRAME_DETECTIONS = Table("frame_detections", f"frame_id bigint, {_DETECTION}")
+FRAME_DETECTIONS = Table(
+    "frame_detections",
+    "frame_id bigint, object_idx int, camera_id string, timestamp timestamp, batch_group bigint, class_id int, "
+    "track_id int, world_x double, world_y double, overlap_area double, bbox_area double, avg_speed double, "
+    "road_area double",
+)
 SKIPPED_FRAMES = Table("skipped_frames", "frame_id bigint, reason string")
-RECORD_DETECTIONS = Table("record_detections", f"{_RECORD}, {_DETECTION}")
-SKIPPED_RECORDS = Table("skipped_records", f"{_RECORD}, reason string")
+SKIPPED_RECORDS = Table("skipped_records", "topic_partition int, log_offset bigint, reason string")
 
 WINDOW_STATS = Table(
     "traffic_stats_1min",
@@ -89,9 +88,8 @@ def _detections(frames: DataFrame, reported: DataFrame | None, roads: DataFrame,
 
 def _skipped(frames: DataFrame, detections: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The frames without a detection, each with its ``fault`` or else the reason why its labels gave none."""
-    return frames.selectExpr(
-        *keys, "coalesce(fault, if(array_size(objects) > 0, 'bad_labels', 'no_boxes')) AS reason"
-    ).join(detections.where("object_idx = 0"), list(keys), "left_anti")
+    reason = "coalesce(fault, if(array_size(objects) > 0, 'bad_labels', 'no_boxes')) AS reason"
+    return frames.selectExpr(*keys, reason).join(detections.where("object_idx = 0"), list(keys), "left_anti")
 
 
 def build_detections(
@@ -169,21 +167,26 @@ def run_batch_metrics(
     """Run the whole analysis over topic records and return the stored daily summary.
 
     ``detector`` is either a detector to run, whose boxes are then tracked, or the ``detector_boxes`` that an outside
-    one reported. Images are read once, where they lie, and never stored. Without detections nothing is written.
+    one reported, of which only the frames' period is read. Images are read once, where they lie, and never stored.
+    Without detections nothing is written.
     """
     reported, load_detector = (detector, None) if isinstance(detector, DataFrame) else (None, detector)
-    frames, roads = run_together(
-        output.spark, lambda: pinned(_checked_frames(records, load_detector)), lambda: road_lookup(cameras, geometry)
-    )
-    detections = pinned(_detections(frames.where("fault IS NULL"), reported, roads, RECORD_KEY))
-    if detections.isEmpty():
-        return output.read(DAILY_SUMMARY).limit(0)
-    run_together(
-        output.spark,
-        lambda: store_reports(detections, output),
-        lambda: output.replace(RECORD_DETECTIONS, detections),
-        lambda: output.replace(SKIPPED_RECORDS, _skipped(frames, detections, RECORD_KEY)),
-    )
+    nothing = output.read(DAILY_SUMMARY).limit(0)
+    with written(_checked_frames(records, load_detector)) as frames:
+        sound = frames.where("fault IS NULL")
+        first, last = sound.selectExpr("unix_micros(min(event_time))", "unix_micros(max(event_time))").first()
+        if first is None:
+            return nothing
+        if reported is not None:
+            reported = reported.where(f"frame_time BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
+        with written(_detections(sound, reported, road_lookup(cameras, geometry), RECORD_KEY)) as detections:
+            if detections.isEmpty():
+                return nothing
+            run_together(
+                output.spark,
+                lambda: store_reports(detections, output),
+                lambda: output.replace(SKIPPED_RECORDS, _skipped(frames, detections, RECORD_KEY)),
+            )
     if dashboards:
         for table in (WINDOW_STATS, DAILY_SUMMARY, HEATMAP_CATALOG):
             dashboards.upsert(table, output.read(table))

@@ -15,28 +15,35 @@ from kerbsight.operators.ordered import with_balanced_row_number, with_row_numbe
 from kerbsight.operators.reports import DAY_KEY
 
 
+def _extent(axis: str) -> Column:
+    """An axis's ``least`` value and ``span``. A single value gets a ``margin`` of half a metre on either side."""
+    least, most = F.min(f"world_{axis}"), F.max(f"world_{axis}")
+    margin = F.when(least == most, 0.5).otherwise(0.0)
+    span = most - least + margin * 2
+    return F.struct(least.alias("least"), margin.alias("margin"), span.alias("span")).alias(axis)
+
+
+def _bin(axis: str, bins: int) -> list[str]:
+    """A point's bin along an axis that has an :func:`_extent`, and the centre of that bin."""
+    share = f"(world_{axis} - {axis}.least + {axis}.margin) / {axis}.span"
+    return [
+        f"least(int({share} * {bins}), {bins - 1}) AS bin_{axis}",
+        f"{axis}.least - {axis}.margin + (bin_{axis} + 0.5D) * {axis}.span / {bins} AS centre_{axis}",
+    ]
+
+
 def position_heatmap(points: DataFrame, bins: int = 50) -> DataFrame:
     """Per day and camera, the non-empty cells of a grid that spans the group's ground positions.
 
     The points are read twice, for the extents and for the counts, and only partial aggregates are shuffled.
     """
-    dated = points.select(times.utc_date("timestamp").alias("date"), "camera_id", "world_x", "world_y")
-
-    def per_axis(*expressions: str) -> list[Column]:
-        return [F.expr(text.format(axis=axis, bins=bins)) for text in expressions for axis in "xy"]
-
-    margin = "if(min(world_{axis}) = max(world_{axis}), 0.5D, 0D)"
-    low, high = "(min(world_{axis}) - " + margin + ")", "(max(world_{axis}) + " + margin + ")"
-    grids = dated.groupBy(*DAY_KEY).agg(*per_axis(low + " AS low_{axis}", high + " AS high_{axis}"))
-    grids = grids.select("*", *per_axis("(high_{axis} - low_{axis}) / {bins} AS step_{axis}"))
-    cell = per_axis("int(least(try_divide(world_{axis} - low_{axis}, step_{axis}), {bins} - 1)) AS bin_{axis}")
-    centre = per_axis("min(low_{axis}) + (bin_{axis} + 0.5D) * min(step_{axis}) AS centre_{axis}")
+    dated = points.where("world_x IS NOT NULL").withColumn("date", times.utc_date("timestamp"))
+    extents = dated.groupBy(*DAY_KEY).agg(_extent("x"), _extent("y"))
     return (
-        dated.where("world_x IS NOT NULL")
-        .join(lookup(grids), DAY_KEY)
-        .select("*", *cell)
+        dated.join(lookup(extents), DAY_KEY)
+        .selectExpr(*DAY_KEY, *_bin("x", bins), *_bin("y", bins))
         .groupBy(*DAY_KEY, "bin_x", "bin_y")
-        .agg(F.count("*").alias("points"), *centre)
+        .agg(F.count("*").alias("points"), F.min("centre_x").alias("centre_x"), F.min("centre_y").alias("centre_y"))
     )
 
 

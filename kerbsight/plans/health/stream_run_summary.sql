@@ -1,6 +1,7 @@
 -- uses: latest_batches
 WITH reported AS (
-    SELECT run_id, count(*) FILTER (NOT has_data) AS idle, max(reported_at) AS last_report FROM latest_batches GROUP BY ALL
+    SELECT run_id, count(*) FILTER (NOT has_data) AS idle, max(reported_at) AS last_report
+    FROM latest_batches GROUP BY ALL
 ), runs AS (
     SELECT run_id, coalesce(idle, 0) AS empty_batches,
            (epoch_us(coalesce(ended_at, last_report)) - epoch_us(started_at)) / 1e6 AS runtime_seconds

@@ -1,6 +1,7 @@
 WITH routed AS (
     SELECT *, trim(split_part(try(decode(msg_key)), '_', 2)) AS piece,
-           CASE WHEN regexp_full_match(piece, '[+-]?\d+') THEN ((piece::HUGEINT - 1) % 10 + 10) % 10 ELSE 0 END AS proper
+           CASE WHEN regexp_full_match(piece, '[+-]?\d+')
+               THEN ((piece::HUGEINT - 1) % 10 + 10) % 10 ELSE 0 END AS proper
     FROM frame_log
 )
 SELECT topic_partition, count(*) AS records, count(*) / (SELECT count(*) FROM frame_log) AS record_share,

@@ -3,7 +3,7 @@ WITH texts AS (
     SELECT *, try(decode(msg_value)) AS text FROM frame_log
 ), documents AS (
     SELECT *, CASE WHEN json_valid(text) THEN text::JSON END AS document FROM texts
-), judged AS (
+), checked AS (
     SELECT *, NOT coalesce(
         json_type(document) = 'OBJECT'
         AND coalesce(json_type(document, '$.objects'), 'NULL') IN ('NULL', 'ARRAY')
@@ -14,7 +14,7 @@ WITH texts AS (
         false) AS corrupt
     FROM documents
 ), sound AS (
-    SELECT *, CASE WHEN NOT corrupt THEN document END AS message FROM judged
+    SELECT *, CASE WHEN NOT corrupt THEN document END AS message FROM checked
 )
 SELECT topic_partition, log_offset, appended_at, corrupt,
        message ->> 'camera_id' AS camera_id, message ->> 'timestamp' AS time_text,

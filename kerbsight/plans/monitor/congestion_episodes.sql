@@ -1,6 +1,8 @@
 -- uses: timed_ratings
 WITH marked AS (
-    SELECT *, NOT coalesce(lag(traffic_status) OVER feed = 'JAMMED' AND micros - lag(micros) OVER feed < 20e6, false) AS opens
+    SELECT *,
+           NOT coalesce(lag(traffic_status) OVER feed = 'JAMMED' AND micros - lag(micros) OVER feed < 20e6, false)
+               AS opens
     FROM timed_ratings WINDOW feed AS (PARTITION BY camera_id ORDER BY micros, frame_id)
 ), assigned AS (
     SELECT *, last_value(if(opens, frame_id, NULL) IGNORE NULLS)

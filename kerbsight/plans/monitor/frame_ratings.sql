@@ -2,8 +2,10 @@
 -- Counts, density and status of all frames.
 WITH counted AS (
     SELECT frame_key, coalesce(sum(width_px * height_px), 0) AS area,
-           count(*) FILTER (class_id = 0)::INTEGER AS count_motorbike, count(*) FILTER (class_id = 1)::INTEGER AS count_car,
-           count(*) FILTER (class_id = 2)::INTEGER AS count_bus, count(*) FILTER (class_id = 3)::INTEGER AS count_container
+           count(*) FILTER (class_id = 0)::INTEGER AS count_motorbike,
+           count(*) FILTER (class_id = 1)::INTEGER AS count_car,
+           count(*) FILTER (class_id = 2)::INTEGER AS count_bus,
+           count(*) FILTER (class_id = 3)::INTEGER AS count_container
     FROM all_frames LEFT JOIN pixel_boxes USING (frame_key) WHERE validity != 'ERROR' GROUP BY ALL
 ), sized AS (
     SELECT * EXCLUDE (objects, road_px), coalesce(road_px, 921600) AS road_px

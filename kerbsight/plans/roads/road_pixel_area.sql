@@ -7,11 +7,14 @@ WITH edges AS (
            (row_number() OVER (PARTITION BY camera_id, shape_idx, y ORDER BY x) + 1) // 2 AS pair
     FROM edges JOIN range(720) AS pixel_rows(y) ON y > least(ya, yb) AND y <= greatest(ya, yb)
 ), spans AS (
-    SELECT camera_id, y, ceil(min(x)) AS first_x, floor(max(x)) AS last_x FROM crossings GROUP BY camera_id, shape_idx, y, pair
+    SELECT camera_id, y, ceil(min(x)) AS first_x, floor(max(x)) AS last_x
+    FROM crossings GROUP BY camera_id, shape_idx, y, pair
     UNION ALL
-    SELECT camera_id, ya, if(ya = yb, least(xa, xb), xa), if(ya = yb, greatest(xa, xb), xa) FROM edges WHERE ya BETWEEN 0 AND 719
+    SELECT camera_id, ya, if(ya = yb, least(xa, xb), xa), if(ya = yb, greatest(xa, xb), xa)
+    FROM edges WHERE ya BETWEEN 0 AND 719
 ), changes AS (
-    SELECT camera_id, y, least(greatest(unnest([first_x, last_x + 1]), 0), 1280) AS x, unnest([1, -1]) AS change FROM spans
+    SELECT camera_id, y, least(greatest(unnest([first_x, last_x + 1]), 0), 1280) AS x, unnest([1, -1]) AS change
+    FROM spans
 ), stretches AS (
     SELECT camera_id, sum(change) OVER along AS layers, lead(x) OVER along - x AS pixels
     FROM changes WINDOW along AS (PARTITION BY camera_id, y ORDER BY x)

@@ -12,10 +12,12 @@ WITH edges AS MATERIALIZED (
 ), bands AS (
     SELECT geometry_file, y AS top, lead(y) OVER (PARTITION BY geometry_file ORDER BY y) AS bottom FROM cuts
 ), sides AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY geometry_file, top ORDER BY base + lean * (top + bottom) / 2, edge) AS place
+    SELECT *,
+           row_number() OVER (PARTITION BY geometry_file, top ORDER BY base + lean * (top + bottom) / 2, edge) AS place
     FROM bands JOIN edges USING (geometry_file) WHERE y_from <= top AND bottom <= y_to
 )
-SELECT l.geometry_file, l.top, l.bottom, l.base AS left_base, l.lean AS left_lean, r.base AS right_base, r.lean AS right_lean
+SELECT l.geometry_file, l.top, l.bottom, l.base AS left_base, l.lean AS left_lean, r.base AS right_base,
+       r.lean AS right_lean
 FROM sides l JOIN sides r ON l.geometry_file = r.geometry_file AND l.top = r.top AND r.place = l.place + 1
 WHERE EXISTS (
     SELECT shape_idx FROM sides s WHERE s.geometry_file = l.geometry_file AND s.top = l.top AND s.place <= l.place

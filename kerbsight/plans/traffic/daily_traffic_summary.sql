@@ -3,7 +3,8 @@ WITH tracked AS (
     SELECT first_time::DATE AS date, camera_id, count(*) AS tracks FROM track_speeds GROUP BY ALL
 ), jams AS (
     SELECT frame_time::DATE AS date, camera_id, epoch(date_trunc('second', frame_time)::TIME) AS second_of_day,
-           hour(frame_time) AS hour_of_day, count(*) OVER (PARTITION BY camera_id, date_trunc('hour', frame_time)) AS in_hour
+           hour(frame_time) AS hour_of_day,
+           count(*) OVER (PARTITION BY camera_id, date_trunc('hour', frame_time)) AS in_hour
     FROM frame_occupancy WHERE congested
 ), congestion AS (
     SELECT date, camera_id, max(second_of_day) / 3600 AS peak_hour, count(*) / 3600 AS congestion_hours,

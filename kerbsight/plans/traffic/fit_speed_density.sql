@@ -11,4 +11,5 @@ WITH densities AS (
     FROM densities JOIN speeds USING (camera_id, batch_group)
     GROUP BY camera_id HAVING examples >= 3 AND max(density) - min(density) >= 1
 )
-SELECT camera_id, examples, free_flow_kmh, slope, r_squared, if(slope < 0, -free_flow_kmh / slope, NULL) AS jam_density_pct FROM fitted
+SELECT camera_id, examples, free_flow_kmh, slope, r_squared,
+       if(slope < 0, -free_flow_kmh / slope, NULL) AS jam_density_pct FROM fitted

@@ -4,9 +4,10 @@ WITH road AS (
            count(*) AS frame_count, count(*) FILTER (congested) AS congested_frames, avg(density_pct) AS avg_density_pct
     FROM frame_occupancy GROUP BY ALL
 ), traffic AS (
-    SELECT camera_id, batch_group // 60 % 24 AS hour_of_day, count(*) AS tracks,
+    SELECT camera_id, hour(first_time) AS hour_of_day, count(*) AS tracks,
            avg(avg_speed) FILTER (avg_speed > 0) AS avg_speed_kmh
     FROM track_speeds GROUP BY ALL
 )
-SELECT camera_id, hour_of_day, days, coalesce(tracks, 0) AS vehicles, avg_speed_kmh, frame_count, congested_frames, avg_density_pct
+SELECT camera_id, hour_of_day, days, coalesce(tracks, 0) AS vehicles, avg_speed_kmh, frame_count, congested_frames,
+       avg_density_pct
 FROM road LEFT JOIN traffic USING (camera_id, hour_of_day)

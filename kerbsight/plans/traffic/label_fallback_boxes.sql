@@ -12,4 +12,5 @@ UNION ALL
 SELECT frame_id, place::INTEGER, camera_id, make_timestamp(micros), 'label', o.class_id, -1,
        (b[1] - b[3] / 2) * 1280, (b[2] - b[4] / 2) * 720, (b[1] + b[3] / 2) * 1280, (b[2] + b[4] / 2) * 720
 FROM (SELECT *, o.bbox::DOUBLE[] AS b FROM labels)
-QUALIFY bool_and(coalesce(len(b) = 4 AND isfinite(o.class_id + b[1] + b[2] + b[3] + b[4]), false)) OVER (PARTITION BY frame_id)
+QUALIFY bool_and(coalesce(len(b) = 4 AND isfinite(o.class_id + b[1] + b[2] + b[3] + b[4]), false))
+    OVER (PARTITION BY frame_id)

@@ -1,7 +1,8 @@
 -- uses: track_steps
 WITH RECURSIVE tracks AS MATERIALIZED (
     SELECT camera_id, batch_group, track_id, head.box_id AS id, head, tail
-    FROM (FROM track_steps WHERE place = 1) head JOIN (FROM track_steps WHERE is_last) tail USING (camera_id, batch_group, track_id)
+    FROM (FROM track_steps WHERE place = 1) head
+    JOIN (FROM track_steps WHERE is_last) tail USING (camera_id, batch_group, track_id)
 ), candidates AS (
     SELECT a.id AS leader, b.id AS follower,
            greatest(least(a.tail.x2, b.head.x2) - greatest(a.tail.x1, b.head.x1), 0)
@@ -19,5 +20,6 @@ WITH RECURSIVE tracks AS MATERIALIZED (
     UNION ALL
     SELECT follower, vehicle_id, chain_position + 1 FROM chains JOIN links ON leader = id
 )
-SELECT camera_id, batch_group, track_id, vehicle_id, chain_position, count(*) OVER (PARTITION BY vehicle_id)::INTEGER AS chain_tracks
+SELECT camera_id, batch_group, track_id, vehicle_id, chain_position,
+       count(*) OVER (PARTITION BY vehicle_id)::INTEGER AS chain_tracks
 FROM tracks JOIN chains USING (id)

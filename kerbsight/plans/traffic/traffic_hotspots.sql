@@ -1,7 +1,8 @@
 -- uses: placed_boxes
 WITH RECURSIVE hot AS MATERIALIZED (
     SELECT *, sum(held) OVER (PARTITION BY camera_id) AS camera_boxes
-    FROM (SELECT camera_id, floor(u / 20)::BIGINT AS x, floor(y2 / 20)::BIGINT AS y, count(*) AS held FROM placed_boxes GROUP BY ALL)
+    FROM (SELECT camera_id, floor(u / 20)::BIGINT AS x, floor(y2 / 20)::BIGINT AS y, count(*) AS held
+          FROM placed_boxes GROUP BY ALL)
     QUALIFY held >= 2 * avg(held) OVER (PARTITION BY camera_id)
 ), neighbours AS MATERIALIZED (
     SELECT camera_id, a.x, a.y, b.x AS next_x, b.y AS next_y

@@ -87,28 +87,26 @@ def start_counting_arrivals(records: DataFrame, output: Warehouse, schedule: Sch
 def retrain_checks(arrivals: DataFrame, threshold: int = RETRAIN_THRESHOLD) -> DataFrame:
     """A check at the end of every day: it triggers if enough records have come since the last one that did.
 
-    Each check depends on the one before, so this walks the calendar, which has one entry per day whatever the traffic.
+    Each check depends on the one before, so the days with arrivals are folded in one row. Their number is bounded by
+    the calendar, whatever the traffic.
     """
-    walk = f"""
-        aggregate(
-            transform(sequence(first_day, last_day), day -> coalesce(counts[day], 0)),
-            array(struct(0L AS day_records, 0L AS total_records, 0L AS new_records)),
-            (checks, records) -> array_append(checks, struct(
-                records AS day_records,
-                records + element_at(checks, -1).total_records AS total_records,
-                records + if(element_at(checks, -1).new_records < {threshold}, element_at(checks, -1).new_records, 0)
-                    AS new_records)))
+    last = "element_at(checks, -1)"
+    checks = f"""
+        aggregate(days, array(struct(0L AS total, 0L AS waiting)), (checks, day) -> array_append(checks, struct(
+            {last}.total + day.records AS total,
+            if({last}.waiting + day.records < {threshold}, {last}.waiting + day.records, 0) AS waiting)))
     """
     return (
-        arrivals.selectExpr("unix_date(check_date) AS day", "day_records")
+        arrivals.selectExpr("sort_array(collect_list(struct(check_date AS date, day_records AS records))) AS days")
+        .selectExpr("days", f"{checks} AS before", "slice(days.date, 2, size(days)) AS next_date")
+        .selectExpr("inline(slice(arrays_zip(days, before, next_date), 1, size(days)))")
+        .selectExpr("days.*", "before.*", "coalesce(datediff(next_date, days.date) - 1, 0) AS silent_days")
+        .selectExpr("*", "explode(sequence(0, silent_days)) AS lag")
         .selectExpr(
-            "min(day) AS first_day", "max(day) AS last_day", "map_from_entries(collect_list(struct(*))) AS counts"
-        )
-        .selectExpr("first_day", f"posexplode({walk}) AS (number, counted)")
-        .where("number > 0")
-        .selectExpr(
-            "date_from_unix_date(first_day + number - 1) AS check_date",
-            "counted.*",
-            f"counted.new_records >= {threshold} AS should_train",
+            "date + lag AS check_date",
+            "if(lag = 0, records, 0) AS day_records",
+            "total + records AS total_records",
+            f"if(lag = 0 OR waiting + records < {threshold}, waiting + records, 0) AS new_records",
         )
+        .withColumn("should_train", F.col("new_records") >= threshold)
     )

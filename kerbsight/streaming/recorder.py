@@ -73,6 +73,9 @@ class ProgressRecorder(StreamingQueryListener):
         try:
             query = start()
             try:
+                # Waiting here, and not inside the JVM, lets Ctrl-C stop the query in good order.
+                while query.isActive:
+                    self._ended.wait(1)
                 query.awaitTermination()
             finally:
                 query.stop()
