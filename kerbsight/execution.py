@@ -60,14 +60,15 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
 
 
-def spread(rows: DataFrame, task_bytes: int = 128 << 10) -> DataFrame:
+def spread(rows: DataFrame, task_bytes: int = 128 << 10, like: DataFrame | None = None) -> DataFrame:
     """Share a Parquet scan among all cores, ahead of costly work per row, if it would leave half of them idle.
 
     ``task_bytes`` is the least input worth a task. An input of any real size has enough pieces and is not shuffled.
+    A stream is sized by a scan ``like`` it.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
+    paths = (rows if like is None else like).inputFiles()
     if len(paths) * 2 > cores or not all(path.endswith(".parquet") for path in paths):
         return rows
     files = [Location(spark, unquote(path)) for path in paths]

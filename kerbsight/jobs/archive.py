@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import pinned
+from kerbsight.execution import lookup
 from kerbsight.functions import times
 from kerbsight.functions.text import safe_name
 from kerbsight.operators import archive as records
@@ -46,13 +46,14 @@ def merge_uploads(files: DataFrame, output: Warehouse) -> None:
     labels that match no image. Merging the same files again changes no record.
     """
     output.complete_merges(FRAME_ARCHIVE)
-    uploads = pinned(records.classify_uploads(records.latest_uploads(files), output.read(FRAME_ARCHIVE)))
+    uploads = lookup(records.classify_uploads(records.latest_uploads(files), output.read(FRAME_ARCHIVE)))
     accepted = uploads.where("action != 'no_image'")
+    changes = _with_folders(records.with_uploaded_image(accepted, files))
     lone_labels = uploads.where("action = 'no_image'").selectExpr("label_path AS file_path", "action AS reason")
     rejected = records.stray_files(files).withColumn("reason", F.lit("stray")).unionByName(lone_labels)
     run_together(
         output.spark,
-        lambda: output.merge(FRAME_ARCHIVE, _with_folders(accepted), records.apply_uploads),
+        lambda: output.merge(FRAME_ARCHIVE, changes, records.apply_uploads),
         lambda: output.replace(ACCEPTED_UPLOADS, accepted),
         lambda: output.replace(REJECTED_UPLOADS, rejected),
     )

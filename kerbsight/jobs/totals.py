@@ -79,9 +79,9 @@ def apply_increment(detector_boxes: DataFrame, output: Warehouse) -> None:
     name = uuid.uuid4().hex
     boxes = usable_boxes(detector_boxes).withColumns(times.date_and_hour("timestamp"))
     output.append(LOADED_BOXES, boxes, name)
-    nearby = output.read_near(LOADED_BOXES, boxes, "hour")
-    minutes = nearby.where(F.col("batch") == name).select(*_MINUTE_KEY).distinct()
-    touched = nearby.join(minutes, _MINUTE_KEY, "left_semi").drop("batch").distinct()
+    loaded = output.read_batch(LOADED_BOXES, name)
+    nearby = output.read_near(LOADED_BOXES, loaded, "hour").drop("batch")
+    touched = nearby.join(loaded.select(*_MINUTE_KEY).distinct(), _MINUTE_KEY, "left_semi").distinct()
     output.merge(DAILY_TOTALS, _minute_totals(touched), _with_revised_minutes)
 
 

@@ -50,22 +50,24 @@ def stray_files(files: DataFrame) -> DataFrame:
 
 
 def latest_uploads(files: DataFrame) -> DataFrame:
-    """Per camera and image id, the newest image and the newest label file; either may be absent.
+    """Per camera and image id, the path of the newest image and the boxes of the newest label; either may be absent.
 
     Of equally new files the greatest path wins. ``bad_lines`` counts the label lines that are neither blank nor a box.
     """
     camera, image, ending = (F.regexp_extract("file_path", _UPLOAD_PATH, piece) for piece in (1, 2, 3))
-    version = F.struct("modified_at", "file_path", "file_bytes")
+    version = ["modified_at", "file_path"]
     return (
         files.where(F.col("file_path").rlike(_UPLOAD_PATH))
         .groupBy(camera.alias("camera_id"), image.alias("image_id"))
-        .agg(F.max(F.when(ending == "png", version)).alias("png"), F.max(F.when(ending == "txt", version)).alias("txt"))
+        .agg(
+            F.max(F.when(ending == "png", F.struct(*version))).alias("png"),
+            F.max(F.when(ending == "txt", F.struct(*version, "file_bytes"))).alias("txt"),
+        )
         .withColumn("lines", filled_lines(F.col("txt.file_bytes").cast("string")))
         .withColumn("boxes", label_rows("lines"))
         .selectExpr(
             *ARCHIVE_KEY,
             "png.modified_at AS captured_at",
-            "png.file_bytes AS image",
             "boxes",
             "png.file_path AS image_path",
             "txt.file_path AS label_path",
@@ -83,10 +85,16 @@ def classify_uploads(uploads: DataFrame, archive: DataFrame) -> DataFrame:
     return uploads.join(known, ARCHIVE_KEY, "left").selectExpr(
         "* EXCEPT (captured_at, known)",
         "if(known IS NULL, captured_at, known.captured_at) AS captured_at",
-        "CASE WHEN known IS NOT NULL THEN 'updated' WHEN image IS NULL THEN 'no_image' ELSE 'inserted' END AS action",
+        "if(known IS NOT NULL, 'updated', if(image_path IS NULL, 'no_image', 'inserted')) AS action",
     )
 
 
+def with_uploaded_image(uploads: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the ``image`` that each upload names, if any. Joined last, it need not travel through the steps before."""
+    images = files.selectExpr("file_path AS image_path", "file_bytes AS image")
+    return images.join(uploads, "image_path").unionByName(uploads.where("image_path IS NULL"), allowMissingColumns=True)
+
+
 def apply_uploads(archive: DataFrame, changes: DataFrame) -> DataFrame:
     """The archive after classified uploads: an update replaces only the parts that it brings."""
     updates = changes.where("action = 'updated'").selectExpr(*ARCHIVE_KEY, "image AS new_image", "boxes AS new_boxes")

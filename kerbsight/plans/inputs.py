@@ -6,7 +6,7 @@ from kerbsight.execution import spread
 from kerbsight.operators import geometry, reports
 from kerbsight.operators.detections import usable_boxes
 from kerbsight.session import fresh_folder
-from kerbsight.sources.tables import read_table
+from kerbsight.sources.tables import read_table, stream_table
 from kerbsight.sources.warehouse import Warehouse
 
 
@@ -20,6 +20,11 @@ def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
+def spread_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`spread_table`, as a stream."""
+    return spread(stream_table(spark, data_dir, name), like=read_table(spark, data_dir, name))
+
+
 def road_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The camera register and the geometry files."""
     return read_table(spark, data_dir, "cameras"), read_table(spark, data_dir, "road_geometry")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbsight.functions.numbers import total
 from kerbsight.imaging.detectors import colour_region_detector
 from kerbsight.operators.messages import describe_messages, parse_frames
-from kerbsight.plans.inputs import fresh_warehouse, road_pixels
+from kerbsight.plans.inputs import fresh_warehouse, road_pixels, spread_stream
 from kerbsight.sources.tables import stream_table
 from kerbsight.sources.warehouse import Warehouse
 from kerbsight.streaming import activity, detection, landing, monitor, recorder, status, windows
@@ -23,7 +23,7 @@ def _fresh_drain(spark: SparkSession, purpose: str) -> tuple[Warehouse, Schedule
 def live_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live monitor's row for every frame of the topic: counts, speeds, density and congestion status."""
     output, schedule = _fresh_drain(spark, "live-monitor")
-    records = stream_table(spark, data_dir, "frame_log")
+    records = spread_stream(spark, data_dir, "frame_log")
     monitor.start_monitor(records, road_pixels(spark, data_dir), output, schedule).awaitTermination()
     return output.read(monitor.REALTIME_MONITOR).drop("batch")
 
@@ -31,7 +31,7 @@ def live_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monitor with expiring state, and list the frame it then holds for each camera and when that expires."""
     output, schedule = _fresh_drain(spark, "expiring-monitor")
-    records, roads = stream_table(spark, data_dir, "frame_log"), road_pixels(spark, data_dir)
+    records, roads = spread_stream(spark, data_dir, "frame_log"), road_pixels(spark, data_dir)
     query = monitor.start_monitor(records, roads, output, schedule, state_ttl_seconds=monitor.STATE_TTL_SECONDS)
     query.awaitTermination()
     return monitor.remembered_frames(spark, schedule)
@@ -40,7 +40,7 @@ def stream_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_land_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic in a typed table with a quarantine, and count what went where."""
     output, schedule = _fresh_drain(spark, "landing")
-    landing.start_landing(stream_table(spark, data_dir, "frame_log"), output, schedule).awaitTermination()
+    landing.start_landing(spread_stream(spark, data_dir, "frame_log"), output, schedule).awaitTermination()
     return landing.landing_summary(output)
 
 
@@ -54,7 +54,7 @@ def stream_drop_resent_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_detect_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stand-in detector finds in each image of the topic."""
     output, schedule = _fresh_drain(spark, "live-detections")
-    records = stream_table(spark, data_dir, "frame_log")
+    records = spread_stream(spark, data_dir, "frame_log")
     detection.start_detecting(records, colour_region_detector, output, schedule).awaitTermination()
     return output.read(detection.LIVE_DETECTIONS).drop("error", "batch")
 
@@ -69,7 +69,7 @@ def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current status of each camera, for a live dashboard."""
     output, schedule = _fresh_drain(spark, "latest-status")
-    frames = stream_table(spark, data_dir, "frames")
+    frames = spread_stream(spark, data_dir, "frames")
     status.start_latest_status(frames, road_pixels(spark, data_dir), output, schedule).awaitTermination()
     return output.read(status.LATEST_STATUS)
 
@@ -77,7 +77,7 @@ def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each change of a camera's congestion status."""
     output, schedule = _fresh_drain(spark, "status-alerts")
-    frames = stream_table(spark, data_dir, "frames")
+    frames = spread_stream(spark, data_dir, "frames")
     status.start_alerts(frames, road_pixels(spark, data_dir), output, schedule).awaitTermination()
     return output.read(status.STATUS_ALERTS).drop("batch")
 
@@ -99,7 +99,7 @@ def stream_retrain_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_progress_recorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the whole topic in a recorded run that stores no frames, and summarise the record of that run."""
     output, schedule = _fresh_drain(spark, "recorded-run")
-    parsed = describe_messages(parse_frames(stream_table(spark, data_dir, "frame_log"), with_image=True))
+    parsed = describe_messages(parse_frames(spread_stream(spark, data_dir, "frame_log"), with_image=True))
     recorder.ProgressRecorder(output, schedule.name).record(lambda: schedule.start(parsed.writeStream.format("noop")))
     batches = (
         output.read(recorder.PROGRESS_LOG)

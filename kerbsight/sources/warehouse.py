@@ -50,6 +50,11 @@ class Warehouse:
         """The stored rows; none if the table was never written."""
         return self._load(table, self.root / table.name)
 
+    def read_batch(self, table: Table, batch: str) -> DataFrame:
+        """The rows of one appended batch. No other batch's folder is listed."""
+        levels = [f"batch={batch}" if name == "batch" else f"{name}=*" for name in table.partition_by]
+        return self._load(table, self.root / table.name, "/".join(levels))
+
     def read_near(self, table: Table, rows: DataFrame, within: str | None = None) -> DataFrame:
         """The stored partitions, of any batch, in which ``rows`` fall. No other folder is even listed.
 

@@ -48,9 +48,9 @@ def start_batches(
 
 
 def spread_batch(rows: DataFrame) -> DataFrame:
-    """Share a micro-batch among all cores if it arrives in too few pieces to occupy half of them."""
+    """Share a micro-batch among all cores if it arrives in one piece, as a single new file does."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() == 1 < cores else rows
 
 
 class CarriedRows:

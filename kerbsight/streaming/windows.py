@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbsight.execution import pinned
 from kerbsight.functions import times
 from kerbsight.operators.detections import usable_boxes
 from kerbsight.operators.reports import WINDOW_KEY, in_windows, with_window_bounds
@@ -65,9 +64,8 @@ def start_window_stats(detector_boxes: DataFrame, output: Warehouse, schedule: S
     """
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
-        new = pinned(_sightings(arrived))
-        output.append(WINDOW_SIGHTINGS, new, batch.label)
-        changed = in_windows(new, "slot").select(*WINDOW_KEY)
+        output.append(WINDOW_SIGHTINGS, _sightings(arrived), batch.label)
+        changed = in_windows(output.read_batch(WINDOW_SIGHTINGS, batch.label), "slot").select(*WINDOW_KEY)
         ends = changed.select(F.explode(F.array("window_start", times.window_end("window_start"))).alias("end"))
         nearby = output.read_near(WINDOW_SIGHTINGS, ends.withColumns(times.date_and_hour("end")), "hour")
         seen = in_windows(nearby, "slot").join(changed.distinct(), WINDOW_KEY, "left_semi")

@@ -121,6 +121,12 @@ def test_the_gate_opens_at_the_threshold(spark, output):
     assert tuples_of(output.read(retraining.TRAINING_JOBS), "job_id", "training_config.epochs") == [(job_id, 10)]
 
 
+def test_the_gate_query_reports_the_issued_job(spark, sample_dir):
+    [(count, *decision, job_id, status, epochs, batch, size)] = tuples_of(QUERIES["retrain_gate"](spark, sample_dir))
+    assert (count, *decision) == (len(read_rows(sample_dir, "frame_log")), 1000, True)
+    assert job_id.startswith("training_job_") and (status, epochs, batch, size) == ("pending", 10, 8, 640)
+
+
 def test_retraining_publishes_scores_and_resumes_from_the_last_weights(spark, output):
     records = labelled_records(spark, 8)
     first, second = (retraining.retrain(records, output, threshold=8, holdout=3).job_id for _ in range(2))
