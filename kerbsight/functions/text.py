@@ -30,7 +30,8 @@ def encode_image(image: Column) -> Column:
 
 def image_bytes(encoded: Column) -> Column:
     """The bytes of a base64 text. Other text passes as it is, to count as a broken image and not as a missing one."""
-    return F.coalesce(F.try_to_binary(encoded, F.lit("base64")), encoded.cast("binary"))
+    decoded = F.try_to_binary(encoded, F.lit("base64"))
+    return F.coalesce(F.when(encoded.rlike(r"\S"), decoded), encoded.cast("binary"))
 
 
 def filled_lines(text: Column | str) -> Column:

@@ -106,6 +106,10 @@ def test_base64_has_no_line_breaks_and_round_trips(apply):
     assert apply(lambda v: text.image_bytes(text.encode_image(v)), "binary", [data]) == [data]
 
 
+def test_text_that_is_not_base64_does_not_pass_for_a_missing_image(apply):
+    assert apply(text.image_bytes, "string", ["%%", " ", "", None]) == [b"%%", b" ", b"", None]
+
+
 def test_safe_names_stay_distinct(apply):
     ids = ["cam_01", "CAM_01", "cam_01 ", "cam__01", "cam/01", "../x", "", None, "id--null", "x" * 300, "x" * 301]
     names = apply(text.safe_name, "string", ids)
