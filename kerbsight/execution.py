@@ -22,6 +22,17 @@ def pinned(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pinned_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like :func:`pinned`, as a Parquet table whose true size the planner sees.
+
+    Loops need this: a checkpoint inherits its plan's size estimate, which every pass of a self-join would square.
+    """
+    spark = rows.sparkSession
+    folder = folder or fresh_folder(spark, "intermediate")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once and keep them cached for the length of a block. What an executor loses is recomputed."""
@@ -34,12 +45,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def written(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows as a Parquet table in the shared folder for the length of a block, for readers of few columns each."""
+    """A :func:`pinned_table` for the length of a block, for several readers of a few columns each."""
     spark = rows.sparkSession
     folder = fresh_folder(spark, "intermediate")
     try:
-        rows.write.parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield pinned_table(rows, folder)
     finally:
         Location(spark, folder).discard()
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import lookup, pinned
+from kerbsight.execution import lookup, pinned, pinned_table
 from kerbsight.operators.detections import TRACK_KEY
 from kerbsight.operators.tracking import track_ends
 
@@ -46,7 +46,7 @@ def _first_guess(routes: pa.Table, groups: int) -> pa.Table:
     while len(centres) < min(groups, len(points)):
         odds = weights * distances_to(centres).min(axis=1)
         centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-    anchors, ids = distances_to(centres).argmin(axis=0), np.arange(len(centres))
+    ids = np.arange(len(centres))
     for _ in range(_MAX_LOCAL_STEPS):
         distances = distances_to(centres)
         member = distances.argmin(axis=1)
@@ -77,7 +77,7 @@ def _lloyd_step(tracks: DataFrame, grouping: DataFrame, tolerance: float) -> Dat
         .groupBy("camera_id", F.expr(f"{_group('centres')} AS id"))
         .agg(
             F.expr(f"array({means}) AS mean"),
-            F.expr(f"count_if({_group('guides')} != {_nearest('centres')}) AS misplaced"),
+            F.expr(f"count_if({_group('guides')} != {_group('centres')}) AS misplaced"),
             F.count("*").alias("tracks"),
         )
         .groupBy("camera_id")
@@ -93,13 +93,14 @@ def _lloyd_step(tracks: DataFrame, grouping: DataFrame, tolerance: float) -> Dat
         "anchors",
         "fits AS stable",
     )
-    return lookup(grouping.where("stable").unionByName(moved))
+    return lookup(pinned_table(grouping.where("stable").unionByName(moved)))
 
 
 def cluster_routes(boxes: DataFrame, groups: int = 4, tolerance: float = 0.005, guess_from: int = 20_000) -> DataFrame:
     """Give each track that lasts some time a ``route_id`` within its camera, and its group's mean start and end.
 
-    At most the share ``tolerance`` of a camera's tracks lie nearer to another group's centre than to their own.
+    Apart from one track per group, at most the share ``tolerance`` of a camera's tracks lie nearer to another group's
+    centre than to their own.
     """
     tracks = pinned(
         track_ends(boxes)

@@ -97,7 +97,7 @@ def _log_likelihood(examples: int, mean: list[float], covariance: list[float]) -
 
 def with_predicted_class(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Add the most probable class and its probability as ``predicted_class`` and ``score``; null for an empty model."""
-    classes = sorted(model.collect())
+    classes = sorted(model.take(len(CLASS_IDS)))
     if not classes:
         return examples.selectExpr("*", "int(NULL) AS predicted_class", "double(NULL) AS score")
     votes = ", ".join(f"struct({_log_likelihood(*moments)} AS fit, {class_id} AS id)" for class_id, *moments in classes)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import pinned
+from kerbsight.execution import pinned, pinned_table
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
                 "coalesce(above.settled, true) AS settled",
             )
         )
-        reach = pinned(reach.where("settled").unionByName(advanced))
+        reach = pinned_table(reach.where("settled").unionByName(advanced))
     return reach.drop("settled")
 
 
@@ -42,6 +42,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if edges.isEmpty():
         return edges.limit(0).withColumnRenamed("other", "component")
     roots = follow_to_roots(edges.groupBy("node").agg(F.min("other").alias("parent")))
-    merged = connected_components(_renamed(_renamed(edges, "node", roots), "other", roots).distinct())
+    merged = connected_components(pinned_table(_renamed(_renamed(edges, "node", roots), "other", roots).distinct()))
     members = _renamed(roots.selectExpr("node", "root AS component"), "component", merged.toDF("node", "root"))
-    return pinned(members.unionByName(merged))
+    return pinned_table(members.unionByName(merged))

@@ -84,6 +84,19 @@ def test_routes_settle_over_all_tracks_from_a_poor_first_guess(spark):
     assert_same_rows(first, second)
 
 
+def test_routes_without_clear_lanes_settle_completely(spark):
+    chance = random.Random(4)
+    paths = {track: (chance.randrange(1280), 100, chance.randrange(1280), 600) for track in range(150)}
+    rows = [
+        make.box(2 * track + end, end, track, (x, 0, x, y))
+        for track, path in paths.items()
+        for end, (x, y) in enumerate([path[:2], path[2:]])
+    ]
+    boxes = usable_boxes(table(spark, "detector_boxes", rows))
+    found = rows_of(routes.cluster_routes(boxes, tolerance=0, guess_from=10))
+    plain.assert_stable_grouping(found, {("cam_01", found[0]["batch_group"], n): path for n, path in paths.items()})
+
+
 def test_the_trained_detector_finds_the_labelled_vehicles(spark, sample_dir):
     found = plain.grouped(rows_of(QUERIES["detect_objects"](spark, sample_dir)), record_key)
     labels = plain.grouped(rows_of(stated_result("archive_objects", sample_dir)), record_key)

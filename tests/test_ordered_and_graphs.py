@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kerbsight.execution import input_bytes
 from kerbsight.operators import groups, ordered
 from kerbsight.operators.graphs import connected_components, follow_to_roots
 from tests.comparing import tuples_of
@@ -54,7 +55,9 @@ def test_first_rows_equal_a_plain_ranking(skewed):
 def test_a_long_chain_reaches_its_root(spark):
     links = spark.range(1, 70).where("id != 66").selectExpr("id AS node", "id - 1 AS parent")
     expected = [(node, 0, node) for node in range(1, 66)] + [(node, 66, node - 66) for node in range(67, 70)]
-    assert tuples_of(follow_to_roots(links)) == expected
+    roots = follow_to_roots(links)
+    assert tuples_of(roots) == expected
+    assert input_bytes(roots).bit_length() <= 20, "the size estimate grows from pass to pass"
 
 
 def test_components_of_shuffled_paths(spark):
