@@ -8,7 +8,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
+from pyspark.sql.streaming import DataStreamReader
 
 from kerbsight.jobs import archive
 from kerbsight.operators import geometry, training_logs
@@ -17,7 +24,7 @@ from kerbsight.sources import files
 from kerbsight.sources.documents import DocumentStore
 from kerbsight.sources.topic import FolderTopic, KafkaTopic
 from kerbsight.streaming.monitor import start_monitor
-from kerbsight.streaming.runner import Schedule
+from kerbsight.streaming.runner import Schedule, start_batches
 from tests import building as make
 from tests.comparing import rows_of, tuples_of
 
@@ -33,6 +40,19 @@ def put(folder: Path, contents: dict[str, bytes]) -> str:
 def written(spark, tmp_path, monkeypatch):
     """Replace the connectors by one that reads a record holding its options; gives what was written to it."""
 
+    class Replay(SimpleDataSourceStreamReader):
+        def __init__(self, rows):
+            self.rows = rows
+
+        def initialOffset(self):
+            return {"sent": 0}
+
+        def read(self, start):
+            return iter(self.rows[start["sent"] :]), {"sent": len(self.rows)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(self.rows[start["sent"] : end["sent"]])
+
     class Connector(DataSource, DataSourceReader, DataSourceWriter):
         @classmethod
         def name(cls):
@@ -44,6 +64,9 @@ def written(spark, tmp_path, monkeypatch):
         def reader(self, schema):
             return self
 
+        def simpleStreamReader(self, schema):
+            return Replay(list(self.read(None)))
+
         def writer(self, schema, overwrite):
             return self
 
@@ -60,7 +83,7 @@ def written(spark, tmp_path, monkeypatch):
         return lambda self, name: choose(self, Connector.name() if name in ("kafka", "mongodb") else name)
 
     spark.dataSource.register(Connector)
-    for side in (DataFrameReader, DataFrameWriter):
+    for side in (DataFrameReader, DataStreamReader, DataFrameWriter):
         monkeypatch.setattr(side, "format", redirected(side.format))
     return lambda: [json.loads(line) for line in (tmp_path / "written").read_text().splitlines()]
 
@@ -127,6 +150,19 @@ def test_kafka_records_and_options(spark, records, output, written):
     assert sent == [("traffic_data", 1, "cam_02", "a"), ("traffic_data", 1, "cam_02", "b")]
 
 
+def test_a_kafka_stream_starts_at_the_end_and_survives_lost_offsets(spark, tmp_path, written):
+    seen = []
+    stream, schedule = KafkaTopic("broker.invalid:9092").stream(spark), Schedule(str(tmp_path), interval="0 seconds")
+    query = start_batches(stream, lambda rows, _: seen.extend(rows_of(rows)), schedule)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    [record] = seen
+    assert (record["topic_partition"], record["log_offset"]) == (3, 70)
+    assert {"startingoffsets": "latest", "failondataloss": "false"}.items() <= json.loads(record["msg_value"]).items()
+
+
 def test_published_frames_reach_the_dashboard_database(spark, records, whole_frames, output, tmp_path, written):
     topic = FolderTopic(str(tmp_path / "topic"))
     archive.publish_frames(records, topic, output, "dev")
