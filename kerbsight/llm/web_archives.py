@@ -5,10 +5,13 @@ one, and a second pass streams each ARC file into its WARC file. The archives mu
 shared mount, or in a store that PyArrow supports.
 """
 
+import gzip
 import hashlib
 import io
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import BinaryIO
 
@@ -39,9 +42,11 @@ def _files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
     return reader.option("pathGlobFilter", f"*.{{{ending},{ending}.gz}}").load(folder).select("path")
 
 
-def _opened(path: str) -> BinaryIO:
+@contextmanager
+def _opened(path: str) -> Iterator[BinaryIO]:
     system, name = file_system(path)
-    return io.BufferedReader(system.open_input_stream(name, compression="detect"))
+    with io.BufferedReader(system.open_input_stream(name, compression=None), 1 << 20) as stream:
+        yield gzip.GzipFile(fileobj=stream) if name.endswith(".gz") else stream
 
 
 def _each_file(files: DataFrame, read, schema: str) -> DataFrame:
@@ -69,12 +74,7 @@ def _sound_records(path: str, damage: list[str]) -> Iterator[tuple[int, str, for
         try:
             for number, record in enumerate(formats.arc_records(stream)):
                 yield number, record.record_id(path, number), record
-        except formats.DamagedArchive as error:
-            damage.append(str(error))
-        except OSError as error:
-            # PyArrow reports broken compression and failing storage alike; only the second is worth a retry.
-            if not str(error).startswith(("zlib", "Truncated compressed stream")):
-                raise
+        except (formats.DamagedArchive, gzip.BadGzipFile, EOFError, zlib.error) as error:
             damage.append(str(error))
 
 
