@@ -24,12 +24,14 @@ MAX_TRAINING_ROWS = 20_000
 MAX_STEMS = 200
 
 _WORD = re.compile(r"\w+")
-_STEM_LENGTHS = (4, 12)
-_MIN_PRECISION = 0.9
+_STEM_LENGTHS = (3, 12)
+# A stem must be so many times as frequent in toxic texts as in clean ones.
+_MIN_LIFT = 10
 # The log-likelihood ratio from which a stem is hard to explain by chance, among the very many that are tried.
 _MIN_EVIDENCE = 14
 # Without labels, one aimed insult or two bare ones reach the threshold, however long the text.
 _PRIOR_COEFFICIENTS = (-4.0, 5.0, 0.0)
+_PRIOR_VARIANCE = 16
 _CLAUSES = pa.list_(pa.struct({"clause": pa.string(), "weight": pa.float64()}))
 
 
@@ -94,7 +96,7 @@ def _word_counts(sample: DataFrame) -> DataFrame:
 
 
 def _learn_grammar(sample: DataFrame, max_stems: int) -> AbuseGrammar:
-    """The common insults that the labels do not contradict, and the stems that occur almost only in toxic texts."""
+    """The common insults that the labels do not contradict, and the stems that are typical of toxic texts."""
     words = pinned_table(_word_counts(sample))
     toxic, clean = words.selectExpr("sum(toxic)", "sum(clean)").first()
     if not toxic or not clean:
@@ -108,7 +110,7 @@ def _learn_grammar(sample: DataFrame, max_stems: int) -> AbuseGrammar:
         .groupBy(F.expr("left(word, letters) AS stem"))
         .agg(*map(F.expr, ["sum(toxic) AS toxic", "sum(clean) AS clean", "min(first_id) < max(last_id) AS several"]))
         .withColumn("precision", F.expr("toxic / (toxic + clean)"))
-        .where(f"several AND precision >= {_MIN_PRECISION} AND precision > {share} AND {evidence} >= {_MIN_EVIDENCE}")
+        .where(f"several AND toxic >= clean * {_MIN_LIFT * toxic / clean}D AND {evidence} >= {_MIN_EVIDENCE}")
         .orderBy(F.expr(evidence).desc(), F.length("stem").desc(), "stem")
     )
     stems = []
@@ -120,12 +122,12 @@ def _learn_grammar(sample: DataFrame, max_stems: int) -> AbuseGrammar:
 
 
 def _calibrate(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression with a unit normal prior around the default coefficients, by damped Newton steps."""
+    """Logistic regression with a normal prior around the default coefficients, by damped Newton steps."""
     coefficients = prior = np.array(_PRIOR_COEFFICIENTS)
     for _ in range(100):
         predicted = (1 + np.tanh(features @ coefficients / 2)) / 2
-        gradient = features.T @ (predicted - toxic) + coefficients - prior
-        curvature = (features.T * predicted * (1 - predicted)) @ features + np.eye(len(prior))
+        gradient = features.T @ (predicted - toxic) + (coefficients - prior) / _PRIOR_VARIANCE
+        curvature = (features.T * predicted * (1 - predicted)) @ features + np.eye(len(prior)) / _PRIOR_VARIANCE
         step = np.linalg.solve(curvature, gradient)
         coefficients = coefficients - step / (1 + np.abs(step).max())
     return tuple(coefficients.round(6).tolist())
