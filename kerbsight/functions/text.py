@@ -1,9 +1,18 @@
 """Text formats: strict JSON, base64, lines and safe file names."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+    "maxStringLen": str(2**31 - 1),
+}
+# A field name that no text can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _PLAIN_NAME = r"^(?=.{1,64}\z)[a-z0-9]+([_-][a-z0-9]+)*\z"
 
 
@@ -11,14 +20,16 @@ def json_object(text: Column, fields: str) -> Column:
     """Parse a text that is exactly one JSON object fitting the declared ``fields``; anything else gives null.
 
     ``from_json`` alone ignores whatever follows the first value and returns half-filled structs. Parsing the text
-    inside an envelope exposes both faults in a single pass.
+    as the first of two items in an envelope exposes both faults in a single pass. The second item is a seal, which a
+    text that closes the envelope by itself cannot imitate.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"items array<struct<{fields}>>, closed boolean, misfit string", _STRICT_JSON)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.from_json(envelope, f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, misfit string", _STRICT_JSON)
 
     def only_item(found: Column) -> Column:
-        items = found["items"]
-        return F.when(found["closed"] & found["misfit"].isNull() & (F.array_size(items) == 1), F.get(items, 0))
+        items = found[_SEAL]
+        sealed = found["misfit"].isNull() & (F.array_size(items) == 2) & F.get(items, 1)[_SEAL]
+        return F.when(sealed, F.get(items, 0).dropFields(_SEAL))
 
     return F.when(F.is_valid_utf8(text), F.get(F.transform(F.array(parsed), only_item), 0))
 

@@ -117,3 +117,13 @@ def test_safe_names_stay_distinct(apply):
     assert len(set(names)) == len(ids)
     for name in names:
         assert len(name) <= 70 and "__" not in name and name.replace("_", "").replace("-", "").isalnum()
+
+
+def test_a_text_cannot_close_the_json_envelope_by_itself(apply):
+    forged = ['{"a":"x"}],"x":[1', '{"a":"x"}],"closed":true} junk', '{"a":"x"},{}]} junk', '1],"items":[{"a":"x"}']
+    assert apply(lambda value: text.json_object(value, "a string"), "string", ['{"a":"x"}', *forged]) == [{"a": "x"}] + [None] * 4
+
+
+def test_a_json_string_may_have_any_length(spark):
+    message = F.concat(F.lit('{"image":"'), F.repeat(F.col("id").cast("string"), 21_000_000), F.lit('"}'))
+    assert spark.range(1).select(F.length(text.json_object(message, "image string")["image"])).first()[0] == 21_000_000
