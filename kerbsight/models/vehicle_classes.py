@@ -4,6 +4,7 @@ Training is a single aggregation: a class's model is the count, mean and covaria
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from kerbsight.execution import lookup
 from kerbsight.imaging.decoding import try_decode
 from kerbsight.operators.archive import ARCHIVE_KEY, sound_records
 from kerbsight.operators.dataset import HOLDOUT
+from kerbsight.operators.images import accepts_jpeg
 from kerbsight.operators.ordered import first_rows
 from kerbsight.settings import CLASS_IDS
 from kerbsight.sources.warehouse import Table
@@ -53,11 +55,11 @@ def _box_features(pixels: np.ndarray, boxes: np.ndarray) -> np.ndarray:
     return np.column_stack([x, *np.log(np.maximum([y, w, h], 0.005)), colours / 255])
 
 
-def _describe_boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe_boxes(batches: Iterator[pa.RecordBatch], jpeg: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         described = [np.empty((0, 3 + len(FEATURES)))]
         for row, (image, boxes) in enumerate(zip(batch["image"].to_pylist(), batch["boxes"].to_pylist())):
-            if (pixels := try_decode(image)) is not None:
+            if (pixels := try_decode(image, jpeg)) is not None:
                 labels = np.array([box[:5] for box in boxes])
                 leading = [np.full(len(labels), row), np.arange(len(labels)), np.trunc(labels[:, 0])]
                 described.append(np.column_stack([*leading, _box_features(pixels, labels[:, 1:])]))
@@ -72,7 +74,8 @@ def box_examples(archive: DataFrame) -> DataFrame:
     """One row of features per labelled box of a known class in a sound image, with the record's other columns."""
     features = ", ".join(f"{name} double" for name in FEATURES)
     schema = f"{archive.drop('image', 'boxes').schema.toDDL()}, object_idx int, class_id int, {features}"
-    return sound_records(archive).where("array_size(boxes) > 0").mapInArrow(_describe_boxes, schema)
+    describe = partial(_describe_boxes, jpeg=accepts_jpeg(archive))
+    return sound_records(archive).where("array_size(boxes) > 0").mapInArrow(describe, schema)
 
 
 def fit_classes(examples: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType
 
-from kerbsight.imaging.decoding import BrokenImage, checked_size, decode_image, try_decode
+from kerbsight.imaging.decoding import BrokenImage, checked_size, decode_image, size_and_colour
 from kerbsight.imaging.detectors import Detector, DetectorLoader, Found
 from kerbsight.settings import FRAME_HEIGHT, FRAME_WIDTH
 
@@ -21,10 +21,17 @@ DETECTED_COLUMNS = (
     f"found array<struct<class_id int, {' double, '.join(_BOX_MEASURES)} double>>"
 )
 
+JPEG_SETTING = "spark.kerbsight.images.jpeg"
+
 # Decoded pixels that a task holds before it runs the detector on them.
 _STACK_PIXELS = 1 << 20
 
 
+def accepts_jpeg(rows: DataFrame) -> bool:
+    """Whether the session has set :data:`JPEG_SETTING`. Otherwise a JPEG file is a broken image on every executor."""
+    return rows.sparkSession.conf.get(JPEG_SETTING, "false").lower() == "true"
+
+
 def _with_image_result(frames: DataFrame, function: Callable, result_type: DataType | str) -> DataFrame:
     """Replace ``image`` by the fields that a function returns for it, and by its ``image_status``."""
     # Marked non-deterministic so that the optimizer never runs it a second time for a filter on its result.
@@ -34,9 +41,11 @@ def _with_image_result(frames: DataFrame, function: Callable, result_type: DataT
     return frames.withColumn("_result", result).selectExpr(kept, "_result.*", f"{status} AS image_status")
 
 
-def _with_image_facts(frames: DataFrame, facts: Callable[[bytes | None], tuple | None], fields: list) -> DataFrame:
+def _with_image_facts(frames: DataFrame, facts: Callable[[bytes | None, bool], tuple | None], fields: list) -> DataFrame:
+    jpeg = accepts_jpeg(frames)
+
     def describe(images: pa.Array) -> pa.Array:
-        return pa.array(map(facts, images.to_pylist()), pa.struct(fields))
+        return pa.array((facts(image, jpeg) for image in images.to_pylist()), pa.struct(fields))
 
     return _with_image_result(frames, describe, from_arrow_type(pa.struct(fields)))
 
@@ -48,23 +57,16 @@ def with_image_size(frames: DataFrame) -> DataFrame:
 
 def with_mean_colour(frames: DataFrame) -> DataFrame:
     """Like :func:`with_image_size`, and also give ``mean_red``, ``mean_green`` and ``mean_blue``."""
-
-    def size_and_colour(data: bytes | None) -> tuple | None:
-        if (pixels := try_decode(data)) is None:
-            return None
-        height, width, _ = pixels.shape
-        return width, height, *pixels.sum(axis=0, dtype=np.int64).sum(axis=0) / (width * height)
-
     return _with_image_facts(frames, size_and_colour, _SIZE + _COLOUR)
 
 
-def _stacks(images: list, sizes: np.ndarray, errors: list) -> Iterator[dict[int, np.ndarray]]:
+def _stacks(images: list, sizes: np.ndarray, errors: list, jpeg: bool) -> Iterator[dict[int, np.ndarray]]:
     """Decode images into groups of equal size, keyed by row. Each row's size or error is noted on the way."""
     groups: dict[tuple, dict[int, np.ndarray]] = {}
     held = 0
     for row, data in enumerate(images):
         try:
-            pixels = decode_image(data or b"")
+            pixels = decode_image(data or b"", jpeg)
         except BrokenImage as error:
             errors[row] = str(error) if data else "no image"
             continue
@@ -106,12 +108,13 @@ def with_detections(frames: DataFrame, load_detector: DetectorLoader) -> DataFra
     A frame that cannot be decoded, or on which the detector fails, has an error and no boxes. A detector that does
     not load fails the job.
     """
+    jpeg = accepts_jpeg(frames)
 
     def detect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         detector = load_detector()
         for images in batches:
             sizes, errors = np.zeros((len(images), 2), np.int32), [None] * len(images)
-            stacks = _stacks(images.to_pylist(), sizes, errors)
+            stacks = _stacks(images.to_pylist(), sizes, errors, jpeg)
             found = _box_lists([part for stack in stacks for part in _detect(detector, stack, errors)], len(images))
             width, height = (pa.array(side, mask=side == 0) for side in sizes.T)
             yield pa.StructArray.from_arrays(

@@ -3,6 +3,7 @@
 import struct
 import sys
 import zlib
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,7 +18,7 @@ from kerbsight.imaging.detectors import colour_region_detector
 from kerbsight.models.onnx_detector import onnx_detector
 from kerbsight.operators.images import found_boxes, with_detections
 from tests import brute_force as plain
-from tests.building import BLUE, GREEN, GREY, RED, png, png_chunk, scene, table
+from tests.building import BLUE, GREEN, GREY, RED, png, png_chunk, png_prediction, scene, table
 from tests.comparing import tuples_of
 
 SOUND = png(scene((RED, 1, 1, 4, 3), width=6, height=4))
@@ -37,13 +38,56 @@ def test_palette_images():
     assert decode_image(png(np.array([[[1], [0]]]), palette=bytes(RED + BLUE))).tolist() == [[list(BLUE), list(RED)]]
 
 
-def test_jpeg_is_left_to_pillow_where_it_is_installed(monkeypatch):
+def test_jpeg_is_decoded_only_on_request_and_then_needs_pillow(monkeypatch):
     jpeg = b"\xff\xd8\xff stands for a photograph"
     monkeypatch.setitem(sys.modules, "PIL", None)
-    assert checked_size(jpeg) is None
+    with pytest.raises(ImportError):
+        checked_size(jpeg, jpeg=True)
     opened = SimpleNamespace(convert={"RGB": scene()}.get)
     monkeypatch.setitem(sys.modules, "PIL", SimpleNamespace(Image=SimpleNamespace(open=lambda _: opened)))
-    assert (checked_size(jpeg), file_ending(jpeg), file_ending(SOUND)) == ((32, 18), "jpg", "png")
+    assert (checked_size(jpeg), checked_size(jpeg, jpeg=True)) == (None, (32, 18))
+    assert (file_ending(jpeg), file_ending(SOUND)) == ("jpg", "png")
+
+
+def png_of(rows: bytes, width: int, height: int, depth: int, colour: int, interlace: int = 0) -> bytes:
+    header = png_chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlace))
+    greys = png_chunk(b"PLTE", np.arange(256, dtype=np.uint8).repeat(3).tobytes()) if colour == 3 else b""
+    return SOUND[:8] + header + greys + png_chunk(b"IDAT", zlib.compress(rows, 1)) + END
+
+
+# The pass in which an interlaced PNG stores each pixel of an 8 by 8 tile.
+PASS_OF = ["16462646", "77777777", "56565656", "77777777", "36463646", "77777777", "56565656", "77777777"]
+FORMS = [(0, 1), (0, 2), (0, 4), (0, 16), (2, 8), (2, 16), (3, 1), (3, 4), (4, 16), (6, 16)]
+
+
+@given(st.sampled_from(FORMS), st.integers(1, 11), st.integers(1, 11), st.booleans(), st.integers(0, 4))
+def test_every_depth_with_and_without_interlacing(form, width, height, interlace, kind):
+    (colour, depth), raw = form, b""
+    channels = {2: 3, 4: 2, 6: 4}.get(colour, 1)
+    samples = np.random.default_rng(width).integers(0, 1 << depth, (height, width, channels))
+    for wanted in "1234567" if interlace else ["1234567"]:
+        rows = [[samples[y, x] for x in range(width) if PASS_OF[y % 8][x % 8] in wanted] for y in range(height)]
+        bits = [np.ravel(row)[:, None] >> np.arange(depth)[::-1] & 1 for row in rows if row]
+        if bits:
+            size = max(channels * depth // 8, 1)
+            padded = np.pad([np.packbits(row.ravel()) for row in bits], ((1, 0), (size, 0))).tolist()
+            for above, row in zip(padded, padded[1:]):
+                expected = map(partial(png_prediction, kind), row, above[size:], above)
+                raw += bytes([kind, *[(value - guess) % 256 for value, guess in zip(row[size:], expected)]])
+    scaled = samples >> 8 if depth == 16 else samples * (1 if colour == 3 else 255 // ((1 << depth) - 1))
+    decoded = decode_image(png_of(raw, width, height, depth, colour, interlace))
+    assert decoded.tolist() == scaled[..., [0, 1, 2] if channels >= 3 else [0, 0, 0]].tolist()
+
+
+@pytest.mark.parametrize("filters", [(2,), (4, 3, 0, 2, 1)])
+def test_filters_carry_over_from_strip_to_strip(filters):
+    samples = np.random.default_rng(0).integers(0, 256, (2100, 2, 3), np.uint8)
+    assert (decode_image(png(samples, filters)) == samples).all()
+
+
+def test_no_image_is_refused_for_its_size():
+    white = png_of((b"\0" + b"\xff" * 2049) * 16384, 16385, 16384, depth=1, colour=0)
+    assert checked_size(white) == (16385, 16384)
 
 
 def test_every_cut_and_every_flipped_byte_is_noticed():
