@@ -1,134 +1,98 @@
 """Each camera's typical routes, by k-means over where its tracks start and end.
 
-All cameras are clustered at once. A first guess comes from a bounded share of each camera's routes; where that share
-was not everything, Lloyd's steps then run over all tracks, as joins and aggregates, until the groups are stable.
+All cameras are clustered at once, and every step is a join and an aggregate over all their tracks. A camera starts with
+one centre. While it has too few, each of Lloyd's steps also adds one, drawn as in k-means++.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import lookup, pinned, pinned_table
+from kerbsight.execution import lookup, pinned
 from kerbsight.operators.detections import TRACK_KEY
 from kerbsight.operators.tracking import track_ends
 
 ROUTE = ("start_x", "start_y", "end_x", "end_y")
 
-# Tracks join the nearest of the `guides`; `centres` are the means of the groups that result. One anchor track per
-# group always stays in it, so that no group can run empty.
-_GROUPING = (
-    "camera_id string, guides array<array<double>>, centres array<array<double>>, anchors array<bigint>, stable boolean"
-)
-_MAX_LOCAL_STEPS = 300
+_MEAN_ROUTE = f"array({', '.join(f'avg({name})' for name in ROUTE)})"
 
 
-def _nearest(centres: str) -> str:
-    distance = " + ".join(f"pow({name} - c[{axis}], 2)" for axis, name in enumerate(ROUTE))
-    return f"array_min(transform({centres}, (c, id) -> struct({distance} AS distance, id AS id))).id"
+def _nearest(centres: str, groups: int) -> str:
+    """The ``id`` of the nearest of up to so many centres, and its squared ``distance``."""
 
+    def candidate(number: int) -> str:
+        steps = [f"({name} - get({centres}, {number})[{axis}])" for axis, name in enumerate(ROUTE)]
+        distance = " + ".join(f"{step} * {step}" for step in steps)
+        return f"struct(coalesce({distance}, double('inf')) AS distance, {number} AS id)"
 
-def _group(centres: str) -> str:
-    return f"if(array_contains(anchors, track), int(array_position(anchors, track)) - 1, {_nearest(centres)})"
+    return f"least({', '.join(map(candidate, range(max(groups, 2))))})"
 
 
-def _first_guess(routes: pa.Table, groups: int) -> pa.Table:
-    """Weighted k-means with k-means++ seeding over some or all of one camera's distinct routes."""
-    routes = routes.sort_by("track")
-    points = np.column_stack([routes[name].to_numpy() for name in ROUTE])
-    weights = routes["tracks"].to_numpy()
-    random = np.random.default_rng(0)
+def _lloyd_step(tracks: DataFrame, grouping: DataFrame, groups: int, tolerance: float) -> DataFrame:
+    """Mark the cameras whose misplaced share is within the tolerance as stable, and move the centres of the others.
 
-    def distances_to(centres: np.ndarray) -> np.ndarray:
-        return sum((points[:, axis, None] - centres[:, axis]) ** 2 for axis in range(len(ROUTE)))
-
-    centres = points[[weights.argmax()]]
-    while len(centres) < min(groups, len(points)):
-        odds = weights * distances_to(centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-    ids = np.arange(len(centres))
-    for _ in range(_MAX_LOCAL_STEPS):
-        distances = distances_to(centres)
-        member = distances.argmin(axis=1)
-        for empty in np.setdiff1d(ids, member):
-            member[np.argmax(distances.min(axis=1) * (np.bincount(member)[member] > 1))] = empty
-        shares = (member[:, None] == ids) * weights[:, None]
-        anchors = np.where(shares > 0, distances, np.inf).argmin(axis=0)
-        guides, centres = centres, np.einsum("pg,pa->ga", shares, points) / shares.sum(axis=0)[:, None]
-        if converged := (guides == centres).all():
-            break
-    return pa.table(
-        {
-            "camera_id": routes["camera_id"][:1],
-            "guides": [guides.tolist()],
-            "centres": [centres.tolist()],
-            "anchors": [routes["track"].to_numpy()[anchors].tolist()],
-            "stable": [bool(converged) and len(points) == routes["camera_routes"][0].as_py()],
-        }
-    )
-
-
-def _lloyd_step(tracks: DataFrame, grouping: DataFrame, tolerance: float) -> DataFrame:
-    """Mark the cameras whose misplaced share is within the tolerance as stable, and move the centres of the others."""
-    moving = grouping.where("NOT stable")
-    means = ", ".join(f"avg({name})" for name in ROUTE)
-    measured = (
-        tracks.join(moving, "camera_id")
-        .groupBy("camera_id", F.expr(f"{_group('centres')} AS id"))
+    Tracks belong to the nearest of the ``guides``, and ``centres`` are the means of those groups. A camera that has
+    just been given a new centre has no guides.
+    """
+    state = ["camera_id", "wanted", "guides", "centres"]
+    moved = (
+        tracks.join(grouping.where("NOT stable"), "camera_id")
+        .withColumn("nearest", F.expr(_nearest("centres", groups)))
+        .groupBy(*state, "nearest.id")
         .agg(
-            F.expr(f"array({means}) AS mean"),
-            F.expr(f"count_if({_group('guides')} != {_group('centres')}) AS misplaced"),
+            F.expr(f"{_MEAN_ROUTE} AS mean"),
+            F.expr(f"max(struct(nearest.distance * luck, array({', '.join(ROUTE)}) AS route)) AS drawn"),
+            F.expr(f"count_if(guides IS NULL OR {_nearest('guides', groups)}.id != nearest.id) AS misplaced"),
             F.count("*").alias("tracks"),
         )
-        .groupBy("camera_id")
+        .groupBy(*state)
         .agg(
             F.expr("sort_array(collect_list(struct(id, mean))).mean AS means"),
-            (F.sum("misplaced") <= F.sum("tracks") * tolerance).alias("fits"),
+            F.expr("max(drawn).route AS drawn"),
+            (F.sum("misplaced") <= F.sum("tracks") * tolerance).alias("stable"),
+        )
+        .selectExpr(
+            "camera_id",
+            "wanted",
+            "CASE WHEN stable THEN guides WHEN size(means) = wanted THEN centres END AS guides",
+            "CASE WHEN stable THEN centres WHEN size(means) = wanted THEN means ELSE array_append(means, drawn) END",
+            "stable",
         )
     )
-    moved = measured.join(moving, "camera_id").selectExpr(
-        "camera_id",
-        "if(fits, guides, centres) AS guides",
-        "if(fits, centres, means) AS centres",
-        "anchors",
-        "fits AS stable",
-    )
-    return lookup(pinned_table(grouping.where("stable").unionByName(moved)))
+    return lookup(grouping.where("stable").union(moved).coalesce(tracks.sparkSession.sparkContext.defaultParallelism))
 
 
-def cluster_routes(boxes: DataFrame, groups: int = 4, tolerance: float = 0.005, guess_from: int = 20_000) -> DataFrame:
+def cluster_routes(boxes: DataFrame, groups: int = 4, tolerance: float = 0.005) -> DataFrame:
     """Give each track that lasts some time a ``route_id`` within its camera, and its group's mean start and end.
 
-    Apart from one track per group, at most the share ``tolerance`` of a camera's tracks lie nearer to another group's
-    centre than to their own.
+    No group is empty, and at most the share ``tolerance`` of a camera's tracks lie nearer to another group's centre
+    than to their own.
     """
     tracks = pinned(
         track_ends(boxes)
         .where("first.timestamp < last.timestamp")
         .selectExpr(
             *TRACK_KEY,
-            "first.box_id AS track",
             "(first.x1 + first.x2) / 2 AS start_x",
             "first.y2 AS start_y",
             "(last.x1 + last.x2) / 2 AS end_x",
             "last.y2 AS end_y",
+            # The track with the greatest product of a weight and this is a draw in proportion to the weights.
+            "-1 / ln((pmod(xxhash64(first.box_id), 1000000) + 0.5D) / 1000000) AS luck",
         )
     )
-    routes = tracks.groupBy("camera_id", *ROUTE).agg(F.count("*").alias("tracks"), F.min("track").alias("track"))
-    sizes = routes.groupBy("camera_id").agg(F.count("*").alias("camera_routes"))
     grouping = lookup(
-        routes.join(sizes, "camera_id")
-        .where(F.pmod(F.xxhash64(*ROUTE), "camera_routes") < guess_from)
-        .groupBy("camera_id")
-        .applyInArrow(lambda table: _first_guess(table, groups), _GROUPING)
+        tracks.groupBy("camera_id").agg(
+            F.least(F.count_distinct(*ROUTE), F.lit(groups)).alias("wanted"),
+            F.expr("CAST(NULL AS array<array<double>>) AS guides"),
+            F.expr(f"array({_MEAN_ROUTE}) AS centres"),
+            F.lit(False).alias("stable"),
+        )
     )
-    # The guessed centres are not yet means over all tracks, so the first step may not accept them.
-    accepted_share = -1.0
     while not grouping.where("NOT stable").isEmpty():
-        grouping, accepted_share = _lloyd_step(tracks, grouping, accepted_share), tolerance
+        grouping = _lloyd_step(tracks, grouping, groups, tolerance)
     centre = [f"centres[route_id][{axis}] AS {name}" for axis, name in enumerate(ROUTE)]
     return (
         tracks.join(grouping, "camera_id")
-        .selectExpr(*TRACK_KEY, f"{_group('guides')} AS route_id", "centres")
+        .selectExpr(*TRACK_KEY, f"{_nearest('guides', groups)}.id AS route_id", "centres")
         .selectExpr(*TRACK_KEY, "route_id", *centre)
     )
