@@ -54,20 +54,20 @@ def written(rows: DataFrame) -> Iterator[DataFrame]:
         Location(spark, folder).discard()
 
 
+def measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, :func:`pinned`, and a generous measure of their size in bytes."""
+    size = Observation()
+    rows = pinned(rows.observe(size, F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0) AS bytes")))
+    return rows, size.get["bytes"]
+
+
 def lookup(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Prepare the small side of a join: computed once, measured, and broadcast only if it is within the limit.
 
     Beyond the limit it carries no hint, and adaptive execution shuffles the join and splits its hot keys.
     """
-    measured = Observation()
-    rows = pinned(rows.observe(measured, F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0) AS bytes")))
-    return F.broadcast(rows) if measured.get["bytes"] <= limit_bytes else rows
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of everything that a plan reads. No job runs."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+    rows, size = measured(rows)
+    return F.broadcast(rows) if size <= limit_bytes else rows
 
 
 def spread(rows: DataFrame, task_bytes: int = 128 << 10, like: DataFrame | None = None) -> DataFrame:

@@ -4,12 +4,15 @@ There are two measures of a road. The live monitor counts the pixels under the s
 reports use the exact area of the union of all polygons, whatever their labels.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import lookup, with_computed
+from kerbsight.execution import BROADCAST_LIMIT_BYTES, lookup, measured, with_computed
 from kerbsight.functions.boxes import CORNERS
 from kerbsight.functions.numbers import are_finite
 from kerbsight.functions.text import json_object
@@ -137,30 +140,46 @@ def road_unions(cameras: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def road_lookup(cameras: DataFrame, files: DataFrame) -> DataFrame:
-    """:func:`road_unions`, ready to be joined to boxes."""
-    return lookup(road_unions(cameras, files).drop("polygons"))
+@dataclass(frozen=True)
+class Roads:
+    """Each camera's ``road_area`` and ``road``: a key to the broadcast ``outlines`` or, without those, its own borders."""
+
+    cameras: DataFrame
+    outlines: Broadcast | None
 
 
-def _clip(x1: pa.Array, y1: pa.Array, x2: pa.Array, y2: pa.Array, borders: pa.Array) -> pa.Array:
-    a, b = np.array([x1, y1]), np.array([x2, y2])
-    roads = borders.fill_null(b"").dictionary_encode()
-    distinct = [np.frombuffer(packed).reshape(-1, 4) for packed in roads.dictionary.to_pylist()]
-    boxes = np.vstack([np.minimum(a, b), np.maximum(a, b)])
-    return pa.array(polygons.shared_areas(boxes, distinct, roads.indices.to_numpy()))
+def road_lookup(cameras: DataFrame, files: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> Roads:
+    """:func:`road_unions`, ready for clipping. If they measure within the limit, each executor gets them just once."""
+    unions = road_unions(cameras, files).drop("polygons")
+    unions, size = measured(unions.withColumn("road", F.monotonically_increasing_id()))
+    if size > limit_bytes:
+        return Roads(unions.withColumn("road", F.col("borders")).drop("borders"), None)
+    outlines = dict(unions.select("road", "borders").collect())
+    return Roads(F.broadcast(unions.drop("borders")), cameras.sparkSession.sparkContext.broadcast(outlines))
 
 
-def with_road_overlap(boxes: DataFrame, roads: DataFrame) -> DataFrame:
+def with_road_overlap(boxes: DataFrame, roads: Roads) -> DataFrame:
     """Add each box's own ``bbox_area``, its ``overlap_area`` with its camera's road, and that ``road_area``.
 
     Boxes are clipped where they lie, a whole Arrow batch at a time, which is several times faster than array lambdas.
     """
+    outlines = roads.outlines
+
+    def clip(x1: pa.Array, y1: pa.Array, x2: pa.Array, y2: pa.Array, road: pa.Array) -> pa.Array:
+        a, b = np.array([x1, y1]), np.array([x2, y2])
+        coded = road.dictionary_encode(null_encoding="encode")
+        keys = coded.dictionary.to_pylist()
+        packed = map(outlines.value.get, keys) if outlines else keys
+        distinct = [np.frombuffer(borders or b"").reshape(-1, 4) for borders in packed]
+        corners = np.vstack([np.minimum(a, b), np.maximum(a, b)])
+        return pa.array(polygons.shared_areas(corners, distinct, coded.indices.to_numpy()))
+
     return (
-        boxes.join(roads, "camera_id", "left")
-        .withColumn("_shared", F.arrow_udf(_clip, "double")(*CORNERS, "borders"))
+        boxes.join(roads.cameras, "camera_id", "left")
+        .withColumn("_shared", F.arrow_udf(clip, "double")(*CORNERS, "road"))
         .selectExpr("*", "(x2 - x1) * (y2 - y1) AS bbox_area")
         .selectExpr(
-            "* EXCEPT (borders, _shared, road_area)",
+            "* EXCEPT (road, _shared, road_area)",
             f"if(_shared >= {LEAST_OVERLAP}D, least(_shared, abs(bbox_area), road_area), 0D) AS overlap_area",
             f"coalesce(road_area, {DEFAULT_ROAD_AREA}D) AS road_area",
         )

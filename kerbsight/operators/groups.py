@@ -1,7 +1,7 @@
 """Ordered groups that are small by nature, such as a track or ten minutes of one camera.
 
 A stuck clock, or a sender that repeats one frame without end, can still put a large share of a table into one of
-them. Large inputs are therefore checked for that. Normal groups get a plain window and a single shuffle; crowded ones
+them. Every input is therefore checked for that. Normal groups get a plain window and a single shuffle; crowded ones
 get the same results through the chunks of :mod:`kerbsight.operators.ordered`.
 """
 
@@ -11,18 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbsight.execution import input_bytes
 from kerbsight.operators.ordered import Fold, with_balanced_chunk, with_earlier
 
-# More rows than this are too many for one task. An input smaller than the bytes cannot trouble one, and is not checked.
+# More rows than this are too many for one task.
 CROWDED_ROWS = 1_000_000
-CHECKED_FROM_BYTES = 128 << 20
 
 
 def is_crowded(rows: DataFrame, *keys: Column | str) -> bool:
     """Whether some group has too many rows for one task, as estimated from a thin random draw."""
-    if input_bytes(rows) < CHECKED_FROM_BYTES:
-        return False
     share = min(100 / CROWDED_ROWS, 1.0)
     sizes = rows.sample(share, seed=0).groupBy(*keys).count()
     return not sizes.where(F.col("count") > CROWDED_ROWS * share).isEmpty()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbsight.functions import times
 from kerbsight.functions.boxes import CORNERS
 from kerbsight.operators.detections import BOX_ORDER, IS_TRACKED, TRACK_KEY, foot, track_groups
-from kerbsight.operators.geometry import with_road_overlap
+from kerbsight.operators.geometry import Roads, with_road_overlap
 from kerbsight.settings import FRAME_HEIGHT
 
 
@@ -30,7 +30,7 @@ def line_crossings(boxes: DataFrame, line_row: float = FRAME_HEIGHT / 2) -> Data
     )
 
 
-def stops(boxes: DataFrame, roads: DataFrame, min_seconds: float = 10.0, max_move_px: float = 2.0) -> DataFrame:
+def stops(boxes: DataFrame, roads: Roads, min_seconds: float = 10.0, max_move_px: float = 2.0) -> DataFrame:
     """The spells in which a track's foot barely moves from box to box, and whether the vehicle is then on the road."""
     tracked = boxes.where(IS_TRACKED).withColumns(dict(zip("uv", foot())))
     tracks = track_groups(tracked)

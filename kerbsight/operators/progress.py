@@ -6,6 +6,7 @@ Every operator but :func:`latest_reports` takes that function's result, one row
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbsight.execution import pinned
 from kerbsight.functions import times
 from kerbsight.functions.text import json_object
 from kerbsight.operators.ordered import counter_chunks, with_earlier
@@ -159,6 +160,7 @@ def run_summary(batches: DataFrame, runs: DataFrame) -> DataFrame:
 
 def run_endings(batches: DataFrame, runs: DataFrame) -> DataFrame:
     """Why each run ended, and the downtime and repeated batches between it and its query's previous run."""
+    batches = pinned(batches.select(*BATCH_KEY, "num_input_rows"))
     restarts = with_earlier(
         runs.selectExpr("run_id", "query_id", "started_at", "ended_at", "error_text != '' AS failed"),
         ["query_id"],
@@ -167,7 +169,7 @@ def run_endings(batches: DataFrame, runs: DataFrame) -> DataFrame:
         previous=(F.max, F.struct("started_at", "run_id", "ended_at")),
     ).withColumn("previous_run_id", F.col("previous.run_id"))
     first_data = batches.where(_HAS_DATA).groupBy("run_id").agg(F.min("batch_id").alias("first_data"))
-    described = restarts.join(first_data, "run_id", "left")
+    described = pinned(restarts.join(first_data, "run_id", "left"))
     earlier = batches.selectExpr("run_id AS previous_run_id", "batch_id", "true AS repeated")
     counted = (
         batches.join(described, "run_id")

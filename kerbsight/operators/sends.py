@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbsight.execution import pinned
 from kerbsight.functions import times
 from kerbsight.functions.numbers import is_finite, total
 from kerbsight.operators.ordered import with_balanced_chunk, with_earlier
@@ -56,13 +57,12 @@ def overall_send_stats(sends: DataFrame, blocked_above: float = BLOCKED_ABOVE) -
 def exact_percentiles(sends: DataFrame) -> DataFrame:
     """One row with the send times at the sorted positions floor(n * p), counted from 0.
 
-    Equal values are counted first, and their positions follow from a running sum that no single task has to hold.
+    The log is read once, to count equal values. Their positions follow from a running sum that no one task has to hold.
     """
-    timed = _timed(sends)
     order = ["send_seconds"]
-    counts = with_balanced_chunk(timed.groupBy(*order).agg(F.count("*").alias("sends")), order, like=timed)
-    positions = with_earlier(counts, [], order, F.col("chunk"), faster=(F.sum, F.col("sends")))
-    positions = positions.withColumn("n", timed.agg(F.count("*")).scalar())
+    counts = pinned(_timed(sends).groupBy(*order).agg(F.count("*").alias("sends")))
+    positions = with_earlier(with_balanced_chunk(counts, order), [], order, F.col("chunk"), faster=(F.sum, F.col("sends")))
+    positions = positions.withColumn("n", counts.agg(F.sum("sends")).scalar())
     values = [
         F.expr(f"coalesce(min(send_seconds) FILTER (WHERE reached > n * {p} div 100), 0) AS p{p}_seconds")
         for p in PERCENTILES

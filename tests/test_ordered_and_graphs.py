@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kerbsight.execution import input_bytes
 from kerbsight.operators import groups, ordered
 from kerbsight.operators.graphs import connected_components, follow_to_roots
 from tests.comparing import tuples_of
@@ -57,7 +56,8 @@ def test_a_long_chain_reaches_its_root(spark):
     expected = [(node, 0, node) for node in range(1, 66)] + [(node, 66, node - 66) for node in range(67, 70)]
     roots = follow_to_roots(links)
     assert tuples_of(roots) == expected
-    assert input_bytes(roots).bit_length() <= 20, "the size estimate grows from pass to pass"
+    estimate = int(roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    assert estimate.bit_length() <= 20, "the size estimate grows from pass to pass"
 
 
 def test_components_of_shuffled_paths(spark):

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from kerbsight.execution import lookup, spread
+from kerbsight.operators.geometry import road_lookup, with_road_overlap
 from kerbsight.operators.monitor import frame_monitor
 from kerbsight.plans import inputs
 from kerbsight.plans.catalog import QUERIES
 from kerbsight.sources.tables import read_table
+from tests.comparing import tuples_of
 
 SHUFFLES = {
     "road_overlap": 0,
@@ -55,6 +57,14 @@ def test_heavy_columns_are_not_read_without_need(spark, awkward_dir, plan_of, na
     assert schemas and not any(f"{unread}:" in schema for schema in schemas)
 
 
+def test_outlines_travel_with_the_boxes_only_if_they_are_too_large_to_broadcast(spark, awkward_dir, plan_of):
+    boxes, tables = inputs.boxes(spark, awkward_dir), inputs.road_tables(spark, awkward_dir)
+    within, beyond = road_lookup(*tables), road_lookup(*tables, limit_bytes=0)
+    assert "borders" not in re.search("ArrowEvalPython.*", plan_of(with_road_overlap(boxes, within)))[0]
+    assert [dict(roads.cameras.dtypes)["road"] for roads in (within, beyond)] == ["bigint", "binary"]
+    assert tuples_of(with_road_overlap(boxes, within)) == tuples_of(with_road_overlap(boxes, beyond))
+
+
 def test_the_camera_set_reaches_the_scan(spark, awkward_dir, plan_of):
     assert "PushedFilters: [In(camera_id" in plan_of(QUERIES["select_camera_set"](spark, awkward_dir))
 

@@ -34,6 +34,5 @@ def test_query_matches_its_statement(comparisons, name):
     ],
 )
 def test_splitting_crowded_groups_changes_no_result(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(groups, "CHECKED_FROM_BYTES", 0)
     monkeypatch.setattr(groups, "CROWDED_ROWS", 2)
     assert_matches_statement(QUERIES[name](spark, awkward_dir), name, awkward_dir)
