@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import lookup
+from kerbsight.execution import lookup, pinned
 from kerbsight.functions import times
 from kerbsight.functions.text import safe_name
 from kerbsight.operators import archive as records
-from kerbsight.operators.messages import encode_frames, select_cameras
+from kerbsight.operators.messages import encoded_frame, select_cameras, with_routing
 from kerbsight.schemas import SCHEMAS
 from kerbsight.session import run_together
 from kerbsight.sources.topic import Topic
@@ -62,14 +62,16 @@ def merge_uploads(files: DataFrame, output: Warehouse) -> None:
 def publish_frames(archive: DataFrame, topic: Topic, reports: Warehouse, camera_set: str = "all") -> bool:
     """Publish the archived frames of a camera set (``dev``, ``demo`` or ``all``), and say whether it had any.
 
-    Records with unusable boxes are skipped and listed in :data:`UNPUBLISHED_RECORDS`.
+    Records with unusable boxes are skipped and listed in :data:`UNPUBLISHED_RECORDS`. The archive is read twice: once
+    without its images, to plan the order, and once to send.
     """
-    chosen = archive if camera_set.lower() == "all" else select_cameras(archive, camera_set)
-    if chosen.isEmpty():
+    chosen = with_routing(archive if camera_set.lower() == "all" else select_cameras(archive, camera_set))
+    listed = pinned(chosen.drop("image"))
+    if listed.isEmpty():
         return False
     run_together(
         reports.spark,
-        lambda: topic.publish(encode_frames(records.sound_records(chosen))),
-        lambda: reports.replace(UNPUBLISHED_RECORDS, records.bad_records(chosen)),
+        lambda: topic.publish(records.sound_records(chosen), encoded_frame(), records.sound_records(listed)),
+        lambda: reports.replace(UNPUBLISHED_RECORDS, records.bad_records(listed)),
     )
     return True

@@ -1,6 +1,6 @@
 """Frame messages: the JSON documents that travel through the topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.execution import with_computed
@@ -52,8 +52,14 @@ def describe_messages(parsed: DataFrame) -> DataFrame:
     )
 
 
-def encode_frames(archive: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
-    """Turn sound archive records into messages: ``msg_key``, ``image_id``, ``topic_partition`` and ``msg_value``."""
+def with_routing(archive: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Add the ``msg_key`` and ``topic_partition`` under which archive records are published."""
+    partition = cameras.camera_partition("camera_id", partitions)
+    return archive.withColumns({"msg_key": F.col("camera_id"), "topic_partition": partition})
+
+
+def encoded_frame() -> Column:
+    """The JSON message of a sound archive record."""
     message = F.struct(
         "camera_id",
         times.time_text(F.col("captured_at")).alias("timestamp"),
@@ -61,12 +67,7 @@ def encode_frames(archive: DataFrame, partitions: int = TOPIC_PARTITIONS) -> Dat
         text.encode_image(F.col("image")).alias("image"),
         boxes.boxes_to_objects("boxes").alias("objects"),
     )
-    return archive.select(
-        F.col("camera_id").alias("msg_key"),
-        "image_id",
-        cameras.camera_partition("camera_id", partitions).alias("topic_partition"),
-        F.to_json(message, {"ignoreNullFields": "false"}).alias("msg_value"),
-    )
+    return F.to_json(message, {"ignoreNullFields": "false"})
 
 
 def select_cameras(rows: DataFrame, mode: str) -> DataFrame:

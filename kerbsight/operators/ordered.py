@@ -54,27 +54,37 @@ def counter_chunks(counter: str) -> Column:
     return F.shiftright(counter, 16)
 
 
-def with_balanced_chunk(rows: DataFrame, columns: Sequence[str], like: DataFrame | None = None) -> DataFrame:
-    """Add ``chunk``, of similar size throughout, for an order whose distribution is unknown.
+def balanced_chunks(
+    like: DataFrame, columns: Sequence[str], rows_per_chunk: int = _ROWS_PER_CHUNK, fewest: int = _FEWEST_CHUNKS
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``chunk``, of similar size throughout, to rows that are distributed ``like`` these.
 
-    Pass the keys and then the order columns. The borders are a random draw of bounded size from the rows, or from a
-    table ``like`` them that is cheaper to read. They only divide the work and never affect a result.
+    Pass the keys and then the order columns. The borders are a random draw of bounded size. They only divide the work
+    and never affect a result.
     """
     position = f"struct({', '.join(columns)})"
-    positions = (rows if like is None else like).selectExpr(f"{position} AS border")
+    positions = like.selectExpr(f"{position} AS border")
     count = positions.count()
-    wanted = min(max(count // _ROWS_PER_CHUNK, _FEWEST_CHUNKS), _MOST_CHUNKS)
+    wanted = min(max(count // rows_per_chunk, fewest), _MOST_CHUNKS)
     drawn = positions.sample(wanted / max(count, 4 * wanted), seed=0)
     text, found = drawn.selectExpr("to_json(collect_list(border))", "count(*)").first()
     borders = F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema["border"].dataType)))
 
-    # A binary search for the number of borders at or before each row, one halving per projection.
-    passed, place = F.lit(0), F.expr(position)
-    for bit in reversed(range(max(found, 1).bit_length())):
-        further = passed + (1 << bit)
-        rows = rows.withColumn("chunk", F.when(F.try_element_at(borders, further) <= place, further).otherwise(passed))
-        passed = F.col("chunk")
-    return rows
+    def with_chunk(rows: DataFrame) -> DataFrame:
+        # A binary search for the number of borders at or before each row, one halving per projection.
+        passed, place = F.lit(0), F.expr(position)
+        for bit in reversed(range(max(found, 1).bit_length())):
+            further = passed + (1 << bit)
+            reached = F.try_element_at(borders, further) <= place
+            rows, passed = rows.withColumn("chunk", F.when(reached, further).otherwise(passed)), F.col("chunk")
+        return rows
+
+    return with_chunk
+
+
+def with_balanced_chunk(rows: DataFrame, columns: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Add the :func:`balanced_chunks` of the rows, or of a table ``like`` them that is cheaper to read."""
+    return balanced_chunks(rows if like is None else like, columns)(rows)
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, name: str) -> DataFrame:

@@ -21,8 +21,8 @@ def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`spread_table`, as a stream."""
-    return spread(stream_table(spark, data_dir, name), like=read_table(spark, data_dir, name))
+    """Like :func:`spread_table`, as a stream. It is one batch, because a stored table's files come in no order."""
+    return spread(stream_table(spark, data_dir, name, bytes_per_batch=None), like=read_table(spark, data_dir, name))
 
 
 def road_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -35,7 +35,7 @@ def road_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry.road_pixel_lookup(*road_tables(spark, data_dir))
 
 
-def roads(spark: SparkSession, data_dir: str) -> DataFrame:
+def roads(spark: SparkSession, data_dir: str) -> geometry.Roads:
     """Each camera's road as the batch reports measure it."""
     return geometry.road_lookup(*road_tables(spark, data_dir))
 

@@ -6,6 +6,9 @@ from pyspark.sql.types import StructType
 from kerbsight.schemas import SCHEMAS
 from kerbsight.storage import Location
 
+# A backlog is worked off in micro-batches of about this much input.
+BATCH_BYTES = 1 << 30
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
@@ -24,16 +27,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(spark, data_dir, name)).selectExpr(*schema.names)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a growing Parquet folder, oldest file first, or a single Parquet file."""
+def stream_parquet(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = BATCH_BYTES,
+) -> DataFrame:
+    """Stream a growing Parquet folder, oldest file first, or a single file. A bound on files replaces that on bytes."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A file source refuses the path of a single file, but accepts a pattern that matches just that file.
     pattern = path.removesuffix("t") + "[t]" if path.endswith(".parquet") else path
     return reader.parquet(pattern).selectExpr(*StructType.fromDDL(schema).names)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = BATCH_BYTES) -> DataFrame:
     """Read one input table as a stream."""
-    return stream_parquet(spark, table_path(spark, data_dir, name), SCHEMAS[name], files_per_batch)
+    return stream_parquet(spark, table_path(spark, data_dir, name), SCHEMAS[name], bytes_per_batch=bytes_per_batch)

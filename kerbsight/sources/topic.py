@@ -1,22 +1,31 @@
 """The frame topic: a Kafka topic, or a folder of Parquet files that holds the same records.
 
-Both give rows in the schema of ``frame_log``, as a bounded scan or as a stream, and both accept messages with
-``msg_key``, ``image_id``, ``topic_partition`` and ``msg_value``.
+Both give rows in the schema of ``frame_log``, as a bounded scan or as a stream. Both publish rows that have a
+``topic_partition``, ``msg_key`` and ``image_id``, in that order, as the messages that an expression makes of them.
 """
 
 import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import groupby, zip_longest
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbsight.execution import lookup
-from kerbsight.operators.ordered import with_balanced_row_number
+from kerbsight.operators.ordered import balanced_chunks
 from kerbsight.schemas import SCHEMAS
+from kerbsight.session import fresh_folder
 from kerbsight.settings import TOPIC_NAME
-from kerbsight.sources.tables import stream_parquet
+from kerbsight.sources.tables import BATCH_BYTES, stream_parquet
 from kerbsight.storage import Location
 
+SENDING_ORDER = ["topic_partition", "msg_key", "image_id"]
+
+_MESSAGES_PER_SEGMENT = 2000
 _FROM_KAFKA = (
     "offset AS log_offset",
     "partition AS topic_partition",
@@ -26,6 +35,50 @@ _FROM_KAFKA = (
 )
 
 
+class _Segment(NamedTuple):
+    """Consecutive messages of one partition."""
+
+    topic_partition: int
+    chunk: int
+    first_offset: int
+
+    def within(self, folder: Location) -> Location:
+        return folder / f"topic_partition={self.topic_partition}" / f"chunk={self.chunk}"
+
+
+@contextmanager
+def _staged_segments(
+    rows: DataFrame, message: Column, positions: DataFrame, next_offsets: dict[int, int], folder: Location
+) -> Iterator[list[list[_Segment]]]:
+    """Write messages as one file per segment for the length of a block, and give the turns in which to release them.
+
+    The segments, of which there is a bounded number, are planned from the rows' ``positions`` alone. The rows themselves
+    are read and shuffled once, and become messages only then. A turn holds at most one segment of each partition.
+    """
+    spark, place = rows.sparkSession, ["topic_partition", "chunk"]
+    with_chunk = balanced_chunks(positions, SENDING_ORDER, _MESSAGES_PER_SEGMENT, spark.sparkContext.defaultParallelism)
+    segments, ends = [], dict(next_offsets)
+    for partition, chunk, size in sorted(with_chunk(positions).groupBy(*place).count().collect()):
+        segments.append(_Segment(partition, chunk, ends.get(partition, 0)))
+        ends[partition] = segments[-1].first_offset + size
+    try:
+        if segments:
+            starts = spark.createDataFrame(pa.table(list(map(list, zip(*segments))), _Segment._fields))
+            rank = F.row_number().over(Window.partitionBy(*place).orderBy(*SENDING_ORDER))
+            records = rows.transform(with_chunk).join(F.broadcast(starts), place).select(
+                *place,
+                (F.col("first_offset") + rank - 1).alias("log_offset"),
+                F.current_timestamp().alias("appended_at"),
+                F.col("msg_key").cast("binary"),
+                message.cast("binary").alias("msg_value"),
+            )
+            records.write.partitionBy(*place).parquet(str(folder))
+        by_partition = [list(own) for _, own in groupby(segments, lambda segment: segment.topic_partition)]
+        yield [list(filter(None, turn)) for turn in zip_longest(*by_partition)]
+    finally:
+        folder.discard()
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path. Offsets that the broker has lost are skipped."""
@@ -33,6 +86,7 @@ class KafkaTopic:
     servers: str
     name: str = TOPIC_NAME
     options: dict[str, str] = field(default_factory=dict)
+    records_per_batch: int = 100_000
 
     def _read_options(self, spark: SparkSession, **bounds: str) -> dict[str, str]:
         common = {
@@ -48,22 +102,30 @@ class KafkaTopic:
         options = self._read_options(spark, startingOffsets="earliest", endingTimestamp=str(int(time.time() * 1000)))
         return spark.read.format("kafka").options(**options).load().selectExpr(*_FROM_KAFKA)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The records that arrive from now on, or from where a restarted query stopped."""
-        options = self._read_options(spark, startingOffsets="latest")
+    def stream(self, spark: SparkSession, backlog: bool = False) -> DataFrame:
+        """The records that arrive from now on or, with ``backlog``, all. A restarted query goes on where it stopped."""
+        start = "earliest" if backlog else "latest"
+        options = self._read_options(spark, startingOffsets=start, maxOffsetsPerTrigger=str(self.records_per_batch))
         return spark.readStream.format("kafka").options(**options).load().selectExpr(*_FROM_KAFKA)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send messages in image id order. Kafka keeps order only per producer, so each camera has one sending task."""
-        (
-            messages.repartition("msg_key")
-            .sortWithinPartitions("msg_key", "image_id")
-            .selectExpr("msg_key AS key", "msg_value AS value", "topic_partition AS partition")
-            .write.format("kafka")
-            .mode("append")
-            .options(**{"kafka.bootstrap.servers": self.servers, "topic": self.name} | self.options)
-            .save()
-        )
+    def publish(self, rows: DataFrame, message: Column, positions: DataFrame) -> None:
+        """Send the messages. Kafka keeps order only per producer, so a partition's segments are sent one by one."""
+        spark = rows.sparkSession
+        staging = Location(spark, fresh_folder(spark, "segments"))
+        with _staged_segments(rows, message, positions, {}, staging) as turns:
+            for turn in turns:
+                (
+                    spark.read.schema(SCHEMAS["frame_log"])
+                    .option("basePath", str(staging))
+                    .parquet(*[str(segment.within(staging)) for segment in turn])
+                    .repartition(len(turn), "topic_partition")
+                    .sortWithinPartitions("topic_partition", "log_offset")
+                    .selectExpr("string(msg_key) AS key", "string(msg_value) AS value", "topic_partition AS partition")
+                    .write.format("kafka")
+                    .mode("append")
+                    .options(**{"kafka.bootstrap.servers": self.servers, "topic": self.name} | self.options)
+                    .save()
+                )
 
 
 @dataclass(frozen=True)
@@ -72,33 +134,28 @@ class FolderTopic:
 
     path: str
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = BATCH_BYTES
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records."""
         return spark.read.schema(SCHEMAS["frame_log"]).parquet(self.path)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """All records, and those added later."""
-        return stream_parquet(spark, self.path, SCHEMAS["frame_log"], self.files_per_batch)
-
-    def publish(self, messages: DataFrame) -> None:
-        """Append messages to their partitions' folders, numbering offsets onwards in camera and image id order."""
-        spark = messages.sparkSession
-        records = with_balanced_row_number(messages, ["topic_partition"], ["msg_key", "image_id"], "position")
-        if Location(spark, self.path).exists():
-            ends = self.read(spark).groupBy("topic_partition").agg(F.max("log_offset").alias("last_offset"))
-            records = records.join(lookup(ends), "topic_partition", "left")
-        else:
-            records = records.withColumn("last_offset", F.lit(None))
-        records = records.selectExpr(
-            "coalesce(last_offset, -1) + position AS log_offset",
-            "topic_partition",
-            "current_timestamp() AS appended_at",
-            "binary(msg_key) AS msg_key",
-            "binary(msg_value) AS msg_value",
-        )
-        in_order = records.sortWithinPartitions("topic_partition", "log_offset")
-        in_order.write.mode("append").partitionBy("topic_partition").parquet(self.path)
+    def stream(self, spark: SparkSession, backlog: bool = True) -> DataFrame:
+        """All records, and those added later. A folder has no end to start from, so it always gives its backlog."""
+        return stream_parquet(spark, self.path, SCHEMAS["frame_log"], self.files_per_batch, self.bytes_per_batch)
+
+    def publish(self, rows: DataFrame, message: Column, positions: DataFrame) -> None:
+        """Append the messages, numbering offsets onwards. Files hold consecutive offsets and appear in their order."""
+        spark = rows.sparkSession
+        folder, next_offsets = Location(spark, self.path), {}
+        if folder.exists():
+            next_offsets = dict(self.read(spark).groupBy("topic_partition").agg(F.max("log_offset") + 1).collect())
+        staging = folder / f"_segments-{uuid.uuid4().hex}"
+        with _staged_segments(rows, message, positions, next_offsets, staging) as turns:
+            for segment in (segment for turn in turns for segment in turn):
+                staged, target = segment.within(staging), folder / f"topic_partition={segment.topic_partition}"
+                for name in staged.names():
+                    (staged / name).release_as(target / f"{segment.first_offset:020d}-{name}")
 
 
 Topic = KafkaTopic | FolderTopic

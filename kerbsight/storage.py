@@ -1,5 +1,7 @@
 """Single small files and folder listings, on any file system that Spark is configured for."""
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -52,6 +54,22 @@ class Location:
         finally:
             stream.close()
 
+    def read(self) -> bytes:
+        """The content of the file."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def release_as(self, target: "Location") -> None:
+        """Move a file that the caller has just written into place, dated after every file released before it."""
+        time.sleep(0.002)
+        self._system.setTimes(self._path, time.time_ns() // 1_000_000, -1)
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"{self} could not be moved to {target}.")
+
     def discard(self) -> None:
         """Remove a scratch folder. Only for folders that the caller has itself just written."""
         self._system.delete(self._path, True)
