@@ -4,6 +4,7 @@ The Kafka and MongoDB connectors are replaced by a stand-in that notes what it i
 """
 
 import json
+from argparse import Namespace
 from pathlib import Path
 
 import pytest
@@ -17,13 +18,15 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.streaming import DataStreamReader
 
+from kerbsight import cli
 from kerbsight.jobs import archive
+from kerbsight.jobs.input_folders import load_input_folders
 from kerbsight.operators import geometry, training_logs
 from kerbsight.operators.messages import parse_frames
 from kerbsight.sources import files
 from kerbsight.sources.documents import DocumentStore
 from kerbsight.sources.topic import FolderTopic, KafkaTopic
-from kerbsight.streaming.monitor import start_monitor
+from kerbsight.streaming.monitor import REALTIME_MONITOR, start_monitor
 from kerbsight.streaming.runner import Schedule, start_batches
 from tests import building as make
 from tests.comparing import rows_of, tuples_of
@@ -108,7 +111,7 @@ def test_geometry_files(spark, tmp_path):
     folder = put(tmp_path, {"site a.json": drawn, "cut.json": drawn[:-3], "flat.json": flat, "notes.txt": b"x"})
     loaded = files.read_road_geometry(spark, folder)
     assert tuples_of(geometry.road_shapes(loaded), "geometry_file", "area") == [("site a.json", 50)]
-    assert tuples_of(geometry.unreadable_files(loaded)) == [("cut.json",), ("flat.json",)]
+    assert tuples_of(geometry.unreadable_files(loaded)) == [("cut.json",), ("flat.json",), ("notes.txt",)]
 
 
 def test_result_files(spark, tmp_path):
@@ -138,6 +141,43 @@ def test_a_folder_topic_keeps_order_and_counts_offsets_on(spark, records, output
     assert tuples_of(output.read(archive.UNPUBLISHED_RECORDS)) == [("cam_02", "c", [[1, 0.5]])]
 
 
+def test_frames_published_by_many_tasks_stream_in_order_file_by_file(spark, whole_frames, output, tmp_path):
+    rows = [
+        {"camera_id": "cam_01", "image_id": f"{n:03}", "captured_at": make.at(n), "boxes": [[1, n % 2 / 32, 0, 0.1, 0.1]]}
+        for n in range(400)
+    ]
+    topic = FolderTopic(str(tmp_path / "topic"), files_per_batch=1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        archive.publish_frames(make.table(spark, "frame_archive", rows).repartition(3), topic, output)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    query = start_monitor(topic.stream(spark), whole_frames, output, Schedule(str(tmp_path / "checkpoint"), drain=True))
+    query.awaitTermination()
+    assert query.lastProgress.batchId >= 2
+    speeds = tuples_of(output.read(REALTIME_MONITOR), "log_offset", "speed_car")
+    assert speeds == [(n, pytest.approx(7.2 if n else 0)) for n in range(400)]
+
+
+def test_an_empty_label_file_clears_the_boxes_of_its_record(spark, records, output, tmp_path):
+    archive.import_archive(records, output)
+    archive.merge_uploads(files.read_upload_files(spark, put(tmp_path / "uploads", {"in/cam_02/a.txt": b""})), output)
+    assert tuples_of(output.read(archive.FRAME_ARCHIVE).where("image_id = 'a'"), "boxes") == [([],), ([],)]
+
+
+def test_every_file_of_the_input_folders_is_accounted_for(output, tmp_path):
+    drawn = make.geometry_file("", make.rectangle(0, 0, 10, 5))["json_text"].encode()
+    roads = put(tmp_path / "roads", {"north/Site%2F1.json": drawn, "none.json": b"", "cut.json": b"{"})
+    results = put(tmp_path / "results", {"a/results.csv": b"epoch\r\n1\r\n2", "b/train/results.csv": b""})
+    assert tuples_of(load_input_folders(output, roads, results).drop("text_sha256")) == [
+        ("result", "a", 11, 2, "ok"),
+        ("result", "b", 0, 0, "empty"),
+        ("road", "cut.json", 1, 0, "unusable"),
+        ("road", "none.json", 0, 0, "empty"),
+        ("road", "north/Site/1.json", len(drawn), 1, "ok"),
+    ]
+
+
 def test_kafka_records_and_options(spark, records, output, written):
     topic = KafkaTopic("broker.invalid:9092")
     [record] = rows_of(topic.read(spark))
@@ -150,9 +190,10 @@ def test_kafka_records_and_options(spark, records, output, written):
     assert sent == [("traffic_data", 1, "cam_02", "a"), ("traffic_data", 1, "cam_02", "b")]
 
 
-def test_a_kafka_stream_starts_at_the_end_and_survives_lost_offsets(spark, tmp_path, written):
-    seen = []
-    stream, schedule = KafkaTopic("broker.invalid:9092").stream(spark), Schedule(str(tmp_path), interval="0 seconds")
+@pytest.mark.parametrize(("drain", "start"), [(False, "latest"), (True, "earliest")])
+def test_a_kafka_stream_is_bounded_and_only_a_drain_reads_the_backlog(spark, tmp_path, written, drain, start):
+    seen, schedule = [], Schedule(str(tmp_path), interval="0 seconds")
+    stream = cli._Run(spark, Namespace(topic="kafka://broker.invalid:9092", drain=drain)).topic_stream
     query = start_batches(stream, lambda rows, _: seen.extend(rows_of(rows)), schedule)
     try:
         query.processAllAvailable()
@@ -160,7 +201,8 @@ def test_a_kafka_stream_starts_at_the_end_and_survives_lost_offsets(spark, tmp_p
         query.stop()
     [record] = seen
     assert (record["topic_partition"], record["log_offset"]) == (3, 70)
-    assert {"startingoffsets": "latest", "failondataloss": "false"}.items() <= json.loads(record["msg_value"]).items()
+    needed = {"startingoffsets": start, "failondataloss": "false", "maxoffsetspertrigger": "100000"}
+    assert needed.items() <= json.loads(record["msg_value"]).items()
 
 
 def test_published_frames_reach_the_dashboard_database(spark, records, whole_frames, output, tmp_path, written):
