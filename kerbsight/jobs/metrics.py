@@ -1,11 +1,14 @@
-"""The batch analysis: from frames to the detection table, and from there to the minute, day and heatmap tables."""
+"""The batch analysis: from frames to the detection table, and from there to the minute, day and heatmap tables.
 
-from collections.abc import Sequence
+Detections are kept. A run adds those of its frames, measures the camera-minutes that it touches anew, and then reports
+on the camera-days that it touches from all their detections. Runs over different cameras, late frames and reruns
+therefore give the tables of a single run over everything.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import pinned, spread, written
+from kerbsight.execution import lookup, pinned, spread, written
 from kerbsight.functions import times
 from kerbsight.functions.text import image_bytes, safe_name
 from kerbsight.imaging.detectors import DetectorLoader
@@ -17,29 +20,44 @@ from kerbsight.operators.detections import (
     measure_boxes,
     usable_boxes,
 )
-from kerbsight.operators.geometry import road_lookup
+from kerbsight.operators.geometry import Roads, road_lookup
+from kerbsight.operators.groups import is_crowded
 from kerbsight.operators.heatmaps import position_heatmap
 from kerbsight.operators.images import in_full_frame, with_detections, with_image_size
 from kerbsight.operators.messages import RECORD_KEY, parse_frames
 from kerbsight.operators.monitor import timed_frames, with_event_time
-from kerbsight.operators.tracking import with_track_ids
+from kerbsight.operators.tracking import track_boxes
+from kerbsight.schemas import OBJECTS_TYPE
 from kerbsight.session import run_together
 from kerbsight.settings import REPORT_CLASSES
 from kerbsight.sources.documents import DocumentStore
-from kerbsight.sources.warehouse import Table, Warehouse
+from kerbsight.sources.warehouse import Table, Warehouse, matching
 
 _BY_DATE = {"partition_by": ("date",), "cluster_by": ("date",)}
 _CLASS_MEASURES = ("unique_{}_count bigint", "avg_speed_{}_kmh double", "mean_speed_{}_kmh double")
-
-FRAME_DETECTIONS = Table(
-    "frame_detections",
-    "frame_id bigint, object_idx int, camera_id string, timestamp timestamp, batch_group bigint, class_id int, "
-    "track_id int, world_x double, world_y double, overlap_area double, bbox_area double, avg_speed double, "
-    "road_area double",
+_MEASURES = (
+    "camera_id string, timestamp timestamp, batch_group bigint, class_id int, track_id int, world_x double, "
+    "world_y double, overlap_area double, bbox_area double, avg_speed double, road_area double"
 )
+
+# What tells apart the frames of one camera and time. Those of the archive have no partition and offset.
+_ORIGIN = [*RECORD_KEY, "image_id"]
+_ORIGIN_COLUMNS = "topic_partition int, log_offset bigint, image_id string"
+_FRAME = ["date", "camera_id", "timestamp", *_ORIGIN]
+_MINUTE = ["date", "camera_id", "batch_group"]
+
+FRAME_DETECTIONS = Table("frame_detections", f"frame_id bigint, object_idx int, {_MEASURES}")
 SKIPPED_FRAMES = Table("skipped_frames", "frame_id bigint, reason string")
-SKIPPED_RECORDS = Table("skipped_records", "topic_partition int, log_offset bigint, reason string")
 
+DETECTIONS = Table(
+    "detections",
+    f"{_ORIGIN_COLUMNS}, object_idx int, {_MEASURES}, source string, confidence double, "
+    "x1 double, y1 double, x2 double, y2 double, date date",
+    partition_by=("date",),
+)
+SKIPPED_RECORDS = Table(
+    "skipped_records", f"{_ORIGIN_COLUMNS}, camera_id string, timestamp timestamp, reason string, date date", **_BY_DATE
+)
 WINDOW_STATS = Table(
     "traffic_stats_1min",
     "window_start timestamp, window_end timestamp, camera_id string, "
@@ -74,81 +92,121 @@ def _frame_fault() -> Column:
     return F.expr("CASE WHEN camera_id IS NULL THEN 'no_camera' WHEN event_time IS NULL THEN 'bad_time' END")
 
 
-def _detections(frames: DataFrame, reported: DataFrame | None, roads: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The detection table of timed frames: from the ``reported`` boxes, or else by tracking the frames' own."""
-    if reported is None:
-        crowded = has_crowded_minute(frames)
-        boxes = found_or_labels(with_track_ids(frames, keys), keys)
-    else:
-        usable = usable_boxes(reported)
-        crowded = has_crowded_minute(frames, usable)
-        boxes = boxes_or_labels(frames, usable, keys, crowded)
-    return measure_boxes(boxes, roads, keys, crowded)
-
-
-def _skipped(frames: DataFrame, detections: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _skipped(frames: DataFrame, detections: DataFrame, keys: list[str]) -> DataFrame:
     """The frames without a detection, each with its ``fault`` or else the reason why its labels gave none."""
     reason = "coalesce(fault, if(array_size(objects) > 0, 'bad_labels', 'no_boxes')) AS reason"
-    return frames.selectExpr(*keys, reason).join(detections.where("object_idx = 0"), list(keys), "left_anti")
+    return matching(frames.selectExpr(*keys, reason), detections.where("object_idx = 0").select(*keys), "anti")
 
 
 def build_detections(
     frames: DataFrame, detector_boxes: DataFrame, cameras: DataFrame, geometry: DataFrame, output: Warehouse
 ) -> DataFrame:
     """Store and return :data:`FRAME_DETECTIONS` for landed frames. :data:`SKIPPED_FRAMES` explains those with none."""
-    keys = ["frame_id"]
-    roads = road_lookup(cameras, geometry)
-    output.replace(FRAME_DETECTIONS, _detections(timed_frames(frames), detector_boxes, roads, keys))
+    keys, timed, usable = ["frame_id"], timed_frames(frames), usable_boxes(detector_boxes)
+    roads, crowded = run_together(
+        output.spark, lambda: road_lookup(cameras, geometry), lambda: has_crowded_minute(timed, usable)
+    )
+    output.replace(FRAME_DETECTIONS, measure_boxes(boxes_or_labels(timed, usable, keys, crowded), roads, keys, crowded))
     detections = output.read(FRAME_DETECTIONS)
     checked = with_event_time(frames).withColumn("fault", _frame_fault())
     output.replace(SKIPPED_FRAMES, _skipped(checked, detections, keys))
     return detections
 
 
-def store_heatmaps(points: DataFrame, output: Warehouse) -> None:
-    """Store each camera-day's grid in a folder of its own, and then list the folders in :data:`HEATMAP_CATALOG`."""
+def store_heatmaps(points: DataFrame, output: Warehouse, days: DataFrame | None = None) -> DataFrame:
+    """Store each camera-day's grid in a folder of its own, then list the folders in :data:`HEATMAP_CATALOG`.
+
+    This replaces the heatmaps of the given camera-``days``, by default those of the points, and returns their catalog.
+    """
     # A grid has a bounded number of cells, so plain hashing spreads the many small folders evenly.
-    cores = output.spark.sparkContext.defaultParallelism
+    cores, folder = output.spark.sparkContext.defaultParallelism, safe_name(F.col("camera_id"))
     grids = pinned(position_heatmap(points).repartition(cores, *reports.DAY_KEY))
-    folder = safe_name(F.col("camera_id"))
-    output.replace(HEATMAP_GRIDS, grids.withColumn("camera", folder))
-    catalog = grids.groupBy(F.expr("string(date) AS date"), "camera_id").agg(
-        F.expr("int(count(*)) AS cells"), F.sum("points").alias("points"), F.max("points").alias("peak_points")
-    )
+    days = grids.select(*reports.DAY_KEY).distinct() if days is None else days
+    output.exchange(HEATMAP_GRIDS, days.select("date", folder.alias("camera")), grids.withColumn("camera", folder))
     root = F.lit((output.root / HEATMAP_GRIDS.name).absolute())
     described = {
         "heatmap_name": F.expr("concat(camera_id, '_', replace(date, '-'))"),
         "heatmap_url": F.format_string("%s/date=%s/camera=%s", root, "date", folder),
         "description": F.lit("Heatmap"),
     }
-    output.replace(HEATMAP_CATALOG, catalog.withColumns(described))
+    catalog = (
+        grids.groupBy(F.expr("string(date) AS date"), "camera_id")
+        .agg(F.expr("int(count(*)) AS cells"), F.sum("points").alias("points"), F.max("points").alias("peak_points"))
+        .withColumns(described)
+    )
+    output.exchange(HEATMAP_CATALOG, days.selectExpr("string(date) AS date", "camera_id"), catalog)
+    return catalog
+
+
+def _days(touched: DataFrame, margin: int = 0) -> DataFrame:
+    """The touched camera-days, and those within a margin of days."""
+    nearby = f"flatten(transform(dates, date -> sequence(date - {margin}, date + {margin})))"
+    return touched.selectExpr(f"explode({nearby}) AS date", "camera_id")
+
 
+def _reaching(rows: DataFrame, touched: DataFrame, time: str, *shifts: int) -> DataFrame:
+    """The rows whose time, shifted by any of so many seconds, lies in a touched day of their camera."""
+    dates = [times.utc_date(F.timestamp_seconds(F.unix_seconds(time) + shift)) for shift in shifts]
+    return rows.join(touched, "camera_id").where(F.arrays_overlap("dates", F.array(*dates))).select(*rows.columns)
 
-def store_reports(detections: DataFrame, output: Warehouse) -> None:
-    """Replace the days that a detection table covers in the minute, day and heatmap tables."""
-    occupancy = reports.frame_occupancy(detections)
 
-    def store_windows() -> None:
-        stats = reports.window_traffic_stats(reports.window_class_stats(detections), occupancy)
-        # A window is filed under the day of its middle, so that a day's first window does not replace the day before.
+def _store_reports(detections: DataFrame, touched: DataFrame, output: Warehouse, dashboards: DocumentStore | None) -> None:
+    """Replace the reports on the ``dates`` of each touched ``camera_id``, and the windows that reach into them."""
+    nearby = _reaching(detections, touched, "timestamp", -times.WINDOW_SECONDS, times.WINDOW_SECONDS)
+    own, days = _reaching(detections, touched, "timestamp", 0), _days(touched)
+
+    def own_windows(stats: DataFrame) -> DataFrame:
+        return _reaching(stats, touched, "window_start", 0, times.WINDOW_SECONDS - 1)
+
+    def stored_windows() -> DataFrame:
+        return own_windows(output.read_near(WINDOW_STATS, _days(touched, 1)))
+
+    def store_windows_and_days() -> None:
+        occupancy = pinned(reports.frame_occupancy(nearby))
+        stats = own_windows(reports.window_traffic_stats(reports.window_class_stats(nearby), occupancy))
+        # A window is filed under the day of its middle.
         middle = F.timestamp_seconds(F.unix_seconds("window_start") + times.WINDOW_SECONDS // 2)
-        output.replace(WINDOW_STATS, stats.withColumn("date", times.utc_date(middle)))
+        stats, outdated = stats.withColumn("date", times.utc_date(middle)), stored_windows()
+        summary = reports.daily_summary(reports.tracks_of(own), occupancy)
+        run_together(
+            output.spark,
+            lambda: output.exchange(WINDOW_STATS, outdated.select("date", *WINDOW_STATS.key), stats),
+            lambda: output.exchange(DAILY_SUMMARY, days, summary),
+        )
 
-    run_together(
-        output.spark,
-        store_windows,
-        lambda: output.replace(DAILY_SUMMARY, reports.daily_summary(reports.tracks_of(detections), occupancy)),
-        lambda: store_heatmaps(detections, output),
-    )
+    _, catalog = run_together(output.spark, store_windows_and_days, lambda: store_heatmaps(own, output, days))
+    if dashboards:
+        dashboards.upsert(WINDOW_STATS, stored_windows())
+        dashboards.upsert(DAILY_SUMMARY, matching(output.read_near(DAILY_SUMMARY, days), days))
+        dashboards.upsert(HEATMAP_CATALOG, catalog)
 
 
-def _checked_frames(records: DataFrame, load_detector: DetectorLoader | None) -> DataFrame:
-    """The records without their images, with any ``fault`` that rules one out and, given a detector, its ``boxes``."""
+def topic_frames(records: DataFrame) -> DataFrame:
+    """Topic records as frames for :func:`analyse_frames`."""
     parsed = with_event_time(parse_frames(spread(records), with_image=True))
-    kept = [*RECORD_KEY, "camera_id", "event_time", "objects"]
-    frames = parsed.select(*kept, "corrupt", image_bytes(F.col("image")).alias("image"))
+    image = image_bytes(F.col("image")).alias("image")
+    return parsed.select(*_ORIGIN, "camera_id", "event_time", "objects", "corrupt", image)
+
+
+def archive_frames(archive: DataFrame) -> DataFrame:
+    """Archive records as frames for :func:`analyse_frames`. Their labels play no role."""
+    return spread(archive.drop("boxes")).selectExpr(
+        "int(NULL) AS topic_partition",
+        "bigint(NULL) AS log_offset",
+        "image_id",
+        "camera_id",
+        "captured_at AS event_time",
+        f"CAST(NULL AS {OBJECTS_TYPE}) AS objects",
+        "false AS corrupt",
+        "image",
+    )
+
+
+def _checked(frames: DataFrame, load_detector: DetectorLoader | None) -> DataFrame:
+    """The frames without their images, with any ``fault`` that rules one out and, given a detector, its ``boxes``."""
     image_fault = F.expr("CASE image_status WHEN 'missing' THEN 'no_image' WHEN 'broken' THEN 'bad_image' END")
     fault = F.coalesce(F.expr("if(corrupt, 'corrupt', NULL)"), _frame_fault(), image_fault)
+    kept = [*_ORIGIN, "camera_id", "event_time", "objects", times.utc_date("event_time").alias("date")]
     if load_detector is None:
         return with_image_size(frames).select(*kept, fault.alias("fault"))
     fault = F.coalesce(fault, F.expr("if(error IS NULL, NULL, 'detector_failed')"))
@@ -156,38 +214,72 @@ def _checked_frames(records: DataFrame, load_detector: DetectorLoader | None) ->
     return detected.select(*kept, fault.alias("fault"), F.col("found").alias("boxes"))
 
 
-def run_batch_metrics(
-    records: DataFrame,
+def _revised_minutes(frames: DataFrame, reported: DataFrame | None, roads: Roads, earlier: DataFrame) -> DataFrame:
+    """The detections of sound frames, measured together with the ``earlier`` ones of other frames in their minutes."""
+    if reported is None:
+        crowded, boxes = has_crowded_minute(frames), found_or_labels(frames, _ORIGIN)
+        boxes = track_boxes(boxes.union(earlier.select(*boxes.columns)), _ORIGIN, F.expr("source = 'detector'"))
+    else:
+        first, last = frames.selectExpr("unix_micros(min(event_time))", "unix_micros(max(event_time))").first()
+        usable = usable_boxes(reported.where(F.col("frame_time").between(*map(F.timestamp_micros, map(F.lit, (first, last))))))
+        crowded = has_crowded_minute(frames, usable)
+        boxes = boxes_or_labels(frames, usable, _ORIGIN, crowded).withColumn("confidence", F.lit(None).cast("double"))
+        boxes = boxes.union(earlier.select(*boxes.columns))
+    crowded = crowded or is_crowded(earlier, "camera_id", "batch_group")
+    return measure_boxes(boxes, roads, _ORIGIN, crowded).withColumn("date", times.utc_date("timestamp"))
+
+
+def analyse_frames(
+    frames: DataFrame,
     detector: DetectorLoader | DataFrame,
     cameras: DataFrame,
     geometry: DataFrame,
     output: Warehouse,
     dashboards: DocumentStore | None = None,
-) -> DataFrame:
-    """Run the whole analysis over topic records and return the stored daily summary.
+) -> bool:
+    """Run the whole analysis over :func:`topic_frames` or :func:`archive_frames`, and say whether it wrote anything.
 
     ``detector`` is either a detector to run, whose boxes are then tracked, or the ``detector_boxes`` that an outside
     one reported, of which only the frames' period is read. Images are read once, where they lie, and never stored.
-    Without detections nothing is written.
+    :data:`SKIPPED_RECORDS` explains the frames without a detection. A first run without any detection writes nothing.
     """
+    spark = output.spark
     reported, load_detector = (detector, None) if isinstance(detector, DataFrame) else (None, detector)
-    nothing = output.read(DAILY_SUMMARY).limit(0)
-    with written(_checked_frames(records, load_detector)) as frames:
-        sound = frames.where("fault IS NULL")
-        first, last = sound.selectExpr("unix_micros(min(event_time))", "unix_micros(max(event_time))").first()
-        if first is None:
-            return nothing
-        if reported is not None:
-            reported = reported.where(f"frame_time BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
-        with written(_detections(sound, reported, road_lookup(cameras, geometry), RECORD_KEY)) as detections:
-            if detections.isEmpty():
-                return nothing
-            run_together(
-                output.spark,
-                lambda: store_reports(detections, output),
-                lambda: output.replace(SKIPPED_RECORDS, _skipped(frames, detections, RECORD_KEY)),
-            )
-    if dashboards:
-        for table in (WINDOW_STATS, DAILY_SUMMARY, HEATMAP_CATALOG):
-            dashboards.upsert(table, output.read(table))
-    return output.read(DAILY_SUMMARY)
+    for table in (DETECTIONS, WINDOW_STATS):
+        output.complete_merges(table)
+    with written(_checked(frames, load_detector)) as checked:
+        sound, named = checked.where("fault IS NULL"), checked.withColumnRenamed("event_time", "timestamp")
+        placed = named.dropna(subset=reports.DAY_KEY).withColumn("batch_group", times.tracking_minute("timestamp"))
+        minutes = placed.select(*_MINUTE).distinct()
+        nothing, roads, touched = run_together(
+            spark,
+            sound.isEmpty,
+            lambda: road_lookup(cameras, geometry),
+            lambda: lookup(placed.groupBy("camera_id").agg(F.collect_set("date").alias("dates"))),
+        )
+        if nothing:
+            return False
+        earlier = matching(matching(output.read_near(DETECTIONS, minutes), minutes), placed.select(*_FRAME), "anti")
+        revised = pinned(_revised_minutes(sound, reported, roads, earlier).select(*DETECTIONS.names))
+        if revised.isEmpty() and not output.holds(DETECTIONS):
+            return False
+        output.exchange(DETECTIONS, minutes, revised)
+        run_together(
+            spark,
+            lambda: _store_reports(output.read_near(DETECTIONS, _days(touched, 1)), touched, output, dashboards),
+            lambda: output.exchange(SKIPPED_RECORDS, named.select(*_FRAME), _skipped(named, revised, _FRAME)),
+        )
+    return True
+
+
+def run_batch_metrics(
+    records: DataFrame,
+    detector: DetectorLoader | DataFrame,
+    cameras: DataFrame,
+    geometry: DataFrame,
+    output: Warehouse,
+    dashboards: DocumentStore | None = None,
+) -> DataFrame:
+    """Run :func:`analyse_frames` over topic records and return the stored daily summary; no rows if it wrote nothing."""
+    wrote = analyse_frames(topic_frames(records), detector, cameras, geometry, output, dashboards)
+    return output.read(DAILY_SUMMARY) if wrote else output.read(DAILY_SUMMARY).limit(0)

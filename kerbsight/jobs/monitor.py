@@ -30,7 +30,10 @@ MONITOR_HISTORY = Table(
 def backfill(
     frames: DataFrame, cameras: DataFrame, geometry: DataFrame, output: Warehouse, rules: MonitorRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Analyse all frames in event-time order, replace their days in :data:`MONITOR_HISTORY`, and return that table."""
+    """Analyse frames in event-time order, upsert their rows into :data:`MONITOR_HISTORY`, and return that table.
+
+    Rows of other frames stay. Speeds come from the frames given, so pass a late frame together with its neighbours.
+    """
     rows = frame_monitor(frames, road_pixel_lookup(cameras, geometry), rules)
-    output.replace(MONITOR_HISTORY, rows.withColumn("date", times.utc_date("event_time")))
+    output.upsert(MONITOR_HISTORY, rows.withColumn("date", times.utc_date("event_time")))
     return output.read(MONITOR_HISTORY)

@@ -1,7 +1,5 @@
 """Daily vehicle totals that stay current as increments of new and late boxes arrive."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,11 +74,12 @@ def apply_increment(detector_boxes: DataFrame, output: Warehouse) -> None:
     The touched camera-minutes are recomputed from all their loaded boxes, each ``box_id`` once. Applying an increment
     again therefore changes nothing, and is also how a stopped run is resumed.
     """
-    name = uuid.uuid4().hex
+    name = detector_boxes.selectExpr("concat_ws('_', count(*), hex(bit_xor(xxhash64(box_id))))").first()[0]
     boxes = usable_boxes(detector_boxes).withColumns(times.date_and_hour("timestamp"))
     output.append(LOADED_BOXES, boxes, name)
     loaded = output.read_batch(LOADED_BOXES, name)
-    nearby = output.read_near(LOADED_BOXES, loaded, "hour").drop("batch")
+    hours = loaded.agg(F.collect_set("hour")).first()[0]
+    nearby = output.read_near(LOADED_BOXES, loaded).where(F.col("hour").isin(hours)).drop("batch")
     touched = nearby.join(loaded.select(*_MINUTE_KEY).distinct(), _MINUTE_KEY, "left_semi").distinct()
     output.merge(DAILY_TOTALS, _minute_totals(touched), _with_revised_minutes)
 
@@ -97,6 +96,6 @@ def load_in_increments(detector_boxes: DataFrame, increments: int, output: Wareh
 
 
 def store_vehicle_sketches(detector_boxes: DataFrame, output: Warehouse) -> DataFrame:
-    """Replace the days that these boxes cover in :data:`VEHICLE_SKETCHES`, and return the whole table."""
-    output.replace(VEHICLE_SKETCHES, vehicle_sketches(usable_boxes(detector_boxes)))
+    """Replace the camera-days that these boxes cover in :data:`VEHICLE_SKETCHES`, and return the whole table."""
+    output.upsert(VEHICLE_SKETCHES, vehicle_sketches(usable_boxes(detector_boxes)))
     return output.read(VEHICLE_SKETCHES)

@@ -14,8 +14,9 @@ from kerbsight.execution import lookup
 from kerbsight.functions import times
 from kerbsight.functions.boxes import CORNERS, box_corners, ground_point
 from kerbsight.functions.numbers import are_finite
-from kerbsight.operators.geometry import with_road_overlap
+from kerbsight.operators.geometry import Roads, with_road_overlap
 from kerbsight.operators.groups import Groups, is_crowded
+from kerbsight.session import run_together
 from kerbsight.settings import SHARED_HOMOGRAPHY, UNTRACKED
 
 FRAME_KEY = ["camera_id", "timestamp"]
@@ -145,9 +146,11 @@ def _detected_or_labels(frames: DataFrame, detected: Column, keys: Sequence[str]
 
 def has_crowded_minute(frames: DataFrame, boxes: DataFrame | None = None) -> bool:
     """Whether timed frames, or the boxes reported for them, overfill some camera-minute."""
-    if is_crowded(frames, "camera_id", times.tracking_minute("event_time")):
-        return True
-    return boxes is not None and is_crowded(boxes, "camera_id", "batch_group")
+    checks = [
+        lambda: is_crowded(frames, "camera_id", times.tracking_minute("event_time")),
+        lambda: boxes is not None and is_crowded(boxes, "camera_id", "batch_group"),
+    ]
+    return any(run_together(frames.sparkSession, *checks))
 
 
 def boxes_or_labels(frames: DataFrame, boxes: DataFrame, keys: Sequence[str], crowded: bool) -> DataFrame:
@@ -171,29 +174,17 @@ def boxes_or_labels(frames: DataFrame, boxes: DataFrame, keys: Sequence[str], cr
 
 
 def found_or_labels(frames: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like :func:`boxes_or_labels`, for frames that themselves hold detected ``boxes`` and their ``track_ids``."""
-    detected = """if(size(boxes) = 0, NULL, transform(boxes, (box, i) -> struct(
-        i AS object_idx, 'detector' AS source, box.class_id, track_ids[i] AS track_id,
+    """Like :func:`boxes_or_labels` with a ``confidence``, for frames that hold detected, still untracked ``boxes``."""
+    detected = f"""if(size(boxes) = 0, NULL, transform(boxes, (box, i) -> struct(
+        i AS object_idx, 'detector' AS source, box.class_id, {UNTRACKED} AS track_id,
         struct(box.x1, box.y1, box.x2, box.y2) AS corners)))"""
-    return _detected_or_labels(frames.withColumnRenamed("event_time", "timestamp"), F.expr(detected), keys)
+    frames = frames.withColumnRenamed("event_time", "timestamp").withColumn("confidence", F.col("boxes.confidence"))
+    boxes = _detected_or_labels(frames, F.expr(detected), [*keys, "confidence"])
+    return boxes.withColumn("confidence", F.get("confidence", "object_idx"))
 
 
-def measure_boxes(boxes: DataFrame, roads: DataFrame, keys: Sequence[str], crowded: bool) -> DataFrame:
+def measure_boxes(boxes: DataFrame, roads: Roads, keys: Sequence[str], crowded: bool) -> DataFrame:
     """The detection table: every box of :func:`boxes_or_labels` with its ground point, road overlap and track speed."""
     minutes = boxes.withColumn("batch_group", times.tracking_minute("timestamp"))
     tracks = Groups(_TRACK_SORT_KEY, ["timestamp", *keys, "object_idx"], crowded)
-    measured = with_road_overlap(with_track_speed(minutes, tracks), roads)
-    return measured.select(
-        *keys,
-        "object_idx",
-        *FRAME_KEY,
-        "batch_group",
-        "class_id",
-        "track_id",
-        "world_x",
-        "world_y",
-        "overlap_area",
-        "bbox_area",
-        "avg_speed",
-        "road_area",
-    )
+    return with_road_overlap(with_track_speed(minutes, tracks), roads)

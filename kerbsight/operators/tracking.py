@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.execution import pinned
@@ -88,6 +88,22 @@ def with_track_ids(
     return in_order.mapInArrow(track, f"{in_order.schema.toDDL()}, track_ids array<int>").drop("_micros", "_count")
 
 
+def track_boxes(boxes: DataFrame, keys: Sequence[str], followed: Column) -> DataFrame:
+    """Replace the ``track_id`` of boxes, whose frames the ``keys`` tell apart. Only frames to be ``followed`` count."""
+    others = [name for name in boxes.columns if name not in ("camera_id", "timestamp", "track_id", *keys)]
+    frames = (
+        boxes.groupBy("camera_id", F.col("timestamp").alias("event_time"), *keys, followed.alias("_followed"))
+        .agg(F.sort_array(F.collect_list(F.struct("object_idx", F.struct(*others).alias("box"))))["box"].alias("_all"))
+        .withColumn("boxes", F.expr("if(_followed, _all, NULL)"))
+    )
+    return (
+        with_track_ids(frames, keys)
+        .selectExpr("camera_id", "event_time AS timestamp", *keys, "inline(arrays_zip(_all, coalesce(track_ids, array())))")
+        .toDF("camera_id", "timestamp", *keys, "box", "track_id")
+        .selectExpr("camera_id", "timestamp", *keys, "box.*", f"coalesce(track_id, {UNTRACKED}) AS track_id")
+    )
+
+
 def track_labels(frames: DataFrame) -> DataFrame:
     """One row per whole-pixel box of timed, landed frames, with the id of its track."""
     rectangles = """transform(pixel_boxes, box -> struct(

@@ -1,7 +1,7 @@
 """Result tables as plain Parquet folders, written so that any job can be stopped and run again."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,9 @@ from kerbsight.storage import Location
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Partition columns whose values are bounded by the calendar, however much data there is.
+_CALENDAR = ("date", "hour")
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -38,6 +41,23 @@ class Table:
         """The column names, in order."""
         return StructType.fromDDL(self.columns).names
 
+    @property
+    def places(self) -> list[str]:
+        """The partition columns that follow from a row's content, and not from when it was added."""
+        return [name for name in self.partition_by if name != "batch"]
+
+
+def matching(rows: DataFrame, others: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows that equal one of the others (or, with ``anti``, none) in all their columns. Null equals null."""
+    renamed = others.toDF(*[f"_other_{name}" for name in others.columns])
+    return rows.join(renamed, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in others.columns], how)
+
+
+def _folders(rows: DataFrame, columns: Sequence[str], named: Sequence[str]) -> list[str]:
+    """The distinct folders in which rows fall, with a wildcard at the levels that are not ``named``."""
+    levels = [f"'{name}=' || coalesce(string({name if name in named else repr('*')}), '{_NULL_FOLDER}')" for name in columns]
+    return rows.selectExpr(f"collect_set(concat_ws('/', {', '.join(levels)}))").first()[0]
+
 
 class Warehouse:
     """A folder with one sub-folder per result table. Each table must have one writer at a time."""
@@ -46,6 +66,10 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, str(root))
 
+    def holds(self, table: Table) -> bool:
+        """Whether the table was ever written."""
+        return (self.root / table.name).exists()
+
     def read(self, table: Table) -> DataFrame:
         """The stored rows; none if the table was never written."""
         return self._load(table, self.root / table.name)
@@ -55,22 +79,26 @@ class Warehouse:
         levels = [f"batch={batch}" if name == "batch" else f"{name}=*" for name in table.partition_by]
         return self._load(table, self.root / table.name, "/".join(levels))
 
-    def read_near(self, table: Table, rows: DataFrame, within: str | None = None) -> DataFrame:
-        """The stored partitions, of any batch, in which ``rows`` fall. No other folder is even listed.
+    def read_since(self, table: Table, first_hour: int) -> DataFrame:
+        """The rows of a table that is partitioned by ``hour``, from one hour on. No earlier folder is listed."""
+        folder = self.root / table.name
+        hours = [name for name in folder.names() if name.startswith("hour=") and int(name[5:]) >= first_hour]
+        return self._load(table, folder, "{" + ",".join(hours) + "}") if hours else no_rows(self.spark, table.columns)
+
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored partitions, of any batch, in which ``rows`` fall.
 
-        ``within`` names an integer column of few values, such as the hour, and keeps only those that the rows have.
+        Folders of other dates and hours are not even listed. Other partition columns are pruned by a join.
         """
-        columns = [name for name in table.partition_by if name != "batch"]
-        if not columns:
+        if not table.places or not self.holds(table):
             return self.read(table)
-        levels = ", ".join(f"'{name}=' || coalesce(string({name}), '{_NULL_FOLDER}')" for name in columns)
-        places = rows.selectExpr(*columns, f"{within or 0} AS value").distinct()
-        folders, values = places.selectExpr(f"collect_set(concat_ws('/', {levels}))", "collect_set(value)").first()
+        folders = _folders(rows, table.places, _CALENDAR)
         if not folders:
             return no_rows(self.spark, table.columns)
         stored = self._load(table, self.root / table.name, "{" + ",".join(folders) + "}")
-        listed = ", ".join(map(str, values)) or "NULL"
-        return stored.where(f"{within} IS NULL OR {within} IN ({listed})") if within else stored
+        if set(table.places) <= set(_CALENDAR):
+            return stored
+        return matching(stored, rows.select(*table.places).distinct())
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which these rows fall and leave the others; an unpartitioned table is one."""
@@ -82,7 +110,8 @@ class Warehouse:
 
     def upsert(self, table: Table, changes: DataFrame) -> None:
         """Insert rows, replacing the stored ones with the same key."""
-        self.merge(table, changes, lambda old, new: old.join(new, list(table.key), "left_anti").unionByName(new))
+        changes = changes.select(*table.names)
+        self.merge(table, changes, lambda old, new: matching(old, new.select(*table.key), "anti").unionByName(new))
 
     def merge(self, table: Table, changes: DataFrame, combine: Combine, step: str | None = None) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``.
@@ -94,27 +123,55 @@ class Warehouse:
         journal, step = self._journal(table), step or uuid.uuid4().hex
         if (journal / "done" / step).exists():
             return
-        if not (self.root / table.name).exists() or (journal / "first" / step).exists():
+        if not self.holds(table) or (journal / "first" / step).exists():
             # A new table has nothing to lose, so it needs no staging. The marker lets this step start afresh.
             (journal / "first" / step).write()
             self.replace(table, combine(no_rows(self.spark, table.columns), changes))
             (journal / "done" / step).write()
             return
-        staged, changes = journal / "staged" / step, pinned(changes)
-        self._save(table, self._clustered(table, combine(self.read_near(table, changes), changes)), staged, "static")
-        (staged / "_complete").write()
+        changes = pinned(changes)
+        self._rewrite(table, combine(self.read_near(table, changes), changes), step)
+
+    def exchange(self, table: Table, outgoing: DataFrame, incoming: DataFrame, step: str | None = None) -> None:
+        """Take out the stored rows that match an ``outgoing`` row and add the ``incoming`` ones, as safely as a merge.
+
+        ``outgoing`` has the table's partition columns and any others that single rows out. Call
+        :meth:`complete_merges` before deriving either argument from the table itself.
+        """
         self.complete_merges(table)
-        staged.discard()
+        if not step and not self.holds(table):
+            self.replace(table, incoming)
+        elif not step or not (self._journal(table) / "done" / step).exists():
+            outgoing, incoming = pinned(outgoing), pinned(incoming.select(*table.names))
+            before = self.read_near(table, outgoing.select(*table.places).union(incoming.select(*table.places)))
+            after = matching(before, outgoing, "anti").unionByName(incoming)
+            self._rewrite(table, after, step or uuid.uuid4().hex, before)
 
     def complete_merges(self, table: Table) -> None:
         """Put in place what a merge has staged in full but not yet finished publishing."""
-        journal = self._journal(table)
+        journal, folder = self._journal(table), self.root / table.name
         for step in (journal / "staged").names():
             staged, done = journal / "staged" / step, journal / "done" / step
             if (staged / "_complete").exists() and not done.exists():
-                self._save(table, self._load(table, staged), self.root / table.name, "dynamic")
+                nothing = no_rows(self.spark, table.columns).drop(*table.places)
+                for place in (staged / "_vacated").read().decode().splitlines():
+                    inner = table.partition_by[len(table.places) :]
+                    nothing.write.mode("overwrite").partitionBy(*inner).save(str(folder / place), table.format)
+                self._save(table, self._load(table, staged), folder, "dynamic")
                 done.write()
 
+    def _rewrite(self, table: Table, rows: DataFrame, step: str, before: DataFrame | None = None) -> None:
+        """Stage and publish partitions. Those of the rows ``before`` that get no row now are overwritten with none."""
+        staged, vacated = self._journal(table) / "staged" / step, []
+        self._save(table, self._clustered(table, rows), staged, "static")
+        if before is not None:
+            old, new = (side.select(*table.partition_by).distinct() for side in (before, self._load(table, staged)))
+            vacated = _folders(old.subtract(new), table.places, table.places)
+        (staged / "_vacated").write("\n".join(vacated))
+        (staged / "_complete").write()
+        self.complete_merges(table)
+        staged.discard()
+
     def _journal(self, table: Table) -> Location:
         return self.root / "_journal" / table.name
 

@@ -10,10 +10,12 @@ from kerbsight.imaging.detectors import colour_region_detector
 from kerbsight.jobs import metrics, totals
 from kerbsight.operators import detections, heatmaps, movement, reports, tracking
 from kerbsight.operators.geometry import road_lookup
+from kerbsight.plans.catalog import QUERIES
 from kerbsight.sources.tables import read_table
+from kerbsight.sources.warehouse import Warehouse
 from tests import building as make
 from tests.building import at, box, table
-from tests.comparing import assert_matches_statement, rows_of, tuples_of
+from tests.comparing import assert_matches_statement, assert_same_rows, rows_of, tuples_of
 
 
 @pytest.fixture
@@ -126,7 +128,36 @@ def test_the_batch_job_detects_tracks_and_can_be_rerun(spark, left_half, output)
     assert states[0] == states[1] and [len(rows) for rows in states[0]] == [2, 1, 4, 1]
     assert (day["detections"], day["tracked_vehicles"], day["congested_seconds"]) == (4, 1, 3)
     assert day["avg_speed_day"] == pytest.approx(3 / 4 * 3.6 * 40 * 0.028 / (0.012 * 640 - 1))
-    assert tuples_of(output.read(metrics.SKIPPED_RECORDS)) == [(0, 4, "no_image"), (0, 5, "corrupt")]
+    assert tuples_of(output.read(metrics.SKIPPED_RECORDS), "log_offset", "reason") == [(4, "no_image"), (5, "corrupt")]
+
+
+@pytest.mark.parametrize("outside_detector", [False, True])
+def test_two_camera_sets_and_a_late_frame_give_the_tables_of_one_run(spark, left_half, output, tmp_path, outside_detector):
+    midnight = 16 * 3600
+    sent = [("cam_01", -3, 0), ("cam_01", -1, 5), ("cam_01", 1, 6), ("cam_11", -2, 0), ("cam_01", -2, 1)]
+    images = [make.png(make.scene((make.BLUE, x, 2, x + 12, 16))) for *_, x in sent]
+    messages = [make.message(midnight + s, None, image, camera_id=camera) for (camera, s, _), image in zip(sent, images)]
+    records = [make.record(offset, value) for offset, value in enumerate(messages)]
+    boxes = [box(n, midnight + s, 1, (40 * x, 80, 40 * x + 480, 640), camera_id=camera) for n, (camera, s, x) in enumerate(sent)]
+
+    def run(warehouse: Warehouse, *parts: slice) -> list:
+        for part in parts:
+            detector = table(spark, "detector_boxes", boxes[part]) if outside_detector else colour_region_detector
+            metrics.run_batch_metrics(table(spark, "frame_log", records[part]), detector, *left_half, warehouse)
+        stored = [metrics.DETECTIONS, metrics.WINDOW_STATS, metrics.DAILY_SUMMARY, metrics.HEATMAP_GRIDS]
+        return [rows_of(warehouse.read(result).drop("heatmap_url")) for result in [*stored, metrics.HEATMAP_CATALOG]]
+
+    at_once = run(Warehouse(spark, str(tmp_path / "at once")), slice(None))
+    assert len(at_once[2]) == 3
+    for rows, expected in zip(run(output, slice(3), slice(3, 4), slice(4, 5)), at_once):
+        assert_same_rows(rows, expected)
+
+
+def test_the_summary_from_pixels_alone(spark, tmp_path):
+    images = [make.png(make.scene((make.BLUE, s, 2, s + 12, 16), (make.RED, 20, 2, 30, 8))) for s in range(3)]
+    records = [make.record(s, make.message(s, None, image)) for s, image in enumerate(images)]
+    summary = QUERIES["detected_traffic_summary"](spark, make.write_tables(tmp_path, frame_log=records))
+    assert tuples_of(summary, "date", "camera_id", "tracked_vehicles", "detections") == [(date(2025, 3, 3), "cam_01", 2, 6)]
 
 
 def test_the_batch_job_writes_nothing_without_detections(spark, left_half, output):
