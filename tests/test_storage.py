@@ -64,6 +64,19 @@ def test_the_next_merge_repairs_a_half_replaced_partition(output, monkeypatch):
     assert tuples_of(output.read(TALLIES)) == [(1, "x", 111), (1, "y", 1)]
 
 
+@pytest.mark.parametrize("writes", [1, 2], ids=["staging", "publishing"])
+def test_an_exchange_can_empty_a_partition_and_takes_effect_once(spark, output, monkeypatch, writes):
+    add(output, "a", (1, "x", 1), (2, "x", 1), (2, None, 1), (None, "x", 1))
+    outgoing = spark.createDataFrame([(1, "x"), (2, None), (None, "x")], "day int, name string").coalesce(1)
+    incoming = spark.createDataFrame([(3, "x", 5)], TALLIES.columns).coalesce(1)
+    stop_after_writes(monkeypatch, writes)
+    with pytest.raises(InterruptedError):
+        output.exchange(TALLIES, outgoing, incoming, "b")
+    for _ in range(2):
+        output.exchange(TALLIES, outgoing, incoming, "b")
+    assert tuples_of(output.read(TALLIES)) == [(2, "x", 1), (3, "x", 5)]
+
+
 def test_one_failed_action_fails_them_all(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)
@@ -94,8 +107,8 @@ def test_uploads_can_be_merged_again_and_rejects_are_listed(spark, output):
 
 def test_the_monitor_history_is_replaced_and_laid_out_for_lookups(spark, awkward_dir, output):
     frames = read_table(spark, awkward_dir, "frames")
-    for _ in range(2):
-        history = backfill(frames, *road_tables(spark, awkward_dir), output)
+    for given in (frames, frames.where("camera_id = 'cam_01'")):
+        history = backfill(given, *road_tables(spark, awkward_dir), output)
     assert history.count() == frames.count()
     files = list(Path(str(output.root), MONITOR_HISTORY.name, "date=2025-03-04").glob("*.parquet"))
     assert files
@@ -122,3 +135,25 @@ def test_a_repeated_export_leaves_the_last_copy_of_each_frame(spark, output):
 def test_an_export_without_frames_has_no_manifest(spark, output):
     export.export_training_set(make.table(spark, "frame_log", [make.record(0, make.message(0, []))]), output)
     assert not (output.root / export.MANIFEST).exists()
+
+
+def test_a_stopped_export_is_resumed_but_a_grown_log_is_refused(spark, output):
+    def files() -> dict[str, bytes]:
+        return {str(path.relative_to(root)): path.read_bytes() for path in root.glob("*/*/*")}
+
+    records = [make.record(n, make.message(5 - n, [], make.png(make.scene()))) for n in range(3)]
+    root, log = Path(str(output.root)), make.table(spark, "frame_log", records[:2])
+    # A folder in the place of a label file stops the job after that file's draft is written.
+    obstacle = root / "labels" / "train" / "cam_01__m00005.txt"
+    obstacle.mkdir(parents=True)
+    with pytest.raises(Exception, match="cam_01__m00005.txt"):
+        export.export_training_set(log, output, holdout=1)
+    obstacle.rmdir()
+    assert any(name.endswith(".draft") for name in files()) and not (root / export.MANIFEST).exists()
+
+    export.export_training_set(log, output, holdout=1)
+    complete = files()
+    assert len(complete) == 4 and (root / export.MANIFEST).exists()
+    with pytest.raises(export.FolderInUse):
+        export.export_training_set(make.table(spark, "frame_log", records), output, holdout=1)
+    assert files() == complete
