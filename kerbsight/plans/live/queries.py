@@ -5,8 +5,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbsight.execution import lookup
 from kerbsight.functions.numbers import total
 from kerbsight.imaging.detectors import colour_region_detector
+from kerbsight.jobs import serving
 from kerbsight.operators.messages import describe_messages, parse_frames
 from kerbsight.plans.inputs import fresh_warehouse, road_pixels, spread_stream
 from kerbsight.sources.tables import stream_table
@@ -20,21 +22,25 @@ def _fresh_drain(spark: SparkSession, purpose: str) -> tuple[Warehouse, Schedule
     return output, Schedule(str(output.root / "checkpoint"), drain=True, name=f"{purpose}-{uuid.uuid4().hex}")
 
 
-def live_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live monitor's row for every frame of the topic: counts, speeds, density and congestion status."""
+def _monitored(spark: SparkSession, data_dir: str) -> Warehouse:
     output, schedule = _fresh_drain(spark, "live-monitor")
     records = spread_stream(spark, data_dir, "frame_log")
     monitor.start_monitor(records, road_pixels(spark, data_dir), output, schedule).awaitTermination()
-    return output.read(monitor.REALTIME_MONITOR).drop("batch")
+    return output
 
 
-def stream_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the monitor with expiring state, and list the frame it then holds for each camera and when that expires."""
-    output, schedule = _fresh_drain(spark, "expiring-monitor")
-    records, roads = spread_stream(spark, data_dir, "frame_log"), road_pixels(spark, data_dir)
-    query = monitor.start_monitor(records, roads, output, schedule, state_ttl_seconds=monitor.STATE_TTL_SECONDS)
-    query.awaitTermination()
-    return monitor.remembered_frames(spark, schedule)
+def live_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live monitor's row for every frame of the topic: counts, speeds, density and congestion status."""
+    return _monitored(spark, data_dir).read(monitor.REALTIME_MONITOR).drop(*monitor.FILING_COLUMNS)
+
+
+def live_monitor_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live monitor's rows within 30 seconds of each camera's first jam of a day, looked up in its table."""
+    live = _monitored(spark, data_dir)
+    leading = "camera_id, alert_time, topic_partition, log_offset, event_time"
+    return serving.look_up(live, lookup(serving.around_first_alerts(live))).selectExpr(
+        *leading.split(", "), f"* EXCEPT ({leading}, first_time, last_time, timestamp, appended_at)"
+    )
 
 
 def stream_land_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +53,8 @@ def stream_land_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_resent_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frame once, however often and however late it was resent."""
     output, schedule = _fresh_drain(spark, "unique-frames")
-    landing.start_dropping_resent(stream_table(spark, data_dir, "frames"), output, schedule).awaitTermination()
+    frames = stream_table(spark, data_dir, "frames", bytes_per_batch=None)
+    landing.start_dropping_resent(frames, output, schedule).awaitTermination()
     return output.read(landing.UNIQUE_FRAMES).select("camera_id", "image_id", "time_text", "frame_id")
 
 
@@ -63,7 +70,7 @@ def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boxes, frames and unique vehicles per sliding minute and camera, with every late box counted."""
     output, schedule = _fresh_drain(spark, "live-windows")
     windows.start_window_stats(stream_table(spark, data_dir, "detector_boxes"), output, schedule).awaitTermination()
-    return output.read(windows.LIVE_WINDOWS).drop("date")
+    return output.read(windows.LIVE_WINDOWS).drop("date", "hour")
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:

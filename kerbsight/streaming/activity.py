@@ -1,14 +1,12 @@
 """When cameras are sending, and how much has arrived since the detector was last retrained."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbsight.execution import pinned
 from kerbsight.functions import times
 from kerbsight.operators.monitor import timed_frames
-from kerbsight.operators.reports import DAY_KEY
 from kerbsight.settings import RETRAIN_THRESHOLD
 from kerbsight.sources.warehouse import Table, Warehouse
 from kerbsight.streaming.runner import Batch, Schedule, start_batches
@@ -16,31 +14,31 @@ from kerbsight.streaming.runner import Batch, Schedule, start_batches
 # A camera's session ends after this much silence.
 SESSION_GAP_SECONDS = 30
 
-# A session that runs over midnight is stored as one row per day, so that a batch only rewrites the days it touches.
+# A session is filed under the hour of its last frame, so a new frame can only change sessions from its own hour on.
 CAMERA_SESSIONS = Table(
     "camera_sessions",
-    "camera_id string, started_at timestamp, last_seen_at timestamp, frame_count bigint, date date",
+    "camera_id string, started_at timestamp, last_seen_at timestamp, frame_count bigint, hour bigint",
     key=("camera_id", "started_at"),
-    partition_by=("date",),
-    cluster_by=("date",),
+    partition_by=("hour",),
+    cluster_by=("hour",),
 )
 DAILY_ARRIVALS = Table("daily_arrivals", "check_date date, day_records bigint", key=("check_date",))
 
 
-def _join_spans(spans: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
+def _join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
     """Join spans of activity that overlap or lie less than the gap apart."""
-    in_order = Window.partitionBy(*keys).orderBy("started_at")
+    in_order = Window.partitionBy("camera_id").orderBy("started_at")
     heard_until = F.max("last_seen_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("opens", times.seconds_between(heard_until, "started_at") >= gap_seconds)
         .withColumn("session", F.count_if("opens").over(in_order))
-        .groupBy(*keys, "session")
+        .groupBy("camera_id", "session")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("last_seen_at").alias("last_seen_at"),
             F.sum("frame_count").alias("frame_count"),
         )
-        .drop("session")
+        .withColumn("hour", times.period("last_seen_at", times.HOUR))
     )
 
 
@@ -53,29 +51,36 @@ def start_sessions(
     camera's rows meet in a task.
     """
 
-    def extend(stored: DataFrame, spans: DataFrame) -> DataFrame:
-        return _join_spans(stored.unionByName(spans), DAY_KEY, gap_seconds)
-
     def handle(arrived: DataFrame, batch: Batch) -> None:
-        spans = (
+        spans = pinned(
             timed_frames(arrived)
-            .withColumns({"date": times.utc_date("event_time"), "period": times.period("event_time", gap_seconds)})
-            .groupBy(*DAY_KEY, "period")
+            .groupBy("camera_id", times.period("event_time", gap_seconds).alias("period"))
             .agg(
                 F.min("event_time").alias("started_at"),
                 F.max("event_time").alias("last_seen_at"),
                 F.count("*").alias("frame_count"),
             )
         )
-        output.merge(CAMERA_SESSIONS, spans.drop("period"), extend, step=batch.label)
+        reach = spans.groupBy("camera_id").agg(
+            F.timestamp_seconds((F.min("period") - 1) * gap_seconds).alias("since"),
+            F.timestamp_seconds((F.max("period") + 2) * gap_seconds).alias("until"),
+        )
+        first_hour = reach.agg(times.period(F.min("since"), times.HOUR)).first()[0]
+        if first_hour is None:
+            return
+        output.complete_merges(CAMERA_SESSIONS)
+        recent = output.read_since(CAMERA_SESSIONS, first_hour).join(reach, "camera_id")
+        touched = recent.where("last_seen_at >= since AND started_at <= until")
+        sessions = _join_spans(touched.unionByName(spans, allowMissingColumns=True), gap_seconds)
+        output.exchange(CAMERA_SESSIONS, touched.select("hour", *CAMERA_SESSIONS.key), sessions, batch.label)
 
     return start_batches(frames.select("camera_id", "time_text"), handle, schedule)
 
 
-def camera_sessions(output: Warehouse, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """The stored sessions, whole across midnight, with their frame rates."""
+def camera_sessions(output: Warehouse) -> DataFrame:
+    """The stored sessions with their frame rates."""
     rate = F.try_divide(F.col("frame_count") - 1, times.seconds_between("started_at", "last_seen_at"))
-    return _join_spans(output.read(CAMERA_SESSIONS), ["camera_id"], gap_seconds).withColumn("frames_per_second", rate)
+    return output.read(CAMERA_SESSIONS).drop("hour").withColumn("frames_per_second", rate)
 
 
 def start_counting_arrivals(records: DataFrame, output: Warehouse, schedule: Schedule) -> StreamingQuery:

@@ -29,15 +29,27 @@ QUARANTINE = Table(
     **_DAILY_LOG,
 )
 UNIQUE_FRAMES = Table(
-    "unique_frames", f"{SCHEMAS['frames']}, hour bigint, date date, batch string", sort_by=("hour",), **_DAILY_LOG
+    "unique_frames",
+    f"{SCHEMAS['frames']}, date date, hour bigint, batch string",
+    partition_by=("date", "hour", "batch"),
+    cluster_by=("hour",),
 )
 
+_PARTITION_BITS = 12
+_FRAME_ID = f"""CASE WHEN topic_partition >> {_PARTITION_BITS} = 0 AND log_offset >> {63 - _PARTITION_BITS} = 0
+    THEN shiftleft(log_offset, {_PARTITION_BITS}) | topic_partition
+    ELSE raise_error(format_string('Partition %d, offset %d does not fit a frame_id.', topic_partition, log_offset)) END"""
+
+# Frames without a time are dealt by their identity into this many stand-in hours, so a batch reads only a few of them.
+_UNTIMED_HOURS = 64
+
 
 def start_landing(records: DataFrame, output: Warehouse, schedule: Schedule) -> StreamingQuery:
     """Store every record once: in :data:`LANDED_FRAMES` without its image, or whole in :data:`QUARANTINE`.
 
     Frames are filed under the date of their own time, quarantined records under the date on which they arrived.
     A ``frame_id`` is made of the offset and one of up to 4,096 partitions, so it is unique and rises with arrival.
+    A record beyond that range stops the stream.
     """
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
@@ -48,7 +60,7 @@ def start_landing(records: DataFrame, output: Warehouse, schedule: Schedule) ->
                 """CASE WHEN corrupt THEN 'corrupt' WHEN camera_id IS NULL THEN 'no_camera'
                 WHEN event_time IS NULL THEN 'bad_time' END AS reason""",
                 "array_size(objects) AS object_count",
-                "shiftleft(log_offset, 12) | topic_partition AS frame_id",
+                f"{_FRAME_ID} AS frame_id",
             )
             .withColumn("msg_value", F.expr("if(reason IS NULL, NULL, msg_value)"))
             .withColumn("date", times.utc_date(F.expr("if(reason IS NULL, event_time, appended_at)")))
@@ -83,8 +95,10 @@ def start_dropping_resent(frames: DataFrame, output: Warehouse, schedule: Schedu
     copies = Window.partitionBy("identity").orderBy("frame_id")
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
-        with cached(with_event_time(arrived).withColumns(times.date_and_hour("event_time"))) as timed:
-            seen = output.read_near(UNIQUE_FRAMES, timed, "hour").where(F.col("batch") != batch.label).select(identity)
+        timed = with_event_time(arrived).withColumns(times.date_and_hour("event_time"))
+        timed = timed.withColumn("hour", F.coalesce("hour", F.pmod(F.xxhash64(*_COPY_KEY), _UNTIMED_HOURS)))
+        with cached(timed):
+            seen = output.read_near(UNIQUE_FRAMES, timed).where(F.col("batch") != batch.label).select(identity)
             fresh = (
                 timed.select("*", identity)
                 .withColumn("copy", F.row_number().over(copies))

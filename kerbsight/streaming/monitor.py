@@ -22,16 +22,25 @@ from kerbsight.streaming.runner import Batch, CarriedRows, Schedule, spread_batc
 # How long a continuous monitor remembers a camera's last frame, in wall-clock seconds.
 STATE_TTL_SECONDS = 30.0
 
+# A row is filed under the date of its event time, however late it comes, or else under the date of its arrival.
 REALTIME_MONITOR = Table(
     "realtime_monitor",
-    f"topic_partition int, log_offset bigint, {MONITOR_COLUMNS}, batch string",
+    f"topic_partition int, log_offset bigint, {MONITOR_COLUMNS}, "
+    "event_time timestamp, appended_at timestamp, date date, batch string",
     key=tuple(RECORD_KEY),
-    partition_by=("batch",),
+    partition_by=("date", "batch"),
+    sort_by=("camera_id", "event_time"),
 )
 CORRUPT_RECORDS = Table(
-    "corrupt_records", "topic_partition int, log_offset bigint, raw_value binary, batch string", partition_by=("batch",)
+    "corrupt_records",
+    "topic_partition int, log_offset bigint, raw_value binary, date date, batch string",
+    partition_by=("date", "batch"),
+    cluster_by=("date",),
 )
 
+# The columns by which monitor rows are filed and found.
+FILING_COLUMNS = ("event_time", "appended_at", "date", "batch")
+
 _FEED = ["topic_partition", "camera_id"]
 _REMEMBERED = (
     "topic_partition int, camera_id string, frame struct<batch_number bigint, log_offset bigint, event_time timestamp, "
@@ -45,8 +54,8 @@ def _analysed(records: DataFrame, road_pixels: DataFrame, batch: Batch, now: flo
     frames = monitor.with_centres(monitor.with_density(timed, road_pixels, rules))
     frame = f"""struct(
         {batch.number}L AS batch_number, log_offset, event_time, centres, timestamp_seconds({now}D) AS stored_at)"""
-    return frames.selectExpr(
-        "* EXCEPT (msg_key, msg_value, appended_at, image_id, objects, centres)",
+    return frames.withColumn("date", times.utc_date(F.coalesce("event_time", "appended_at"))).selectExpr(
+        "* EXCEPT (msg_key, msg_value, image_id, objects, centres)",
         f"if({monitor.IS_USABLE}, {frame}, NULL) AS frame",
         "if(corrupt, msg_value, NULL) AS raw_value",
     )
@@ -58,7 +67,14 @@ def _monitor_rows(frames: DataFrame, rules: MonitorRules) -> DataFrame:
     measured = paired.where("log_offset IS NOT NULL").withColumns(
         {"centres": F.col("frame.centres"), "gap_seconds": times.seconds_between("previous.event_time", "event_time")}
     )
-    return monitor.with_speeds_since_previous(measured, rules).select(*RECORD_KEY, *monitor.monitor_columns())
+    rows = monitor.with_speeds_since_previous(measured, rules)
+    return rows.select(*RECORD_KEY, *monitor.monitor_columns(), "event_time", "appended_at", "date")
+
+
+def _unexpired(remembered: DataFrame, now: float, state_ttl_seconds: float | None) -> DataFrame:
+    if state_ttl_seconds is None:
+        return remembered
+    return remembered.where(f"frame.stored_at > timestamp_seconds({now - state_ttl_seconds}D)")
 
 
 def start_monitor(
@@ -80,10 +96,8 @@ def start_monitor(
     carried = CarriedRows(output.spark, schedule, _REMEMBERED)
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
-        now = clock()
-        remembered = carried.before(batch)
-        if state_ttl_seconds is not None:
-            remembered = remembered.where(f"frame.stored_at > timestamp_seconds({now - state_ttl_seconds}D)")
+        now = carried.moment(batch, clock)
+        remembered = _unexpired(carried.before(batch), now, state_ttl_seconds)
         with cached(_analysed(spread_batch(arrived), road_pixels, batch, now, rules)) as analysed:
             frames = analysed.where("NOT corrupt").unionByName(remembered, allowMissingColumns=True)
             latest = frames.where("frame IS NOT NULL").groupBy(*_FEED).agg(F.max("frame").alias("frame"))
@@ -93,25 +107,21 @@ def start_monitor(
                 lambda: output.append(CORRUPT_RECORDS, analysed.where("corrupt"), batch.label),
                 lambda: carried.leave(batch, latest),
             )
-            if dashboards:
-                dashboards.upsert(REALTIME_MONITOR, _monitor_rows(frames, rules))
+        if dashboards:
+            dashboards.upsert(REALTIME_MONITOR, output.read_batch(REALTIME_MONITOR, batch.label).drop(*FILING_COLUMNS))
 
     return start_batches(records, handle, schedule)
 
 
 def remembered_frames(
-    spark: SparkSession, schedule: Schedule, state_ttl_seconds: float = STATE_TTL_SECONDS
+    spark: SparkSession, schedule: Schedule, now: float, state_ttl_seconds: float = STATE_TTL_SECONDS
 ) -> DataFrame:
-    """The previous frame that a monitor holds for each camera, and the moment at which it will be forgotten."""
-    return (
-        CarriedRows(spark, schedule, _REMEMBERED)
-        .latest()
-        .selectExpr(
-            *_FEED,
-            "frame.log_offset",
-            "frame.event_time",
-            "size(flatten(frame.centres)) AS vehicles",
-            "frame.stored_at",
-            f"timestamp_micros(unix_micros(frame.stored_at) + {round(state_ttl_seconds * 1e6)}) AS expires_at",
-        )
+    """The previous frames that a monitor still holds when its clock shows ``now``, and when each will be forgotten."""
+    return _unexpired(CarriedRows(spark, schedule, _REMEMBERED).latest(), now, state_ttl_seconds).selectExpr(
+        *_FEED,
+        "frame.log_offset",
+        "frame.event_time",
+        "size(flatten(frame.centres)) AS vehicles",
+        "frame.stored_at",
+        f"timestamp_micros(unix_micros(frame.stored_at) + {round(state_ttl_seconds * 1e6)}) AS expires_at",
     )

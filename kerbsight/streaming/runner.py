@@ -63,6 +63,7 @@ class CarriedRows:
     def __init__(self, spark: SparkSession, schedule: Schedule, columns: str):
         self._spark = spark
         self._folder = Location(spark, schedule.checkpoint) / "carried"
+        self._clock = Location(spark, schedule.checkpoint) / "clock"
         self._columns = columns
         self._written: set[int] = set()
 
@@ -78,6 +79,15 @@ class CarriedRows:
         numbers = [int(name) for name in self._folder.names()]
         return self._read(max(numbers)) if numbers else no_rows(self._spark, self._columns)
 
+    def moment(self, batch: Batch, clock: Callable[[], float]) -> float:
+        """What the clock showed when a batch was first attempted, so that a replay comes to the same rows."""
+        noted = self._clock / str(batch.number % 2)
+        number, _, moment = (noted.read().decode() if noted.exists() else "").partition(" ")
+        if number != str(batch.number):
+            moment = repr(float(clock()))
+            noted.write(f"{batch.number} {moment}")
+        return float(moment)
+
     def leave(self, batch: Batch, rows: DataFrame) -> None:
         """Store the rows for the next batch, and drop the version of this run that no replay can need any more."""
         rows.write.mode("overwrite").parquet(str(self._folder / str(batch.number)))

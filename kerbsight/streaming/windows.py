@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbsight.execution import pinned
 from kerbsight.functions import times
 from kerbsight.operators.detections import usable_boxes
 from kerbsight.operators.reports import WINDOW_KEY, in_windows, with_window_bounds
+from kerbsight.session import run_together
 from kerbsight.settings import REPORT_CLASSES
 from kerbsight.sources.warehouse import Table, Warehouse
 from kerbsight.streaming.runner import Batch, Schedule, start_batches
@@ -16,18 +18,17 @@ WINDOW_SIGHTINGS = Table(
     "window_sightings",
     "camera_id string, slot timestamp, timestamp timestamp, class_id int, track_id int, boxes bigint, hour bigint, "
     "date date, batch string",
-    partition_by=("date", "batch"),
-    cluster_by=("date",),
-    sort_by=("hour",),
+    partition_by=("date", "hour", "batch"),
+    cluster_by=("hour",),
 )
 LIVE_WINDOWS = Table(
     "live_window_stats",
     "window_start timestamp, window_end timestamp, camera_id string, boxes bigint, frame_count bigint, "
     + "".join(f"unique_{name}_count bigint, " for name in REPORT_CLASSES)
-    + "date date",
+    + "date date, hour bigint",
     key=tuple(WINDOW_KEY),
-    partition_by=("date",),
-    cluster_by=("date",),
+    partition_by=("date", "hour"),
+    cluster_by=("hour",),
 )
 
 
@@ -52,7 +53,7 @@ def _window_counts(sightings: DataFrame) -> DataFrame:
             F.count("timestamp").alias("frame_count"),
             *uniques,
         )
-        .withColumn("date", times.utc_date("window_start"))
+        .withColumns(times.date_and_hour("window_start"))
     )
 
 
@@ -60,16 +61,21 @@ def start_window_stats(detector_boxes: DataFrame, output: Warehouse, schedule: S
     """Upsert into :data:`LIVE_WINDOWS` every window that a batch changes, however late its boxes are.
 
     Exact distinct counts need all that a window has seen, and a window never closes. That memory is therefore the
-    table :data:`WINDOW_SIGHTINGS`, of which a batch reads only the hours it touches.
+    table :data:`WINDOW_SIGHTINGS`, and a batch opens only the hours that it touches, in either table.
     """
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
-        output.append(WINDOW_SIGHTINGS, _sightings(arrived), batch.label)
-        changed = in_windows(output.read_batch(WINDOW_SIGHTINGS, batch.label), "slot").select(*WINDOW_KEY)
+        sightings = pinned(_sightings(arrived))
+        changed = in_windows(sightings, "slot").select(*WINDOW_KEY)
         ends = changed.select(F.explode(F.array("window_start", times.window_end("window_start"))).alias("end"))
-        nearby = output.read_near(WINDOW_SIGHTINGS, ends.withColumns(times.date_and_hour("end")), "hour")
+        stored = output.read_near(WINDOW_SIGHTINGS, ends.withColumns(times.date_and_hour("end")))
+        nearby = stored.where(F.col("batch") != batch.label).drop("batch").unionByName(sightings)
         seen = in_windows(nearby, "slot").join(changed.distinct(), WINDOW_KEY, "left_semi")
-        output.upsert(LIVE_WINDOWS, with_window_bounds(_window_counts(seen)))
+        run_together(
+            output.spark,
+            lambda: output.append(WINDOW_SIGHTINGS, sightings, batch.label),
+            lambda: output.upsert(LIVE_WINDOWS, with_window_bounds(_window_counts(seen))),
+        )
 
     boxes = usable_boxes(detector_boxes).select("camera_id", "timestamp", "class_id", "track_id")
     return start_batches(boxes, handle, schedule)

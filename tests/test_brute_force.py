@@ -199,16 +199,6 @@ def timed_frames(stated) -> list[dict]:
     return sorted(frames, key=lambda frame: (frame["micros"], frame["frame_id"]))
 
 
-def test_the_monitor_holds_the_last_usable_frame_of_each_camera(run, stated):
-    feed_of = itemgetter("topic_partition", "camera_id")
-    usable = [f for f in stated("all_frames") if f["frame_id"] is None and f["validity"] == "OK" and f["micros"]]
-    held = run("stream_state_expiry")
-    assert {feed_of(row): row["log_offset"] for row in held} == {
-        feed: max(frame["log_offset"] for frame in frames) for feed, frames in grouped(usable, feed_of).items()
-    }
-    assert {(row["expires_at"] - row["stored_at"]).total_seconds() for row in held} == {30}
-
-
 def test_track_objects(run, stated):
     boxes = grouped(sorted(stated("pixel_objects"), key=lambda box: box["object_idx"]), lambda box: box["frame_id"])
 

@@ -61,7 +61,7 @@ def run_interrupted(feed, awkward_dir, output, schedule):
 
 def test_monitor(spark, run_interrupted, roads, output, awkward_dir):
     run_interrupted(monitor.start_monitor, "frame_log", roads, in_order=True)
-    rows, key = output.read(monitor.REALTIME_MONITOR).drop("batch"), ["topic_partition", "log_offset"]
+    rows, key = output.read(monitor.REALTIME_MONITOR).drop(*monitor.FILING_COLUMNS), ["topic_partition", "log_offset"]
     assert_matches_statement(rows, "live_monitor_stream", awkward_dir)
     others = read_table(spark, awkward_dir, "frame_log").join(rows, key, "left_anti")
     assert tuples_of(output.read(monitor.CORRUPT_RECORDS), *key, "raw_value") == tuples_of(others, *key, "msg_value")
@@ -103,7 +103,8 @@ def test_arrivals(run_interrupted, output, awkward_dir):
 
 def test_windows(run_interrupted, output, awkward_dir):
     run_interrupted(windows.start_window_stats, "detector_boxes")
-    assert_matches_statement(output.read(windows.LIVE_WINDOWS).drop("date"), "stream_window_stats", awkward_dir)
+    stats = output.read(windows.LIVE_WINDOWS).drop("date", "hour")
+    assert_matches_statement(stats, "stream_window_stats", awkward_dir)
 
 
 def test_detection(spark, run_interrupted, output, awkward_dir):
@@ -133,11 +134,46 @@ def test_the_monitor_forgets_a_frame_thirty_seconds_after_storing_it(spark, feed
     monitor.start_monitor(records, whole_frames, output, schedule, state_ttl_seconds=30, clock=clock).awaitTermination()
     speeds = [speed for _, speed in tuples_of(output.read(monitor.REALTIME_MONITOR), "log_offset", "speed_car")]
     assert speeds == pytest.approx([0, 7.2, 0, 0, 7.2])
-    [held] = rows_of(monitor.remembered_frames(spark, schedule))
+    [held] = rows_of(monitor.remembered_frames(spark, schedule, now=89))
+    assert monitor.remembered_frames(spark, schedule, now=90).isEmpty()
     assert (held["log_offset"], held["expires_at"].isoformat()) == (4, "1970-01-01T00:01:30")
     assert sorted(path.name for path in Path(schedule.checkpoint, "carried").iterdir()) == ["3", "4"]
 
 
+def test_a_replayed_batch_keeps_its_first_clock(feed, whole_frames, output, schedule):
+    records = feed("frame_log", *[[make.record(n, make.message(n, [make.car(0.5 + n / 32)]))] for n in range(2)])
+    for clock in (iter([0, 10]).__next__, lambda: 999):
+        monitor.start_monitor(records, whole_frames, output, schedule, state_ttl_seconds=30, clock=clock).awaitTermination()
+        for commit in ("1", ".1.crc"):
+            Path(schedule.checkpoint, "commits", commit).unlink()
+    assert tuples_of(output.read(monitor.REALTIME_MONITOR), "speed_car") == [(0,), (pytest.approx(7.2),)]
+
+
+def test_a_session_is_stored_whole_and_other_hours_stay_untouched(feed, output, schedule):
+    def deliver(*seconds: int) -> list[Path]:
+        activity.start_sessions(feed("frames", [make.frame(s, s, []) for s in seconds]), output, schedule).awaitTermination()
+        return sorted(Path(str(output.root), activity.CAMERA_SESSIONS.name).glob("*/*.parquet"))
+
+    midnight = 16 * 3600
+    assert deliver(0, midnight - 25, midnight + 25)[0] == deliver(midnight)[0]
+    stored = tuples_of(output.read(activity.CAMERA_SESSIONS), "started_at", "last_seen_at", "frame_count")
+    assert stored == [(make.naive(0), make.naive(0), 1), (make.naive(midnight - 25), make.naive(midnight + 25), 3)]
+
+
+def test_window_stats_leave_other_hours_of_the_day_untouched(feed, output, schedule):
+    def deliver(seconds: int) -> list[Path]:
+        boxes = feed("detector_boxes", [make.box(seconds, seconds, 1, (0, 0, 9, 9))])
+        windows.start_window_stats(boxes, output, schedule).awaitTermination()
+        return sorted(Path(str(output.root), windows.LIVE_WINDOWS.name).rglob("*.parquet"))
+
+    assert deliver(600) == deliver(4200)[:-1]
+
+
+def test_landing_refuses_a_partition_that_would_repeat_frame_ids(feed, output, schedule):
+    with pytest.raises(StreamingQueryException, match="does not fit a frame_id"):
+        landing.start_landing(feed("frame_log", [make.record(0, {}, partition=4096)]), output, schedule).awaitTermination()
+
+
 def test_recorded_runs_feed_the_health_reports(feed, output, schedule):
     def missing_detector():
         raise FileNotFoundError("no weights")
