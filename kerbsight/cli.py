@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbsight.imaging.detectors import DetectorLoader, colour_region_detector
-from kerbsight.jobs import archive, export, metrics, retraining, totals
+from kerbsight.jobs import archive, export, metrics, retraining, serving, totals
 from kerbsight.jobs.detection import detect_in_archive
+from kerbsight.jobs.input_folders import load_input_folders
 from kerbsight.jobs.monitor import backfill
 from kerbsight.models.onnx_detector import onnx_detector
-from kerbsight.plans import inputs
+from kerbsight.operators.geometry import road_pixel_lookup
+from kerbsight.operators.images import JPEG_SETTING
 from kerbsight.plans.catalog import QUERIES
 from kerbsight.session import build_session
 from kerbsight.settings import RETRAIN_THRESHOLD, TOPIC_NAME
 from kerbsight.sources.documents import DocumentStore
-from kerbsight.sources.files import read_upload_files
+from kerbsight.sources.files import read_road_geometry, read_training_logs, read_upload_files
 from kerbsight.sources.tables import read_table, stream_table, table_path
 from kerbsight.sources.topic import FolderTopic, KafkaTopic, Topic
 from kerbsight.sources.warehouse import Warehouse
@@ -38,7 +40,15 @@ _OPTIONS = {
     "--output": {"required": True, "help": "folder of the result tables"},
     "--topic": {"help": "kafka://SERVERS/NAME or a folder topic (default: the frame_log table)"},
     "--mongo": {"help": "connection string of a MongoDB database that also gets the results"},
-    "--model": {"help": "ONNX file of a trained detector"},
+    "--model": {"help": "ONNX file of a trained detector, or the output folder of retrain for its best weights"},
+    "--jpeg": {"action": "store_true", "help": "decode JPEG images too; needs Pillow on the executors"},
+    "--archive": {"action": "store_true", "help": "analyse the frame archive instead of the topic"},
+    "--roads": {"help": "folder of road files (default: the road_geometry table)"},
+    "--results": {"help": "folder of training result files (default: the training_logs table)"},
+    "--camera": {"required": True},
+    "--start": {"required": True, "type": _instant, "help": "first ISO time"},
+    "--end": {"required": True, "type": _instant, "help": "last ISO time"},
+    "--before": {"required": True, "type": _instant, "help": "ISO time before which rows are retired"},
     "--camera-set": {"default": "all", "choices": ["dev", "demo", "all"]},
     "--uploads": {"help": "folder of loose files (default: the upload_files table)"},
     "--threshold": {"type": int, "default": RETRAIN_THRESHOLD, "help": "messages needed to retrain"},
@@ -65,11 +75,12 @@ class _Run:
 
     @property
     def road_tables(self) -> tuple[DataFrame, DataFrame]:
-        return inputs.road_tables(self.spark, self.args.data)
+        files = read_road_geometry(self.spark, self.args.roads) if self.args.roads else self.table("road_geometry")
+        return self.table("cameras"), files
 
     @property
     def road_pixels(self) -> DataFrame:
-        return inputs.road_pixels(self.spark, self.args.data)
+        return road_pixel_lookup(*self.road_tables)
 
     @property
     def output(self) -> Warehouse:
@@ -81,16 +92,27 @@ class _Run:
 
     @property
     def detector(self) -> DetectorLoader:
-        return onnx_detector(self.spark, self.args.model) if self.args.model else colour_region_detector
+        if not self.args.model:
+            return colour_region_detector
+        if self.args.model.endswith(".onnx"):
+            return onnx_detector(self.spark, self.args.model)
+        return retraining.load_best_weights(Warehouse(self.spark, self.args.model))
+
+    @property
+    def address(self) -> str:
+        return self.args.topic or table_path(self.spark, self.args.data, "frame_log")
 
     @property
     def topic(self) -> Topic:
-        address = self.args.topic or table_path(self.spark, self.args.data, "frame_log")
-        if not address.startswith("kafka://"):
-            return FolderTopic(address)
-        servers, _, name = address.removeprefix("kafka://").partition("/")
+        if not self.address.startswith("kafka://"):
+            return FolderTopic(self.address)
+        servers, _, name = self.address.removeprefix("kafka://").partition("/")
         return KafkaTopic(servers, name or TOPIC_NAME)
 
+    @property
+    def topic_stream(self) -> DataFrame:
+        return self.topic.stream(self.spark, backlog=self.args.drain)
+
     def follow(self, start: Callable[..., StreamingQuery], *sources: object, **settings: object) -> None:
         """Run a streaming job until it ends or is interrupted, recording its runs and batches beside its results."""
         schedule = Schedule(self.args.checkpoint, self.args.drain, self.args.interval, self.args.command)
@@ -102,11 +124,11 @@ class _Run:
 _JOBS: dict[str, tuple[Callable[[_Run], object], tuple[str, ...]]] = {}
 
 
-def _job(name: str, *options: str) -> Callable:
+def _job(name: str, *options: str, reads_tables: bool = True) -> Callable:
     """Make a function a command; its docstring is the command's help."""
 
     def register(function: Callable[[_Run], object]) -> Callable[[_Run], object]:
-        _JOBS[name] = (function, ("--data", "--output", *options))
+        _JOBS[name] = (function, (*["--data"] * reads_tables, "--output", *options))
         return function
 
     return register
@@ -119,23 +141,33 @@ def _merge_uploads(run: _Run) -> None:
     archive.merge_uploads(files, run.output)
 
 
+@_job("load-folders", "--roads", "--results", reads_tables=False)
+def _load_folders(run: _Run) -> None:
+    """Store folders of road files and training result files as input tables, and account for every file."""
+    load_input_folders(run.output, run.args.roads, run.args.results).groupBy("kind", "status").count().show()
+
+
 @_job("publish", "--topic", "--camera-set")
 def _publish(run: _Run) -> None:
     """Publish archived frames to the topic."""
     archive.publish_frames(run.table("frame_archive"), run.topic, run.output, run.args.camera_set)
 
 
-@_job("backfill")
+@_job("backfill", "--roads")
 def _backfill(run: _Run) -> None:
     """Recompute the monitor rows of all landed frames."""
     backfill(run.table("frames"), *run.road_tables, run.output)
 
 
-@_job("metrics", "--topic", "--model", "--mongo")
+@_job("metrics", "--topic", "--archive", "--roads", "--model", "--jpeg", "--mongo")
 def _metrics(run: _Run) -> None:
     """Compute the minute, day and heatmap tables, with a model or else from the detector_boxes table."""
     detector = run.detector if run.args.model else run.table("detector_boxes")
-    metrics.run_batch_metrics(run.topic.read(run.spark), detector, *run.road_tables, run.output, run.dashboards)
+    if run.args.archive:
+        frames = metrics.archive_frames(run.table("frame_archive"))
+    else:
+        frames = metrics.topic_frames(run.topic.read(run.spark))
+    metrics.analyse_frames(frames, detector, *run.road_tables, run.output, run.dashboards)
 
 
 @_job("daily-totals")
@@ -144,13 +176,13 @@ def _daily_totals(run: _Run) -> None:
     totals.apply_increment(run.table("detector_boxes"), run.output)
 
 
-@_job("detect", "--model")
+@_job("detect", "--model", "--jpeg")
 def _detect(run: _Run) -> None:
     """Run a model, or else the stand-in detector, over the archived images."""
     detect_in_archive(run.table("frame_archive"), run.detector, run.output)
 
 
-@_job("export", "--topic")
+@_job("export", "--topic", "--jpeg")
 def _export(run: _Run) -> None:
     """Export the topic as a training set."""
     export.export_training_set(run.topic.read(run.spark), run.output)
@@ -160,45 +192,62 @@ def _export(run: _Run) -> None:
 @_job("gate", "--topic", "--threshold", "--since")
 def _gate(run: _Run) -> None:
     """Issue a training job if the topic holds enough messages."""
-    print(retraining.check_gate(run.topic.read(run.spark), run.output, run.args.threshold, run.args.since))
+    records = run.topic.read(run.spark)
+    print(retraining.check_gate(records, run.output, run.args.threshold, run.args.since, location=run.address))
 
 
-@_job("retrain", "--topic", "--threshold")
+@_job("retrain", "--topic", "--threshold", "--jpeg")
 def _retrain(run: _Run) -> None:
     """Run the whole retraining cycle with the baseline detector."""
-    print(retraining.retrain(run.topic.read(run.spark), run.output, threshold=run.args.threshold))
+    print(retraining.retrain(run.topic.read(run.spark), run.output, threshold=run.args.threshold, location=run.address))
 
 
-@_job("run-reports")
+@_job("run-reports", "--results")
 def _run_reports(run: _Run) -> None:
     """Publish a JSON report for every training run."""
-    retraining.publish_run_reports(run.table("training_logs"), run.output)
+    logs = read_training_logs(run.spark, run.args.results) if run.args.results else run.table("training_logs")
+    retraining.publish_run_reports(logs, run.output)
+
+
+@_job("lookup", "--camera", "--start", "--end", reads_tables=False)
+def _lookup(run: _Run) -> None:
+    """Show the live monitor's rows for one camera and period."""
+    wanted = [(run.args.camera, run.args.start, run.args.end)]
+    lookups = run.spark.createDataFrame(wanted, "camera_id string, first_time timestamp, last_time timestamp")
+    for row in serving.look_up(run.output, lookups).drop("first_time", "last_time").orderBy("event_time").toJSON().toLocalIterator():
+        print(row)
+
+
+@_job("retire", "--before", reads_tables=False)
+def _retire(run: _Run) -> None:
+    """Fold old rows of the live monitor table into hourly summaries."""
+    serving.retire_rows(run.output, run.output, run.args.before)
 
 
-@_job("monitor", "--topic", "--mongo", *_STREAM_OPTIONS)
+@_job("monitor", "--topic", "--roads", "--mongo", *_STREAM_OPTIONS)
 def _monitor(run: _Run) -> None:
     """Stream: counts, speeds, density and status for every frame."""
     ttl = None if run.args.drain else monitor.STATE_TTL_SECONDS
-    records = run.topic.stream(run.spark)
+    records = run.topic_stream
     run.follow(monitor.start_monitor, records, run.road_pixels, dashboards=run.dashboards, state_ttl_seconds=ttl)
 
 
 @_job("land", "--topic", *_STREAM_OPTIONS)
 def _land(run: _Run) -> None:
     """Stream: land the topic in a typed table with a quarantine."""
-    run.follow(landing.start_landing, run.topic.stream(run.spark))
+    run.follow(landing.start_landing, run.topic_stream)
 
 
-@_job("detect-live", "--topic", "--model", *_STREAM_OPTIONS)
+@_job("detect-live", "--topic", "--model", "--jpeg", *_STREAM_OPTIONS)
 def _detect_live(run: _Run) -> None:
     """Stream: count the vehicles that a detector finds in each image."""
-    run.follow(detection.start_detecting, run.topic.stream(run.spark), run.detector)
+    run.follow(detection.start_detecting, run.topic_stream, run.detector)
 
 
 @_job("arrivals", "--topic", *_STREAM_OPTIONS)
 def _arrivals(run: _Run) -> None:
     """Stream: count the messages of each day."""
-    run.follow(activity.start_counting_arrivals, run.topic.stream(run.spark))
+    run.follow(activity.start_counting_arrivals, run.topic_stream)
 
 
 @_job("drop-resent", *_STREAM_OPTIONS)
@@ -207,13 +256,13 @@ def _drop_resent(run: _Run) -> None:
     run.follow(landing.start_dropping_resent, run.table_stream("frames"))
 
 
-@_job("latest-status", *_STREAM_OPTIONS)
+@_job("latest-status", "--roads", *_STREAM_OPTIONS)
 def _latest_status(run: _Run) -> None:
     """Stream: keep each camera's current status."""
     run.follow(status.start_latest_status, run.table_stream("frames"), run.road_pixels)
 
 
-@_job("alerts", *_STREAM_OPTIONS)
+@_job("alerts", "--roads", *_STREAM_OPTIONS)
 def _alerts(run: _Run) -> None:
     """Stream: raise an alert when a camera's status changes."""
     run.follow(status.start_alerts, run.table_stream("frames"), run.road_pixels)
@@ -263,4 +312,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:28}{query.__doc__.splitlines()[0]}")
     else:
-        args.function(_Run(SparkSession.getActiveSession() or build_session(f"kerbsight {args.command}"), args))
+        spark = SparkSession.getActiveSession() or build_session(f"kerbsight {args.command}")
+        if getattr(args, "jpeg", False):
+            spark.conf.set(JPEG_SETTING, "true")
+        args.function(_Run(spark, args))

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from kerbsight.execution import pinned
 from kerbsight.functions.boxes import CORNERS, boxes_to_objects
 from kerbsight.imaging.detectors import colour_region_detector
-from kerbsight.jobs import export, retraining
+from kerbsight.jobs import export, metrics, retraining
 from kerbsight.jobs.detection import detect_in_archive
 from kerbsight.models import vehicle_classes
+from kerbsight.models.colour_detector import train_weights
 from kerbsight.operators import archive, dataset, evaluation, images, training_logs
 from kerbsight.operators.archive import ARCHIVE_KEY
-from kerbsight.plans.inputs import fresh_warehouse, spread_table
-from kerbsight.settings import RETRAIN_THRESHOLD
-from kerbsight.sources.tables import read_table
+from kerbsight.plans.inputs import fresh_warehouse, road_tables, spread_table
+from kerbsight.sources.tables import read_table, table_path
+from kerbsight.sources.warehouse import Warehouse
 
 
 def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +40,19 @@ def detect_colour_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boxes that a trained detector finds in each archived image; a frame without any has one row, with its error.
 
-    The tables hold no weights, so the baseline detector is first trained on the archive's own labels.
+    The tables hold no weights, so the baseline detector is first trained on the records that are not ``held_out``.
+    Its weights are stored, and loaded from their location like any supplied ones.
     """
-    records = spread_table(spark, data_dir, "frame_archive")
+    records = vehicle_classes.with_held_out(spread_table(spark, data_dir, "frame_archive"))
     output = fresh_warehouse(spark, "detected-objects")
-    sound = archive.sound_records(records).where("boxes IS NOT NULL")
-    labelled = sound.withColumn("objects", boxes_to_objects("boxes"))
-    detected = detect_in_archive(records, retraining.train_colour_detector(labelled, output, None), output)
-    return detected.selectExpr("*", "posexplode_outer(found) AS (object_idx, box)").select(
-        *ARCHIVE_KEY, "object_idx", "box.class_id", "box.confidence", *[f"box.{name}" for name in CORNERS], "error"
+    sound = archive.sound_records(records).where("boxes IS NOT NULL AND NOT held_out")
+    output.replace(retraining.WEIGHTS, train_weights(sound.withColumn("objects", boxes_to_objects("boxes"))))
+    detected = detect_in_archive(records, retraining.load_weights(output), output)
+    return (
+        detected.join(records.select(*ARCHIVE_KEY, "held_out"), ARCHIVE_KEY)
+        .selectExpr("*", "posexplode_outer(found) AS (object_idx, box)")
+        .select(*ARCHIVE_KEY, "object_idx", "box.*", "error", "held_out")
+        .drop("pixels")
     )
 
 
@@ -75,7 +80,8 @@ def label_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the export: how many frames each split would get, and why the rest would fail."""
-    checked = images.with_image_size(dataset.training_frames(spread_table(spark, data_dir, "frame_log")))
+    records = spread_table(spark, data_dir, "frame_log")
+    checked = images.with_image_size(dataset.training_frames(records, dataset.topic_borders(records)))
     return dataset.export_counts(checked.withColumn("status", dataset.export_status()))
 
 
@@ -85,29 +91,32 @@ def export_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.where("status != 'corrupt'")
 
 
-def _with_decision(details: DataFrame, decision: retraining.Decision) -> DataFrame:
-    """One row: the gate's figures, then the columns of the at most one row of ``details``."""
-    return details.agg(
-        F.lit(decision.record_count).cast("bigint").alias("record_count"),
-        F.lit(RETRAIN_THRESHOLD).alias("threshold"),
-        F.lit(decision.job_id is not None).alias("should_train"),
-        *[F.max(name).alias(name) for name in details.columns],
-    )
-
-
 def retrain_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the topic holds enough messages to retrain, and the training job that was issued if it does."""
-    output = fresh_warehouse(spark, "retrain-gate")
-    decision = retraining.check_gate(read_table(spark, data_dir, "frame_log"), output)
+    output, location = fresh_warehouse(spark, "retrain-gate"), table_path(spark, data_dir, "frame_log")
+    decision = retraining.check_gate(read_table(spark, data_dir, "frame_log"), output, location=location)
     job = output.read(retraining.TRAINING_JOBS).select("job_id", "status", "training_config.*")
-    return _with_decision(job, decision)
+    return retraining.with_decision(job, decision)
+
+
+def _retrained(spark: SparkSession, data_dir: str) -> tuple[retraining.Decision, Warehouse]:
+    output, location = fresh_warehouse(spark, "retraining"), table_path(spark, data_dir, "frame_log")
+    return retraining.retrain(read_table(spark, data_dir, "frame_log"), output, location=location), output
 
 
 def retrain_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one retraining cycle with the baseline detector, and return the gate's decision and the published scores."""
-    output = fresh_warehouse(spark, "retraining")
-    decision = retraining.retrain(read_table(spark, data_dir, "frame_log"), output)
-    return _with_decision(output.read(retraining.MODEL_RUNS).drop("created_at", "batch"), decision)
+    return retraining.cycle_report(*_retrained(spark, data_dir))
+
+
+def published_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on the topic, then run the batch analysis on the archive with the best published weights."""
+    (_, published), output = _retrained(spark, data_dir), fresh_warehouse(spark, "archive-metrics")
+    if published.holds(retraining.MODEL_RUNS):
+        frames = metrics.archive_frames(read_table(spark, data_dir, "frame_archive"))
+        metrics.analyse_frames(frames, retraining.load_best_weights(published), *road_tables(spark, data_dir), output)
+    measures = ["class_id", "confidence", *CORNERS, "track_id", "overlap_area", "avg_speed"]
+    return output.read(metrics.DETECTIONS).selectExpr(*ARCHIVE_KEY, "object_idx", "timestamp AS captured_at", *measures)
 
 
 def _labels_and_matches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

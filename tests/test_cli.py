@@ -1,9 +1,12 @@
 """Every command runs and fills the table it is meant to."""
 
+import json
+
 import pytest
 
 from kerbsight import cli
 from kerbsight.plans.catalog import QUERIES
+from tests import building as make
 from tests.comparing import tuples_of
 
 STREAM = "--drain --checkpoint {folder}/checkpoint"
@@ -49,6 +52,23 @@ def test_the_results_of_one_job_are_the_input_of_the_next(spark, awkward_dir, tm
     assert tuples_of(QUERIES["stream_run_summary"](spark, str(tmp_path)), "total_rows") == [(archived,)] * 2
 
 
+def test_a_folder_of_road_files_serves_the_monitor_whose_rows_are_looked_up_and_retired(spark, tmp_path, capsys):
+    def run(command: str) -> str:
+        cli.main([*command.format(folder=tmp_path).split(), "--output", str(tmp_path / "output")])
+        return capsys.readouterr().out
+
+    (tmp_path / "roads").mkdir()
+    (tmp_path / "roads" / "small.json").write_text(make.geometry_file("", make.rectangle(0, 0, 159, 89))["json_text"])
+    cameras, records = [{"camera_id": "cam_01", "geometry_file": "small.json"}], [make.record(0, make.message(0, [make.car(0.5)]))]
+    make.write_tables(tmp_path, cameras=cameras, frame_log=records)
+    assert "ok" in run("load-folders --roads {folder}/roads")
+    run(f"monitor {STREAM} --data {{folder}} --roads {{folder}}/roads")
+    lookup = "lookup --camera cam_01 --start 2025-03-03T08:00 --end 2025-03-03T09:00"
+    assert json.loads(run(lookup))["density"] == 1
+    run("retire --before 2025-03-04")
+    assert run(lookup) == ""
+
+
 def test_a_query_can_be_saved(spark, awkward_dir, tmp_path):
     cli.main(["query", "road_union_area", "--data", awkward_dir, "--save", str(tmp_path / "areas")])
     assert spark.read.parquet(str(tmp_path / "areas")).count() == 7

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 
 from kerbsight.jobs import retraining
 from kerbsight.models import forecast, routes, vehicle_classes
+from kerbsight.operators import training_logs
 from kerbsight.operators.detections import usable_boxes
+from kerbsight.operators.images import found_boxes, with_detections
 from kerbsight.plans.catalog import QUERIES
+from kerbsight.sources.files import read_training_logs
 from tests import brute_force as plain
 from tests import building as make
 from tests.building import read_rows, table
 from tests.comparing import assert_same_rows, rows_of, stated_result, tuples_of
 
 record_key = itemgetter("camera_id", "image_id")
+corners_of = itemgetter("x1", "y1", "x2", "y2")
 
 
 def test_the_classifier_is_accurate_on_exactly_the_held_out_boxes(spark, sample_dir):
@@ -67,7 +71,7 @@ def test_the_forecast_for_an_unknown_camera_and_without_history(spark):
     assert tuples_of(forecast.forecast(*forecast.split_by_date(examples)), "predicted") == [(None,)]
 
 
-def test_routes_settle_over_all_tracks_from_a_poor_first_guess(spark):
+def test_routes_settle_over_all_tracks_however_they_are_partitioned(spark):
     chance = random.Random(3)
     lanes = [(100, 100, 100, 600), (500, 600, 500, 100), (900, 100, 900, 600), (100, 300, 1200, 300)]
     paths = {("cam_01", n): tuple(v + chance.randrange(-90, 90) for v in chance.choice(lanes)) for n in range(600)}
@@ -78,7 +82,7 @@ def test_routes_settle_over_all_tracks_from_a_poor_first_guess(spark):
         for end, (x, y) in enumerate([path[:2], path[2:]])
     ]
     boxes = usable_boxes(table(spark, "detector_boxes", rows))
-    first, second = (rows_of(routes.cluster_routes(split, guess_from=25)) for split in (boxes, boxes.repartition(3)))
+    first, second = (rows_of(routes.cluster_routes(split)) for split in (boxes, boxes.repartition(3)))
     minute = first[0]["batch_group"]
     plain.assert_stable_grouping(first, {(camera, minute, track): path for (camera, track), path in paths.items()})
     assert_same_rows(first, second)
@@ -93,22 +97,32 @@ def test_routes_without_clear_lanes_settle_completely(spark):
         for end, (x, y) in enumerate([path[:2], path[2:]])
     ]
     boxes = usable_boxes(table(spark, "detector_boxes", rows))
-    found = rows_of(routes.cluster_routes(boxes, tolerance=0, guess_from=10))
+    found = rows_of(routes.cluster_routes(boxes, tolerance=0))
     plain.assert_stable_grouping(found, {("cam_01", found[0]["batch_group"], n): path for n, path in paths.items()})
 
 
-def test_the_trained_detector_finds_the_labelled_vehicles(spark, sample_dir):
-    found = plain.grouped(rows_of(QUERIES["detect_objects"](spark, sample_dir)), record_key)
-    labels = plain.grouped(rows_of(stated_result("archive_objects", sample_dir)), record_key)
-    hits = []
-    for record in read_rows(sample_dir, "frame_archive"):
-        key, pixels = record_key(record), plain.decode(record["image"])
-        assert {row["error"] is None for row in found[key]} == {pixels is not None}
-        boxes = [(row["x1"], row["y1"], row["x2"], row["y2"]) for row in found[key] if row["object_idx"] is not None]
-        for label in labels[key] if pixels is not None else []:
-            corners = plain.centred(*map(label.get, "xywh"), pixels.shape[1], pixels.shape[0])
-            hits.append(any(plain.overlap(corners, box) >= 0.3 for box in boxes))
-    assert statistics.mean(hits) >= 0.5
+def mean_average_precision(boxes: list[dict], sizes: dict[tuple, tuple], data_dir: str) -> float:
+    """Over the four classes, at overlap 0.5, against the labels of the archive records whose image sizes are given."""
+    labels, precisions = rows_of(stated_result("archive_objects", data_dir)), []
+    for class_id in range(4):
+        wanted = [label for label in labels if label["class_id"] == class_id and record_key(label) in sizes]
+        found = sorted((box for box in boxes if box["class_id"] == class_id), key=lambda box: -box["confidence"])
+        by_record = plain.grouped(wanted, record_key)
+        for key, own in plain.grouped(found, record_key).items():
+            corners = [plain.centred(*map(label.get, "xywh"), *sizes[key]) for label in by_record[key]]
+            for box, hit in zip(own, plain.claims(corners, list(map(corners_of, own)), 0.5)):
+                box["hit"] = hit
+        precisions.append(plain.average_precision([box["hit"] for box in found], len(wanted)))
+    return statistics.mean(precisions)
+
+
+def test_stored_weights_find_the_vehicles_of_held_out_frames_by_class(spark, sample_dir):
+    rows = rows_of(QUERIES["detect_objects"](spark, sample_dir))
+    images = {record_key(record): plain.decode(record["image"]) for record in read_rows(sample_dir, "frame_archive")}
+    assert {(record_key(row), row["error"] is None) for row in rows} == {(k, v is not None) for k, v in images.items()}
+    held_out = [row for row in rows if row["held_out"] and row["error"] is None]
+    sizes = {key: images[key].shape[1::-1] for key in map(record_key, held_out)}
+    assert len(sizes) < len(images) / 4 and mean_average_precision(held_out, sizes, sample_dir) >= 0.5
 
 
 def labelled_records(spark, count: int):
@@ -149,5 +163,42 @@ def test_retraining_publishes_scores_and_resumes_from_the_last_weights(spark, ou
         (second, first, 8, 1, 1, 1, 1, False),
     ]
     folder = Path(runs.where(F.col("job_id") == second).first()["run_url"])
-    assert spark.read.parquet(str(folder / "weights")).agg(F.sum("pixels")).first()[0] == 1.5 * 5 * 32 * 18
+    pixels = spark.read.parquet(str(folder / "weights")).where("kind = 'colour'")
+    assert pixels.agg(F.sum("amount")).first()[0] == 1.5 * 5 * 32 * 18
     assert (folder / "dataset" / "dataset.yaml").exists()
+
+    jobs = tuples_of(output.read(retraining.TRAINING_JOBS), "job_id", "status", "output.run")
+    assert jobs[1] == (second, "completed", str(folder))
+    results = read_training_logs(spark, str(output.root / retraining.RESULTS))
+    assert tuples_of(training_logs.final_metrics(results), "run_id", "final_epoch", "map50") == [(first, 1, 1), (second, 1, 1)]
+    footage = table(spark, "frame_archive", [{"image_id": "a", "image": make.png(make.scene((make.RED, 3, 0, 11, 9)))}])
+    detected = found_boxes(with_detections(footage, retraining.load_best_weights(output)), [])
+    assert tuples_of(detected, "class_id", "x1", "y1", "x2", "y2") == [(2, 3, 0, 11, 9)]
+
+
+def test_missing_weights_do_not_load(output):
+    for load in (retraining.load_best_weights, retraining.load_weights):
+        with pytest.raises(FileNotFoundError):
+            load(output)
+
+
+def test_the_retraining_query_reports_a_published_run(spark, sample_dir):
+    [run] = rows_of(QUERIES["retrain_detector"](spark, sample_dir))
+    assert (run["should_train"], run["resumed_from"], run["is_best"], run["total_epochs"]) == (True, None, True, 1)
+    assert 0 < run["frames_exported"] < run["record_count"] and run["map50"] > 0.2
+
+
+def test_published_weights_find_and_track_the_vehicles_in_other_footage(spark, sample_dir):
+    rows = rows_of(QUERIES["published_weights_job"](spark, sample_dir))
+    records = read_rows(sample_dir, "frame_archive")
+    usable = {record_key(row) for row in records if row["captured_at"] and plain.decode(row["image"]) is not None}
+    assert set(map(record_key, rows)) <= usable
+    assert mean_average_precision(rows, dict.fromkeys(usable, (1280, 720)), sample_dir) >= 0.4
+
+    rows.sort(key=itemgetter("captured_at", "image_id", "object_idx"))
+    for minute in plain.grouped(rows, lambda row: (row["camera_id"], row["captured_at"].isoformat()[:16])).values():
+        frames = [
+            (time.second * 10**6 + time.microsecond, [(box["class_id"], corners_of(box)) for box in boxes])
+            for (time, _), boxes in plain.grouped(minute, itemgetter("captured_at", "image_id")).items()
+        ]
+        assert [row["track_id"] for row in minute] == sum(plain.track(frames), [])
