@@ -14,15 +14,16 @@ from kerbsight.llm.transducers import Arc, Transducer
 COMMON_INSULTS = frozenset(
     """
     asshole assholes bastard bastards bitch clown clowns coward cretin dimwit disgusting dumb dumbass filth fool fools
-    halfwit idiot idiotic idiots imbecile jerk loser losers moron moronic morons pathetic scum scumbag stupid trash vermin
-    worthless abschaum arschloch dummkopf idioten mistkerl trottel vollidiot abruti connard connasse crétin imbécile
-    ordure salaud cabrón escoria estúpida estúpido gilipollas idiota imbécil pendejo
+    halfwit idiot idiotic idiots imbecile jerk loser losers moron moronic morons pathetic scum scumbag stupid trash
+    vermin worthless abschaum arschloch dummkopf idioten mistkerl trottel vollidiot abruti connard connasse crétin
+    imbécile ordure salaud cabrón escoria estúpida estúpido gilipollas idiota imbécil pendejo
     """.split()
 )
 
 # The closed word classes of the grammar, in the same four languages.
 _WORD_CLASSES = {
-    "person": "you your you're u he he's she she's they they're him her them du dich dir bist tu te toi vous tú eres usted",
+    "person": "you your you're u he he's she she's they they're him her them "
+    "du dich dir bist tu te toi vous tú eres usted",
     "self": "yourself yourselves",
     "link": "a an the all am are is was were be being such so very really just total complete bunch of like to "
     "ein eine ist un une es est êtes espèce de una",

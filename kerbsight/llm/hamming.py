@@ -42,7 +42,8 @@ def covering_masks(radius: int) -> list[int]:
     """The 2^(radius + 1) - 1 masks of covering LSH (Pagh, 2016), each with over half of the bits.
 
     Every bit position is given a non-zero vector of radius + 1 bits, and the mask of a vector holds the positions
-    whose product with it is odd. Any ``radius`` positions are all orthogonal to some vector, whose mask leaves them out.
+    whose product with it is odd. Any ``radius`` positions are all orthogonal to some vector, whose mask leaves them
+    out.
     """
     vectors = range(1, 2 << radius)
     return [_mask([bit for bit in range(64) if (vectors[bit % len(vectors)] & v).bit_count() % 2]) for v in vectors]
@@ -115,8 +116,8 @@ def near_links(
 ) -> DataFrame:
     """Links (``node``, ``other``) that connect the same items as all pairs within ``radius`` bits would.
 
-    ``items`` is a stored table with a unique ``node`` and a ``fingerprint``. With ``similar``, it has a ``text`` too, and
-    a pair counts only if its texts pass that test.
+    ``items`` is a stored table with a unique ``node`` and a ``fingerprint``. With ``similar``, it has a ``text`` too,
+    and a pair counts only if its texts pass that test.
 
     A bucket of over ``cell_rows`` rows is first searched in separate chunks, which connects most of a large family of
     copies. A second pass makes up for exactly the comparisons that can still matter. Bucket sizes are estimated from a

@@ -20,9 +20,9 @@ _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav ob
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
     """
-    ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
+    ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
+    cookies copyright footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup
+    promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
     """.split()
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
@@ -105,7 +105,8 @@ class _ScoredPage:
                 self.paragraphs.append((block.owner, text))
                 sizes[block.owner] += len(text)
                 linked[block.owner] += sum(len(" ".join(text.split())) for number, text in pieces if in_link[number])
-                self._pass_up(page.elements[block.owner], 1 + text.count(",") + text.count("，") + min(len(text) / 100, 3))
+                commas = text.count(",") + text.count("，")
+                self._pass_up(page.elements[block.owner], 1 + commas + min(len(text) / 100, 3))
         self.sizes, self.linked = _summed_upwards(page, sizes), _summed_upwards(page, linked)
 
     def _pass_up(self, owner: Element, points: float) -> None:

@@ -24,7 +24,9 @@ _IMPLIED_ENDS = {
 }
 
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|!(?=--).*?(?:--!?>|\Z)|[!?/][^>]*+>?)""",
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""  # a tag with its attributes
+    r"|<!(?=--).*?(?:--!?>|\Z)"  # a comment
+    r"|<[!?/][^>]*+>?",  # a declaration
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")

@@ -85,7 +85,8 @@ def _groups(texts: DataFrame, lines: DataFrame, matching: LineMatching) -> DataF
         .groupBy("first.doc_id")
         .agg(F.expr("collect_list(struct(first.line, node, fingerprint)) AS wanted"))
     )
-    candidates = texts.join(lookup(wanted), "doc_id").mapInArrow(_wanted_lines, "node long, fingerprint long, text string")
+    holders = texts.join(lookup(wanted), "doc_id")
+    candidates = holders.mapInArrow(_wanted_lines, "node long, fingerprint long, text string")
     similar = partial(edit_similar, min_similarity=matching.min_similarity)
     return connected_components(near_links(pinned_table(candidates), masks, radius, similar))
 
@@ -107,7 +108,7 @@ def _repeats(texts: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """Each occurrence that goes (``doc_id``, ``line`` from 0) and the one that stays (``keep_doc_id``, ``keep_line``)."""
+    """Each line that goes (``doc_id``, ``line`` from 0) and the one that stays (``keep_doc_id``, ``keep_line``)."""
     return _repeats(texts_of(docs), matching)
 
 
@@ -140,4 +141,5 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     marked = texts.join(lookup(removed), "doc_id", "left").selectExpr(
         "doc_id", "text", "CAST(coalesce(lines, array()) AS array<int>) AS removed_lines"
     )
-    return marked.mapInArrow(_cut_lines, "doc_id long, text string, n_lines long, n_removed long, removed_lines array<int>")
+    schema = "doc_id long, text string, n_lines long, n_removed long, removed_lines array<int>"
+    return marked.mapInArrow(_cut_lines, schema)

@@ -27,6 +27,10 @@ _FEATURE_BITS = 10
 _DIMENSIONS = 6
 _AXIS_BITS = 10
 _CURVE = ["curve_key", "doc_id"]
+_DOCUMENTS = "doc_id long, curve_key long, doc_tokens long, ids binary"
+_PIECES = (
+    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, curve_key long, ids binary"
+)
 
 
 def _curve_keys(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -97,13 +101,12 @@ def pack_documents(
     For null and repeated ids and other columns, see :mod:`kerbsight.llm.corpus`.
     """
     tokenize = partial(_tokenized, tokenizer=shared_tokenizer(docs.sparkSession, tokenizer_file), end_id=end_id)
-    tokens = pinned_table(texts_of(docs).mapInArrow(tokenize, "doc_id long, curve_key long, doc_tokens long, ids binary"))
-    stretches = pinned_table(tokens.drop("ids").repartitionByRange(*_CURVE).withColumn("stretch", F.spark_partition_id()))
+    tokens = pinned_table(texts_of(docs).mapInArrow(tokenize, _DOCUMENTS))
+    ranged = tokens.drop("ids").repartitionByRange(*_CURVE)
+    stretches = pinned_table(ranged.withColumn("stretch", F.spark_partition_id()))
     placed = with_earlier(stretches, [], _CURVE, F.col("stretch"), before=(F.sum, F.col("doc_tokens")))
-    return tokens.join(placed.selectExpr("doc_id", "coalesce(before, 0) AS before"), "doc_id").mapInArrow(
-        partial(_pieces, sequence_tokens=sequence_tokens),
-        "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, curve_key long, ids binary",
-    )
+    located = tokens.join(placed.selectExpr("doc_id", "coalesce(before, 0) AS before"), "doc_id")
+    return located.mapInArrow(partial(_pieces, sequence_tokens=sequence_tokens), _PIECES)
 
 
 def sequences(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pad_id: int = END_ID) -> DataFrame:
@@ -115,7 +118,7 @@ def sequences(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pad_id:
     padding = f"unhex(repeat('{pad_id.to_bytes(4, 'little').hex()}', int({missing})))"
     return (
         pieces.groupBy("sequence_id")
-        .agg(F.expr("sum(length) AS n_tokens"), F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
+        .agg(F.sum("length").alias("n_tokens"), F.expr("sort_array(collect_list((offset, doc_id, ids))) AS parts"))
         .selectExpr(
             "sequence_id",
             "n_tokens",

@@ -38,7 +38,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 def piece_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids."""
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    checksum = "crc32(ids) AS ids_crc32"
+    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def _lower_case_digests(batches: Batches) -> Batches:

@@ -1,8 +1,8 @@
 """Removing every passage that occurs twice, with a sparse suffix array built by deep-shallow sorting.
 
-A *window* is a string of ``min_bytes`` bytes. Its *anchor* is the place where its short gram with the least hash starts.
-That depends on the window's bytes alone, so equal windows have their anchors at the same place, and only the suffixes at
-anchors need sorting. Consecutive windows with one anchor make a *segment*.
+A *window* is a string of ``min_bytes`` bytes. Its *anchor* is the place where its short gram with the least hash
+starts. That depends on the window's bytes alone, so equal windows have their anchors at the same place, and only the
+suffixes at anchors need sorting. Consecutive windows with one anchor make a *segment*.
 
 1. Anchors are counted by their gram. One whose gram occurs once is in no repeated window.
 2. The other segments are dealt into buckets by gram. In each, the suffixes from the anchors are sorted, and so are the
@@ -47,7 +47,7 @@ def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _anchors(batches: Batches, min_bytes: int, gram_bytes: int) -> Batches:
-    """Each segment's anchor ``gram``, and its ``shape``: its first window, its windows, and the ``lead`` to the anchor."""
+    """Each segment's ``gram``, and its ``shape``: its start, windows and ``lead`` to the anchor, as one number."""
     for batch in arrays.slices(batches, "text", 64 << 10):
         data, bounds = arrays.unpacked(batch["text"])
         seed_bytes = min(gram_bytes, 8)

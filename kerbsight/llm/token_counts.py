@@ -1,4 +1,4 @@
-"""Token counts without token ids: pieces are counted once per distinct pre-token and joined to each document's words."""
+"""Token counts without ids: pieces are counted once per distinct pre-token and joined to each document's words."""
 
 from functools import partial
 

@@ -117,7 +117,8 @@ def _learn_grammar(sample: DataFrame, max_stems: int) -> AbuseGrammar:
     for (stem,) in ranked.select("stem").take(50 * max_stems):
         if len(stems) < max_stems and not any(stem.startswith(other) or other.startswith(stem) for other in stems):
             stems.append(stem)
-    harmless = words.where(F.col("word").isin(*COMMON_INSULTS)).where(f"(toxic + 1) / (toxic + clean + 1) < {2 * share}")
+    common = words.where(F.col("word").isin(*COMMON_INSULTS))
+    harmless = common.where(f"(toxic + 1) / (toxic + clean + 1) < {2 * share}")
     return AbuseGrammar(COMMON_INSULTS - {row.word for row in harmless.where("clean > toxic").collect()}, stems)
 
 

@@ -91,7 +91,7 @@ def _convert(path: str, revisits: Iterable[dict] | None, folder: str) -> Iterato
     """Write an ARC file's WARC file. Its name follows from the source, so another attempt replaces it."""
     stem = path.rpartition("/")[2].removesuffix(".gz").removesuffix(".arc")
     target = f"{folder}/{stem}-{hashlib.sha256(path.encode()).hexdigest()[:16]}.warc.gz"
-    originals = {revisit["number"]: revisit["original"] for revisit in revisits or []}
+    originals = {revisit["number"]: revisit for revisit in revisits or []}
     counts, damage, warcinfo_id = Counter(), [], None
     with whole_file(*file_system(target)) as stream:
         for number, record_id, record in _sound_records(path, damage):
@@ -130,7 +130,7 @@ def convert_arc_to_warc(
         captures.join(pinned_table(originals.where("copies > 1")), "digest")
         .where("record_id != original.record_id")
         .groupBy("path")
-        .agg(F.collect_list(F.struct("number", F.col("original").dropFields("rank").alias("original"))).alias("revisits"))
+        .agg(F.expr("collect_list(struct(number, original.record_id, original.url, original.date)) AS revisits"))
     )
     # A row stands for a whole file, so the rows are dealt out by their number and not by their size.
     work = files.join(revisits, "path", "left").repartition(max(len(files.inputFiles()), 1))
@@ -145,7 +145,8 @@ def _warc_rows(path: str) -> Iterator[tuple]:
             head, payload = formats.split_http(block) if is_http else (b"", block)
             declared = fields.get("warc-block-digest", "")
             intact = declared == formats.labelled_digest(block) if declared.startswith("sha1:") else None
-            yield path, *map(fields.get, names), head.decode("latin-1"), payload, fields.get("warc-payload-digest"), intact
+            digest = fields.get("warc-payload-digest")
+            yield path, *map(fields.get, names), head.decode("latin-1"), payload, digest, intact
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ def _table(source: np.ndarray, starts: np.ndarray, numbers: np.ndarray, width: i
         shifts[_slots(source[starts + block], block_bytes, slot_bits)] = last_block - block
     keys = _bucket_keys(source, starts, width, block_bytes)
     order = np.argsort(keys)
-    return {"width": width, "block_bytes": block_bytes, "shifts": shifts, "keys": keys[order], "numbers": numbers[order]}
+    return dict(width=width, block_bytes=block_bytes, shifts=shifts, keys=keys[order], numbers=numbers[order])
 
 
 def build_index(source: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:

@@ -58,7 +58,8 @@ ODD_TEXTS = {
 
 def odd_documents(spark: SparkSession) -> DataFrame:
     """The :data:`ODD_TEXTS` with clashing columns, a repeated row, a repeated id and rows without an id."""
-    rows = [*ODD_TEXTS.items(), (3, ODD_TEXTS[3]), (11, "A lesser text"), (11, None), (None, prose(1, 90)), (None, None)]
+    rows = [*ODD_TEXTS.items(), (3, ODD_TEXTS[3]), (11, "A lesser text"), (11, None)]
+    rows += [(None, prose(1, 90)), (None, None)]
     ids, texts = zip(*rows)
     extras = {name: [None if number % 2 else name for number in range(len(rows))] for name in CLASHING}
     return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts} | extras)).coalesce(3)

@@ -23,7 +23,8 @@ def test_the_search_misses_and_invents_nothing(patterns, fillers, lead):
     text = b"z" * lead + b"".join(filler + pattern for filler, pattern in zip(fillers, patterns * 6))
     bounds = offsets([len(pattern) for pattern in patterns])
     index = wu_manber.build_index(np.frombuffer(b"".join(patterns), np.uint8), bounds[:-1], bounds[1:])
-    expected = [(at, n) for at in range(lead, len(text)) for n, each in enumerate(patterns) if text.startswith(each, at)]
+    places = range(lead, len(text))
+    expected = [(at, n) for at in places for n, pattern in enumerate(patterns) if text.startswith(pattern, at)]
     assert sorted(wu_manber.occurrences(index, np.frombuffer(text, np.uint8))) == expected
 
 

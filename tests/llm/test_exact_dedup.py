@@ -9,7 +9,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, lowered, odd_documents, stat
 
 
 def plain_groups(texts: dict, normal=lowered) -> list[tuple]:
-    copies = {number: [other for other in texts if normal(texts[other]) == normal(text)] for number, text in texts.items()}
+    copies = {n: [other for other in texts if normal(texts[other]) == normal(text)] for n, text in texts.items()}
     return sorted((number, max(ids), len(ids), number == max(ids)) for number, ids in copies.items())
 
 

@@ -15,8 +15,10 @@ from tests.llm.corpora import prose
 
 A, B, C = (prose(seed, 40).replace(" ", ", ", 3) for seed in range(3))
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 30)}, more, more</a>' for n in range(8))
+SOUP = "< > </ <p> </p> <div </div> <a <li> <!-- --> <script> <h1> </h2> <br> = ' & x /".split()
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><p>{A}<p>{B}<aside>{C}</aside></article>"
+    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav>"
+    f"<main><article><p>{A}<p>{B}<aside>{C}</aside></article>"
     f"<section id=comments><article><p>{C}<p>{C}<p>{C}</article></section></main><footer>{C}</footer>",
     "unnamed": f"<div><ul>{LINKS}</ul></div><div><p>{A}</p><p>{B}</p></div><div>Buy now, pay later.</div>",
     "named": f'<div class="page has-sidebar"><div id="cookie-notice">{C}</div><div class="post"><div>{A}</div>'
@@ -24,7 +26,7 @@ LAYOUTS = {
     "siblings": f"<div class=x><p>{A}</p></div><div>Advert</div><div class=x><p>{B}</p></div><ul>{LINKS}</ul>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{A}<br> <br>{B}<tr><td>All rights reserved</table>",
     "wrapped in a form": f"<form><main><p>{A}<p hidden>{C}<p>{B}<span style='display: none'>{C}</span></main></form>",
-    "sections": f"<article><section><p>{A}</section><ul>{LINKS}</ul><section><div><p>{B}</div></section></article><p>{C}",
+    "sections": f"<article><section><p>{A}</section><ul>{LINKS}</ul><section><div><p>{B}</section></article><p>{C}",
 }
 
 
@@ -53,7 +55,7 @@ def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + "<p>word" * 20_000) == "\n\n".join(["word"] * 20_000)
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <div </div> <a <li> <!-- --> <script> <h1> </h2> <br> = ' & x /".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_tidy_text(parts):
     assert all(block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n\n"))
 

@@ -63,10 +63,12 @@ def test_groups_equal_comparing_all_pairs(spark):
 
 def test_a_crowded_fingerprint_is_verified_completely(spark):
     texts = [f"{stem}{number:02}" for stem in ("a" * 8, "b" * 8) for number in range(30)] + ["aaaaaaxx07", "unlike any"]
-    items = spark.createDataFrame([(n, 5, text) for n, text in enumerate(texts)], "node long, fingerprint long, text string")
+    rows = [(number, 5, text) for number, text in enumerate(texts)]
+    items = spark.createDataFrame(rows, "node long, fingerprint long, text string").coalesce(1)
     similar, nodes = partial(edit_similar, min_similarity=0.8), list(range(len(texts)))
-    links = set(tuples_of(hamming.near_links(items.coalesce(1), hamming.pigeonhole_masks(1, 2), 1, similar, cell_rows=5)))
-    assert components(nodes, lambda a, b: (a, b) in links) == components(nodes, lambda a, b: similar(texts[a], texts[b]))
+    links = set(tuples_of(hamming.near_links(items, hamming.pigeonhole_masks(1, 2), 1, similar, cell_rows=5)))
+    expected = components(nodes, lambda a, b: similar(texts[a], texts[b]))
+    assert components(nodes, lambda a, b: (a, b) in links) == expected
 
 
 def test_odd_rows(spark):
@@ -80,5 +82,6 @@ def test_the_query_leaves_no_line_twice_and_nearly_every_line_once(spark, sample
     def worded(rows: list[dict]) -> list[str]:
         return [form for row in rows for line in row["text"].split("\n") if (form := normal_form(line))]
 
-    before, after = worded(read_rows(sample_dir, "documents")), worded(rows_of(queries.distinct_lines(spark, sample_dir)))
+    before = worded(read_rows(sample_dir, "documents"))
+    after = worded(rows_of(queries.distinct_lines(spark, sample_dir)))
     assert 0.98 * len(set(before)) < len(set(after)) == len(after) < len(set(before))

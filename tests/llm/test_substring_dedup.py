@@ -1,8 +1,8 @@
 """Repeated passages equal those found by counting every window."""
 
-import hashlib
 import random
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -15,6 +15,8 @@ from tests.building import read_rows
 from tests.comparing import rows_of, tuples_of
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, prose
 
+PARTS = [b"a", b"\x00", b"\xff", b"ab" * 20, b"a" * 33]
+
 
 def covered_bytes(texts: dict, width: int) -> dict[int, np.ndarray]:
     encoded = {number: (text or "").encode() for number, text in texts.items()}
@@ -39,7 +41,7 @@ def remaining(text: str | None, covered: np.ndarray) -> bytes:
     return np.frombuffer((text or "").encode(), np.uint8)[~covered].tobytes()
 
 
-@given(st.lists(st.sampled_from([b"a", b"\x00", b"\xff", b"ab" * 20, b"a" * 33]), max_size=9), st.sampled_from([0, 8, 32]))
+@given(st.lists(st.sampled_from(PARTS), max_size=9), st.sampled_from([0, 8, 32]))
 def test_deep_shallow_sorting_gives_the_suffix_array(parts, shallow_depth):
     text = b"".join(parts)
     suffixes = [text[start:] for start in range(len(text) + 1)] * 2
@@ -55,14 +57,14 @@ def test_ranks_and_common_prefixes_of_banana():
 def test_the_query_equals_counting_all_windows(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}
     expected = [
-        (number, len(covered), covered.sum(), len(runs(covered)), hashlib.sha256(remaining(texts[number], covered)).hexdigest())
+        (number, len(covered), covered.sum(), len(runs(covered)), sha256(remaining(texts[number], covered)).hexdigest())
         for number, covered in sorted(covered_bytes(texts, 200).items())
     ]
     assert tuples_of(queries.repeated_passages(spark, sample_dir)) == expected
 
 
 def test_odd_rows(spark):
-    expected = {number: remaining(ODD_TEXTS[number], covered) for number, covered in covered_bytes(ODD_TEXTS, 200).items()}
+    expected = {n: remaining(ODD_TEXTS[n], covered) for n, covered in covered_bytes(ODD_TEXTS, 200).items()}
     found = rows_of(substring_dedup.drop_repeated_spans(odd_documents(spark)))
     assert len(found) == len(expected) and {row["doc_id"]: row["kept"] for row in found} == expected
 

@@ -82,10 +82,12 @@ def test_the_packing_query_holds_every_id_once_in_full_sequences(spark, sample_d
 
     for piece in pieces:
         ids = np.array([*sample_ids[piece["doc_id"]], 0], "<u4")
-        assert (piece["ids_crc32"], piece["doc_tokens"]) == (zlib.crc32(ids[piece["start"] :][: piece["length"]]), len(ids))
+        assert piece["ids_crc32"] == zlib.crc32(ids[piece["start"] :][: piece["length"]])
+        assert piece["doc_tokens"] == len(ids)
     totals = {number: gapless_total(own, "start") for number, own in grouped(pieces, itemgetter("doc_id")).items()}
     assert totals == {number: len(ids) + 1 for number, ids in sample_ids.items()}
-    *full, last = (gapless_total(own, "offset") for _, own in sorted(grouped(pieces, itemgetter("sequence_id")).items()))
+    sequences = grouped(pieces, itemgetter("sequence_id"))
+    *full, last = (gapless_total(sequences[number], "offset") for number in range(len(sequences)))
     assert set(full) == {1024} and last <= 1024
 
 

@@ -1,4 +1,4 @@
-"""The grammar on hand-written clauses, and the learnt model on held-out labels. The abuse is made up for these tests."""
+"""The grammar on hand-written clauses, and the model on held-out labels. The abuse is made up for these tests."""
 
 import zlib
 

@@ -51,7 +51,7 @@ def test_files_in_a_row_switch_versions_and_types_follow_the_protocol():
 
 @pytest.mark.parametrize(
     ("old", "new"),
-    [(b"html 5", b"html 4"), (b"html 5", b"html 99999999999"), (b"1996", b"0000"), (b"1 0 ", b"3 0 "), (b"filedesc", b"x")],
+    [(b"l 5\n", b"l 4\n"), (b"l 5\n", b"l 99999999999\n"), (b"1996", b"0000"), (b"1 0 ", b"3 0 "), (b"filedesc", b"x")],
     ids=["too short", "too long", "no date", "unknown version", "no version"],
 )
 def test_damage_is_noticed(old, new):
@@ -64,7 +64,8 @@ def test_conversion_stores_large_payloads_once_and_can_be_repeated(spark, tmp_pa
     (arcs / "more").mkdir(parents=True)
     small = ("http://small.invalid/", HEAD + LARGE[:999])
     (arcs / "a.arc").write_bytes(b"".join(arc_file(1, ("http://late.invalid/", HEAD + LARGE), small, small)))
-    members = arc_file(2, ("http://early.invalid/", HEAD + LARGE, "19950101000000"), ("http://cut.invalid/", HEAD + LARGE))
+    earliest = ("http://early.invalid/", HEAD + LARGE, "19950101000000")
+    members = arc_file(2, earliest, ("http://cut.invalid/", HEAD + LARGE))
     (arcs / "more" / "a.arc.gz").write_bytes(b"".join(map(gzip.compress, members))[:-60])
 
     states = []
