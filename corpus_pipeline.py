@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: toxicity, exact and near duplicates, benchmark overlap, packing.
 
-Every stage takes the documents that the one before it kept, and a data folder for labels and benchmark. The four filters
-return their input's columns, whatever those are. Null texts count as empty, rows without a ``doc_id`` are left out, rows
-that repeat one are a single document, and an empty table stays empty.
+Every stage takes the documents that the one before it kept, and a data folder for labels and benchmark. The four
+filters return their input's columns, whatever those are. Null texts count as empty, rows without a ``doc_id`` are left
+out, rows that repeat one are a single document, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
