@@ -214,7 +214,8 @@ def _lookup(run: _Run) -> None:
     """Show the live monitor's rows for one camera and period."""
     wanted = [(run.args.camera, run.args.start, run.args.end)]
     lookups = run.spark.createDataFrame(wanted, "camera_id string, first_time timestamp, last_time timestamp")
-    for row in serving.look_up(run.output, lookups).drop("first_time", "last_time").orderBy("event_time").toJSON().toLocalIterator():
+    found = serving.look_up(run.output, lookups).drop("first_time", "last_time")
+    for row in found.orderBy("event_time").toJSON().toLocalIterator():
         print(row)
 
 

@@ -26,7 +26,9 @@ def _account(kind: str, loaded: DataFrame, name: str, text: str, counted: DataFr
     )
 
 
-def load_input_folders(output: Warehouse, road_folder: str | None = None, result_folder: str | None = None) -> DataFrame:
+def load_input_folders(
+    output: Warehouse, road_folder: str | None = None, result_folder: str | None = None
+) -> DataFrame:
     """Store either folder or both as :data:`ROAD_GEOMETRY` and :data:`TRAINING_LOGS`, for other jobs to read.
 
     Returns :data:`INPUT_FILES`: each loaded file with its number of shapes or data lines, and whether it is ``ok``,

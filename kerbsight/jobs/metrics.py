@@ -150,7 +150,9 @@ def _reaching(rows: DataFrame, touched: DataFrame, time: str, *shifts: int) -> D
     return rows.join(touched, "camera_id").where(F.arrays_overlap("dates", F.array(*dates))).select(*rows.columns)
 
 
-def _store_reports(detections: DataFrame, touched: DataFrame, output: Warehouse, dashboards: DocumentStore | None) -> None:
+def _store_reports(
+    detections: DataFrame, touched: DataFrame, output: Warehouse, dashboards: DocumentStore | None
+) -> None:
     """Replace the reports on the ``dates`` of each touched ``camera_id``, and the windows that reach into them."""
     nearby = _reaching(detections, touched, "timestamp", -times.WINDOW_SECONDS, times.WINDOW_SECONDS)
     own, days = _reaching(detections, touched, "timestamp", 0), _days(touched)
@@ -221,7 +223,8 @@ def _revised_minutes(frames: DataFrame, reported: DataFrame | None, roads: Roads
         boxes = track_boxes(boxes.union(earlier.select(*boxes.columns)), _ORIGIN, F.expr("source = 'detector'"))
     else:
         first, last = frames.selectExpr("unix_micros(min(event_time))", "unix_micros(max(event_time))").first()
-        usable = usable_boxes(reported.where(F.col("frame_time").between(*map(F.timestamp_micros, map(F.lit, (first, last))))))
+        period = f"frame_time BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+        usable = usable_boxes(reported.where(period))
         crowded = has_crowded_minute(frames, usable)
         boxes = boxes_or_labels(frames, usable, _ORIGIN, crowded).withColumn("confidence", F.lit(None).cast("double"))
         boxes = boxes.union(earlier.select(*boxes.columns))
@@ -280,6 +283,6 @@ def run_batch_metrics(
     output: Warehouse,
     dashboards: DocumentStore | None = None,
 ) -> DataFrame:
-    """Run :func:`analyse_frames` over topic records and return the stored daily summary; no rows if it wrote nothing."""
+    """Run :func:`analyse_frames` over topic records. Returns the stored daily summary, unless nothing was written."""
     wrote = analyse_frames(topic_frames(records), detector, cameras, geometry, output, dashboards)
     return output.read(DAILY_SUMMARY) if wrote else output.read(DAILY_SUMMARY).limit(0)

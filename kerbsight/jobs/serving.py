@@ -44,7 +44,8 @@ def look_up(live: Warehouse, lookups: DataFrame) -> DataFrame:
     folders of the days in some range are opened, and a row meets only the lookups that reach into its hour.
     """
     ranges = lookups.where("camera_id IS NOT NULL AND first_time <= last_time")
-    hours = ranges.withColumn("_hour", F.explode(F.sequence(*[times.period(end, times.HOUR) for end in ("first_time", "last_time")])))
+    first, last = (times.period(end, times.HOUR) for end in ("first_time", "last_time"))
+    hours = ranges.withColumn("_hour", F.explode(F.sequence(first, last)))
     days = hours.select(times.utc_date(F.timestamp_seconds(F.col("_hour") * times.HOUR)).alias("date"))
     stored = live.read_near(REALTIME_MONITOR, days).withColumn("_hour", times.period("event_time", times.HOUR))
     matched = hours.join(stored.drop("date", "batch"), ["camera_id", "_hour"])
@@ -70,7 +71,9 @@ def _uncounted(rows: DataFrame, summaries: DataFrame) -> DataFrame:
     """The totals, per hour, camera and stream, of the monitor rows that no summary holds yet."""
     described = rows.selectExpr(
         "*", "coalesce(event_time, appended_at) AS time", "split_part(batch, '_', 2) AS stream"
-    ).withColumns({"hour_start": times.period_start("time", times.HOUR), "batch": F.expr("bigint(split_part(batch, '_', 1))")})
+    ).withColumns(
+        {"hour_start": times.period_start("time", times.HOUR), "batch": F.expr("bigint(split_part(batch, '_', 1))")}
+    )
     place = F.struct(*_HOUR_KEY).alias("place")
     counted = "exists(folded, mark -> mark.stream = stream AND batch <= mark.last_batch AND time < mark.cut_off)"
     return (

@@ -142,7 +142,7 @@ def road_unions(cameras: DataFrame, files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Roads:
-    """Each camera's ``road_area`` and ``road``: a key to the broadcast ``outlines`` or, without those, its own borders."""
+    """Each camera's ``road_area`` and ``road``: a key to the broadcast ``outlines`` or, without those, its borders."""
 
     cameras: DataFrame
     outlines: Broadcast | None

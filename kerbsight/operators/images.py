@@ -41,7 +41,7 @@ def _with_image_result(frames: DataFrame, function: Callable, result_type: DataT
     return frames.withColumn("_result", result).selectExpr(kept, "_result.*", f"{status} AS image_status")
 
 
-def _with_image_facts(frames: DataFrame, facts: Callable[[bytes | None, bool], tuple | None], fields: list) -> DataFrame:
+def _with_image_facts(frames: DataFrame, facts: Callable[..., tuple | None], fields: list) -> DataFrame:
     jpeg = accepts_jpeg(frames)
 
     def describe(images: pa.Array) -> pa.Array:

@@ -61,7 +61,8 @@ def exact_percentiles(sends: DataFrame) -> DataFrame:
     """
     order = ["send_seconds"]
     counts = pinned(_timed(sends).groupBy(*order).agg(F.count("*").alias("sends")))
-    positions = with_earlier(with_balanced_chunk(counts, order), [], order, F.col("chunk"), faster=(F.sum, F.col("sends")))
+    chunked = with_balanced_chunk(counts, order)
+    positions = with_earlier(chunked, [], order, F.col("chunk"), faster=(F.sum, F.col("sends")))
     positions = positions.withColumn("n", counts.agg(F.sum("sends")).scalar())
     values = [
         F.expr(f"coalesce(min(send_seconds) FILTER (WHERE reached > n * {p} div 100), 0) AS p{p}_seconds")

@@ -98,7 +98,7 @@ def track_boxes(boxes: DataFrame, keys: Sequence[str], followed: Column) -> Data
     )
     return (
         with_track_ids(frames, keys)
-        .selectExpr("camera_id", "event_time AS timestamp", *keys, "inline(arrays_zip(_all, coalesce(track_ids, array())))")
+        .selectExpr("camera_id", "event_time", *keys, "inline(arrays_zip(_all, track_ids))")
         .toDF("camera_id", "timestamp", *keys, "box", "track_id")
         .selectExpr("camera_id", "timestamp", *keys, "box.*", f"coalesce(track_id, {UNTRACKED}) AS track_id")
     )

@@ -52,8 +52,9 @@ def _staged_segments(
 ) -> Iterator[list[list[_Segment]]]:
     """Write messages as one file per segment for the length of a block, and give the turns in which to release them.
 
-    The segments, of which there is a bounded number, are planned from the rows' ``positions`` alone. The rows themselves
-    are read and shuffled once, and become messages only then. A turn holds at most one segment of each partition.
+    The segments, of which there is a bounded number, are planned from the rows' ``positions`` alone. The rows
+    themselves are read and shuffled once, and become messages only then. A turn holds at most one segment of each
+    partition.
     """
     spark, place = rows.sparkSession, ["topic_partition", "chunk"]
     with_chunk = balanced_chunks(positions, SENDING_ORDER, _MESSAGES_PER_SEGMENT, spark.sparkContext.defaultParallelism)

@@ -55,7 +55,8 @@ def matching(rows: DataFrame, others: DataFrame, how: str = "semi") -> DataFrame
 
 def _folders(rows: DataFrame, columns: Sequence[str], named: Sequence[str]) -> list[str]:
     """The distinct folders in which rows fall, with a wildcard at the levels that are not ``named``."""
-    levels = [f"'{name}=' || coalesce(string({name if name in named else repr('*')}), '{_NULL_FOLDER}')" for name in columns]
+    values = {name: f"coalesce(string({name}), '{_NULL_FOLDER}')" if name in named else "'*'" for name in columns}
+    levels = [f"'{name}=' || {value}" for name, value in values.items()]
     return rows.selectExpr(f"collect_set(concat_ws('/', {', '.join(levels)}))").first()[0]
 
 

@@ -38,7 +38,7 @@ UNIQUE_FRAMES = Table(
 _PARTITION_BITS = 12
 _FRAME_ID = f"""CASE WHEN topic_partition >> {_PARTITION_BITS} = 0 AND log_offset >> {63 - _PARTITION_BITS} = 0
     THEN shiftleft(log_offset, {_PARTITION_BITS}) | topic_partition
-    ELSE raise_error(format_string('Partition %d, offset %d does not fit a frame_id.', topic_partition, log_offset)) END"""
+    ELSE raise_error(format_string('Record %d/%d does not fit a frame_id.', topic_partition, log_offset)) END"""
 
 # Frames without a time are dealt by their identity into this many stand-in hours, so a batch reads only a few of them.
 _UNTIMED_HOURS = 64

@@ -59,7 +59,8 @@ def test_a_folder_of_road_files_serves_the_monitor_whose_rows_are_looked_up_and_
 
     (tmp_path / "roads").mkdir()
     (tmp_path / "roads" / "small.json").write_text(make.geometry_file("", make.rectangle(0, 0, 159, 89))["json_text"])
-    cameras, records = [{"camera_id": "cam_01", "geometry_file": "small.json"}], [make.record(0, make.message(0, [make.car(0.5)]))]
+    cameras = [{"camera_id": "cam_01", "geometry_file": "small.json"}]
+    records = [make.record(0, make.message(0, [make.car(0.5)]))]
     make.write_tables(tmp_path, cameras=cameras, frame_log=records)
     assert "ok" in run("load-folders --roads {folder}/roads")
     run(f"monitor {STREAM} --data {{folder}} --roads {{folder}}/roads")

@@ -121,7 +121,8 @@ def test_safe_names_stay_distinct(apply):
 
 def test_a_text_cannot_close_the_json_envelope_by_itself(apply):
     forged = ['{"a":"x"}],"x":[1', '{"a":"x"}],"closed":true} junk', '{"a":"x"},{}]} junk', '1],"items":[{"a":"x"}']
-    assert apply(lambda value: text.json_object(value, "a string"), "string", ['{"a":"x"}', *forged]) == [{"a": "x"}] + [None] * 4
+    parsed = apply(lambda value: text.json_object(value, "a string"), "string", ['{"a":"x"}', *forged])
+    assert parsed == [{"a": "x"}] + [None] * 4
 
 
 def test_a_json_string_may_have_any_length(spark):

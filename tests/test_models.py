@@ -170,7 +170,8 @@ def test_retraining_publishes_scores_and_resumes_from_the_last_weights(spark, ou
     jobs = tuples_of(output.read(retraining.TRAINING_JOBS), "job_id", "status", "output.run")
     assert jobs[1] == (second, "completed", str(folder))
     results = read_training_logs(spark, str(output.root / retraining.RESULTS))
-    assert tuples_of(training_logs.final_metrics(results), "run_id", "final_epoch", "map50") == [(first, 1, 1), (second, 1, 1)]
+    finals = tuples_of(training_logs.final_metrics(results), "run_id", "final_epoch", "map50")
+    assert finals == [(first, 1, 1), (second, 1, 1)]
     footage = table(spark, "frame_archive", [{"image_id": "a", "image": make.png(make.scene((make.RED, 3, 0, 11, 9)))}])
     detected = found_boxes(with_detections(footage, retraining.load_best_weights(output)), [])
     assert tuples_of(detected, "class_id", "x1", "y1", "x2", "y2") == [(2, 3, 0, 11, 9)]

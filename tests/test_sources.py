@@ -143,7 +143,7 @@ def test_a_folder_topic_keeps_order_and_counts_offsets_on(spark, records, output
 
 def test_frames_published_by_many_tasks_stream_in_order_file_by_file(spark, whole_frames, output, tmp_path):
     rows = [
-        {"camera_id": "cam_01", "image_id": f"{n:03}", "captured_at": make.at(n), "boxes": [[1, n % 2 / 32, 0, 0.1, 0.1]]}
+        {"camera_id": "cam_01", "image_id": f"{n:03}", "captured_at": make.at(n), "boxes": [[1, n % 2 / 32, 0, 1, 1]]}
         for n in range(400)
     ]
     topic = FolderTopic(str(tmp_path / "topic"), files_per_batch=1)

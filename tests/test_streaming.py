@@ -143,7 +143,8 @@ def test_the_monitor_forgets_a_frame_thirty_seconds_after_storing_it(spark, feed
 def test_a_replayed_batch_keeps_its_first_clock(feed, whole_frames, output, schedule):
     records = feed("frame_log", *[[make.record(n, make.message(n, [make.car(0.5 + n / 32)]))] for n in range(2)])
     for clock in (iter([0, 10]).__next__, lambda: 999):
-        monitor.start_monitor(records, whole_frames, output, schedule, state_ttl_seconds=30, clock=clock).awaitTermination()
+        query = monitor.start_monitor(records, whole_frames, output, schedule, state_ttl_seconds=30, clock=clock)
+        query.awaitTermination()
         for commit in ("1", ".1.crc"):
             Path(schedule.checkpoint, "commits", commit).unlink()
     assert tuples_of(output.read(monitor.REALTIME_MONITOR), "speed_car") == [(0,), (pytest.approx(7.2),)]
@@ -151,7 +152,8 @@ def test_a_replayed_batch_keeps_its_first_clock(feed, whole_frames, output, sche
 
 def test_a_session_is_stored_whole_and_other_hours_stay_untouched(feed, output, schedule):
     def deliver(*seconds: int) -> list[Path]:
-        activity.start_sessions(feed("frames", [make.frame(s, s, []) for s in seconds]), output, schedule).awaitTermination()
+        frames = feed("frames", [make.frame(second, second, []) for second in seconds])
+        activity.start_sessions(frames, output, schedule).awaitTermination()
         return sorted(Path(str(output.root), activity.CAMERA_SESSIONS.name).glob("*/*.parquet"))
 
     midnight = 16 * 3600
@@ -171,7 +173,8 @@ def test_window_stats_leave_other_hours_of_the_day_untouched(feed, output, sched
 
 def test_landing_refuses_a_partition_that_would_repeat_frame_ids(feed, output, schedule):
     with pytest.raises(StreamingQueryException, match="does not fit a frame_id"):
-        landing.start_landing(feed("frame_log", [make.record(0, {}, partition=4096)]), output, schedule).awaitTermination()
+        records = feed("frame_log", [make.record(0, {}, partition=4096)])
+        landing.start_landing(records, output, schedule).awaitTermination()
 
 
 def test_recorded_runs_feed_the_health_reports(feed, output, schedule):

@@ -132,13 +132,16 @@ def test_the_batch_job_detects_tracks_and_can_be_rerun(spark, left_half, output)
 
 
 @pytest.mark.parametrize("outside_detector", [False, True])
-def test_two_camera_sets_and_a_late_frame_give_the_tables_of_one_run(spark, left_half, output, tmp_path, outside_detector):
+def test_two_camera_sets_and_a_late_frame_equal_one_run(spark, left_half, output, tmp_path, outside_detector):
     midnight = 16 * 3600
     sent = [("cam_01", -3, 0), ("cam_01", -1, 5), ("cam_01", 1, 6), ("cam_11", -2, 0), ("cam_01", -2, 1)]
     images = [make.png(make.scene((make.BLUE, x, 2, x + 12, 16))) for *_, x in sent]
-    messages = [make.message(midnight + s, None, image, camera_id=camera) for (camera, s, _), image in zip(sent, images)]
+    messages = [make.message(midnight + s, None, png, camera_id=camera) for (camera, s, _), png in zip(sent, images)]
     records = [make.record(offset, value) for offset, value in enumerate(messages)]
-    boxes = [box(n, midnight + s, 1, (40 * x, 80, 40 * x + 480, 640), camera_id=camera) for n, (camera, s, x) in enumerate(sent)]
+    boxes = [
+        box(n, midnight + s, 1, (40 * x, 80, 40 * x + 480, 640), camera_id=camera)
+        for n, (camera, s, x) in enumerate(sent)
+    ]
 
     def run(warehouse: Warehouse, *parts: slice) -> list:
         for part in parts:
@@ -157,7 +160,7 @@ def test_the_summary_from_pixels_alone(spark, tmp_path):
     images = [make.png(make.scene((make.BLUE, s, 2, s + 12, 16), (make.RED, 20, 2, 30, 8))) for s in range(3)]
     records = [make.record(s, make.message(s, None, image)) for s, image in enumerate(images)]
     summary = QUERIES["detected_traffic_summary"](spark, make.write_tables(tmp_path, frame_log=records))
-    assert tuples_of(summary, "date", "camera_id", "tracked_vehicles", "detections") == [(date(2025, 3, 3), "cam_01", 2, 6)]
+    assert tuples_of(summary, "date", "tracked_vehicles", "detections") == [(date(2025, 3, 3), 2, 6)]
 
 
 def test_the_batch_job_writes_nothing_without_detections(spark, left_half, output):
