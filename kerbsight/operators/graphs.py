@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import pinned, pinned_table
+from kerbsight.execution import pinned, pinned_table, written
+from kerbsight.session import fresh_folder
+from kerbsight.storage import Location
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
     """For acyclic links that give a ``node`` one ``parent``: each such node's ``root`` and its ``depth`` below it."""
-    links = pinned(links)
+    spark, links, last_pass = links.sparkSession, pinned(links), None
     reach = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS settled")
     while not reach.where("NOT settled").isEmpty():
         above = reach.selectExpr("node AS root", "struct(root, depth, settled) AS above")
@@ -22,7 +24,11 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
                 "coalesce(above.settled, true) AS settled",
             )
         )
-        reach = pinned_table(reach.where("settled").unionByName(advanced))
+        this_pass = Location(spark, fresh_folder(spark, "chains"))
+        reach = pinned_table(reach.where("settled").unionByName(advanced), str(this_pass))
+        if last_pass:
+            last_pass.discard()
+        last_pass = this_pass
     return reach.drop("settled")
 
 
@@ -42,6 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if edges.isEmpty():
         return edges.limit(0).withColumnRenamed("other", "component")
     roots = follow_to_roots(edges.groupBy("node").agg(F.min("other").alias("parent")))
-    merged = connected_components(pinned_table(_renamed(_renamed(edges, "node", roots), "other", roots).distinct()))
+    with written(_renamed(_renamed(edges, "node", roots), "other", roots).distinct()) as remaining:
+        merged = connected_components(remaining)
     members = _renamed(roots.selectExpr("node", "root AS component"), "component", merged.toDF("node", "root"))
     return pinned_table(members.unionByName(merged))
