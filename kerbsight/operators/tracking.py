@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,40 +19,84 @@ from kerbsight.settings import UNTRACKED
 MAX_AGE_SECONDS = 2
 MIN_OVERLAP = 0.3
 
+_PAIRS_AT_ONCE = 1 << 14
+
+
+def _alike(
+    boxes: np.ndarray, old: np.ndarray, first: np.ndarray, end: np.ndarray, min_overlap: float
+) -> Iterator[tuple[float, int, int]]:
+    """Compare old boxes, as (class, x1, y1, x2, y2) columns, each with the boxes from its ``first`` to its ``end``.
+
+    Gives the overlap, the old and the new box of every pair that shares a class and overlaps enough.
+    """
+    sizes = np.maximum(end[old] - first[old], 0)
+    for part in np.array_split(np.arange(len(old)), sizes.sum() // _PAIRS_AT_ONCE + 1):
+        a = old[part].repeat(sizes[part])
+        b = np.arange(len(a)) + (first[old[part]] + sizes[part] - sizes[part].cumsum()).repeat(sizes[part])
+        near = np.flatnonzero((boxes[1][a] < boxes[3][b]) & (boxes[1][b] < boxes[3][a]))
+        a, b = a[near], b[near]
+        (kind, left, top, right, bottom), (new_kind, x1, y1, x2, y2) = boxes.take(a, axis=1), boxes.take(b, axis=1)
+        width, height = np.minimum(x2, right) - np.maximum(x1, left), np.minimum(y2, bottom) - np.maximum(y1, top)
+        with np.errstate(all="ignore"):
+            overlap = width * height / ((x2 - x1) * (y2 - y1) + (right - left) * (bottom - top) - width * height)
+        alike = np.flatnonzero((kind == new_kind) & (width > 0) & (height > 0) & (overlap >= min_overlap))
+        yield from zip(overlap[alike].tolist(), a[alike].tolist(), b[alike].tolist())
+
 
 class _Tracker:
-    """The open tracks of one camera-minute, continued frame by frame through greedy overlap matching."""
+    """Greedy overlap matching over batches of frames that are sorted by camera-minute and time.
+
+    NumPy compares every box with the next frame. Only a box that is not continued there is compared with the further
+    frames that are still in time to continue it. The loop over frames just settles competing pairs.
+    """
 
     def __init__(self, max_age_micros: int, min_overlap: float):
         self._max_age = max_age_micros
         self._min_overlap = min_overlap
-        self._latest: dict[int, tuple] = {}
-        self._started = 0
-
-    def _candidates(self, boxes: list[tuple]) -> Iterator[tuple[float, int, int]]:
-        for position, (kind, x1, y1, x2, y2) in enumerate(boxes):
-            for track, (_, old_kind, left, top, right, bottom) in self._latest.items():
-                if left < x2 and x1 < right and top < y2 and y1 < bottom and kind == old_kind and x1 < x2 and y1 < y2:
-                    shared = (min(x2, right) - max(x1, left)) * (min(y2, bottom) - max(y1, top))
-                    overlap = shared / ((x2 - x1) * (y2 - y1) + (right - left) * (bottom - top) - shared)
-                    if overlap >= self._min_overlap:
-                        yield -overlap, track, position
-
-    def assign(self, micros: int, boxes: list[tuple]) -> list[int]:
-        """The track ids of one frame's (class, x1, y1, x2, y2) boxes."""
-        self._latest = {track: seen for track, seen in self._latest.items() if micros - seen[0] <= self._max_age}
-        tracks, continued = [UNTRACKED] * len(boxes), set()
-        for _, track, position in sorted(self._candidates(boxes)):
-            if tracks[position] == UNTRACKED and track not in continued:
-                tracks[position] = track
-                continued.add(track)
-        for position, (kind, x1, y1, x2, y2) in enumerate(boxes):
-            if x1 < x2 and y1 < y2:
-                if tracks[position] == UNTRACKED:
-                    self._started += 1
-                    tracks[position] = self._started
-                self._latest[tracks[position]] = (micros, kind, x1, y1, x2, y2)
-        return tracks
+        self._minute, self._started = None, 0
+        # The tracks that the last batch left open: their ids, and the times and values of their last boxes.
+        self._open = [], np.empty(0, int), np.empty((5, 0))
+
+    def assign(self, minutes: list[tuple], micros: np.ndarray, counts: np.ndarray, boxes: np.ndarray) -> list[int]:
+        """The track ids of a batch's boxes. Each frame has a camera-minute, microseconds into it, and so many boxes."""
+        opens = [minute != before for minute, before in zip(minutes, [self._minute, *minutes])]
+        # On this one time line, no track can reach from one camera-minute into the next.
+        origins = np.cumsum(opens) * (times.MINUTE * 10**6 + self._max_age)
+        held, held_times, held_boxes = self._open
+        frame = np.arange(-1, len(counts)).repeat([len(held), *counts])
+        boxes = np.ascontiguousarray(np.hstack([held_boxes, boxes]))
+        time = np.append(held_times, (origins + micros).repeat(counts))
+        in_time = np.searchsorted(time, time + self._max_age, "right")
+        following, further = (np.searchsorted(frame, frame + step) for step in (1, 2))
+
+        offers, frame_of = [[] for _ in counts], frame.tolist()
+
+        def offer(old: np.ndarray, first: np.ndarray, end: np.ndarray) -> None:
+            for pair in _alike(boxes, old, first, end, self._min_overlap):
+                offers[frame_of[pair[2]]].append(pair)
+
+        offer(np.arange(len(frame)), following, np.minimum(further, in_time))
+        hopeful = {old for pairs in offers for _, old, _ in pairs}
+        offer(np.setdiff1d(np.arange(len(frame)), list(hopeful)), further, in_time)
+
+        ids, continued = held + [UNTRACKED] * (len(frame) - len(held)), [False] * len(frame)
+        has_area, first = ((boxes[1] < boxes[3]) & (boxes[2] < boxes[4])).tolist(), len(held)
+        for opens_minute, count, pairs in zip(opens, counts.tolist(), offers):
+            for _, track, new, old in sorted([(-overlap, ids[old], new, old) for overlap, old, new in pairs]):
+                if ids[new] == UNTRACKED and not continued[old]:
+                    ids[new], continued[old] = track, True
+            if outbid := {old for _, old, _ in pairs if not continued[old] and old in hopeful}:
+                hopeful -= outbid
+                offer(np.array(list(outbid)), further, in_time)
+            self._started = 0 if opens_minute else self._started
+            for new in range(first, first + count):
+                if ids[new] == UNTRACKED and has_area[new]:
+                    ids[new] = self._started = self._started + 1
+            first += count
+
+        left = np.flatnonzero(np.greater(has_area, continued) & (time + self._max_age >= origins[-1] + micros[-1]))
+        self._minute, self._open = minutes[-1], ([ids[box] for box in left], time[left] - origins[-1], boxes[:, left])
+        return ids[len(held) :]
 
 
 def with_track_ids(
@@ -61,29 +106,27 @@ def with_track_ids(
 
     Frames have ``camera_id``, ``event_time`` and a list of ``boxes`` with ``class_id`` and corners; ``order`` breaks
     ties in time. Tracking is sequential by nature, so Spark sorts each camera-minute and the tracker reads it as a
-    stream, holding no more than the last few seconds. Boxes without area stay untracked.
+    stream, holding no more than a batch and the open tracks. Boxes without area stay untracked.
     """
     max_age_micros = round(max_age_seconds * 1e6)
 
     def track(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, tracker = None, None
-        for batch in batches:
-            flat = batch["boxes"].flatten()
-            boxes = list(zip(*[flat.field(name).to_pylist() for name in ("class_id", *CORNERS)]))
-            minutes = zip(batch["camera_id"].to_pylist(), batch["batch_group"].to_pylist())
-            ids, ends = [], [0]
-            for minute, micros, count in zip(minutes, batch["_micros"].to_pylist(), batch["_count"].to_pylist()):
-                if minute != current:
-                    current, tracker = minute, _Tracker(max_age_micros, min_overlap)
-                ids += tracker.assign(micros, boxes[len(ids) : len(ids) + count])
-                ends.append(len(ids))
-            yield batch.append_column("track_ids", pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32())))
+        tracker = _Tracker(max_age_micros, min_overlap)
+        for batch in filter(len, batches):
+            flat, counts = batch["boxes"].flatten(), batch["_count"].to_numpy()
+            # Boxes without a class are alike among themselves.
+            classes = flat.field("class_id").cast(pa.float64()).fill_null(np.inf)
+            boxes = np.array([classes, *map(flat.field, CORNERS)], float)
+            minutes = list(zip(batch["camera_id"].to_pylist(), batch["batch_group"].to_pylist()))
+            ids = pa.array(tracker.assign(minutes, batch["_micros"].to_numpy(), counts, boxes), pa.int32())
+            yield batch.append_column("track_ids", pa.ListArray.from_arrays(np.append(0, counts.cumsum()), ids))
 
     in_order = (
         frames.withColumn("batch_group", times.tracking_minute("event_time"))
         .repartition("batch_group", "camera_id")
         .sortWithinPartitions("batch_group", "camera_id", "event_time", *order)
-        .selectExpr("*", "unix_micros(event_time) AS _micros", "coalesce(array_size(boxes), 0) AS _count")
+        .withColumn("_micros", F.pmod(F.unix_micros("event_time"), times.MINUTE * 10**6))
+        .withColumn("_count", F.expr("coalesce(array_size(boxes), 0)"))
     )
     return in_order.mapInArrow(track, f"{in_order.schema.toDDL()}, track_ids array<int>").drop("_micros", "_count")
 
