@@ -3,6 +3,9 @@
 from collections import defaultdict
 from os.path import commonprefix
 
+_PIECE_CHARS = 1000
+_MARK_CHARS = 24
+
 
 def edit_distance(left: str, right: str) -> int:
     """The least number of characters to insert, delete or replace in order to turn one text into the other."""
@@ -25,7 +28,27 @@ def edit_distance(left: str, right: str) -> int:
     return len(shorter) + rises.bit_count() - falls.bit_count()
 
 
+def _piecewise_distance(left: str, right: str) -> int:
+    """At least the edit distance, in linear time: the sum over pieces that start where both texts agree."""
+    total = done = other_done = 0
+    for place in range(_PIECE_CHARS, len(left), _PIECE_CHARS):
+        expected, mark = other_done + place - done, left[place : place + _MARK_CHARS]
+        slack = place - done
+        found = expected if right.startswith(mark, expected) else right.find(mark, expected - slack, expected + slack)
+        if found >= 0:
+            total += edit_distance(left[done:place], right[other_done:found])
+            done, other_done = place, found
+    return total + edit_distance(left[done:], right[other_done:])
+
+
 def edit_similar(left: str, right: str, min_similarity: float) -> bool:
-    """Whether 1 - distance / length of the longer text reaches ``min_similarity``."""
+    """Whether 1 - distance / length of the longer text reaches ``min_similarity``.
+
+    The whole table is quadratic, so for long texts it is computed only if an upper bound leaves the answer open.
+    """
     allowed = round((1 - min_similarity) * max(len(left), len(right)), 6)
-    return abs(len(left) - len(right)) <= allowed and edit_distance(left, right) <= allowed
+    if abs(len(left) - len(right)) > allowed:
+        return False
+    if len(left) > _PIECE_CHARS and _piecewise_distance(left, right) <= allowed:
+        return True
+    return edit_distance(left, right) <= allowed

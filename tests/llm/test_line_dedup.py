@@ -40,6 +40,12 @@ def test_the_similarity_threshold_is_inclusive():
     assert edit_similar("abcde", "abcdx", 0.8) and not edit_similar("abcd", "abcx", 0.8)
 
 
+def test_long_lines_are_judged_by_their_true_distance():
+    long, short = prose(1, 200_000), prose(2, 900)
+    assert edit_similar(long, edited(long, 1, 500)[3000:], 0.99)
+    assert edit_similar(short, re.sub("(.{9}).", r"\1#", short), 0.89) and not edit_similar(short, short[::-1], 0.8)
+
+
 def test_groups_equal_comparing_all_pairs(spark):
     notice, matching = prose(1, 150), line_dedup.LineMatching(min_similarity=0.992)
     texts = {n: f"{prose(n + 10, 12)}\n{edited(notice, n)}\n---\nAll Rights{'.' * n}  reserved" for n in range(60)}
