@@ -153,8 +153,10 @@ def _reaching(rows: DataFrame, touched: DataFrame, time: str, *shifts: int) -> D
 def _store_reports(
     detections: DataFrame, touched: DataFrame, output: Warehouse, dashboards: DocumentStore | None
 ) -> None:
-    """Replace the reports on the ``dates`` of each touched ``camera_id``, and the windows that reach into them."""
-    nearby = _reaching(detections, touched, "timestamp", -times.WINDOW_SECONDS, times.WINDOW_SECONDS)
+    """Replace the reports on the ``dates`` of each touched ``camera_id``, and the windows that reach into them.
+
+    ``detections`` covers those days and a window's length on either side.
+    """
     own, days = _reaching(detections, touched, "timestamp", 0), _days(touched)
 
     def own_windows(stats: DataFrame) -> DataFrame:
@@ -164,8 +166,8 @@ def _store_reports(
         return own_windows(output.read_near(WINDOW_STATS, _days(touched, 1)))
 
     def store_windows_and_days() -> None:
-        occupancy = pinned(reports.frame_occupancy(nearby))
-        stats = own_windows(reports.window_traffic_stats(reports.window_class_stats(nearby), occupancy))
+        occupancy = pinned(reports.frame_occupancy(detections))
+        stats = own_windows(reports.window_traffic_stats(reports.window_class_stats(detections), occupancy))
         # A window is filed under the day of its middle.
         middle = F.timestamp_seconds(F.unix_seconds("window_start") + times.WINDOW_SECONDS // 2)
         stats, outdated = stats.withColumn("date", times.utc_date(middle)), stored_windows()
@@ -262,16 +264,19 @@ def analyse_frames(
         )
         if nothing:
             return False
-        earlier = matching(matching(output.read_near(DETECTIONS, minutes), minutes), placed.select(*_FRAME), "anti")
-        revised = pinned(_revised_minutes(sound, reported, roads, earlier).select(*DETECTIONS.names))
-        if revised.isEmpty() and not output.holds(DETECTIONS):
-            return False
-        output.exchange(DETECTIONS, minutes, revised)
-        run_together(
-            spark,
-            lambda: _store_reports(output.read_near(DETECTIONS, _days(touched, 1)), touched, output, dashboards),
-            lambda: output.exchange(SKIPPED_RECORDS, named.select(*_FRAME), _skipped(named, revised, _FRAME)),
-        )
+        stored = output.read_near(DETECTIONS, _days(touched, 1))
+        stored = _reaching(stored, touched, "timestamp", -times.WINDOW_SECONDS, times.WINDOW_SECONDS)
+        earlier = matching(matching(stored, minutes), placed.select(*_FRAME), "anti")
+        revised = _revised_minutes(sound, reported, roads, earlier).selectExpr(*DETECTIONS.names, "true AS revised")
+        with written(revised.union(matching(stored, minutes, "anti").selectExpr("*", "false"))) as detections:
+            if not output.holds(DETECTIONS) and detections.isEmpty():
+                return False
+            run_together(
+                spark,
+                lambda: _store_reports(detections, touched, output, dashboards),
+                lambda: output.exchange(DETECTIONS, minutes, detections.where("revised")),
+                lambda: output.exchange(SKIPPED_RECORDS, named.select(*_FRAME), _skipped(named, detections, _FRAME)),
+            )
     return True
 
 
