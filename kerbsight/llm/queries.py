@@ -1,6 +1,7 @@
 """The text operators applied to the tables of a data folder, with digests in place of bulky outputs."""
 
 import hashlib
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,11 @@ from kerbsight.llm.corpus import read_text_table, texts_of
 from kerbsight.llm.tokenizer import tokenizer_path
 
 
+def statement(name: str) -> str:
+    """The DuckDB statement that says, independently of Spark, what the query of this name returns."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "documents")
 
@@ -108,3 +114,19 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds one training sequence."""
     counts = token_counts.token_counts(_documents(spark, data_dir), tokenizer_path())
     return counts.withColumn("over_limit", F.col("n_tokens") > packing.SEQUENCE_TOKENS)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        page_articles,
+        toxicity_scores,
+        exact_duplicate_groups,
+        near_duplicate_groups,
+        distinct_lines,
+        repeated_passages,
+        benchmark_overlap,
+        document_token_counts,
+        packed_pieces,
+    )
+}

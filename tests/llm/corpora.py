@@ -1,12 +1,12 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
-from importlib.resources import files
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbsight.llm.queries import statement
 from tests.comparing import rows_of
 
 # Extra columns, named like those that the operators work with or return.
@@ -70,7 +70,7 @@ def stated(name: str, **tables: pa.Table) -> list[dict]:
     with duckdb.connect() as database:
         for table, rows in tables.items():
             database.register(table, rows)
-        return rows_of(database.sql((files("kerbsight.llm") / f"{name}.sql").read_text()).to_arrow_table())
+        return rows_of(database.sql(statement(name)).to_arrow_table())
 
 
 def components(nodes: list, linked) -> dict:

@@ -6,21 +6,11 @@ import pytest
 
 import corpus_pipeline
 from kerbsight.execution import pinned_table
-from kerbsight.llm import queries
+from kerbsight.llm.__main__ import main
+from kerbsight.llm.queries import QUERIES
 from tests.comparing import side_by_side, tuples_of
 from tests.llm.corpora import CLASHING, prose
 
-QUERIES = [
-    "exact_duplicate_groups",
-    "toxicity_scores",
-    "repeated_passages",
-    "benchmark_overlap",
-    "page_articles",
-    "packed_pieces",
-    "distinct_lines",
-    "near_duplicate_groups",
-    "document_token_counts",
-]
 SCHEMAS = {
     "documents": {"doc_id": "int64", "text": "string"} | dict.fromkeys(CLASHING, "string"),
     "pages": {"page_id": "int64", "url": "string", "html": "string"},
@@ -58,10 +48,16 @@ def test_a_later_stage_copes_with_odd_ids_by_itself(spark, tmp_path):
     assert tuples_of(kept, "doc_id", "kept") == [(1, "second"), (2, None)]
 
 
+def test_a_query_can_be_saved_from_the_command_line(spark, tmp_path):
+    folder = write_tables(tmp_path, pages=[(1, None, "<p>Hello")])
+    main(["page_articles", "--data", folder, "--save", f"{folder}/articles"])
+    assert tuples_of(spark.read.parquet(f"{folder}/articles")) == [(1, None, "Hello", 5)]
+
+
 @pytest.fixture(scope="module")
 def empty_results(request, spark, tmp_path_factory):
     folder = write_tables(tmp_path_factory.mktemp("empty"))
-    return side_by_side(request, lambda name: tuples_of(getattr(queries, name, corpus_pipeline.run)(spark, folder)))
+    return side_by_side(request, lambda name: tuples_of(QUERIES.get(name, corpus_pipeline.run)(spark, folder)))
 
 
 @pytest.mark.parametrize("name", [*QUERIES, "pipeline"])
