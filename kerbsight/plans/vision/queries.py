@@ -1,7 +1,6 @@
 """Queries on images, detectors, their training sets and their training runs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbsight.execution import pinned
 from kerbsight.functions.boxes import CORNERS, boxes_to_objects
