@@ -114,7 +114,7 @@ def _tiles(members: DataFrame, components: DataFrame, cell_rows: int) -> DataFra
 def near_links(
     items: DataFrame, masks: list[int], radius: int, similar: Similar | None = None, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
-    """Links (``node``, ``other``) that connect the same items as all pairs within ``radius`` bits would.
+    """Links (``node``, ``other``) that connect the same items as all pairs in a bucket within ``radius`` bits.
 
     ``items`` is a stored table with a unique ``node`` and a ``fingerprint``. With ``similar``, it has a ``text`` too,
     and a pair counts only if its texts pass that test.

@@ -1,8 +1,8 @@
 """Fuzzy line deduplication: of the equal and nearly equal lines in a corpus, one occurrence stays.
 
-Lines are normalised to lower case, with one space for each run of ASCII punctuation and white space. Two lines link if
-the SimHash fingerprints of their 8-byte grams differ in a few bits and their edit similarity is high enough. Links are
-found by joining on pigeonhole blocks of the fingerprints, and make connected groups.
+Lines are normalised to lower case, with one space for each run of ASCII punctuation and white space, and get the
+SimHash of their 8-byte grams. Joining on pigeonhole blocks of these fingerprints gives candidate pairs. Those whose
+edit similarity is high enough link, and links make connected groups.
 """
 
 from dataclasses import dataclass
@@ -28,11 +28,18 @@ _CONTENT = ["digest", "fingerprint"]
 
 @dataclass(frozen=True)
 class LineMatching:
-    """When two lines link. More ``blocks`` make more and smaller buckets, for larger corpora, with the same result."""
+    """When two lines link.
+
+    Fingerprints are cut into ``blocks``, and candidates agree in all but ``radius`` of them. That holds for every pair
+    within ``radius`` bits, and for many further apart, which are verified too unless they differ in more than
+    ``max_distance`` bits. Five blocks give keys of 25 bits, which suit some billions of lines; six suit a hundred times
+    as many, and find fewer of the distant pairs.
+    """
 
-    max_distance: int = 3
     min_similarity: float = 0.8
+    radius: int = 3
     blocks: int = 5
+    max_distance: int = 10
 
 
 def _occurrences(batches: Batches) -> Batches:
@@ -78,8 +85,8 @@ def _groups(texts: DataFrame, lines: DataFrame, matching: LineMatching) -> DataF
 
     The search runs on fingerprints alone first, so that only the lines with a close neighbour travel with their text.
     """
-    masks, radius = pigeonhole_masks(matching.max_distance, matching.blocks), matching.max_distance
-    close = near_links(lines, masks, radius).selectExpr("explode(array(node, other)) AS node")
+    masks, reach = pigeonhole_masks(matching.radius, matching.blocks), matching.max_distance
+    close = near_links(lines, masks, reach).selectExpr("explode(array(node, other)) AS node")
     wanted = (
         lines.join(close.distinct(), "node", "semi")
         .groupBy("first.doc_id")
@@ -88,7 +95,7 @@ def _groups(texts: DataFrame, lines: DataFrame, matching: LineMatching) -> DataF
     holders = texts.join(lookup(wanted), "doc_id")
     candidates = holders.mapInArrow(_wanted_lines, "node long, fingerprint long, text string")
     similar = partial(edit_similar, min_similarity=matching.min_similarity)
-    return connected_components(near_links(pinned_table(candidates), masks, radius, similar))
+    return connected_components(near_links(pinned_table(candidates), masks, reach, similar))
 
 
 def _repeats(texts: DataFrame, matching: LineMatching) -> DataFrame:
