@@ -114,9 +114,13 @@ class AbuseGrammar:
 
     def matches(self, text: str) -> list[tuple[str, float]]:
         """The matched clauses of a lower-case text, as their words and their weight."""
-        tokens = [*_TOKEN.findall(text.replace("’", "'")), "\n"]
+        tokens = _TOKEN.findall(text.replace("’", "'") + "\n")
         classes, stems = self._classes, self.stems
-        symbols = (classes.get(token) or ("abuse" if token.startswith(stems) else "word") for token in tokens)
+        # A word that is merely repeated adds nothing.
+        symbols = (
+            "link" if token == before else classes.get(token) or ("abuse" if token.startswith(stems) else "word")
+            for before, token in zip(["", *tokens], tokens)
+        )
         found, first, total = [], 0, 0.0
         for place, (written, weight) in enumerate(self._machine.run(symbols)):
             total += weight
