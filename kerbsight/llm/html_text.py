@@ -70,23 +70,28 @@ def _inherited(page: Page, marks: list[bool]) -> list[bool]:
 def _furniture(page: Page) -> list[bool]:
     """For each element, whether it lies in a menu, advert, form or the like.
 
-    Forms and telling names also occur on wrappers of the whole page. Those hold the ``main`` element, or the title
-    together with most of the text.
+    Forms and telling names also occur on wrappers of the whole page. Those hold the ``main`` element, or most of the
+    text together with the title or, in a form, several paragraphs. In program listings, names only colour the text.
     """
     sizes = [0] * len(page.elements)
     for block in page.blocks:
         for number, text in block.pieces:
             sizes[number] += len(text)
     sizes = _summed_upwards(page, sizes)
-    mains, titles = (_summed_upwards(page, [each.tag == tag for each in page.elements]) for tag in ("main", "h1"))
+    mains, titles, paragraphs = (
+        _summed_upwards(page, [element.tag == tag for element in page.elements]) for tag in ("main", "h1", "p")
+    )
+    in_listing = _inherited(page, [element.tag in ("pre", "code") for element in page.elements])
     in_article = _inherited(page, [_is_article(element) for element in page.elements])
 
     def is_suspect(element: Element) -> bool:
-        words = _name_words(element) | {element.tag} & {"header"}
-        words -= {"header"} if in_article[element.number] and titles[element.number] else set()
-        wraps = mains[element.number] or (titles[element.number] and 2 * sizes[element.number] > sizes[0])
-        named = element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-        return named and (element.tag == "header" or not wraps)
+        number, is_form = element.number, element.tag == "form"
+        heads_text = element.tag in HEADINGS or (in_article[number] and titles[number])
+        if element.tag == "header":
+            return not heads_text
+        words = set() if in_listing[number] else _name_words(element) & _FURNITURE_WORDS
+        substantial = 2 * sizes[number] > sizes[0] and (titles[number] or (is_form and paragraphs[number] > 1))
+        return bool(is_form or words - {"header" if heads_text else ""}) and not (mains[number] or substantial)
 
     return _inherited(page, [_is_furniture(element) or is_suspect(element) for element in page.elements])
 

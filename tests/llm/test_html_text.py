@@ -26,6 +26,7 @@ LAYOUTS = {
     "siblings": f"<div class=x><p>{A}</p></div><div>Advert</div><div class=x><p>{B}</p></div><ul>{LINKS}</ul>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{A}<br> <br>{B}<tr><td>All rights reserved</table>",
     "wrapped in a form": f"<form><main><p>{A}<p hidden>{C}<p>{B}<span style='display: none'>{C}</span></main></form>",
+    "all in a form": f"<form><div><p>{A}<p>{B}</div><div class=footer>Imprint</div></form>",
     "sections": f"<article><section><p>{A}</section><ul>{LINKS}</ul><section><div><p>{B}</section></article><p>{C}",
 }
 
@@ -42,10 +43,11 @@ def test_the_article_is_found_in_each_layout(layout):
         ("<p>un<b>break</b><a href='x>y'>able</a> 1 < 2<p><b>open<p>next", "unbreakable 1 < 2\n\nopen\n\nnext"),
         ('<p>a<script>var t="</p><p>x";</script><!-- <p>y --><STYLE>p{}</STYLE>b', "ab"),
         ("<header><h1>Title</h1></header>loose<ul><li>one<li>two</ul>end", "Title\n\nloose\n\none\n\ntwo\n\nend"),
+        ("<h2 class=header>Code</h2><pre>x <i class=comment># y</i></pre>", "Code\n\nx # y"),
         ("<p>cut off <a href='", "cut off"),
         (f"<p>&#{'9' * 5000};", "�"),
     ],
-    ids=["references", "inline", "scripts", "blocks", "cut off", "huge reference"],
+    ids=["references", "inline", "scripts", "blocks", "listing", "cut off", "huge reference"],
 )
 def test_markup_inside_an_article(markup, text):
     assert main_text(f"<nav>Home</nav><div class='ad'>{A}</div><article>{markup}") == text
