@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import pinned_table, spread
+from kerbsight.execution import spread, written
 from kerbsight.llm.abuse_grammar import COMMON_INSULTS, AbuseGrammar
 from kerbsight.llm.batches import Batches, slices
 from kerbsight.llm.corpus import one_row_per_document, texts_of
@@ -95,9 +95,8 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     )
 
 
-def _learn_grammar(sample: DataFrame, max_stems: int) -> AbuseGrammar:
+def _learn_grammar(words: DataFrame, max_stems: int) -> AbuseGrammar:
     """The common insults that the labels do not contradict, and the stems that are typical of toxic texts."""
-    words = pinned_table(_word_counts(sample))
     toxic, clean = words.selectExpr("sum(toxic)", "sum(clean)").first()
     if not toxic or not clean:
         return AbuseGrammar()
@@ -145,11 +144,12 @@ def fit_toxicity(
     marks = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) > 0 AS toxic").dropna()
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
-    sample = pinned_table(texts_of(docs).join(F.broadcast(drawn), "doc_id"))
-    if sample.select("toxic").distinct().count() < 2:
-        return ToxicityModel()
-    grammar = _learn_grammar(sample, max_stems)
-    rows = sorted(_with_features(sample, grammar).select("features", "toxic").collect())
+    with written(texts_of(docs).join(F.broadcast(drawn), "doc_id")) as sample:
+        if sample.select("toxic").distinct().count() < 2:
+            return ToxicityModel()
+        with written(_word_counts(sample)) as words:
+            grammar = _learn_grammar(words, max_stems)
+        rows = sorted(_with_features(sample, grammar).select("features", "toxic").collect())
     return ToxicityModel(grammar, _calibrate(*(np.array(column, float) for column in zip(*rows))))
 
 
