@@ -7,15 +7,15 @@ out, rows that repeat one are a single document, and an empty table stays empty.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbsight.execution import pinned_table
 from kerbsight.llm.corpus import read_text_table
 from kerbsight.llm.decontamination import drop_contaminated
 from kerbsight.llm.exact_dedup import drop_exact_duplicates
 from kerbsight.llm.near_dedup import drop_near_duplicates
 from kerbsight.llm.packing import pack_documents
-from kerbsight.llm.queries import piece_checksums, toxicity_model
+from kerbsight.llm.queries import toxicity_model, with_checksums
 from kerbsight.llm.tokenizer import tokenizer_path
 from kerbsight.llm.toxicity import drop_toxic
+from kerbsight.session import fresh_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents into sequences of 1,024 tokens, and return one row per piece."""
-    return piece_checksums(pack_documents(docs, tokenizer_path()))
+    """Lay the documents into sequences of 1,024 tokens, and return one row per piece, with its ids."""
+    return with_checksums(pack_documents(docs, tokenizer_path()))
 
 
 STAGES = [
@@ -52,9 +52,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    rows = read_text_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        rows = pinned_table(stage(spark, rows, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the packed pieces.
+
+    Each stage's result is written under its name to a new folder, by default in the shared one, and read back.
+    """
+    rows, output = read_text_table(spark, sf_dir, "documents"), output or fresh_folder(spark, "corpus")
+    for name, stage in STAGES:
+        stage(spark, rows, sf_dir).write.parquet(f"{output}/{name}")
+        rows = spark.read.parquet(f"{output}/{name}")
     return rows

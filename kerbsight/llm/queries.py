@@ -42,10 +42,10 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.fit_toxicity(_documents(spark, data_dir), labels)
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with a checksum of their ids, by which a reader can verify them."""
     checksum = "crc32(ids) AS ids_crc32"
-    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def _lower_case_digests(batches: Batches) -> Batches:
@@ -96,7 +96,7 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
-    return piece_checksums(packing.pack_documents(_documents(spark, data_dir), tokenizer_path()))
+    return with_checksums(packing.pack_documents(_documents(spark, data_dir), tokenizer_path())).drop("ids")
 
 
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
