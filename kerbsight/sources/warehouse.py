@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbsight.execution import pinned
+from kerbsight.execution import lookup, pinned
 from kerbsight.sources.tables import no_rows
 from kerbsight.storage import Location
 
@@ -97,9 +97,16 @@ class Warehouse:
         if not folders:
             return no_rows(self.spark, table.columns)
         stored = self._load(table, self.root / table.name, "{" + ",".join(folders) + "}")
-        if set(table.places) <= set(_CALENDAR):
+        others = [name for name in table.places if name not in _CALENDAR]
+        if not others:
             return stored
-        return matching(stored, rows.select(*table.places).distinct())
+        touched = lookup(rows.select(*table.places).distinct())
+        for name in others:
+            # Spark prunes by a join only on plain equality, and only if the other side has a filter.
+            folder = F.expr(f"coalesce(string({name}), '{_NULL_FOLDER}')")
+            wanted = touched.select(folder.alias("_folder")).where("_folder != ''")
+            stored = stored.join(wanted, folder == F.col("_folder"), "semi")
+        return matching(stored, touched)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which these rows fall and leave the others; an unpartitioned table is one."""

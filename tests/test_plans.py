@@ -10,6 +10,7 @@ from kerbsight.operators.monitor import frame_monitor
 from kerbsight.plans import inputs
 from kerbsight.plans.catalog import QUERIES
 from kerbsight.sources.tables import read_table
+from kerbsight.sources.warehouse import Table
 from tests.comparing import tuples_of
 
 SHUFFLES = {
@@ -65,6 +66,14 @@ def test_outlines_travel_with_the_boxes_only_if_they_are_too_large_to_broadcast(
     assert tuples_of(with_road_overlap(boxes, within)) == tuples_of(with_road_overlap(boxes, beyond))
 
 
+def test_partitions_outside_the_calendar_are_pruned_by_a_join(spark, output, plan_of):
+    table = Table("by_camera", "n bigint, camera string, date date", partition_by=("camera", "date"))
+    rows = spark.range(3).selectExpr("id AS n", "string(id) AS camera", "DATE'2025-03-03' AS date")
+    output.replace(table, rows)
+    near = output.read_near(table, rows.where("n = 1"))
+    assert "dynamicpruning" in plan_of(near) and tuples_of(near, "n") == [(1,)]
+
+
 def test_the_camera_set_reaches_the_scan(spark, awkward_dir, plan_of):
     assert "PushedFilters: [In(camera_id" in plan_of(QUERIES["select_camera_set"](spark, awkward_dir))
 
