@@ -39,7 +39,7 @@ class LineMatching:
     min_similarity: float = 0.8
     radius: int = 3
     blocks: int = 5
-    max_distance: int = 10
+    max_distance: int = 8
 
 
 def _occurrences(batches: Batches) -> Batches:

@@ -59,7 +59,7 @@ def test_groups_equal_comparing_all_pairs(spark):
 
     def close(a, b) -> bool:
         bits = [bit for bit in range(64) if (prints[a] ^ prints[b]) >> bit & 1]
-        return len(bits) <= 10 and len({bit * 5 // 64 for bit in bits}) <= 3
+        return len(bits) <= 8 and len({bit * 5 // 64 for bit in bits}) <= 3
 
     groups = components(list(lines), lambda a, b: close(a, b) and edit_similar(lines[a], lines[b], 0.992))
     assert groups != components(list(lines), close), "the edit similarity decides nothing"
