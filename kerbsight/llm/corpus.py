@@ -6,12 +6,29 @@
 * Operators read ``doc_id`` and ``text`` alone. Filters pass all other columns through, whatever their names.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbsight.execution import lookup, spread
 from kerbsight.sources.tables import table_path
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For steps that store their results: Spark frees each one's shuffle files as it ends, not some time later."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``pages``, ``benchmark`` or ``labels`` with all the columns that it has."""

@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbsight.execution import lookup, pinned_table
+from kerbsight.execution import lookup, pinned_table, written
 from kerbsight.llm import batches as arrays
 from kerbsight.llm.batches import Batches
-from kerbsight.llm.corpus import texts_of
+from kerbsight.llm.corpus import releasing_shuffles, texts_of
 from kerbsight.llm.suffix_sorting import ranks_and_prefixes
 
 MIN_BYTES = 200
@@ -119,28 +119,36 @@ def _sort_buckets(batches: Batches, min_bytes: int) -> Batches:
         yield pa.record_batch([doc_ids[place], starts[place], pa.nulls(len(place), pa.int64()), open_texts], names)
 
 
-def _search(pieces: DataFrame, min_bytes: int, gram_bytes: int, bucket_rows: int) -> DataFrame:
-    """One round over pieces of documents: repeated spans, and pieces for the next round, which have a ``text``."""
-    find = partial(_anchors, min_bytes=min_bytes, gram_bytes=gram_bytes)
-    anchors = pinned_table(pieces.mapInArrow(find, "doc_id long, start long, shape long, gram long"))
-    counts = pinned_table(anchors.groupBy("gram").count().where("count > 1"))
+def _wanted(anchors: DataFrame, counts: DataFrame, bucket_rows: int) -> DataFrame:
+    """For each piece, the segments whose gram has a count, and their buckets."""
     part = f"pmod(xxhash64(doc_id, start, shape), ceil(count / {bucket_rows}))"
     bucket = f"if(count > {bucket_rows}, xxhash64(gram, {part}) | 1, gram & -2)"
-    wanted = (
+    return (
         anchors.join(counts, "gram")
         .groupBy("doc_id", "start")
         .agg(F.expr(f"collect_list(struct(shape, {bucket} AS bucket)) AS wanted"))
     )
-    return pinned_table(
-        pieces.join(wanted, ["doc_id", "start"])
-        .mapInArrow(partial(_segments, min_bytes=min_bytes), f"bucket long, lead long, text binary, {_PLACES}")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_sort_buckets, min_bytes=min_bytes), "doc_id long, start long, end long, text binary")
-    )
 
 
-def _rounds(texts: DataFrame, min_bytes: int, bucket_rows: int, piece_bytes: int) -> Iterator[DataFrame]:
+def _search(pieces: DataFrame, min_bytes: int, gram_bytes: int, bucket_rows: int) -> DataFrame:
+    """One pass over pieces of documents: repeated spans, and pieces for the next pass, which have a ``text``."""
+    find = partial(_anchors, min_bytes=min_bytes, gram_bytes=gram_bytes)
+    with (
+        releasing_shuffles(pieces.sparkSession),
+        written(pieces.mapInArrow(find, "doc_id long, start long, shape long, gram long")) as anchors,
+        written(anchors.groupBy("gram").count().where("count > 1")) as counts,
+        written(_wanted(anchors, counts, bucket_rows)) as wanted,
+    ):
+        return pinned_table(
+            pieces.join(wanted, ["doc_id", "start"])
+            .mapInArrow(partial(_segments, min_bytes=min_bytes), f"bucket long, lead long, text binary, {_PLACES}")
+            .repartition("bucket")
+            .sortWithinPartitions("bucket")
+            .mapInArrow(partial(_sort_buckets, min_bytes=min_bytes), "doc_id long, start long, end long, text binary")
+        )
+
+
+def _passes(texts: DataFrame, min_bytes: int, bucket_rows: int, piece_bytes: int) -> Iterator[DataFrame]:
     """Overlapping spans that cover all repeated windows. Each window starts in exactly one piece of its document."""
     pieces = (
         texts.where(f"octet_length(text) >= {min_bytes}")
@@ -164,7 +172,7 @@ def _spans(texts: DataFrame, min_bytes: int, bucket_rows: int, piece_bytes: int)
     ordered = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        reduce(DataFrame.union, _rounds(texts, min_bytes, bucket_rows, piece_bytes))
+        reduce(DataFrame.union, _passes(texts, min_bytes, bucket_rows, piece_bytes))
         .withColumn("opens", F.col("start") > reached)
         .withColumn("span", F.count_if("opens").over(ordered))
         .groupBy("doc_id", "span")

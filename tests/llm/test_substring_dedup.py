@@ -9,7 +9,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from kerbsight.execution import pinned_table
 from kerbsight.llm import queries, substring_dedup
+from kerbsight.llm.corpus import releasing_shuffles
 from kerbsight.llm.suffix_sorting import deep_shallow_sort, ranks_and_prefixes
 from tests.building import read_rows
 from tests.comparing import rows_of, tuples_of
@@ -82,3 +84,11 @@ def test_hot_buckets_and_long_texts_are_divided_without_loss(spark, width):
     texts = {n: "".join(chance.choices(["a", "b", "ab" * 3, prose(1, 4)], [9, 9, 1, 1], k=70)) for n in range(25)}
     found = substring_dedup.repeated_spans(documents(spark, texts), width, bucket_rows=16, piece_bytes=64)
     assert tuples_of(found) == plain_spans(texts, width)
+
+
+def test_a_stored_step_leaves_no_shuffle_behind(spark):
+    shuffles = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses()
+    before = shuffles.size()
+    with releasing_shuffles(spark):
+        stored = pinned_table(spark.range(99).repartition("id"))
+    assert shuffles.size() <= before and stored.count() == 99
