@@ -28,7 +28,7 @@ from kerbsight.llm.corpus import releasing_shuffles, texts_of
 from kerbsight.llm.suffix_sorting import ranks_and_prefixes
 
 MIN_BYTES = 200
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2000
 PIECE_BYTES = 128 << 10
 
 _PLACES = "places array<struct<doc_id long, start long>>"
