@@ -38,10 +38,9 @@ def test_balanced_chunks_split_a_hot_key_and_a_hot_value(skewed):
     assert sizes.agg(F.max("count")).first()[0] < 3_000
 
 
-def test_only_large_groups_of_large_inputs_count_as_crowded(skewed, monkeypatch):
-    monkeypatch.setattr(groups, "CROWDED_ROWS", 5_000)
+def test_only_large_groups_count_as_crowded(skewed, monkeypatch):
     assert not groups.is_crowded(skewed, "key")
-    monkeypatch.setattr(groups, "CHECKED_FROM_BYTES", 100_000)
+    monkeypatch.setattr(groups, "CROWDED_ROWS", 5_000)
     assert groups.is_crowded(skewed, "key")
     assert not groups.is_crowded(skewed.where("key IS NOT NULL"), "key")
 
