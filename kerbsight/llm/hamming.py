@@ -92,7 +92,7 @@ def _spanning_links(batches: Batches, masks: list[int], radius: int, similar: Si
 
 
 def _tiles(members: DataFrame, components: DataFrame, cell_rows: int) -> DataFrame:
-    """Cells in which all members of a crowded bucket meet, unless both are in its largest component already.
+    """Parts in which all members of a crowded bucket meet, unless both are in its largest component already.
 
     The others, the strays, fill the bucket's first chunks. Every chunk is paired with each of those.
     """
@@ -107,7 +107,7 @@ def _tiles(members: DataFrame, components: DataFrame, cell_rows: int) -> DataFra
         members.join(pinned_table(layout.where("strays > 0")), "bucket")
         .withColumn("chunk", F.expr("if(node = largest, strays + pmod(draw, settled), pmod(draw, strays))"))
         .withColumn("partner", F.expr("explode(sequence(0L, strays + if(node = largest, 0, settled) - 1))"))
-        .withColumn("cell", F.expr("xxhash64(bucket, least(chunk, partner), greatest(chunk, partner))"))
+        .withColumn("part", F.expr("greatest(chunk, partner) * strays + least(chunk, partner)"))
     )
 
 
@@ -123,24 +123,25 @@ def near_links(
     copies. A second pass makes up for exactly the comparisons that can still matter. Bucket sizes are estimated from a
     draw of the nodes; the estimate divides the work and never affects the result.
     """
-    carried = ["cell", "table", "node", "fingerprint", *(["text"] if similar else [])]
+    carried = ["node", "fingerprint", *(["text"] if similar else [])]
     compare = partial(_spanning_links, masks=masks, radius=radius, similar=similar)
-
-    def search(cells: DataFrame) -> DataFrame:
-        ordered = cells.select(*carried).repartition("cell").sortWithinPartitions("cell", "fingerprint")
+    bucket = F.xxhash64("table", F.col("fingerprint").bitwiseAND(F.get(F.lit(masks).cast("array<long>"), "table")))
+    cell = F.xxhash64(bucket, "part")
+
+    def search(entries: DataFrame) -> DataFrame:
+        # The parts of a crowded bucket differ from table to table, so none leaves a pair to an earlier table.
+        table = F.expr("if(part IS NULL, `table`, 0) AS `table`")
+        dealt = entries.select("table", "part", *carried).repartition(cell).select(cell.alias("cell"), table, *carried)
+        ordered = dealt.sortWithinPartitions("cell", "fingerprint")
         return pinned_table(ordered.mapInArrow(compare, "node long, other long"))
 
-    entries = (
-        items.select("*", F.posexplode(F.lit(masks).cast("array<long>")).alias("table", "mask"))
-        .withColumn("bucket", F.expr("xxhash64(`table`, fingerprint & mask)"))
-        .withColumn("draw", F.xxhash64("node", "bucket"))
-    )
+    entries = items.withColumn("table", F.explode(F.lit(list(range(len(masks))))))
+    entries = entries.withColumns({"bucket": bucket, "draw": F.xxhash64("node", bucket)})
     one_in = max(cell_rows // 32, 1)
     drawn = entries.where(F.pmod(F.xxhash64("node"), one_in) == 0).groupBy("bucket")
     crowded = lookup(drawn.agg(F.expr(f"ceil(count(*) * {one_in} / {cell_rows}) AS chunks")).where("chunks > 1"))
-    # The chunks of a crowded bucket differ from table to table, so none leaves a pair to an earlier table.
-    entries = entries.join(crowded, "bucket", "left").withColumn("table", F.expr("if(chunks IS NULL, `table`, 0)"))
-    links = search(entries.withColumn("cell", F.expr("xxhash64(bucket, pmod(draw, chunks))")))
+    entries = entries.join(crowded, "bucket", "left")
+    links = search(entries.withColumn("part", F.pmod("draw", "chunks")))
     if crowded.isEmpty():
         return links
     return links.union(search(_tiles(entries.where("chunks IS NOT NULL"), connected_components(links), cell_rows)))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kerbsight.execution import lookup, pinned_table
 from kerbsight.llm import batches as arrays
 from kerbsight.llm.batches import Batches
-from kerbsight.llm.corpus import texts_of
+from kerbsight.llm.corpus import releasing_shuffles, texts_of
 from kerbsight.llm.edit_distance import edit_similar
 from kerbsight.llm.hamming import near_links, pigeonhole_masks, simhashes
 from kerbsight.operators.graphs import connected_components
@@ -102,7 +102,8 @@ def _repeats(texts: DataFrame, matching: LineMatching) -> DataFrame:
     occurrences = pinned_table(texts.mapInArrow(_occurrences, "doc_id long, line int, digest long, fingerprint long"))
     distinct = occurrences.groupBy(*_CONTENT).agg(F.expr("min(struct(doc_id, line)) AS first"), F.expr("count(*) AS n"))
     lines = pinned_table(distinct.withColumn("node", F.monotonically_increasing_id()))
-    linked = _groups(texts, lines, matching)
+    with releasing_shuffles(texts.sparkSession):
+        linked = _groups(texts, lines, matching)
     linked = linked.union(linked.selectExpr("component AS node", "component").distinct())
     repeated = pinned_table(lines.join(linked, "node", "left").where("n > 1 OR component IS NOT NULL"))
     repeated = repeated.withColumn("component", F.coalesce("component", "node"))
