@@ -21,6 +21,8 @@ def slices(batches: Batches, column: str, max_bytes: int = 1 << 20, max_rows: in
             rows = int(np.clip(fitting, 1, max_rows))
             yield batch.slice(first, rows)
             first += rows
+        # Workers outlive their tasks, so what Arrow no longer needs goes back to the system.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, key: str) -> Batches:

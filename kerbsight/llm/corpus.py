@@ -12,22 +12,32 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbsight.execution import lookup, spread
+from kerbsight.execution import lookup, pinned_table, spread
 from kerbsight.sources.tables import table_path
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """For steps that store their results: Spark frees each one's shuffle files as it ends, not some time later."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def lean_steps(spark: SparkSession) -> Iterator[None]:
+    """For steps that store their results: texts reach Python in small batches, and shuffle files go as a step ends."""
+    before = {key: old for key, value in _LEAN_SETTINGS.items() if (old := spark.conf.get(key)) != value}
     try:
+        for key in before:
+            spark.conf.set(key, _LEAN_SETTINGS[key])
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, old in before.items():
+            spark.conf.set(key, old)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute rows in one of the :func:`lean_steps` and keep them in the shared folder, safe from lost executors."""
+    with lean_steps(rows.sparkSession):
+        return pinned_table(rows)
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -9,10 +9,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import pinned_table
 from kerbsight.llm import wu_manber
 from kerbsight.llm.batches import AT_PUNCTUATION, SPACE, Batches, ranges, slices, spaced_words
-from kerbsight.llm.corpus import texts_of, without
+from kerbsight.llm.corpus import stored, texts_of, without
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
@@ -92,7 +91,7 @@ def contamination(
     for items in _shards(benchmark, shard_bytes):
         shard = docs.sparkSession.sparkContext.broadcast(_windows(items, window_words))
         schema = "doc_id long, n_words long, hit array<int>, items array<string>"
-        scans.append(pinned_table(texts.mapInArrow(partial(_hits, shard=shard), schema)))
+        scans.append(stored(texts.mapInArrow(partial(_hits, shard=shard), schema)))
         shard.destroy()
     hit, items = (f"sort_array(array_distinct(flatten(collect_list({name}))))" for name in ("hit", "items"))
     return (

@@ -14,9 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from kerbsight.execution import pinned_table
 from kerbsight.llm.batches import Batches, packed, ranges, slices, unpacked
-from kerbsight.llm.corpus import texts_of, without
+from kerbsight.llm.corpus import stored, texts_of, without
 
 BLOCK_BYTES = 4096
 
@@ -74,7 +73,7 @@ def _named(units: DataFrame) -> tuple[DataFrame, int]:
     )
     seen = Observation()
     numbered = ordered.mapInArrow(_number_runs, "doc_id long, position long, width long, name long, unit binary")
-    named = pinned_table(numbered.observe(seen, F.max("width").alias("width")))
+    named = stored(numbered.observe(seen, F.max("width").alias("width")))
     shared = F.min("name").over(Window.partitionBy("unit")).alias("shared")
     # Two runs for each sorting task, whatever the data.
     synonyms = F.broadcast(named.where("doc_id IS NULL").select("name", shared))
@@ -101,7 +100,7 @@ def identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES, ignore_case: boo
         names, widest = _named(units)
         finished.append(names.where("width = 1").select("doc_id", F.lit(len(finished)).alias("level"), "name"))
         if widest <= 1:
-            return pinned_table(reduce(DataFrame.union, finished))
+            return stored(reduce(DataFrame.union, finished))
         units = _pairs(names.where("width > 1"))
 
 
@@ -113,7 +112,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES, ignore_cas
     """
     named = identities(docs, block_bytes, ignore_case)
     groups = named.groupBy("level", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return named.join(pinned_table(groups.where("group_size > 1")), ["level", "name"], "left").selectExpr(
+    return named.join(stored(groups.where("group_size > 1")), ["level", "name"], "left").selectExpr(
         "doc_id",
         "coalesce(keep_id, doc_id) AS keep_id",
         "coalesce(group_size, 1L) AS group_size",

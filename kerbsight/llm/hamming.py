@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import lookup, pinned_table
+from kerbsight.execution import lookup
 from kerbsight.llm.batches import Batches, whole_groups
+from kerbsight.llm.corpus import stored
 from kerbsight.operators.graphs import connected_components
 
 Similar = Callable[[str, str], bool]
@@ -104,7 +105,7 @@ def _tiles(members: DataFrame, components: DataFrame, cell_rows: int) -> DataFra
         F.expr(f"ceil((sum(count) - max(count)) / {cell_rows}) AS strays"),
     )
     return (
-        members.join(pinned_table(layout.where("strays > 0")), "bucket")
+        members.join(stored(layout.where("strays > 0")), "bucket")
         .withColumn("chunk", F.expr("if(node = largest, strays + pmod(draw, settled), pmod(draw, strays))"))
         .withColumn("partner", F.expr("explode(sequence(0L, strays + if(node = largest, 0, settled) - 1))"))
         .withColumn("part", F.expr("greatest(chunk, partner) * strays + least(chunk, partner)"))
@@ -133,7 +134,7 @@ def near_links(
         table = F.expr("if(part IS NULL, `table`, 0) AS `table`")
         dealt = entries.select("table", "part", *carried).repartition(cell).select(cell.alias("cell"), table, *carried)
         ordered = dealt.sortWithinPartitions("cell", "fingerprint")
-        return pinned_table(ordered.mapInArrow(compare, "node long, other long"))
+        return stored(ordered.mapInArrow(compare, "node long, other long"))
 
     entries = items.withColumn("table", F.explode(F.lit(list(range(len(masks))))))
     entries = entries.withColumns({"bucket": bucket, "draw": F.xxhash64("node", bucket)})

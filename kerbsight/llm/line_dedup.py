@@ -15,10 +15,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import lookup, pinned_table
+from kerbsight.execution import lookup
 from kerbsight.llm import batches as arrays
 from kerbsight.llm.batches import Batches
-from kerbsight.llm.corpus import releasing_shuffles, texts_of
+from kerbsight.llm.corpus import stored, texts_of
 from kerbsight.llm.edit_distance import edit_similar
 from kerbsight.llm.hamming import near_links, pigeonhole_masks, simhashes
 from kerbsight.operators.graphs import connected_components
@@ -95,19 +95,18 @@ def _groups(texts: DataFrame, lines: DataFrame, matching: LineMatching) -> DataF
     holders = texts.join(lookup(wanted), "doc_id")
     candidates = holders.mapInArrow(_wanted_lines, "node long, fingerprint long, text string")
     similar = partial(edit_similar, min_similarity=matching.min_similarity)
-    return connected_components(near_links(pinned_table(candidates), masks, reach, similar))
+    return connected_components(near_links(stored(candidates), masks, reach, similar))
 
 
 def _repeats(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    occurrences = pinned_table(texts.mapInArrow(_occurrences, "doc_id long, line int, digest long, fingerprint long"))
+    occurrences = stored(texts.mapInArrow(_occurrences, "doc_id long, line int, digest long, fingerprint long"))
     distinct = occurrences.groupBy(*_CONTENT).agg(F.expr("min(struct(doc_id, line)) AS first"), F.expr("count(*) AS n"))
-    lines = pinned_table(distinct.withColumn("node", F.monotonically_increasing_id()))
-    with releasing_shuffles(texts.sparkSession):
-        linked = _groups(texts, lines, matching)
+    lines = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
+    linked = _groups(texts, lines, matching)
     linked = linked.union(linked.selectExpr("component AS node", "component").distinct())
-    repeated = pinned_table(lines.join(linked, "node", "left").where("n > 1 OR component IS NOT NULL"))
+    repeated = stored(lines.join(linked, "node", "left").where("n > 1 OR component IS NOT NULL"))
     repeated = repeated.withColumn("component", F.coalesce("component", "node"))
-    keepers = pinned_table(repeated.groupBy("component").agg(F.min("first").alias("keeper")))
+    keepers = stored(repeated.groupBy("component").agg(F.min("first").alias("keeper")))
     return (
         occurrences.join(repeated.join(keepers, "component"), _CONTENT)
         .selectExpr("doc_id", "line", "keeper.doc_id AS keep_doc_id", "keeper.line AS keep_line")

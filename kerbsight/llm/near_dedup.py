@@ -9,9 +9,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import pinned_table
 from kerbsight.llm.batches import AT_WHITE_SPACE, SPACE, Batches, offsets, ranges, slices, spaced_words
-from kerbsight.llm.corpus import texts_of, without
+from kerbsight.llm.corpus import stored, texts_of, without
 from kerbsight.llm.hamming import covering_masks, near_links, simhashes
 from kerbsight.operators.graphs import connected_components
 
@@ -52,8 +51,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     as one fingerprint. Null and empty texts link like any other, texts of any length are read whole, and an empty table
     gives no rows. For null and repeated ids and other columns, see :mod:`kerbsight.llm.corpus`.
     """
-    prints = pinned_table(fingerprints(docs, shingle_words))
-    distinct = pinned_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    prints = stored(fingerprints(docs, shingle_words))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     components = connected_components(near_links(distinct, covering_masks(max_distance), max_distance))
     classes = distinct.join(components, "node", "left")
     return prints.join(classes, "fingerprint").selectExpr(

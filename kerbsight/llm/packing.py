@@ -13,9 +13,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import pinned_table
 from kerbsight.llm.batches import Batches, mixed, packed, ranges, slices, unpacked
-from kerbsight.llm.corpus import texts_of
+from kerbsight.llm.corpus import stored, texts_of
 from kerbsight.llm.hilbert import hilbert_keys
 from kerbsight.llm.tokenizer import BytePairEncoder, shared_tokenizer
 from kerbsight.operators.ordered import with_earlier
@@ -101,9 +100,9 @@ def pack_documents(
     For null and repeated ids and other columns, see :mod:`kerbsight.llm.corpus`.
     """
     tokenize = partial(_tokenized, tokenizer=shared_tokenizer(docs.sparkSession, tokenizer_file), end_id=end_id)
-    tokens = pinned_table(texts_of(docs).mapInArrow(tokenize, _DOCUMENTS))
+    tokens = stored(texts_of(docs).mapInArrow(tokenize, _DOCUMENTS))
     ranged = tokens.drop("ids").repartitionByRange(*_CURVE)
-    stretches = pinned_table(ranged.withColumn("stretch", F.spark_partition_id()))
+    stretches = stored(ranged.withColumn("stretch", F.spark_partition_id()))
     placed = with_earlier(stretches, [], _CURVE, F.col("stretch"), before=(F.sum, F.col("doc_tokens")))
     located = tokens.join(placed.selectExpr("doc_id", "coalesce(before, 0) AS before"), "doc_id")
     return located.mapInArrow(partial(_pieces, sequence_tokens=sequence_tokens), _PIECES)

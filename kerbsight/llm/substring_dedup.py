@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from kerbsight.execution import lookup, pinned_table, written
 from kerbsight.llm import batches as arrays
 from kerbsight.llm.batches import Batches
-from kerbsight.llm.corpus import releasing_shuffles, texts_of
+from kerbsight.llm.corpus import lean_steps, texts_of
 from kerbsight.llm.suffix_sorting import ranks_and_prefixes
 
 MIN_BYTES = 200
@@ -134,7 +134,7 @@ def _search(pieces: DataFrame, min_bytes: int, gram_bytes: int, bucket_rows: int
     """One pass over pieces of documents: repeated spans, and pieces for the next pass, which have a ``text``."""
     find = partial(_anchors, min_bytes=min_bytes, gram_bytes=gram_bytes)
     with (
-        releasing_shuffles(pieces.sparkSession),
+        lean_steps(pieces.sparkSession),
         written(pieces.mapInArrow(find, "doc_id long, start long, shape long, gram long")) as anchors,
         written(anchors.groupBy("gram").count().where("count > 1")) as counts,
         written(_wanted(anchors, counts, bucket_rows)) as wanted,

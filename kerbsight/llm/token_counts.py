@@ -9,9 +9,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import pinned_table
 from kerbsight.llm.batches import Batches, slices
-from kerbsight.llm.corpus import texts_of
+from kerbsight.llm.corpus import stored, texts_of
 from kerbsight.llm.tokenizer import BytePairEncoder, shared_tokenizer
 
 FREQUENT_BYTES = 16 << 20
@@ -36,7 +35,7 @@ def _vocabulary(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     counted = texts.mapInArrow(partial(_pre_token_counts, tokenizer=tokenizer), "pre_token binary, frequency long")
     distinct = counted.groupBy("pre_token").agg(F.sum("frequency").alias("frequency"))
     schema = "pre_token binary, frequency long, pieces long"
-    return pinned_table(distinct.mapInArrow(partial(_with_pieces, tokenizer=tokenizer), schema))
+    return stored(distinct.mapInArrow(partial(_with_pieces, tokenizer=tokenizer), schema))
 
 
 def _frequent(vocabulary: DataFrame, max_bytes: int) -> pa.Table:
@@ -85,7 +84,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, frequent_bytes: int = FRE
     vocabulary = _vocabulary(texts, tokenizer)
     frequent = spark.sparkContext.broadcast(_frequent(vocabulary, frequent_bytes))
     count = partial(_document_frequencies, tokenizer=tokenizer, frequent=frequent)
-    counts = pinned_table(texts.mapInArrow(count, "doc_id long, pre_token binary, frequency long, n_bytes long"))
+    counts = stored(texts.mapInArrow(count, "doc_id long, pre_token binary, frequency long, n_bytes long"))
     summed = counts.where("pre_token IS NULL").selectExpr("doc_id", "n_bytes", "frequency AS n_tokens")
     rare = counts.join(vocabulary.drop("frequency"), "pre_token").selectExpr("doc_id", "0L", "frequency * pieces")
     return summed.union(rare).groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in ("n_bytes", "n_tokens")])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kerbsight.execution import spread, written
 from kerbsight.llm.abuse_grammar import COMMON_INSULTS, AbuseGrammar
 from kerbsight.llm.batches import Batches, slices
-from kerbsight.llm.corpus import one_row_per_document, texts_of
+from kerbsight.llm.corpus import lean_steps, one_row_per_document, texts_of
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 20_000
@@ -144,7 +144,7 @@ def fit_toxicity(
     marks = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) > 0 AS toxic").dropna()
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
-    with written(texts_of(docs).join(F.broadcast(drawn), "doc_id")) as sample:
+    with lean_steps(docs.sparkSession), written(texts_of(docs).join(F.broadcast(drawn), "doc_id")) as sample:
         if sample.select("toxic").distinct().count() < 2:
             return ToxicityModel()
         with written(_word_counts(sample)) as words:

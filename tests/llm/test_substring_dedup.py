@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from kerbsight.execution import pinned_table
 from kerbsight.llm import queries, substring_dedup
-from kerbsight.llm.corpus import releasing_shuffles
+from kerbsight.llm.corpus import lean_steps
 from kerbsight.llm.suffix_sorting import deep_shallow_sort, ranks_and_prefixes
 from tests.building import read_rows
 from tests.comparing import rows_of, tuples_of
@@ -89,6 +89,6 @@ def test_hot_buckets_and_long_texts_are_divided_without_loss(spark, width):
 def test_a_stored_step_leaves_no_shuffle_behind(spark):
     shuffles = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses()
     before = shuffles.size()
-    with releasing_shuffles(spark):
+    with lean_steps(spark):
         stored = pinned_table(spark.range(99).repartition("id"))
     assert shuffles.size() <= before and stored.count() == 99
