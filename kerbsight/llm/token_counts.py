@@ -11,31 +11,32 @@ from pyspark.sql import functions as F
 
 from kerbsight.llm.batches import Batches, slices
 from kerbsight.llm.corpus import stored, texts_of
-from kerbsight.llm.tokenizer import BytePairEncoder, shared_tokenizer
+from kerbsight.llm.piece_counters import LoadCounter, shared_counter
 
 FREQUENT_BYTES = 16 << 20
 
 _SLICE_BYTES = 4 << 20
 
 
-def _pre_token_counts(batches: Batches, tokenizer: Broadcast) -> Batches:
-    encoder = BytePairEncoder(tokenizer.value)
+def _pre_token_counts(batches: Batches, load_counter: LoadCounter) -> Batches:
+    counter = load_counter()
     for batch in slices(batches, "text", _SLICE_BYTES):
-        yield pa.record_batch(encoder.split(batch["text"])[0].value_counts().flatten(), ["pre_token", "frequency"])
+        yield pa.record_batch(counter.split(batch["text"])[0].value_counts().flatten(), ["pre_token", "frequency"])
 
 
-def _with_pieces(batches: Batches, tokenizer: Broadcast) -> Batches:
-    encoder = BytePairEncoder(tokenizer.value)
+def _with_pieces(batches: Batches, load_counter: LoadCounter) -> Batches:
+    counter = load_counter()
     for batch in slices(batches, "pre_token"):
-        yield batch.append_column("pieces", encoder.count_pieces(batch["pre_token"]))
+        yield batch.append_column("pieces", counter.count_pieces(batch["pre_token"]))
 
 
-def _vocabulary(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
+def _vocabulary(texts: DataFrame, load_counter: LoadCounter) -> DataFrame:
     """Every distinct ``pre_token`` of the corpus with its ``frequency`` and its number of ``pieces``."""
-    counted = texts.mapInArrow(partial(_pre_token_counts, tokenizer=tokenizer), "pre_token binary, frequency long")
+    count = partial(_pre_token_counts, load_counter=load_counter)
+    counted = texts.mapInArrow(count, "pre_token binary, frequency long")
     distinct = counted.groupBy("pre_token").agg(F.sum("frequency").alias("frequency"))
     schema = "pre_token binary, frequency long, pieces long"
-    return stored(distinct.mapInArrow(partial(_with_pieces, tokenizer=tokenizer), schema))
+    return stored(distinct.mapInArrow(partial(_with_pieces, load_counter=load_counter), schema))
 
 
 def _frequent(vocabulary: DataFrame, max_bytes: int) -> pa.Table:
@@ -46,14 +47,14 @@ def _frequent(vocabulary: DataFrame, max_bytes: int) -> pa.Table:
     return banded.where(F.col("band").isin(fitting)).select("pre_token", "pieces").toArrow().combine_chunks()
 
 
-def _document_frequencies(batches: Batches, tokenizer: Broadcast, frequent: Broadcast) -> Batches:
+def _document_frequencies(batches: Batches, load_counter: LoadCounter, frequent: Broadcast) -> Batches:
     """How often each document holds each pre-token.
 
     The frequent ones are joined to their pieces here, and leave as one sum per document, in a row without a pre-token.
     """
-    encoder, known = BytePairEncoder(tokenizer.value), frequent.value
+    counter, known = load_counter(), frequent.value
     for batch in slices(batches, "text", _SLICE_BYTES):
-        pre_tokens, bounds = encoder.split(batch["text"])
+        pre_tokens, bounds = counter.split(batch["text"])
         coded = pre_tokens.dictionary_encode()
         words, unmatched = coded.indices.to_numpy(), len(coded.dictionary)
         pieces = np.zeros(unmatched + 1, np.int32)
@@ -69,9 +70,10 @@ def _document_frequencies(batches: Batches, tokenizer: Broadcast, frequent: Broa
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, frequent_bytes: int = FREQUENT_BYTES) -> DataFrame:
-    """For each ``doc_id``: ``n_bytes`` in UTF-8, and ``n_tokens`` under a byte-level BPE tokenizer.
+    """For each ``doc_id``: ``n_bytes`` in UTF-8, and ``n_tokens`` as the tokenizer's library counts them.
 
-    No special token is added, and the string of one inside a text counts as one token.
+    That is ``tokenizers`` for a ``.json`` file and ``sentencepiece`` for a ``.model`` file. No special token is added.
+    The string of one inside a text is one token for the former, and ordinary text for the latter.
 
     The join is split by frequency. Up to ``frequent_bytes`` of the commonest pre-tokens, which would be its hot keys,
     are broadcast; all others are joined by a shuffle. The result does not depend on where the split lies.
@@ -80,10 +82,10 @@ def token_counts(docs: DataFrame, tokenizer_file: str, frequent_bytes: int = FRE
     rows. For null and repeated ids and other columns, see :mod:`kerbsight.llm.corpus`.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
-    tokenizer = shared_tokenizer(spark, tokenizer_file)
-    vocabulary = _vocabulary(texts, tokenizer)
+    load_counter = shared_counter(spark, tokenizer_file)
+    vocabulary = _vocabulary(texts, load_counter)
     frequent = spark.sparkContext.broadcast(_frequent(vocabulary, frequent_bytes))
-    count = partial(_document_frequencies, tokenizer=tokenizer, frequent=frequent)
+    count = partial(_document_frequencies, load_counter=load_counter, frequent=frequent)
     counts = stored(texts.mapInArrow(count, "doc_id long, pre_token binary, frequency long, n_bytes long"))
     summed = counts.where("pre_token IS NULL").selectExpr("doc_id", "n_bytes", "frequency AS n_tokens")
     rare = counts.join(vocabulary.drop("frequency"), "pre_token").selectExpr("doc_id", "0L", "frequency * pieces")

@@ -34,14 +34,23 @@ def tokenizer_path(name: str = DEFAULT_TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def has_fixed_pieces(parts: dict) -> bool:
+    """Whether a parsed ``tokenizers`` file leaves nothing to chance, and finds added tokens whatever surrounds them."""
+    strips = any(added[rule] for added in parts["added_tokens"] for rule in ("lstrip", "rstrip", "single_word"))
+    return not strips and not parts["model"].get("dropout")
+
+
+def is_plain_byte_level(parts: dict) -> bool:
+    """Whether a parsed ``tokenizers`` file cuts texts, as they are, into the pre-tokens of this module."""
+    splitter = parts["pre_tokenizer"] or {}
+    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    return byte_level and not splitter["add_prefix_space"] and not parts["normalizer"] and has_fixed_pieces(parts)
+
+
 def shared_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Check a ``tokenizers`` JSON file and send its text to the executors, which need no copy of the file."""
     definition = Path(path).read_text(encoding="utf-8")
-    parts = json.loads(definition)
-    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    strips = any(added[rule] for added in parts["added_tokens"] for rule in ("lstrip", "rstrip", "single_word"))
-    if not byte_level or splitter["add_prefix_space"] or parts["normalizer"] or model.get("dropout") or strips:
+    if not is_plain_byte_level(json.loads(definition)):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
     return spark.sparkContext.broadcast(definition)
 

@@ -1,5 +1,6 @@
 """Token counts and packed sequences agree with the tokenizer library."""
 
+import json
 import zlib
 from itertools import product
 from operator import itemgetter
@@ -10,10 +11,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from kerbsight.llm import packing, queries
 from kerbsight.llm.hilbert import hilbert_keys
+from kerbsight.llm.piece_counters import shared_counter
 from kerbsight.llm.token_counts import token_counts
 from kerbsight.llm.tokenizer import BytePairEncoder, shared_tokenizer, tokenizer_path
 from tests.brute_force import grouped
@@ -22,6 +25,7 @@ from tests.comparing import rows_of, tuples_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, odd_documents, prose
 
 TRICKY = [*" \n\t'sdlre1.é  \x85\x1c²", "'ll", "'S", "  ", "<|endoftext|>", "<|endof", "text|>"]
+TRICKY += [*"▁Σİ\u0301", "<s>", "<|ENDOFTEXT|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=14).map("".join)
 
 
@@ -53,6 +57,45 @@ def test_a_tokenizer_of_another_kind_is_refused(spark):
         shared_tokenizer(spark, tokenizer_path("word_bpe_49k.json"))
 
 
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "piece_bpe_32k.model"])
+def other_file(request):
+    return tokenizer_path(request.param)
+
+
+@pytest.fixture(scope="module")
+def other_count(other_file):
+    if other_file.endswith(".model"):
+        model = SentencePieceProcessor(model_file=other_file)
+        return lambda text: len(model.encode(text or ""))
+    library = Tokenizer.from_file(other_file)
+    return lambda text: len(library.encode(text or "", add_special_tokens=False))
+
+
+@pytest.fixture(scope="module")
+def other_counter(spark, other_file):
+    return shared_counter(spark, other_file)()
+
+
+@settings(max_examples=600)
+@given(texts=st.lists(TEXTS, max_size=5))
+def test_the_pieces_of_other_tokenizers_add_up_to_the_count_of_their_library(other_counter, other_count, texts):
+    pre_tokens, bounds = other_counter.split(pa.array(texts, pa.string()))
+    pieces = other_counter.count_pieces(pre_tokens).to_pylist()
+    assert [sum(pieces[start:end]) for start, end in zip(bounds, bounds[1:])] == list(map(other_count, texts))
+
+
+def test_counting_odd_rows_with_other_tokenizers(spark, other_file, other_count):
+    counts = token_counts(odd_documents(spark), other_file, frequent_bytes=3000)
+    assert tuples_of(counts.drop("n_bytes")) == [(number, other_count(text)) for number, text in ODD_TEXTS.items()]
+
+
+def test_counting_refuses_a_tokenizer_without_pre_tokens(spark, tmp_path):
+    parts = json.loads(Path(tokenizer_path()).read_text(encoding="utf-8"))
+    (tmp_path / "whole.json").write_text(json.dumps(parts | {"pre_tokenizer": None}))
+    with pytest.raises(ValueError, match="pre-tokens"):
+        shared_counter(spark, str(tmp_path / "whole.json"))
+
+
 def test_the_counting_query(spark, sample_dir, sample_ids):
     expected = sorted((number, len(ids), len(ids) > 1024) for number, ids in sample_ids.items())
     assert tuples_of(queries.document_token_counts(spark, sample_dir).drop("n_bytes")) == expected
