@@ -1,8 +1,8 @@
 """Fuzzy line deduplication: of the equal and nearly equal lines in a corpus, one occurrence stays.
 
 Lines are normalised to lower case, with one space for each run of ASCII punctuation and white space, and get the
-SimHash of their 8-byte grams. Joining on pigeonhole blocks of these fingerprints gives candidate pairs. Those whose
-edit similarity is high enough link, and links make connected groups.
+SimHash of their distinct byte grams. Joining on pigeonhole blocks of these fingerprints gives candidate pairs. Those
+whose edit similarity is high enough link, and links make connected groups.
 """
 
 from dataclasses import dataclass
@@ -34,15 +34,38 @@ class LineMatching:
     within ``radius`` bits, and for many further apart, which are verified too unless they differ in more than
     ``max_distance`` bits. Five blocks give keys of 25 bits, which suit some billions of lines; six suit a hundred times
     as many, and find fewer of the distant pairs.
+
+    Grams have ``gram_bytes`` bytes, 8 at most. An edit changes fewer of the short ones, so more near copies are found,
+    but below 5 bytes unrelated lines share so many that false candidates grow with the square of the corpus.
     """
 
     min_similarity: float = 0.8
     radius: int = 3
     blocks: int = 5
     max_distance: int = 8
+    gram_bytes: int = 5
+
+    def __post_init__(self):
+        if not 1 <= self.gram_bytes <= 8:
+            raise ValueError("A gram has 1 to 8 bytes.")
+
 
+def _fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, gram_bytes: int) -> np.ndarray:
+    """The SimHash of each line's distinct grams. A line that is too short is one gram."""
+    counts = np.maximum(ends - starts - gram_bytes + 1, 1)
+    edges = np.concatenate([[0], np.column_stack([starts, starts + counts]).ravel(), [len(data)]])
+    grams = arrays.grams(data)[np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))]
+    firsts = arrays.offsets(counts)[:-1]
+    grams[firsts] = arrays.first_bytes(grams[firsts], np.minimum(ends - starts, gram_bytes))
+    # With the line's number above a 32-bit hash of the gram, one sort brings each line's repeats together.
+    lines = np.arange(len(counts) + 1, dtype=np.uint64) << np.uint64(32)
+    hashes = arrays.first_bytes(grams, gram_bytes) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    keys = np.sort(np.repeat(lines[:-1], counts) | hashes)
+    keys = np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
+    return simhashes(arrays.mixed(arrays.first_bytes(keys, 4)), np.searchsorted(keys, lines))
 
-def _occurrences(batches: Batches) -> Batches:
+
+def _occurrences(batches: Batches, gram_bytes: int) -> Batches:
     """Every line that has a word, named by 128 bits: a hash of its normal form and its fingerprint."""
     for batch in arrays.slices(batches, "text", 128 << 10):
         lines = pc.split_pattern(batch["text"], "\n")
@@ -50,13 +73,6 @@ def _occurrences(batches: Batches) -> Batches:
         data, bounds = arrays.spaced_words(pc.utf8_lower(lines.flatten()), arrays.AT_PUNCTUATION)
         worded = np.diff(bounds) > 1
         starts, ends = bounds[:-1][worded], bounds[1:][worded]
-
-        counts = np.maximum(ends - starts - 7, 1)
-        edges = np.concatenate([[0], np.column_stack([starts, starts + counts]).ravel(), [len(data)]])
-        features = arrays.grams(data)[np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))]
-        firsts = arrays.offsets(counts)
-        features[firsts[:-1]] = arrays.first_bytes(features[firsts[:-1]], np.minimum(ends - starts, 8))
-
         text = data.tobytes()
         digests = [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.data, ends.data)]
         yield pa.record_batch(
@@ -64,7 +80,7 @@ def _occurrences(batches: Batches) -> Batches:
                 "doc_id": batch["doc_id"].take(row[worded]),
                 "line": number[worded].astype(np.int32),
                 "digest": np.array(digests, np.uint64).view(np.int64),
-                "fingerprint": simhashes(arrays.mixed(features), firsts),
+                "fingerprint": _fingerprints(data, starts, ends, gram_bytes),
             }
         )
 
@@ -99,7 +115,8 @@ def _groups(texts: DataFrame, lines: DataFrame, matching: LineMatching) -> DataF
 
 
 def _repeats(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    occurrences = stored(texts.mapInArrow(_occurrences, "doc_id long, line int, digest long, fingerprint long"))
+    describe = partial(_occurrences, gram_bytes=matching.gram_bytes)
+    occurrences = stored(texts.mapInArrow(describe, "doc_id long, line int, digest long, fingerprint long"))
     distinct = occurrences.groupBy(*_CONTENT).agg(F.expr("min(struct(doc_id, line)) AS first"), F.expr("count(*) AS n"))
     lines = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
     linked = _groups(texts, lines, matching)

@@ -21,8 +21,8 @@ def normal_form(line: str) -> str:
 
 def plain_fingerprint(line: str) -> int:
     data = f" {line} ".encode()
-    grams = [int.from_bytes(data[first : first + 8], "little") for first in range(max(len(data) - 7, 1))]
-    hashes = mixed(np.array(grams, np.uint64)).tolist()
+    grams = {int.from_bytes(data[first : first + 5], "little") for first in range(max(len(data) - 4, 1))}
+    hashes = mixed(np.array([gram * 0x9E3779B97F4A7C15 % 2**64 >> 32 for gram in grams], np.uint64)).tolist()
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
@@ -68,6 +68,13 @@ def test_groups_equal_comparing_all_pairs(spark):
     assert tuples_of(line_dedup.repeated_lines(documents(spark, texts), matching)) == expected
 
 
+def test_most_paragraphs_with_a_typo_are_found_and_nothing_else(spark):
+    lines = [prose(number, 45) for number in range(200)]
+    texts = {number: f"{line}\n{line[:70]}q{line[71:]}" for number, line in enumerate(lines)}
+    found = set(tuples_of(line_dedup.repeated_lines(documents(spark, texts))))
+    assert found <= {(number, 1, number, 0) for number in texts} and len(found) >= 0.7 * len(texts)
+
+
 def test_a_crowded_fingerprint_is_verified_completely(spark):
     texts = [f"{stem}{number:02}" for stem in ("a" * 8, "b" * 8) for number in range(30)] + ["aaaaaaxx07", "unlike any"]
     rows = [(number, 5, text) for number, text in enumerate(texts)]
