@@ -1,6 +1,7 @@
 """Text formats: strict JSON, base64, lines and safe file names."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,12 +17,17 @@ _SEAL = f"seal_{uuid.uuid4().hex}"
 _PLAIN_NAME = r"^(?=.{1,64}\z)[a-z0-9]+([_-][a-z0-9]+)*\z"
 
 
-def json_object(text: Column, fields: str) -> Column:
+def _is_utf8(text: Column) -> Column:
+    """Whether a text survives becoming a Java string. On long texts that is much faster than ``is_valid_utf8``."""
+    return F.format_string("%s", text) == text
+
+
+def json_object(text: Column, fields: str, unwanted: Sequence[str] = ()) -> Column:
     """Parse a text that is exactly one JSON object fitting the declared ``fields``; anything else gives null.
 
     ``from_json`` alone ignores whatever follows the first value and returns half-filled structs. Parsing the text
     as the first of two items in an envelope exposes both faults in a single pass. The second item is a seal, which a
-    text that closes the envelope by itself cannot imitate.
+    text that closes the envelope by itself cannot imitate. The ``unwanted`` fields are read but not returned.
     """
     envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
     parsed = F.from_json(envelope, f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, misfit string", _STRICT_JSON)
@@ -29,9 +35,9 @@ def json_object(text: Column, fields: str) -> Column:
     def only_item(found: Column) -> Column:
         items = found[_SEAL]
         sealed = found["misfit"].isNull() & (F.array_size(items) == 2) & F.get(items, 1)[_SEAL]
-        return F.when(sealed, F.get(items, 0).dropFields(_SEAL))
+        return F.when(sealed, F.get(items, 0).dropFields(_SEAL, *unwanted))
 
-    return F.when(F.is_valid_utf8(text), F.get(F.transform(F.array(parsed), only_item), 0))
+    return F.when(_is_utf8(text), F.get(F.transform(F.array(parsed), only_item), 0))
 
 
 def encode_image(image: Column) -> Column:

@@ -8,7 +8,7 @@ from kerbsight.functions import boxes, cameras, text, times
 from kerbsight.schemas import OBJECTS_TYPE
 from kerbsight.settings import TOPIC_PARTITIONS
 
-# The one message schema. Readers name the fields they need, so that the parser skips the rest.
+# The one message schema.
 MESSAGE_FIELDS = {
     "camera_id": "string",
     "timestamp": "string",
@@ -26,12 +26,13 @@ def parse_frames(records: DataFrame, with_image: bool = False) -> DataFrame:
 
     A corrupt record is not one UTF-8 JSON object of the message schema; all its fields are null, and the flag is what
     tells it from an empty frame. The message's ``timestamp`` becomes ``time_text``. The base64 ``image`` is only
-    read on request.
+    returned on request.
     """
-    names = [name for name in MESSAGE_FIELDS if with_image or name != "image"]
-    schema = ", ".join(f"`{name}` {MESSAGE_FIELDS[name]}" for name in names)
+    # The image is always declared, because the parser reads base64 faster than it skips it.
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in MESSAGE_FIELDS.items())
+    message = text.json_object(F.col("msg_value").cast("string"), schema, unwanted=[] if with_image else ["image"])
     return (
-        with_computed(records, message=text.json_object(F.col("msg_value").cast("string"), schema))
+        with_computed(records, message=message)
         .selectExpr(*records.columns, "message IS NULL AS corrupt", "message.*")
         .withColumnRenamed("timestamp", "time_text")
     )

@@ -125,6 +125,15 @@ def test_a_text_cannot_close_the_json_envelope_by_itself(apply):
     assert parsed == [{"a": "x"}] + [None] * 4
 
 
+def test_json_must_be_utf8_even_in_a_field_that_is_not_returned(apply):
+    sound = [b"x", "é漢🙂".encode(), "\N{REPLACEMENT CHARACTER}".encode()]
+    # Made-up damage: a stray byte, a cut-off character, an overlong form, a surrogate and a code beyond Unicode.
+    damaged = [b"\x80", b"\xf0\x9f\x99", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80"]
+    values = [b'{"a":"x","b":"%b"}' % value for value in sound + damaged] + [None]
+    parsed = apply(lambda value: text.json_object(value.cast("string"), "a string, b string", ["b"]), "binary", values)
+    assert parsed == [{"a": "x"}] * len(sound) + [None] * (len(damaged) + 1)
+
+
 def test_a_json_string_may_have_any_length(spark):
     message = F.concat(F.lit('{"image":"'), F.repeat(F.col("id").cast("string"), 21_000_000), F.lit('"}'))
     assert spark.range(1).select(F.length(text.json_object(message, "image string")["image"])).first()[0] == 21_000_000
