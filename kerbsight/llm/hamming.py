@@ -22,6 +22,9 @@ Similar = Callable[[str, str], bool]
 
 CELL_ROWS = 4096
 
+# The weights of a vote: of either sign, and falling with the cube of their rank. Integers sum alike on any machine.
+_VOTE_WEIGHTS = np.outer([1.0, -1.0], 2048**3 // np.arange(1, 2049) ** 3).ravel()
+
 
 def simhashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each run of feature hashes between two bounds, the bits that are set in over half of them, as int64."""
@@ -35,6 +38,23 @@ def simhashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.packbits(totals > np.diff(bounds)[:, None] // 2, axis=1, bitorder="little").view(np.int64).ravel()
 
 
+def sparse_simhashes(hashes: np.ndarray, bounds: np.ndarray, undecided: np.ndarray) -> np.ndarray:
+    """Like :func:`simhashes`, with sparse and heavy-tailed projections (Li, Samorodnitsky and Hopcroft, 2013).
+
+    A feature votes on one bit in each quarter of the fingerprint; sixteen bits of its hash choose that bit and the
+    vote's weight. With equal votes, the bits that an edit flips grow with the square root of the share of features
+    that it changes, and here only with that share itself. A bit whose votes sum to zero is taken from ``undecided``.
+    """
+    runs = len(bounds) - 1
+    first_cell = np.repeat(np.arange(runs) * 16, np.diff(bounds))
+    quarters = undecided.view(np.uint16).reshape(-1, 4).copy()
+    for quarter, votes in zip(quarters.T, hashes.view(np.uint16).reshape(-1, 4).T):
+        sums = np.bincount(first_cell + (votes & 15), _VOTE_WEIGHTS.take(votes >> 4), runs * 16)
+        quarter &= np.packbits(sums == 0, bitorder="little").view(np.uint16)
+        quarter |= np.packbits(sums > 0, bitorder="little").view(np.uint16)
+    return quarters.view(np.int64).ravel()
+
+
 def _mask(bits: Sequence[int]) -> int:
     return int(np.uint64(sum(1 << bit for bit in bits)).view(np.int64))
 

@@ -1,7 +1,7 @@
 """Fuzzy line deduplication: of the equal and nearly equal lines in a corpus, one occurrence stays.
 
-Lines are normalised to lower case, with one space for each run of ASCII punctuation and white space, and get the
-SimHash of their distinct byte grams. Joining on pigeonhole blocks of these fingerprints gives candidate pairs. Those
+Lines are normalised to lower case, with one space for each run of ASCII punctuation and white space, and get a
+weighted SimHash of their byte grams. Joining on pigeonhole blocks of these fingerprints gives candidate pairs. Those
 whose edit similarity is high enough link, and links make connected groups.
 """
 
@@ -20,7 +20,7 @@ from kerbsight.llm import batches as arrays
 from kerbsight.llm.batches import Batches
 from kerbsight.llm.corpus import stored, texts_of
 from kerbsight.llm.edit_distance import edit_similar
-from kerbsight.llm.hamming import near_links, pigeonhole_masks, simhashes
+from kerbsight.llm.hamming import near_links, pigeonhole_masks, sparse_simhashes
 from kerbsight.operators.graphs import connected_components
 
 _CONTENT = ["digest", "fingerprint"]
@@ -50,19 +50,14 @@ class LineMatching:
             raise ValueError("A gram has 1 to 8 bytes.")
 
 
-def _fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, gram_bytes: int) -> np.ndarray:
-    """The SimHash of each line's distinct grams. A line that is too short is one gram."""
-    counts = np.maximum(ends - starts - gram_bytes + 1, 1)
+def _gram_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every gram of ``size`` bytes, and where each line's hashes start. A shorter line is one gram."""
+    counts = np.maximum(ends - starts - size + 1, 1)
     edges = np.concatenate([[0], np.column_stack([starts, starts + counts]).ravel(), [len(data)]])
     grams = arrays.grams(data)[np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))]
-    firsts = arrays.offsets(counts)[:-1]
-    grams[firsts] = arrays.first_bytes(grams[firsts], np.minimum(ends - starts, gram_bytes))
-    # With the line's number above a 32-bit hash of the gram, one sort brings each line's repeats together.
-    lines = np.arange(len(counts) + 1, dtype=np.uint64) << np.uint64(32)
-    hashes = arrays.first_bytes(grams, gram_bytes) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-    keys = np.sort(np.repeat(lines[:-1], counts) | hashes)
-    keys = np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
-    return simhashes(arrays.mixed(arrays.first_bytes(keys, 4)), np.searchsorted(keys, lines))
+    bounds = arrays.offsets(counts)
+    grams[bounds[:-1]] = arrays.first_bytes(grams[bounds[:-1]], np.minimum(ends - starts, size))
+    return arrays.mixed(arrays.first_bytes(grams, size)), bounds
 
 
 def _occurrences(batches: Batches, gram_bytes: int) -> Batches:
@@ -74,13 +69,14 @@ def _occurrences(batches: Batches, gram_bytes: int) -> Batches:
         worded = np.diff(bounds) > 1
         starts, ends = bounds[:-1][worded], bounds[1:][worded]
         text = data.tobytes()
-        digests = [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.data, ends.data)]
+        forms = (text[start:end] for start, end in zip(starts.data, ends.data))
+        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, forms), np.uint64, len(starts)).view(np.int64)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(row[worded]),
                 "line": number[worded].astype(np.int32),
-                "digest": np.array(digests, np.uint64).view(np.int64),
-                "fingerprint": _fingerprints(data, starts, ends, gram_bytes),
+                "digest": digests,
+                "fingerprint": sparse_simhashes(*_gram_hashes(data, starts, ends, gram_bytes), undecided=digests),
             }
         )
 

@@ -4,6 +4,8 @@ import re
 from functools import partial
 
 import numpy as np
+import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -20,10 +22,15 @@ def normal_form(line: str) -> str:
 
 
 def plain_fingerprint(line: str) -> int:
-    data = f" {line} ".encode()
-    grams = {int.from_bytes(data[first : first + 5], "little") for first in range(max(len(data) - 4, 1))}
-    hashes = mixed(np.array([gram * 0x9E3779B97F4A7C15 % 2**64 >> 32 for gram in grams], np.uint64)).tolist()
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+    data, sums = f" {line} ".encode(), [0] * 64
+    grams = [int.from_bytes(data[first : first + 5], "little") for first in range(max(len(data) - 4, 1))]
+    for value in mixed(np.array(grams, np.uint64)).tolist():
+        for first_bit in range(0, 64, 16):
+            vote = value >> first_bit & 0xFFFF
+            bit, rank, against = vote & 15, (vote >> 4 & 2047) + 1, vote >> 15
+            sums[first_bit + bit] += (-1) ** against * (2048**3 // rank**3)
+    digest = xxhash.xxh3_64_intdigest(data)
+    return sum((total > 0 if total else digest >> bit & 1) << bit for bit, total in enumerate(sums))
 
 
 @given(st.text("abé", max_size=40), st.text("abé", max_size=40))
@@ -68,11 +75,18 @@ def test_groups_equal_comparing_all_pairs(spark):
     assert tuples_of(line_dedup.repeated_lines(documents(spark, texts), matching)) == expected
 
 
-def test_most_paragraphs_with_a_typo_are_found_and_nothing_else(spark):
-    lines = [prose(number, 45) for number in range(200)]
-    texts = {number: f"{line}\n{line[:70]}q{line[71:]}" for number, line in enumerate(lines)}
+def mistyped(line: str) -> str:
+    return f"{line[:70]}q{line[71:]}"
+
+
+@pytest.mark.parametrize(
+    ("words", "change", "share"), [(45, mistyped, 0.95), (45, partial(edited, seed=1), 0.85), (16, mistyped, 0.7)]
+)
+def test_most_edited_lines_are_found_and_nothing_else(spark, words, change, share):
+    lines = [prose(number, words) for number in range(200)]
+    texts = {number: f"{line}\n{change(line)}" for number, line in enumerate(lines)}
     found = set(tuples_of(line_dedup.repeated_lines(documents(spark, texts))))
-    assert found <= {(number, 1, number, 0) for number in texts} and len(found) >= 0.7 * len(texts)
+    assert found <= {(number, 1, number, 0) for number in texts} and len(found) >= share * len(texts)
 
 
 def test_a_crowded_fingerprint_is_verified_completely(spark):
@@ -92,10 +106,20 @@ def test_odd_rows(spark):
     assert [found[10][name] for name in ("n_lines", "n_removed", "removed_lines")] == [5, 1, [3]]
 
 
-def test_the_query_leaves_no_line_twice_and_nearly_every_line_once(spark, sample_dir):
+def test_the_query_leaves_no_line_twice_and_loses_none_without_a_near_copy(spark, sample_dir):
     def worded(rows: list[dict]) -> list[str]:
         return [form for row in rows for line in row["text"].split("\n") if (form := normal_form(line))]
 
     before = worded(read_rows(sample_dir, "documents"))
     after = worded(rows_of(queries.distinct_lines(spark, sample_dir)))
-    assert 0.98 * len(set(before)) < len(set(after)) == len(after) < len(set(before))
+    assert set(after) < set(before) and len(set(after)) == len(after)
+
+    words = {line: set(line.split()) for line in before}
+
+    def alike(line: str, other: str) -> bool:
+        return 2 * len(words[line] & words[other]) >= len(words[line]) and edit_similar(line, other, 0.8)
+
+    lost, reached = set(before) - set(after), set(after)
+    while reached := {line for line in lost if any(alike(line, other) for other in reached)}:
+        lost -= reached
+    assert not lost
