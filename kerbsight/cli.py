@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbsight.execution import tidy_step
 from kerbsight.imaging.detectors import DetectorLoader, colour_region_detector
 from kerbsight.jobs import archive, export, metrics, retraining, serving, totals
 from kerbsight.jobs.detection import detect_in_archive
@@ -282,11 +283,12 @@ def _windows(run: _Run) -> None:
 
 
 def _query(run: _Run) -> None:
-    result = QUERIES[run.args.name](run.spark, run.args.data)
-    if run.args.save:
-        result.write.parquet(run.args.save)
-    else:
-        result.show()
+    with tidy_step(run.spark):
+        result = QUERIES[run.args.name](run.spark, run.args.data)
+        if run.args.save:
+            result.write.parquet(run.args.save)
+        else:
+            result.show()
 
 
 def _parser() -> argparse.ArgumentParser:

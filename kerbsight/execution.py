@@ -2,9 +2,10 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbsight.session import fresh_folder, shared_folder
@@ -15,6 +16,31 @@ BROADCAST_LIMIT_BYTES = 64 << 20
 # Spark splits no file into pieces smaller than this.
 _LEAST_SPLIT_BYTES = 4 << 20
 
+_folders_of_step: ContextVar[list[str]] = ContextVar("folders_of_step")
+
+
+@contextmanager
+def tidy_step(spark: SparkSession) -> Iterator[None]:
+    """A block that stores or shows its own result. The intermediate tables that it writes are removed when it ends.
+
+    DataFrames made in the block must not be used after it. Tables that other threads write are left alone.
+    """
+    folders = []
+    outer_step = _folders_of_step.set(folders)
+    try:
+        yield
+    finally:
+        _folders_of_step.reset(outer_step)
+        for folder in folders:
+            Location(spark, folder).discard()
+
+
+def intermediate_folder(spark: SparkSession) -> str:
+    """An unused location in the shared folder, which the enclosing :func:`tidy_step`, if any, removes."""
+    folder = fresh_folder(spark, "intermediate")
+    _folders_of_step.get([]).append(folder)
+    return folder
+
 
 def pinned(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
@@ -28,7 +54,7 @@ def pinned_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
     Loops need this: a checkpoint inherits its plan's size estimate, which every pass of a self-join would square.
     """
     spark = rows.sparkSession
-    folder = folder or fresh_folder(spark, "intermediate")
+    folder = folder or intermediate_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -47,7 +73,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def written(rows: DataFrame) -> Iterator[DataFrame]:
     """A :func:`pinned_table` for the length of a block, for several readers of a few columns each."""
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "intermediate")
+    folder = intermediate_folder(spark)
     try:
         yield pinned_table(rows, folder)
     finally:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbsight.execution import pinned, pinned_table, written
-from kerbsight.session import fresh_folder
+from kerbsight.execution import intermediate_folder, pinned, pinned_table, written
 from kerbsight.storage import Location
 
 
@@ -24,7 +23,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
                 "coalesce(above.settled, true) AS settled",
             )
         )
-        this_pass = Location(spark, fresh_folder(spark, "chains"))
+        this_pass = Location(spark, intermediate_folder(spark))
         reach = pinned_table(reach.where("settled").unionByName(advanced), str(this_pass))
         if last_pass:
             last_pass.discard()

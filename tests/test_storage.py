@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from kerbsight.execution import pinned_table, tidy_step
 from kerbsight.jobs import archive, export
 from kerbsight.jobs.monitor import MONITOR_HISTORY, backfill
 from kerbsight.plans.inputs import road_tables
 from kerbsight.session import run_together
 from kerbsight.sources.tables import read_table
 from kerbsight.sources.warehouse import Table, Warehouse
+from kerbsight.storage import Location
 from tests import building as make
 from tests.comparing import tuples_of
 
@@ -82,6 +84,22 @@ def test_one_failed_action_fails_them_all(spark):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)
 
 
+def is_stored(table) -> bool:
+    return Location(table.sparkSession, table.inputFiles()[0]).exists()
+
+
+def test_a_step_removes_its_own_intermediate_tables_and_no_others(spark, tmp_path):
+    rows = spark.range(3)
+    earlier = pinned_table(rows)
+    with tidy_step(spark):
+        own, result = pinned_table(rows), pinned_table(rows, str(tmp_path / "result"))
+        with pytest.raises(InterruptedError), tidy_step(spark):
+            abandoned = pinned_table(own)
+            raise InterruptedError
+        assert is_stored(own) and not is_stored(abandoned)
+    assert is_stored(earlier) and is_stored(result) and not is_stored(own)
+
+
 def test_uploads_can_be_merged_again_and_rejects_are_listed(spark, output):
     def upload(path: str, content: bytes) -> dict:
         return {"file_path": path, "modified_at": make.at(86_400), "file_bytes": content}
