@@ -7,6 +7,7 @@ out, rows that repeat one are a single document, and an empty table stays empty.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbsight.execution import tidy_step
 from kerbsight.llm.corpus import read_text_table
 from kerbsight.llm.decontamination import drop_contaminated
 from kerbsight.llm.exact_dedup import drop_exact_duplicates
@@ -55,10 +56,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and return the packed pieces.
 
-    Each stage's result is written under its name to a new folder, by default in the shared one, and read back.
+    Each stage's result is written under its name to a new folder, by default in the shared one, and read back. The
+    intermediate tables that led to it are removed before the next stage starts.
     """
     rows, output = read_text_table(spark, sf_dir, "documents"), output or fresh_folder(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, rows, sf_dir).write.parquet(f"{output}/{name}")
+        with tidy_step(spark):
+            stage(spark, rows, sf_dir).write.parquet(f"{output}/{name}")
         rows = spark.read.parquet(f"{output}/{name}")
     return rows

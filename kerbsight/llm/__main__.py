@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from kerbsight.execution import tidy_step
 from kerbsight.llm.queries import QUERIES
 from kerbsight.llm.web_archives import convert_arc_to_warc
 from kerbsight.session import build_session
@@ -28,14 +29,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command line."""
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(f"kerbsight {args.command}")
-    if args.command == "convert":
-        result = convert_arc_to_warc(spark, args.arc, args.warc)
-    else:
-        result = QUERIES[args.command](spark, args.data)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show()
+    with tidy_step(spark):
+        if args.command == "convert":
+            result = convert_arc_to_warc(spark, args.arc, args.warc)
+        else:
+            result = QUERIES[args.command](spark, args.data)
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show()
 
 
 if __name__ == "__main__":

@@ -8,6 +8,8 @@ import corpus_pipeline
 from kerbsight.execution import pinned_table
 from kerbsight.llm.__main__ import main
 from kerbsight.llm.queries import QUERIES
+from kerbsight.session import shared_folder
+from kerbsight.storage import Location
 from tests.comparing import side_by_side, tuples_of
 from tests.llm.corpora import CLASHING, prose
 
@@ -42,6 +44,16 @@ def test_each_stage_takes_effect_and_passes_other_columns_through(spark, tmp_pat
     assert {row[0] for row in tuples_of(pack(spark, docs, folder))} == left
 
 
+def test_a_run_leaves_the_result_of_each_stage_and_no_intermediate_table(spark, tmp_path):
+    folder = write_tables(tmp_path, documents=[(1, "Same Text"), (2, "same text"), (3, "same  text"), (4, prose(1, 9))])
+    shared = Location(spark, shared_folder(spark)) / "kerbsight"
+    before = shared.names()
+    pieces = corpus_pipeline.run(spark, folder, f"{folder}/corpus")
+    assert shared.names() == before
+    assert Location(spark, f"{folder}/corpus").names() == sorted(dict(corpus_pipeline.STAGES))
+    assert tuples_of(pieces, "doc_id") == [(2,), (4,)]
+
+
 def test_a_later_stage_copes_with_odd_ids_by_itself(spark, tmp_path):
     folder = write_tables(tmp_path, documents=[(1, "a", "first"), (1, "a", "second"), (None, "b"), (2, "c")])
     kept = corpus_pipeline.remove_contaminated(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
