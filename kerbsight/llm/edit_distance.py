@@ -1,7 +1,8 @@
 """Levenshtein distance with one bit per table cell (Myers, 1999), for verifying candidate pairs inside tasks."""
 
+from bisect import bisect
 from collections import defaultdict
-from os.path import commonprefix
+from itertools import zip_longest
 
 _PIECE_CHARS = 1000
 _MARK_CHARS = 24
@@ -10,7 +11,7 @@ _MARK_CHARS = 24
 def edit_distance(left: str, right: str) -> int:
     """The least number of characters to insert, delete or replace in order to turn one text into the other."""
     for _ in ("prefix", "suffix"):
-        shared = len(commonprefix([left, right]))
+        shared = bisect(range(len(left)), False, key=lambda last: not right.startswith(left[: last + 1]))
         left, right = left[shared:][::-1], right[shared:][::-1]
     shorter, longer = sorted([left, right], key=len)
     places = defaultdict(int)
@@ -28,6 +29,13 @@ def edit_distance(left: str, right: str) -> int:
     return len(shorter) + rises.bit_count() - falls.bit_count()
 
 
+def _wordwise_distance(left: str, right: str) -> int:
+    """At least the edit distance: the cost of retyping each word that differs from the one with the same number."""
+    words, others = left.split(" "), right.split(" ")
+    retyped = (max(len(word), len(other)) for word, other in zip_longest(words, others, fillvalue="") if word != other)
+    return sum(retyped) + abs(len(words) - len(others))
+
+
 def _piecewise_distance(left: str, right: str) -> int:
     """At least the edit distance, in linear time: the sum over pieces that start where both texts agree."""
     total = done = other_done = 0
@@ -44,11 +52,13 @@ def _piecewise_distance(left: str, right: str) -> int:
 def edit_similar(left: str, right: str, min_similarity: float) -> bool:
     """Whether 1 - distance / length of the longer text reaches ``min_similarity``.
 
-    The whole table is quadratic, so for long texts it is computed only if an upper bound leaves the answer open.
+    The whole table is quadratic, so it is computed only if upper bounds leave the answer open.
     """
     allowed = round((1 - min_similarity) * max(len(left), len(right)), 6)
     if abs(len(left) - len(right)) > allowed:
         return False
+    if _wordwise_distance(left, right) <= allowed:
+        return True
     if len(left) > _PIECE_CHARS and _piecewise_distance(left, right) <= allowed:
         return True
     return edit_distance(left, right) <= allowed

@@ -85,28 +85,33 @@ def _root(parent: np.ndarray, member: int) -> int:
     return member
 
 
+def _meet_first_here(differences: np.ndarray, tables: np.ndarray, masks: list[int]) -> np.ndarray:
+    """For pairs that differ in the given bits, whether they share no bucket in a table before the given one."""
+    first = np.ones(len(differences), bool)
+    for table, mask in enumerate(masks[: tables.max(initial=0)]):
+        first &= (tables <= table) | (differences & mask != 0)
+    return first
+
+
 def _spanning_links(batches: Batches, masks: list[int], radius: int, similar: Similar | None) -> Batches:
     """Compare the rows of each cell, neighbours first, and report only the links that connect something new."""
     for batch in whole_groups(batches, "cell"):
         cells, prints, tables = (batch[name].to_numpy() for name in ("cell", "fingerprint", "table"))
         nodes, member = np.unique(batch["node"].to_numpy(), return_inverse=True)
-        texts = batch["text"].to_pylist() if similar else []
+        texts = batch["text"] if similar else None
         parent, links, rows = np.arange(len(nodes)), [], np.arange(len(cells))
         cell_end = np.searchsorted(cells, cells, "right")
-
-        def confirmed(row: int, other: int) -> bool:
-            difference = int(prints[row] ^ prints[other])
-            # A pair that shares a bucket of an earlier table is verified there.
-            return all(difference & mask for mask in masks[: tables[row]]) and similar(texts[row], texts[other])
-
         for step in count(1):
             rows = rows[cell_end[rows] > rows + step]
             if not len(rows):
                 break
             near = rows[np.bitwise_count((prints[rows] ^ prints[rows + step]).view(np.uint64)) <= radius]
-            for row in near[parent[member[near]] != parent[member[near + step]]].tolist():
+            near = near[parent[member[near]] != parent[member[near + step]]]
+            if similar:
+                near = near[_meet_first_here(prints[near] ^ prints[near + step], tables[near], masks)]
+            for row in near.tolist():
                 low, high = sorted([_root(parent, member[row]), _root(parent, member[row + step])])
-                if low != high and (not similar or confirmed(row, row + step)):
+                if low != high and (not similar or similar(texts[row].as_py(), texts[row + step].as_py())):
                     parent[high] = low
                     links.append(high)
         yield pa.record_batch({"node": nodes[links], "other": nodes[[_root(parent, link) for link in links]]})

@@ -43,6 +43,12 @@ def test_edit_distance_equals_the_full_table(left, right):
     assert edit_distance(left, right) == row[-1]
 
 
+@given(st.text("ab ", max_size=12), st.text("ab ", max_size=12), st.sampled_from([0.25, 0.5, 0.75]))
+def test_upper_bounds_do_not_change_the_verdict(left, right, threshold):
+    allowed = (1 - threshold) * max(len(left), len(right))
+    assert edit_similar(left, right, threshold) == (edit_distance(left, right) <= allowed)
+
+
 def test_the_similarity_threshold_is_inclusive():
     assert edit_similar("abcde", "abcdx", 0.8) and not edit_similar("abcd", "abcx", 0.8)
 
