@@ -2,19 +2,21 @@
 
 Each bit mask makes one hash table, in which the fingerprints that agree under the mask share a bucket. The masks are
 built so that two fingerprints within the radius share a bucket in at least one table.
+
+Items may also have several ``fingerprints``, one per seed. Each seed has its own tables, numbered on from the last.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
-from itertools import combinations, count
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import combinations, count, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.execution import lookup
-from kerbsight.llm.batches import Batches, whole_groups
+from kerbsight.llm.batches import Batches, mixed, packed, unpacked, whole_groups
 from kerbsight.llm.corpus import stored
 from kerbsight.operators.graphs import connected_components
 
@@ -22,6 +24,10 @@ Similar = Callable[[str, str], bool]
 
 CELL_ROWS = 4096
 
+# The entries of a table that are searched together, and the Arrow batches that are packed together on their way there.
+_SHARD_ROWS = 1 << 17
+_PARCEL_BATCHES = 32
+
 # The weights of a vote: of either sign, and falling with the cube of their rank. Integers sum alike on any machine.
 _VOTE_WEIGHTS = np.outer([1.0, -1.0], 2048**3 // np.arange(1, 2049) ** 3).ravel()
 
@@ -55,6 +61,23 @@ def sparse_simhashes(hashes: np.ndarray, bounds: np.ndarray, undecided: np.ndarr
     return quarters.view(np.int64).ravel()
 
 
+def seeded_simhashes(hashes: np.ndarray, bounds: np.ndarray, seeds: Sequence[int]) -> Iterator[np.ndarray]:
+    """Like :func:`sparse_simhashes`, once for each seed. A feature casts a single vote, so that many seeds are cheap.
+
+    A bit whose votes sum to zero is taken from the feature with the least hash, which a near copy is likely to share.
+    No run may be empty.
+    """
+    runs = len(bounds) - 1
+    first_cell = np.repeat(np.arange(runs) * 64, np.diff(bounds))
+    for factor in mixed(np.array(seeds, np.uint64)) | np.uint64(1):
+        seeded = hashes * factor
+        undecided = mixed(np.minimum.reduceat(seeded, bounds[:-1])).view(np.int64)
+        votes = seeded.view(np.int64) >> 24
+        sums = np.bincount(first_cell + (votes & 63), _VOTE_WEIGHTS.take(votes >> 6 & 4095), runs * 64)
+        undecided &= np.packbits(sums == 0, bitorder="little").view(np.int64)
+        yield undecided | np.packbits(sums > 0, bitorder="little").view(np.int64)
+
+
 def _mask(bits: Sequence[int]) -> int:
     return int(np.uint64(sum(1 << bit for bit in bits)).view(np.int64))
 
@@ -93,22 +116,52 @@ def _meet_first_here(differences: np.ndarray, tables: np.ndarray, masks: list[in
     return first
 
 
+def _new_to_seed(
+    near: np.ndarray, step: int, prints: np.ndarray, tables: np.ndarray, masks: list[int], radius: int
+) -> np.ndarray:
+    """The rows that no earlier seed pairs with the row ``step`` further on. ``prints`` has a column for each seed."""
+    for seed, column in enumerate(prints.T):
+        earlier = tables[near] >= (seed + 1) * len(masks)
+        if not earlier.any():
+            break
+        differences = column[near] ^ column[near + step]
+        apart = (differences & np.array(masks)[:, None]).all(axis=0)
+        near = near[~earlier | apart | (np.bitwise_count(differences.view(np.uint64)) > radius)]
+    return near
+
+
+def _unsettled(rows: np.ndarray, step: int, parent: np.ndarray, member: np.ndarray, cell_end: np.ndarray) -> np.ndarray:
+    """The rows whose cell holds, ``step`` or more rows further on, one that they are not yet connected to."""
+    while (parent[parent] != parent).any():
+        parent[:] = parent[parent]
+    roots = parent[member]
+    run_ends = np.flatnonzero(np.diff(roots, append=-1)) + 1
+    run_end = run_ends[np.searchsorted(run_ends, rows + step, "right")]
+    return rows[(roots[rows] != roots[rows + step]) | (run_end < cell_end[rows])]
+
+
 def _spanning_links(batches: Batches, masks: list[int], radius: int, similar: Similar | None) -> Batches:
     """Compare the rows of each cell, neighbours first, and report only the links that connect something new."""
     for batch in whole_groups(batches, "cell"):
         cells, prints, tables = (batch[name].to_numpy() for name in ("cell", "fingerprint", "table"))
         nodes, member = np.unique(batch["node"].to_numpy(), return_inverse=True)
         texts = batch["text"] if similar else None
+        seeded = "fingerprints" in batch.schema.names
+        all_prints = batch["fingerprints"].flatten().to_numpy().reshape(len(batch), -1) if seeded else None
         parent, links, rows = np.arange(len(nodes)), [], np.arange(len(cells))
         cell_end = np.searchsorted(cells, cells, "right")
         for step in count(1):
             rows = rows[cell_end[rows] > rows + step]
+            if similar and step.bit_count() == 1:
+                rows = _unsettled(rows, step, parent, member, cell_end)
             if not len(rows):
                 break
             near = rows[np.bitwise_count((prints[rows] ^ prints[rows + step]).view(np.uint64)) <= radius]
             near = near[parent[member[near]] != parent[member[near + step]]]
+            if seeded:
+                near = _new_to_seed(near, step, all_prints, tables, masks, radius)
             if similar:
-                near = near[_meet_first_here(prints[near] ^ prints[near + step], tables[near], masks)]
+                near = near[_meet_first_here(prints[near] ^ prints[near + step], tables[near] % len(masks), masks)]
             for row in near.tolist():
                 low, high = sorted([_root(parent, member[row]), _root(parent, member[row + step])])
                 if low != high and (not similar or similar(texts[row].as_py(), texts[row + step].as_py())):
@@ -137,21 +190,18 @@ def _tiles(members: DataFrame, components: DataFrame, cell_rows: int) -> DataFra
     )
 
 
-def near_links(
-    items: DataFrame, masks: list[int], radius: int, similar: Similar | None = None, cell_rows: int = CELL_ROWS
-) -> DataFrame:
-    """Links (``node``, ``other``) that connect the same items as all pairs in a bucket within ``radius`` bits.
+def _bucket(masks: list[int]) -> Column:
+    return F.xxhash64("table", F.col("fingerprint").bitwiseAND(F.get(F.lit(masks).cast("array<long>"), "table")))
 
-    ``items`` is a stored table with a unique ``node`` and a ``fingerprint``. With ``similar``, it has a ``text`` too,
-    and a pair counts only if its texts pass that test.
 
-    A bucket of over ``cell_rows`` rows is first searched in separate chunks, which connects most of a large family of
-    copies. A second pass makes up for exactly the comparisons that can still matter. Bucket sizes are estimated from a
-    draw of the nodes; the estimate divides the work and never affects the result.
-    """
-    carried = ["node", "fingerprint", *(["text"] if similar else [])]
-    compare = partial(_spanning_links, masks=masks, radius=radius, similar=similar)
-    bucket = F.xxhash64("table", F.col("fingerprint").bitwiseAND(F.get(F.lit(masks).cast("array<long>"), "table")))
+def _crowded(entries: DataFrame, cell_rows: int) -> DataFrame:
+    """Each ``bucket`` that a draw of the nodes puts at over ``cell_rows`` rows, and the ``chunks`` that it fills."""
+    one_in = max(cell_rows // 32, 1)
+    drawn = entries.where(F.pmod(F.xxhash64("node"), one_in) == 0).groupBy("bucket")
+    return lookup(drawn.agg(F.expr(f"ceil(count(*) * {one_in} / {cell_rows}) AS chunks")).where("chunks > 1"))
+
+
+def _links(entries: DataFrame, carried: list[str], bucket: Column, compare: Callable, cell_rows: int) -> DataFrame:
     cell = F.xxhash64(bucket, "part")
 
     def search(entries: DataFrame) -> DataFrame:
@@ -161,13 +211,109 @@ def near_links(
         ordered = dealt.sortWithinPartitions("cell", "fingerprint")
         return stored(ordered.mapInArrow(compare, "node long, other long"))
 
-    entries = items.withColumn("table", F.explode(F.lit(list(range(len(masks))))))
     entries = entries.withColumns({"bucket": bucket, "draw": F.xxhash64("node", bucket)})
-    one_in = max(cell_rows // 32, 1)
-    drawn = entries.where(F.pmod(F.xxhash64("node"), one_in) == 0).groupBy("bucket")
-    crowded = lookup(drawn.agg(F.expr(f"ceil(count(*) * {one_in} / {cell_rows}) AS chunks")).where("chunks > 1"))
+    crowded = _crowded(entries, cell_rows)
     entries = entries.join(crowded, "bucket", "left")
     links = search(entries.withColumn("part", F.pmod("draw", "chunks")))
     if crowded.isEmpty():
         return links
     return links.union(search(_tiles(entries.where("chunks IS NOT NULL"), connected_components(links), cell_rows)))
+
+
+def near_links(
+    items: DataFrame, masks: list[int], radius: int, similar: Similar | None = None, cell_rows: int = CELL_ROWS
+) -> DataFrame:
+    """Links (``node``, ``other``) that connect the same items as all pairs in a bucket within ``radius`` bits.
+
+    ``items`` is a stored table with a unique ``node`` and a ``fingerprint``. With ``similar``, it has a ``text`` too,
+    and a pair counts only if its texts pass that test.
+
+    A bucket of over ``cell_rows`` rows is first searched in separate chunks, which connects most of a large family of
+    copies. A second pass makes up for exactly the comparisons that can still matter. Bucket sizes are estimated from a
+    draw of the nodes; the estimate divides the work and never affects the result.
+    """
+    carried = ["node", "fingerprint", *(["text"] if similar else [])]
+    compare = partial(_spanning_links, masks=masks, radius=radius, similar=similar)
+    entries = items.withColumn("table", F.explode(F.lit(list(range(len(masks))))))
+    return _links(entries, carried, _bucket(masks), compare, cell_rows)
+
+
+def _seeded_entries(items: DataFrame, tables: Column, masks: list[int]) -> DataFrame:
+    """A row for each item and ``table``, with the ``fingerprint`` of that table's seed."""
+    entries = items.withColumn("table", F.explode(tables))
+    return entries.withColumn("fingerprint", F.expr(f"fingerprints[`table` div {len(masks)}]"))
+
+
+def _parcels(batches: Batches) -> Batches:
+    """Pack the entries of each ``shard`` into one value, since a shuffle costs far more by the row than by the byte."""
+    batches = filter(len, batches)
+    while some := list(islice(batches, _PARCEL_BATCHES)):
+        shards, nodes, prints = (column.to_numpy() for column in pa.concat_batches(some).columns)
+        order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
+        shards, entries = shards[order], np.column_stack([nodes[order], prints[order]])
+        starts = np.flatnonzero(np.diff(shards, prepend=-1))
+        parcels = packed(entries.view(np.uint8).ravel(), np.append(starts, len(shards)) * entries.strides[0])
+        yield pa.record_batch({"shard": shards[starts], "parcel": parcels})
+
+
+def _with_neighbour(prints: np.ndarray, masks: list[int], table: int, radius: int) -> np.ndarray:
+    """The places of the fingerprints that meet one within the radius in this table, and in no earlier one."""
+    order = np.argsort(prints & masks[table])
+    prints = prints[order]
+    keys, close = prints & masks[table], np.zeros(len(prints), bool)
+    followed, rows = np.append(keys[1:] == keys[:-1], False), np.arange(len(prints))
+    for step in count(1):
+        rows = rows[followed[step - 1 :][rows]]
+        if not len(rows):
+            return order[close]
+        near = rows[np.bitwise_count((prints[rows] ^ prints[step:][rows]).view(np.uint64)) <= radius]
+        near = near[~(close[near] & close[near + step])]
+        near = near[_meet_first_here(prints[near] ^ prints[near + step], np.full(len(near), table), masks)]
+        close[near] = close[near + step] = True
+
+
+def _close_entries(batches: Batches, masks: list[int], radius: int, shards_per_table: int) -> Batches:
+    for batch in whole_groups(batches, "shard"):
+        for shard, first, parcels in zip(*np.unique(batch["shard"], return_index=True, return_counts=True)):
+            nodes, prints = unpacked(batch["parcel"].slice(first, parcels))[0].view(np.int64).reshape(-1, 2).T
+            table = shard // shards_per_table
+            close = nodes[_with_neighbour(prints, masks, table % len(masks), radius)]
+            yield pa.record_batch({"node": close, "table": np.full(len(close), table, np.int32)})
+
+
+def meeting_tables(
+    items: DataFrame, seeds: int, masks: list[int], radius: int, cell_rows: int = CELL_ROWS
+) -> DataFrame:
+    """Each ``node`` that may have a neighbour within ``radius`` bits, and the ``tables`` in which to look for them.
+
+    ``items`` is a stored table with a unique ``node`` and ``fingerprints``. The seeds are searched one after another,
+    so the disk holds the shuffle of only one. All members of a crowded bucket are passed on without a search.
+    """
+    shards_per_table = items.count() // _SHARD_ROWS + 1
+    shard = F.expr(f"bigint(`table`) * {shards_per_table} + pmod(bucket, {shards_per_table}) AS shard")
+    search = partial(_close_entries, masks=masks, radius=radius, shards_per_table=shards_per_table)
+    bucket = _bucket(masks * seeds)
+
+    def entries(first_seed: int, end_seed: int) -> DataFrame:
+        tables = F.expr(f"sequence({first_seed * len(masks)}, {end_seed * len(masks) - 1})")
+        return _seeded_entries(items, tables, masks).withColumn("bucket", bucket)
+
+    crowded = _crowded(entries(0, seeds), cell_rows)
+    found = [entries(0, seeds).join(crowded, "bucket", "semi").select("node", "table")]
+    for seed in range(seeds):
+        others = entries(seed, seed + 1).join(crowded, "bucket", "anti").select(shard, "node", "fingerprint")
+        parcels = others.mapInArrow(_parcels, "shard long, parcel binary").repartition("shard")
+        found.append(stored(parcels.sortWithinPartitions("shard").mapInArrow(search, "node long, table int")))
+    return reduce(DataFrame.union, found).groupBy("node").agg(F.collect_list("table").alias("tables"))
+
+
+def united_links(
+    items: DataFrame, seeds: int, masks: list[int], radius: int, similar: Similar, cell_rows: int = CELL_ROWS
+) -> DataFrame:
+    """Like :func:`near_links`, for the pairs of all seeds together.
+
+    ``items`` has a ``node``, its ``text``, its ``fingerprints`` and the ``tables`` from :func:`meeting_tables`.
+    """
+    compare = partial(_spanning_links, masks=masks, radius=radius, similar=similar)
+    entries = _seeded_entries(items, F.col("tables"), masks)
+    return _links(entries, ["node", "fingerprint", "fingerprints", "text"], _bucket(masks * seeds), compare, cell_rows)

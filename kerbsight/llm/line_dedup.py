@@ -1,8 +1,8 @@
 """Fuzzy line deduplication: of the equal and nearly equal lines in a corpus, one occurrence stays.
 
-Lines are normalised to lower case, with one space for each run of ASCII punctuation and white space, and get a
-weighted SimHash of their byte grams. Joining on pigeonhole blocks of these fingerprints gives candidate pairs. Those
-whose edit similarity is high enough link, and links make connected groups.
+Lines are normalised to lower case, with one space for each run of ASCII punctuation and white space, and get several
+independently seeded, weighted SimHashes of their byte grams. Joining on pigeonhole blocks of each of these fingerprints
+gives candidate pairs. Those whose edit similarity is high enough link, and links make connected groups.
 """
 
 from dataclasses import dataclass
@@ -20,7 +20,7 @@ from kerbsight.llm import batches as arrays
 from kerbsight.llm.batches import Batches
 from kerbsight.llm.corpus import stored, texts_of
 from kerbsight.llm.edit_distance import edit_similar
-from kerbsight.llm.hamming import near_links, pigeonhole_masks, sparse_simhashes
+from kerbsight.llm.hamming import meeting_tables, pigeonhole_masks, seeded_simhashes, sparse_simhashes, united_links
 from kerbsight.operators.graphs import connected_components
 
 _CONTENT = ["digest", "fingerprint"]
@@ -35,6 +35,10 @@ class LineMatching:
     ``max_distance`` bits. Five blocks give keys of 25 bits, which suit some billions of lines; six suit a hundred times
     as many, and find fewer of the distant pairs.
 
+    One fingerprint misses many pairs that are similar enough, so a line has one for each of ``seeds`` seeds, and a pair
+    is a candidate if any of them makes it one. The work grows in step with their number. Lines of a few words may share
+    no gram with their near copies, which no seed finds then.
+
     Grams have ``gram_bytes`` bytes, 8 at most. An edit changes fewer of the short ones, so more near copies are found,
     but below 5 bytes unrelated lines share so many that false candidates grow with the square of the corpus.
     """
@@ -44,10 +48,13 @@ class LineMatching:
     blocks: int = 5
     max_distance: int = 8
     gram_bytes: int = 5
+    seeds: int = 10
 
     def __post_init__(self):
         if not 1 <= self.gram_bytes <= 8:
             raise ValueError("A gram has 1 to 8 bytes.")
+        if self.seeds < 1:
+            raise ValueError("There must be at least one seed.")
 
 
 def _gram_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,9 +67,9 @@ def _gram_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: i
     return arrays.mixed(arrays.first_bytes(grams, size)), bounds
 
 
-def _occurrences(batches: Batches, gram_bytes: int) -> Batches:
-    """Every line that has a word, named by 128 bits: a hash of its normal form and its fingerprint."""
-    for batch in arrays.slices(batches, "text", 128 << 10):
+def _occurrences(batches: Batches, gram_bytes: int, seeds: int) -> Batches:
+    """Every line that has a word, named by 128 bits: a hash of its normal form and its first fingerprint."""
+    for batch in arrays.slices(batches, "text", 32 << 10):
         lines = pc.split_pattern(batch["text"], "\n")
         row, number = arrays.ranges(0, lines.value_lengths().to_numpy())
         data, bounds = arrays.spaced_words(pc.utf8_lower(lines.flatten()), arrays.AT_PUNCTUATION)
@@ -71,12 +78,16 @@ def _occurrences(batches: Batches, gram_bytes: int) -> Batches:
         text = data.tobytes()
         forms = (text[start:end] for start, end in zip(starts.data, ends.data))
         digests = np.fromiter(map(xxhash.xxh3_64_intdigest, forms), np.uint64, len(starts)).view(np.int64)
+        grams = _gram_hashes(data, starts, ends, gram_bytes)
+        first = sparse_simhashes(*grams, undecided=digests)
+        prints = np.column_stack([first, *seeded_simhashes(*grams, range(1, seeds))])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(row[worded]),
                 "line": number[worded].astype(np.int32),
                 "digest": digests,
-                "fingerprint": sparse_simhashes(*_gram_hashes(data, starts, ends, gram_bytes), undecided=digests),
+                "fingerprint": first,
+                "fingerprints": pa.FixedSizeListArray.from_arrays(prints.ravel(), seeds).cast(pa.list_(pa.int64())),
             }
         )
 
@@ -89,7 +100,7 @@ def _wanted_lines(batches: Batches) -> Batches:
         chosen = lines.values.take(first_line + wanted.field("line").to_numpy())
         spaced = arrays.packed(*arrays.spaced_words(pc.utf8_lower(chosen), arrays.AT_PUNCTUATION))
         texts = pc.ascii_trim(spaced.cast(pa.string()), " ")
-        yield pa.record_batch({"node": wanted.field("node"), "fingerprint": wanted.field("fingerprint"), "text": texts})
+        yield pa.record_batch({"node": wanted.field("node"), "text": texts})
 
 
 def _groups(texts: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
@@ -97,27 +108,26 @@ def _groups(texts: DataFrame, lines: DataFrame, matching: LineMatching) -> DataF
 
     The search runs on fingerprints alone first, so that only the lines with a close neighbour travel with their text.
     """
-    masks, reach = pigeonhole_masks(matching.radius, matching.blocks), matching.max_distance
-    close = near_links(lines, masks, reach).selectExpr("explode(array(node, other)) AS node")
-    wanted = (
-        lines.join(close.distinct(), "node", "semi")
-        .groupBy("first.doc_id")
-        .agg(F.expr("collect_list(struct(first.line, node, fingerprint)) AS wanted"))
-    )
+    search = matching.seeds, pigeonhole_masks(matching.radius, matching.blocks), matching.max_distance
+    close = stored(lines.select("node", "first", "fingerprints").join(meeting_tables(lines, *search), "node"))
+    wanted = close.groupBy("first.doc_id").agg(F.expr("collect_list(struct(first.line, node)) AS wanted"))
     holders = texts.join(lookup(wanted), "doc_id")
-    candidates = holders.mapInArrow(_wanted_lines, "node long, fingerprint long, text string")
+    candidates = holders.mapInArrow(_wanted_lines, "node long, text string").join(close.drop("first"), "node")
     similar = partial(edit_similar, min_similarity=matching.min_similarity)
-    return connected_components(near_links(stored(candidates), masks, reach, similar))
+    return connected_components(united_links(stored(candidates), *search, similar))
 
 
 def _repeats(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    describe = partial(_occurrences, gram_bytes=matching.gram_bytes)
-    occurrences = stored(texts.mapInArrow(describe, "doc_id long, line int, digest long, fingerprint long"))
-    distinct = occurrences.groupBy(*_CONTENT).agg(F.expr("min(struct(doc_id, line)) AS first"), F.expr("count(*) AS n"))
+    describe = partial(_occurrences, gram_bytes=matching.gram_bytes, seeds=matching.seeds)
+    schema = "doc_id long, line int, digest long, fingerprint long, fingerprints array<long>"
+    occurrences = stored(texts.mapInArrow(describe, schema))
+    distinct = occurrences.groupBy(*_CONTENT, "fingerprints").agg(
+        F.expr("min(struct(doc_id, line)) AS first"), F.expr("count(*) AS n")
+    )
     lines = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
     linked = _groups(texts, lines, matching)
     linked = linked.union(linked.selectExpr("component AS node", "component").distinct())
-    repeated = stored(lines.join(linked, "node", "left").where("n > 1 OR component IS NOT NULL"))
+    repeated = stored(lines.drop("fingerprints").join(linked, "node", "left").where("n > 1 OR component IS NOT NULL"))
     repeated = repeated.withColumn("component", F.coalesce("component", "node"))
     keepers = stored(repeated.groupBy("component").agg(F.min("first").alias("keeper")))
     return (

@@ -1,9 +1,11 @@
 """Fuzzy line groups equal those of comparing every pair of lines."""
 
+import operator
 import re
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given
@@ -11,6 +13,7 @@ from hypothesis import strategies as st
 
 from kerbsight.llm import hamming, line_dedup, queries
 from kerbsight.llm.batches import mixed
+from kerbsight.llm.corpus import stored
 from kerbsight.llm.edit_distance import edit_distance, edit_similar
 from tests.building import read_rows
 from tests.comparing import rows_of, tuples_of
@@ -33,6 +36,18 @@ def plain_fingerprint(line: str) -> int:
     return sum((total > 0 if total else digest >> bit & 1) << bit for bit, total in enumerate(sums))
 
 
+def plain_seeded_fingerprint(line: str, seed: int) -> int:
+    data, sums = f" {line} ".encode(), [0] * 64
+    grams = [int.from_bytes(data[first : first + 5], "little") for first in range(max(len(data) - 4, 1))]
+    factor, *hashes = mixed(np.array([seed, *grams], np.uint64)).tolist()
+    values = [value * (factor | 1) % 2**64 for value in hashes]
+    for value in values:
+        bit, rank, against = value >> 24 & 63, (value >> 30 & 2047) + 1, value >> 41 & 1
+        sums[bit] += (-1) ** against * (2048**3 // rank**3)
+    undecided = mixed(np.array([min(values)], np.uint64)).item()
+    return sum((total > 0 if total else undecided >> bit & 1) << bit for bit, total in enumerate(sums))
+
+
 @given(st.text("abé", max_size=40), st.text("abé", max_size=40))
 def test_edit_distance_equals_the_full_table(left, right):
     row = list(range(len(right) + 1))
@@ -68,11 +83,14 @@ def test_groups_equal_comparing_all_pairs(spark):
         for place, line in enumerate(text.split("\n"))
         if normal_form(line)
     }
-    prints = {place: plain_fingerprint(line) for place, line in lines.items()}
+    prints = {
+        place: [plain_fingerprint(line), *(plain_seeded_fingerprint(line, seed) for seed in range(1, matching.seeds))]
+        for place, line in lines.items()
+    }
 
     def close(a, b) -> bool:
-        bits = [bit for bit in range(64) if (prints[a] ^ prints[b]) >> bit & 1]
-        return len(bits) <= 8 and len({bit * 5 // 64 for bit in bits}) <= 3
+        differing = ([bit for bit in range(64) if (one ^ other) >> bit & 1] for one, other in zip(prints[a], prints[b]))
+        return any(len(bits) <= 8 and len({bit * 5 // 64 for bit in bits}) <= 3 for bits in differing)
 
     groups = components(list(lines), lambda a, b: close(a, b) and edit_similar(lines[a], lines[b], 0.992))
     assert groups != components(list(lines), close), "the edit similarity decides nothing"
@@ -95,6 +113,30 @@ def test_most_edited_lines_are_found_and_nothing_else(spark, words, change, shar
     assert found <= {(number, 1, number, 0) for number in texts} and len(found) >= share * len(texts)
 
 
+def test_lines_with_replaced_words_are_found_down_to_the_threshold(spark):
+    # The lines and their edits are made up for the test.
+    shapes = [(8, 1), (16, 1), (16, 2), (45, 4)] * 100
+    pairs = {n: (prose(n, words), edited(prose(n, words), n, edits)) for n, (words, edits) in enumerate(shapes)}
+    expected = {(n, 1, n, 0) for n, pair in pairs.items() if 5 * edit_distance(*pair) <= max(map(len, pair))}
+    found = set(tuples_of(line_dedup.repeated_lines(documents(spark, {n: "\n".join(p) for n, p in pairs.items()}))))
+    assert found <= expected and len(found) >= 0.9 * len(expected)
+
+
+def test_the_pairs_of_all_seeds_are_united(spark):
+    chance, masks, nodes = np.random.default_rng(1), hamming.pigeonhole_masks(1, 3), list(range(300))
+    flips = np.bitwise_or.reduce(1 << chance.integers(0, 63, (2, 300, 3)))
+    prints = (chance.integers(0, 2**63, 60)[np.minimum(chance.integers(0, 70, (300, 3)), 59)] ^ flips).tolist()
+
+    def linked(a, b) -> bool:
+        differences = [one ^ other for one, other in zip(prints[a], prints[b])]
+        return a % 2 == b % 2 and any(d.bit_count() <= 4 and not d & mask for d in differences for mask in masks)
+
+    items = spark.createDataFrame(pa.table({"node": nodes, "fingerprints": prints, "text": ["even", "odd"] * 150}))
+    items = stored(items.join(hamming.meeting_tables(items, 3, masks, 4, cell_rows=4), "node"))
+    links = set(tuples_of(hamming.united_links(items, 3, masks, 4, operator.eq, cell_rows=4)))
+    assert links and components(nodes, lambda a, b: (a, b) in links) == components(nodes, linked)
+
+
 def test_a_crowded_fingerprint_is_verified_completely(spark):
     texts = [f"{stem}{number:02}" for stem in ("a" * 8, "b" * 8) for number in range(30)] + ["aaaaaaxx07", "unlike any"]
     rows = [(number, 5, text) for number, text in enumerate(texts)]
