@@ -6,9 +6,11 @@ built so that two fingerprints within the radius share a bucket in at least one
 Items may also have several ``fingerprints``, one per seed. Each seed has its own tables, numbered on from the last.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
-from itertools import combinations, count, islice
+from itertools import combinations, count, groupby, islice, permutations
+from operator import and_
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.execution import lookup
-from kerbsight.llm.batches import Batches, mixed, packed, unpacked, whole_groups
+from kerbsight.llm.batches import Batches, mixed, offsets, packed, unpacked, whole_groups
 from kerbsight.llm.corpus import stored
 from kerbsight.operators.graphs import connected_components
 
@@ -24,9 +26,15 @@ Similar = Callable[[str, str], bool]
 
 CELL_ROWS = 4096
 
-# The entries of a table that are searched together, and the Arrow batches that are packed together on their way there.
+# The entries of a route that are searched together, and the Arrow batches that are packed together on their way there.
 _SHARD_ROWS = 1 << 17
-_PARCEL_BATCHES = 32
+_PARCEL_BATCHES = 12
+
+# The copies of each item, of 16 bytes each, that one shuffle holds on disk.
+_ROUTES_PER_SHUFFLE = 20
+
+# Odd factors whose products have well mixed upper bits.
+_SHARD_FACTOR, _BUCKET_FACTOR = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 # The weights of a vote: of either sign, and falling with the cube of their rank. Integers sum alike on any machine.
 _VOTE_WEIGHTS = np.outer([1.0, -1.0], 2048**3 // np.arange(1, 2049) ** 3).ravel()
@@ -44,38 +52,50 @@ def simhashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.packbits(totals > np.diff(bounds)[:, None] // 2, axis=1, bitorder="little").view(np.int64).ravel()
 
 
-def sparse_simhashes(hashes: np.ndarray, bounds: np.ndarray, undecided: np.ndarray) -> np.ndarray:
+def weighted_simhashes(
+    hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, undecided: np.ndarray, seeds: int
+) -> np.ndarray:
     """Like :func:`simhashes`, with sparse and heavy-tailed projections (Li, Samorodnitsky and Hopcroft, 2013).
 
-    A feature votes on one bit in each quarter of the fingerprint; sixteen bits of its hash choose that bit and the
-    vote's weight. With equal votes, the bits that an edit flips grow with the square root of the share of features
-    that it changes, and here only with that share itself. A bit whose votes sum to zero is taken from ``undecided``.
-    """
-    runs = len(bounds) - 1
-    first_cell = np.repeat(np.arange(runs) * 16, np.diff(bounds))
-    quarters = undecided.view(np.uint16).reshape(-1, 4).copy()
-    for quarter, votes in zip(quarters.T, hashes.view(np.uint16).reshape(-1, 4).T):
-        sums = np.bincount(first_cell + (votes & 15), _VOTE_WEIGHTS.take(votes >> 4), runs * 16)
-        quarter &= np.packbits(sums == 0, bitorder="little").view(np.uint16)
-        quarter |= np.packbits(sums > 0, bitorder="little").view(np.uint16)
-    return quarters.view(np.int64).ravel()
-
+    With equal votes, the bits that an edit flips grow with the square root of the share of features that it changes,
+    and here only with that share itself. The result has a row for each run of hashes from a start to an end, and a
+    column for each seed. The runs are in order, and none is empty.
 
-def seeded_simhashes(hashes: np.ndarray, bounds: np.ndarray, seeds: Sequence[int]) -> Iterator[np.ndarray]:
-    """Like :func:`sparse_simhashes`, once for each seed. A feature casts a single vote, so that many seeds are cheap.
-
-    A bit whose votes sum to zero is taken from the feature with the least hash, which a near copy is likely to share.
-    No run may be empty.
+    For the first seed a feature votes on one bit in each quarter of the fingerprint; sixteen bits of its hash choose
+    that bit and the vote's weight. A bit whose votes sum to zero is taken from ``undecided``. For further seeds it
+    casts a single vote, so that many are cheap, and such a bit is taken from the feature with the least hash, which a
+    near copy is likely to share.
     """
-    runs = len(bounds) - 1
-    first_cell = np.repeat(np.arange(runs) * 64, np.diff(bounds))
-    for factor in mixed(np.array(seeds, np.uint64)) | np.uint64(1):
-        seeded = hashes * factor
-        undecided = mixed(np.minimum.reduceat(seeded, bounds[:-1])).view(np.int64)
-        votes = seeded.view(np.int64) >> 24
-        sums = np.bincount(first_cell + (votes & 63), _VOTE_WEIGHTS.take(votes >> 6 & 4095), runs * 64)
-        undecided &= np.packbits(sums == 0, bitorder="little").view(np.int64)
-        yield undecided | np.packbits(sums > 0, bitorder="little").view(np.int64)
+    runs, hashes, edges = len(starts), hashes[: ends[-1]], np.column_stack([starts, ends]).ravel()
+    # The hashes between the runs vote for a spare run at the end.
+    owners = np.column_stack([np.full(runs, runs), np.arange(runs)]).ravel()
+    first_cell = np.repeat(owners * 64, np.diff(edges, prepend=0))
+    # All passes work in the same few arrays, which stay in the processor's cache.
+    votes, cells, weights = np.empty_like(first_cell), np.empty_like(first_cell), np.empty(len(hashes))
+
+    def tally(bits: int) -> np.ndarray:
+        np.add(np.bitwise_and(votes, (1 << bits) - 1, out=cells), first_cell, out=cells)
+        np.bitwise_and(np.right_shift(votes, bits, out=votes), 4095, out=votes)
+        _VOTE_WEIGHTS.take(votes, out=weights, mode="wrap")
+        return np.bincount(cells, weights, runs * 64)[: runs * 64].reshape(runs, 64)
+
+    sums, least = np.empty((runs, 64)), np.zeros((seeds, runs), np.uint64)
+    tied, won = np.empty((2, seeds, runs, 64), bool)
+    for quarter in range(0, 64, 16):
+        np.right_shift(hashes.view(np.int64), quarter, out=votes)
+        sums[:, quarter : quarter + 16] = tally(4)[:, :16]
+    for seed, factor in enumerate(mixed(np.arange(seeds, dtype=np.uint64)) | np.uint64(1)):
+        if seed:
+            least[seed] = np.minimum.reduceat(np.multiply(hashes, factor, out=votes.view(np.uint64)), edges[:-1])[::2]
+            votes >>= 24
+            sums = tally(6)
+        np.equal(sums, 0, out=tied[seed])
+        np.greater(sums, 0, out=won[seed])
+    prints = mixed(least).view(np.int64)
+    prints[0] = undecided
+    prints &= np.packbits(tied, bitorder="little").view(np.int64).reshape(seeds, runs)
+    prints |= np.packbits(won, bitorder="little").view(np.int64).reshape(seeds, runs)
+    return prints.T
 
 
 def _mask(bits: Sequence[int]) -> int:
@@ -101,7 +121,7 @@ def pigeonhole_masks(radius: int, blocks: int) -> list[int]:
     return [_mask([bit for bit in range(64) if bit * blocks // 64 in chosen]) for chosen in choices]
 
 
-def _root(parent: np.ndarray, member: int) -> int:
+def _root(parent: memoryview, member: int) -> int:
     while parent[member] != member:
         parent[member] = parent[parent[member]]
         member = parent[member]
@@ -120,14 +140,11 @@ def _new_to_seed(
     near: np.ndarray, step: int, prints: np.ndarray, tables: np.ndarray, masks: list[int], radius: int
 ) -> np.ndarray:
     """The rows that no earlier seed pairs with the row ``step`` further on. ``prints`` has a column for each seed."""
-    for seed, column in enumerate(prints.T):
-        earlier = tables[near] >= (seed + 1) * len(masks)
-        if not earlier.any():
-            break
-        differences = column[near] ^ column[near + step]
-        apart = (differences & np.array(masks)[:, None]).all(axis=0)
-        near = near[~earlier | apart | (np.bitwise_count(differences.view(np.uint64)) > radius)]
-    return near
+    differences = prints.take(near, axis=0) ^ prints.take(near + step, axis=0)
+    earlier = np.arange(prints.shape[1]) < tables[near, None] // len(masks)
+    pairs, seeds = np.nonzero(earlier & (np.bitwise_count(differences.view(np.uint64)) <= radius))
+    apart = (differences[pairs, seeds] & np.array(masks)[:, None]).all(axis=0)
+    return np.delete(near, pairs[~apart])
 
 
 def _unsettled(rows: np.ndarray, step: int, parent: np.ndarray, member: np.ndarray, cell_end: np.ndarray) -> np.ndarray:
@@ -158,16 +175,18 @@ def _spanning_links(batches: Batches, masks: list[int], radius: int, similar: Si
                 break
             near = rows[np.bitwise_count((prints[rows] ^ prints[rows + step]).view(np.uint64)) <= radius]
             near = near[parent[member[near]] != parent[member[near + step]]]
+            if not len(near):
+                continue
             if seeded:
                 near = _new_to_seed(near, step, all_prints, tables, masks, radius)
             if similar:
                 near = near[_meet_first_here(prints[near] ^ prints[near + step], tables[near] % len(masks), masks)]
-            for row in near.tolist():
-                low, high = sorted([_root(parent, member[row]), _root(parent, member[row + step])])
+            for row, one, other in zip(near.tolist(), member[near].tolist(), member[near + step].tolist()):
+                low, high = sorted([_root(parent.data, one), _root(parent.data, other)])
                 if low != high and (not similar or similar(texts[row].as_py(), texts[row + step].as_py())):
                     parent[high] = low
                     links.append(high)
-        yield pa.record_batch({"node": nodes[links], "other": nodes[[_root(parent, link) for link in links]]})
+        yield pa.record_batch({"node": nodes[links], "other": nodes[[_root(parent.data, link) for link in links]]})
 
 
 def _tiles(members: DataFrame, components: DataFrame, cell_rows: int) -> DataFrame:
@@ -244,67 +263,146 @@ def _seeded_entries(items: DataFrame, tables: Column, masks: list[int]) -> DataF
     return entries.withColumn("fingerprint", F.expr(f"fingerprints[`table` div {len(masks)}]"))
 
 
-def _parcels(batches: Batches) -> Batches:
-    """Pack the entries of each ``shard`` into one value, since a shuffle costs far more by the row than by the byte."""
+class _Route(NamedTuple):
+    """Tables of one seed whose buckets all lie within those of a ``common`` mask, so that one shuffle serves them."""
+
+    seed: int
+    common: int
+    tables: list[int]
+
+
+def _routes(masks: list[int], seeds: int, shared: bool) -> list[_Route]:
+    """A route for each table or, if ``shared``, for each run of tables whose masks begin with the same bit."""
+    runs = groupby(range(len(masks)), lambda table: masks[table] & -masks[table] if shared else table)
+    groups = [list(tables) for _, tables in runs]
+    return [
+        _Route(seed, reduce(and_, [masks[table] for table in group]), [seed * len(masks) + table for table in group])
+        for seed in range(seeds)
+        for group in groups
+    ]
+
+
+def _parcels(batches: Batches, routes: list[_Route], shards_per_route: int) -> Batches:
+    """Pack the entries of each ``shard`` into one value, since a shuffle costs far more by the row than by the byte.
+
+    ``fingerprints`` begins at the first route's seed. Items stay off the routes of their ``crowded`` tables, if any.
+    """
     batches = filter(len, batches)
     while some := list(islice(batches, _PARCEL_BATCHES)):
-        shards, nodes, prints = (column.to_numpy() for column in pa.concat_batches(some).columns)
-        order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-        shards, entries = shards[order], np.column_stack([nodes[order], prints[order]])
-        starts = np.flatnonzero(np.diff(shards, prepend=-1))
-        parcels = packed(entries.view(np.uint8).ravel(), np.append(starts, len(shards)) * entries.strides[0])
-        yield pa.record_batch({"shard": shards[starts], "parcel": parcels})
-
-
-def _with_neighbour(prints: np.ndarray, masks: list[int], table: int, radius: int) -> np.ndarray:
-    """The places of the fingerprints that meet one within the radius in this table, and in no earlier one."""
-    order = np.argsort(prints & masks[table])
-    prints = prints[order]
-    keys, close = prints & masks[table], np.zeros(len(prints), bool)
-    followed, rows = np.append(keys[1:] == keys[:-1], False), np.arange(len(prints))
+        batch = pa.concat_batches(some)
+        prints = batch["fingerprints"].flatten().to_numpy().reshape(len(batch), -1)
+        for number, route in enumerate(routes):
+            if not number or route.seed != routes[number - 1].seed:
+                of_seed = np.column_stack([batch["node"].to_numpy(), prints[:, route.seed - routes[0].seed]])
+            entries = of_seed
+            if "crowded" in batch.schema.names:
+                owners = np.repeat(np.arange(len(batch)), batch["crowded"].value_lengths().fill_null(0).to_numpy())
+                entries = np.delete(entries, owners[batch["crowded"].flatten().to_numpy() == route.tables[0]], axis=0)
+            draws = (entries[:, 1] & route.common).view(np.uint64) * _SHARD_FACTOR >> 32
+            shards = (draws * shards_per_route >> 32).astype(np.min_scalar_type(shards_per_route))
+            entries, sizes = entries.take(np.argsort(shards, kind="stable"), axis=0), np.bincount(shards)
+            parcels = packed(entries.view(np.uint8).ravel(), offsets(sizes[sizes > 0]) * 2 * entries.itemsize)
+            yield pa.record_batch({"shard": number * shards_per_route + np.flatnonzero(sizes), "parcel": parcels})
+
+
+def _with_neighbour(
+    nodes: np.ndarray, prints: np.ndarray, masks: list[int], table: int, radius: int, cell_rows: int
+) -> pa.RecordBatch:
+    """Each ``node`` that meets another within the radius in this ``table``, and in no earlier one of its seed.
+
+    ``company`` is a hash of the nodes that it meets. All members of a bucket of over ``cell_rows`` are returned, with
+    the table as their company.
+    """
+    *earlier_masks, mask = masks[: table % len(masks) + 1]
+    # Sorting a hash of the bucket with the place in its lower bits is several times faster than sorting indirectly.
+    place_bits = len(prints).bit_length()
+    keys = (prints & mask).view(np.uint64)
+    keys *= _BUCKET_FACTOR
+    keys &= ~np.uint64(0) << place_bits
+    keys |= np.arange(len(prints), dtype=np.uint64)
+    keys.sort()
+    followed = np.append((keys[1:] ^ keys[:-1]) < 1 << place_bits, False)
+    accompanied = np.flatnonzero(followed | np.roll(followed, 1))
+    keys, followed = keys[accompanied].view(np.int64), followed[accompanied]
+    places, buckets = keys & (1 << place_bits) - 1, keys >> place_bits
+
+    crowded = np.isin(buckets, buckets[cell_rows:][buckets[cell_rows:] == buckets[:-cell_rows]])
+    nodes, prints, earlier = nodes[places], prints[places], np.array(earlier_masks, np.int64)[:, None]
+    marks, company = mixed(nodes.view(np.uint64)).view(np.int64), np.where(crowded, table, 0)
+    rows, close = np.flatnonzero(~crowded), crowded
     for step in count(1):
         rows = rows[followed[step - 1 :][rows]]
         if not len(rows):
-            return order[close]
+            tables = np.full(close.sum(), table, np.int32)
+            return pa.record_batch({"node": nodes[close], "table": tables, "company": company[close]})
         near = rows[np.bitwise_count((prints[rows] ^ prints[step:][rows]).view(np.uint64)) <= radius]
-        near = near[~(close[near] & close[near + step])]
-        near = near[_meet_first_here(prints[near] ^ prints[near + step], np.full(len(near), table), masks)]
-        close[near] = close[near + step] = True
+        if len(near):
+            differences = prints[near] ^ prints[near + step]
+            near = near[(differences & mask == 0) & (differences & earlier).all(axis=0)]
+            for one, other in permutations([near, near + step]):
+                close[one] = True
+                company[one] += marks[other]
 
 
-def _close_entries(batches: Batches, masks: list[int], radius: int, shards_per_table: int) -> Batches:
+def _close_entries(
+    batches: Batches, routes: list[_Route], shards_per_route: int, masks: list[int], radius: int, cell_rows: int
+) -> Batches:
     for batch in whole_groups(batches, "shard"):
         for shard, first, parcels in zip(*np.unique(batch["shard"], return_index=True, return_counts=True)):
             nodes, prints = unpacked(batch["parcel"].slice(first, parcels))[0].view(np.int64).reshape(-1, 2).T
-            table = shard // shards_per_table
-            close = nodes[_with_neighbour(prints, masks, table % len(masks), radius)]
-            yield pa.record_batch({"node": close, "table": np.full(len(close), table, np.int32)})
+            prints, tables = prints.copy(), routes[shard // shards_per_route].tables
+            yield pa.concat_batches([_with_neighbour(nodes, prints, masks, t, radius, cell_rows) for t in tables])
+
+
+def _all_entries(items: DataFrame, seeds: int, masks: list[int]) -> DataFrame:
+    tables = F.expr(f"sequence(0, {seeds * len(masks) - 1})")
+    return _seeded_entries(items, tables, masks).withColumn("bucket", _bucket(masks * seeds))
 
 
 def meeting_tables(
-    items: DataFrame, seeds: int, masks: list[int], radius: int, cell_rows: int = CELL_ROWS
+    items: DataFrame,
+    seeds: int,
+    masks: list[int],
+    radius: int,
+    cell_rows: int = CELL_ROWS,
+    shard_rows: int = _SHARD_ROWS,
 ) -> DataFrame:
     """Each ``node`` that may have a neighbour within ``radius`` bits, and the ``tables`` in which to look for them.
 
-    ``items`` is a stored table with a unique ``node`` and ``fingerprints``. The seeds are searched one after another,
-    so the disk holds the shuffle of only one. All members of a crowded bucket are passed on without a search.
+    ``items`` is a stored table with a unique ``node`` and ``fingerprints``. The seeds are searched a few at a time, so
+    the disk holds the shuffle of only those. All members of a crowded bucket are passed on without a search. A table
+    is left out if the node meets just the same others in an earlier one, since a pair is judged where it first meets.
+
+    Tables share their routes, unless a draw shows that this would bind over ``shard_rows`` items together. Then each
+    table has its own, and crowded buckets are taken out ahead of the shuffle.
     """
-    shards_per_table = items.count() // _SHARD_ROWS + 1
-    shard = F.expr(f"bigint(`table`) * {shards_per_table} + pmod(bucket, {shards_per_table}) AS shard")
-    search = partial(_close_entries, masks=masks, radius=radius, shards_per_table=shards_per_table)
-    bucket = _bucket(masks * seeds)
-
-    def entries(first_seed: int, end_seed: int) -> DataFrame:
-        tables = F.expr(f"sequence({first_seed * len(masks)}, {end_seed * len(masks) - 1})")
-        return _seeded_entries(items, tables, masks).withColumn("bucket", bucket)
-
-    crowded = _crowded(entries(0, seeds), cell_rows)
-    found = [entries(0, seeds).join(crowded, "bucket", "semi").select("node", "table")]
-    for seed in range(seeds):
-        others = entries(seed, seed + 1).join(crowded, "bucket", "anti").select(shard, "node", "fingerprint")
-        parcels = others.mapInArrow(_parcels, "shard long, parcel binary").repartition("shard")
-        found.append(stored(parcels.sortWithinPartitions("shard").mapInArrow(search, "node long, table int")))
-    return reduce(DataFrame.union, found).groupBy("node").agg(F.collect_list("table").alias("tables"))
+    shards_per_route = items.count() // shard_rows + 1
+    items, found = items.select("node", "fingerprints"), []
+    common_masks = [route.common for route in _routes(masks, 1, shared=True)]
+    shared = _crowded(_all_entries(items, seeds, common_masks), shard_rows).isEmpty()
+    if not shared:
+        entries = _all_entries(items, seeds, masks)
+        crowded = stored(entries.join(_crowded(entries, cell_rows), "bucket", "semi").select("node", "table"))
+        found.append(crowded.withColumn("company", F.col("table").cast("long")))
+        skipped = crowded.groupBy("node").agg(F.collect_list("table").alias("crowded"))
+        items = items.join(lookup(skipped), "node", "left")
+    all_routes = _routes(masks, seeds, shared)
+    for first in range(0, len(all_routes), _ROUTES_PER_SHUFFLE):
+        routes = all_routes[first : first + _ROUTES_PER_SHUFFLE]
+        needed = F.slice("fingerprints", routes[0].seed + 1, routes[-1].seed - routes[0].seed + 1)
+        layout = {"routes": routes, "shards_per_route": shards_per_route}
+        search = partial(_close_entries, **layout, masks=masks, radius=radius, cell_rows=cell_rows)
+        close = (
+            items.withColumn("fingerprints", needed)
+            .mapInArrow(partial(_parcels, **layout), "shard long, parcel binary")
+            .repartition("shard")
+            .sortWithinPartitions("shard")
+            .mapInArrow(search, "node long, table int, company long")
+        )
+        found.append(stored(close))
+    meetings = reduce(DataFrame.union, found).repartition("node")
+    first_meetings = meetings.groupBy("node", "company").agg(F.min("table").alias("table"))
+    return first_meetings.groupBy("node").agg(F.collect_list("table").alias("tables"))
 
 
 def united_links(

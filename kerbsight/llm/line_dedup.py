@@ -7,6 +7,7 @@ gives candidate pairs. Those whose edit similarity is high enough link, and link
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,14 @@ from kerbsight.llm import batches as arrays
 from kerbsight.llm.batches import Batches
 from kerbsight.llm.corpus import stored, texts_of
 from kerbsight.llm.edit_distance import edit_similar
-from kerbsight.llm.hamming import meeting_tables, pigeonhole_masks, seeded_simhashes, sparse_simhashes, united_links
+from kerbsight.llm.hamming import meeting_tables, pigeonhole_masks, united_links, weighted_simhashes
 from kerbsight.operators.graphs import connected_components
 
 _CONTENT = ["digest", "fingerprint"]
 
+# The text that is fingerprinted in one go. Its grams' hashes should fit into the processor's cache.
+_PIECE_BYTES = 32 << 10
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -57,36 +61,47 @@ class LineMatching:
             raise ValueError("There must be at least one seed.")
 
 
-def _gram_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every gram of ``size`` bytes, and where each line's hashes start. A shorter line is one gram."""
-    counts = np.maximum(ends - starts - size + 1, 1)
-    edges = np.concatenate([[0], np.column_stack([starts, starts + counts]).ravel(), [len(data)]])
-    grams = arrays.grams(data)[np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))]
-    bounds = arrays.offsets(counts)
-    grams[bounds[:-1]] = arrays.first_bytes(grams[bounds[:-1]], np.minimum(ends - starts, size))
-    return arrays.mixed(arrays.first_bytes(grams, size)), bounds
+def _normal_forms(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The spaced words of lines. These have A-Z in lower case anyway, so only other lines need Unicode's slow rules."""
+    foreign = pc.invert(pc.string_is_ascii(lines))
+    lowered = pc.replace_with_mask(lines, foreign, pc.utf8_lower(lines.filter(foreign)))
+    return arrays.spaced_words(lowered, arrays.AT_PUNCTUATION)
+
+
+def _fingerprints(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, digests: np.ndarray, size: int, seeds: int
+) -> np.ndarray:
+    """A row of fingerprints for each line, from its grams of ``size`` bytes. A shorter line is one gram."""
+    prints, all_grams = np.empty((len(starts), seeds), np.int64), arrays.grams(data)
+    first_grams = arrays.first_bytes(all_grams[starts], np.minimum(ends - starts, size))
+    gram_ends = np.maximum(ends - size, starts) + 1
+    for first, end in pairwise([*np.flatnonzero(np.diff(starts // _PIECE_BYTES, prepend=-1)), len(starts)]):
+        lines, base = slice(first, end), starts[first]
+        grams = arrays.first_bytes(all_grams[base : gram_ends[end - 1]], size)
+        runs = starts[lines] - base, gram_ends[lines] - base
+        grams[runs[0]] = first_grams[lines]
+        prints[lines] = weighted_simhashes(arrays.mixed(grams), *runs, digests[lines], seeds)
+    return prints
 
 
 def _occurrences(batches: Batches, gram_bytes: int, seeds: int) -> Batches:
     """Every line that has a word, named by 128 bits: a hash of its normal form and its first fingerprint."""
-    for batch in arrays.slices(batches, "text", 32 << 10):
+    for batch in arrays.slices(batches, "text", 512 << 10):
         lines = pc.split_pattern(batch["text"], "\n")
         row, number = arrays.ranges(0, lines.value_lengths().to_numpy())
-        data, bounds = arrays.spaced_words(pc.utf8_lower(lines.flatten()), arrays.AT_PUNCTUATION)
+        data, bounds = _normal_forms(lines.flatten())
         worded = np.diff(bounds) > 1
         starts, ends = bounds[:-1][worded], bounds[1:][worded]
         text = data.tobytes()
         forms = (text[start:end] for start, end in zip(starts.data, ends.data))
         digests = np.fromiter(map(xxhash.xxh3_64_intdigest, forms), np.uint64, len(starts)).view(np.int64)
-        grams = _gram_hashes(data, starts, ends, gram_bytes)
-        first = sparse_simhashes(*grams, undecided=digests)
-        prints = np.column_stack([first, *seeded_simhashes(*grams, range(1, seeds))])
+        prints = _fingerprints(data, starts, ends, digests, gram_bytes, seeds)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(row[worded]),
                 "line": number[worded].astype(np.int32),
                 "digest": digests,
-                "fingerprint": first,
+                "fingerprint": prints[:, 0],
                 "fingerprints": pa.FixedSizeListArray.from_arrays(prints.ravel(), seeds).cast(pa.list_(pa.int64())),
             }
         )
@@ -98,7 +113,7 @@ def _wanted_lines(batches: Batches) -> Batches:
         lines, wanted = pc.split_pattern(batch["text"], "\n"), batch["wanted"].flatten()
         first_line = np.repeat(lines.offsets.to_numpy()[:-1], batch["wanted"].value_lengths().to_numpy())
         chosen = lines.values.take(first_line + wanted.field("line").to_numpy())
-        spaced = arrays.packed(*arrays.spaced_words(pc.utf8_lower(chosen), arrays.AT_PUNCTUATION))
+        spaced = arrays.packed(*_normal_forms(chosen))
         texts = pc.ascii_trim(spaced.cast(pa.string()), " ")
         yield pa.record_batch({"node": wanted.field("node"), "text": texts})
 
@@ -109,10 +124,10 @@ def _groups(texts: DataFrame, lines: DataFrame, matching: LineMatching) -> DataF
     The search runs on fingerprints alone first, so that only the lines with a close neighbour travel with their text.
     """
     search = matching.seeds, pigeonhole_masks(matching.radius, matching.blocks), matching.max_distance
-    close = stored(lines.select("node", "first", "fingerprints").join(meeting_tables(lines, *search), "node"))
-    wanted = close.groupBy("first.doc_id").agg(F.expr("collect_list(struct(first.line, node)) AS wanted"))
+    close = stored(lines.select("node", "source", "fingerprints").join(lookup(meeting_tables(lines, *search)), "node"))
+    wanted = close.groupBy("source.doc_id").agg(F.expr("collect_list(struct(source.line, node)) AS wanted"))
     holders = texts.join(lookup(wanted), "doc_id")
-    candidates = holders.mapInArrow(_wanted_lines, "node long, text string").join(close.drop("first"), "node")
+    candidates = holders.mapInArrow(_wanted_lines, "node long, text string").join(close.drop("source"), "node")
     similar = partial(edit_similar, min_similarity=matching.min_similarity)
     return connected_components(united_links(stored(candidates), *search, similar))
 
@@ -121,17 +136,19 @@ def _repeats(texts: DataFrame, matching: LineMatching) -> DataFrame:
     describe = partial(_occurrences, gram_bytes=matching.gram_bytes, seeds=matching.seeds)
     schema = "doc_id long, line int, digest long, fingerprint long, fingerprints array<long>"
     occurrences = stored(texts.mapInArrow(describe, schema))
+    # Any occurrence can supply a line's text. Plain numbers, unlike a struct, are aggregated without sorting.
     distinct = occurrences.groupBy(*_CONTENT, "fingerprints").agg(
-        F.expr("min(struct(doc_id, line)) AS first"), F.expr("count(*) AS n")
+        F.expr("struct(first(doc_id) AS doc_id, first(line) AS line) AS source"), F.expr("count(*) AS n")
     )
     lines = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
     linked = _groups(texts, lines, matching)
-    linked = linked.union(linked.selectExpr("component AS node", "component").distinct())
-    repeated = stored(lines.drop("fingerprints").join(linked, "node", "left").where("n > 1 OR component IS NOT NULL"))
-    repeated = repeated.withColumn("component", F.coalesce("component", "node"))
-    keepers = stored(repeated.groupBy("component").agg(F.min("first").alias("keeper")))
+    linked = lookup(linked.union(linked.selectExpr("component AS node", "component").distinct()))
+    repeated = lines.join(linked, "node", "left").where("n > 1 OR component IS NOT NULL")
+    repeated = lookup(repeated.selectExpr(*_CONTENT, "coalesce(component, node) AS component"))
+    members = stored(occurrences.join(repeated, _CONTENT).select("component", "doc_id", "line"))
+    keepers = lookup(members.groupBy("component").agg(F.expr("min(struct(doc_id, line)) AS keeper")))
     return (
-        occurrences.join(repeated.join(keepers, "component"), _CONTENT)
+        members.join(keepers, "component")
         .selectExpr("doc_id", "line", "keeper.doc_id AS keep_doc_id", "keeper.line AS keep_line")
         .where("doc_id != keep_doc_id OR line != keep_line")
     )

@@ -64,6 +64,40 @@ def test_upper_bounds_do_not_change_the_verdict(left, right, threshold):
     assert edit_similar(left, right, threshold) == (edit_distance(left, right) <= allowed)
 
 
+def test_long_texts_with_changed_words_get_the_verdict_of_the_full_table():
+    # The texts and their edits are made up for the test.
+    chance = np.random.default_rng(1)
+    for number in range(300):
+        left = prose(number, int(chance.integers(1, 250)))
+        words = left.split(" ")
+        for place, dropped, added in chance.integers(0, [len(words), 9, 9], (chance.integers(1, 9), 3)).tolist():
+            words[place : place + dropped] = prose(place + 999, 9).split(" ")[:added]
+        right, columns, letters = " ".join(words), np.arange(len(left) + 1), np.array(list(left))
+        row = columns
+        for place, character in enumerate(right, 1):
+            row = np.append(place, np.minimum(row[1:] + 1, row[:-1] + (letters != character)))
+            row = np.minimum.accumulate(row - columns) + columns
+        distance, longest = int(row[-1]), max(len(left), len(right))
+        assert edit_distance(left, right) == edit_distance(left, right, distance) == distance
+        assert edit_similar(left, right, 1 - distance / longest)
+        assert not edit_similar(left, right, 1 - (distance - 1) / longest)
+
+
+def test_counting_edits_stops_soon_after_the_limit():
+    assert 10 < edit_distance("a" * 5000, "b" * 5000, 10) < 100
+
+
+def test_fingerprints_follow_their_definition():
+    # The lines are made up for the test, and are enough for several pieces.
+    lines = ["a", "", "ÉCOLE Two", "...", prose(0, 9000), *(prose(n, n) for n in range(1, 60)), "Z"]
+    batch = pa.record_batch({"doc_id": [1, 2], "text": ["\n".join(lines), ""]})
+    found = pa.Table.from_batches(line_dedup._occurrences([batch[:1], batch[1:]], 5, 3))["fingerprints"].to_pylist()
+    assert [[value % 2**64 for value in prints] for prints in found] == [
+        [plain_fingerprint(form), plain_seeded_fingerprint(form, 1), plain_seeded_fingerprint(form, 2)]
+        for form in filter(None, map(normal_form, lines))
+    ]
+
+
 def test_the_similarity_threshold_is_inclusive():
     assert edit_similar("abcde", "abcdx", 0.8) and not edit_similar("abcd", "abcx", 0.8)
 
@@ -137,6 +171,28 @@ def test_the_pairs_of_all_seeds_are_united(spark):
     assert links and components(nodes, lambda a, b: (a, b) in links) == components(nodes, linked)
 
 
+def test_a_pair_that_all_seeds_find_travels_to_one_table(spark):
+    items = spark.createDataFrame(pa.table({"node": [1, 2, 3], "fingerprints": [[7] * 10, [7] * 10, [-8] * 10]}))
+    found = hamming.meeting_tables(stored(items), 10, hamming.pigeonhole_masks(3, 5), 8)
+    assert {row["node"]: row["tables"] for row in rows_of(found)} == {1: [0], 2: [0]}
+
+
+@pytest.mark.parametrize("shard_rows", [16, 200])
+def test_shared_and_separate_routes_lose_no_pair(spark, shard_rows):
+    chance, masks, nodes = np.random.default_rng(2), hamming.pigeonhole_masks(3, 5), list(range(500))
+    flips = np.bitwise_or.reduce(1 << chance.integers(0, 64, (5, 500, 3)))
+    prints = (chance.integers(-(2**63), 2**63, (151, 3))[np.minimum(np.arange(500) // 3, 150)] ^ flips).tolist()
+
+    def linked(a, b) -> bool:
+        differences = [(one ^ other) % 2**64 for one, other in zip(prints[a], prints[b])]
+        return any(not d & mask for d in differences if d.bit_count() <= 9 for mask in masks)
+
+    items = stored(spark.createDataFrame(pa.table({"node": nodes, "fingerprints": prints, "text": ["same"] * 500})))
+    items = stored(items.join(hamming.meeting_tables(items, 3, masks, 9, cell_rows=3, shard_rows=shard_rows), "node"))
+    links = set(tuples_of(hamming.united_links(items, 3, masks, 9, operator.eq)))
+    assert links and components(nodes, lambda a, b: (a, b) in links) == components(nodes, linked)
+
+
 def test_a_crowded_fingerprint_is_verified_completely(spark):
     texts = [f"{stem}{number:02}" for stem in ("a" * 8, "b" * 8) for number in range(30)] + ["aaaaaaxx07", "unlike any"]
     rows = [(number, 5, text) for number, text in enumerate(texts)]
