@@ -16,6 +16,7 @@ from kerbsight.operators import training_logs
 from kerbsight.operators.detections import usable_boxes
 from kerbsight.operators.images import found_boxes, with_detections
 from kerbsight.plans.catalog import QUERIES
+from kerbsight.session import shared_folder
 from kerbsight.sources.files import read_training_logs
 from tests import brute_force as plain
 from tests import building as make
@@ -177,6 +178,20 @@ def test_retraining_publishes_scores_and_resumes_from_the_last_weights(spark, ou
     assert tuples_of(detected, "class_id", "x1", "y1", "x2", "y2") == [(2, 3, 0, 11, 9)]
 
 
+def test_a_retraining_cycle_reads_each_message_once_and_keeps_no_copy(spark, output):
+    reads, scratch = spark.sparkContext.accumulator(0), Path(shared_folder(spark).removeprefix("file:"), "kerbsight")
+
+    def counted(message: bytes) -> bytes:
+        reads.add(1)
+        return message
+
+    records = labelled_records(spark, 8).withColumn("msg_value", F.udf(counted, "binary", useArrow=False)("msg_value"))
+    before = set(scratch.glob("intermediate-*"))
+    retraining.retrain(records, output, threshold=8, holdout=3)
+    assert tuples_of(output.read(retraining.MODEL_RUNS), "frames_exported", "map50") == [(8, 1)]
+    assert reads.value == 8 and set(scratch.glob("intermediate-*")) == before
+
+
 def test_missing_weights_do_not_load(output):
     for load in (retraining.load_best_weights, retraining.load_weights):
         with pytest.raises(FileNotFoundError):

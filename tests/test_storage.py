@@ -1,5 +1,8 @@
 """Stored tables survive reruns and stops: the warehouse, the archive, the monitor history and the export."""
 
+import errno
+import os
+from contextlib import closing
 from datetime import date
 from pathlib import Path
 
@@ -15,6 +18,7 @@ from kerbsight.session import run_together
 from kerbsight.sources.tables import read_table
 from kerbsight.sources.warehouse import Table, Warehouse
 from kerbsight.storage import Location
+from kerbsight.task_files import FolderWriter, file_system
 from tests import building as make
 from tests.comparing import tuples_of
 
@@ -150,6 +154,27 @@ def test_a_repeated_export_leaves_the_last_copy_of_each_frame(spark, output):
         }
 
 
+def test_new_files_need_no_draft_where_they_can_be_written_without_a_name(tmp_path):
+    draft = tmp_path / ".draft"
+    draft.write_bytes(b"in the way")
+    with closing(FolderWriter(*file_system(str(tmp_path)), new=True)) as writer:
+        writer.write("a.txt", b"whole", draft.name)
+    assert (tmp_path / "a.txt").read_bytes() == b"whole" and draft.exists() == hasattr(os, "O_TMPFILE")
+
+
+@pytest.mark.parametrize("has_links", [True, False])
+def test_files_are_created_and_replaced_on_any_mount(tmp_path, monkeypatch, has_links):
+    def refuse(*paths, **options):
+        raise OSError(errno.EOPNOTSUPP, "This mount has no links.")
+
+    if not has_links:
+        monkeypatch.setattr(os, "link", refuse)
+    with closing(FolderWriter(*file_system(str(tmp_path)), new=True)) as writer:
+        for name, content in [("a.txt", b"first"), ("b.txt", b""), ("a.txt", b"last")]:
+            writer.write(name, content, ".draft")
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"a.txt": b"last", "b.txt": b""}
+
+
 def test_an_export_without_frames_has_no_manifest(spark, output):
     export.export_training_set(make.table(spark, "frame_log", [make.record(0, make.message(0, []))]), output)
     assert not (output.root / export.MANIFEST).exists()
