@@ -48,14 +48,14 @@ def pinned(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def pinned_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Like :func:`pinned`, as a Parquet table whose true size the planner sees.
+def pinned_table(rows: DataFrame, folder: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
+    """Like :func:`pinned`, as a Parquet table whose true size the planner sees. ``options`` go to its writer.
 
     Loops need this: a checkpoint inherits its plan's size estimate, which every pass of a self-join would square.
     """
     spark = rows.sparkSession
     folder = folder or intermediate_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.options(**options or {}).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from kerbsight.execution import lookup, pinned_table, spread
 from kerbsight.sources.tables import table_path
 
+# Options for a table of hashes or distinct texts, for which Parquet would build dictionaries only to drop them.
+UNIQUE_VALUES = {"parquet.enable.dictionary": "false"}
+
 _LEAN_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -34,10 +37,10 @@ def lean_steps(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(key, old)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
     """Compute rows in one of the :func:`lean_steps` and keep them in the shared folder, safe from lost executors."""
     with lean_steps(rows.sparkSession):
-        return pinned_table(rows)
+        return pinned_table(rows, options=options)
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

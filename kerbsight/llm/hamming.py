@@ -6,9 +6,9 @@ built so that two fingerprints within the radius share a bucket in at least one
 Items may also have several ``fingerprints``, one per seed. Each seed has its own tables, numbered on from the last.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import combinations, count, groupby, islice, permutations
+from itertools import combinations, count, groupby, islice, pairwise, permutations
 from operator import and_
 from typing import NamedTuple
 
@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbsight.execution import lookup
-from kerbsight.llm.batches import Batches, mixed, offsets, packed, unpacked, whole_groups
-from kerbsight.llm.corpus import stored
-from kerbsight.operators.graphs import connected_components
+from kerbsight.llm.batches import Batches, mixed, offsets, packed, ranges, unpacked, whole_groups
+from kerbsight.llm.corpus import UNIQUE_VALUES, stored
+from kerbsight.operators.graphs import connected_components, follow_to_roots
 
 Similar = Callable[[str, str], bool]
 
@@ -33,6 +33,9 @@ _PARCEL_BATCHES = 12
 # The copies of each item, of 16 bytes each, that one shuffle holds on disk.
 _ROUTES_PER_SHUFFLE = 20
 
+# The pairs of fingerprints that are compared in one go, few enough for the processor's cache.
+_PAIRS_AT_ONCE = 1 << 14
+
 # Odd factors whose products have well mixed upper bits.
 _SHARD_FACTOR, _BUCKET_FACTOR = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -69,26 +72,25 @@ def weighted_simhashes(
     runs, hashes, edges = len(starts), hashes[: ends[-1]], np.column_stack([starts, ends]).ravel()
     # The hashes between the runs vote for a spare run at the end.
     owners = np.column_stack([np.full(runs, runs), np.arange(runs)]).ravel()
-    first_cell = np.repeat(owners * 64, np.diff(edges, prepend=0))
-    # All passes work in the same few arrays, which stay in the processor's cache.
-    votes, cells, weights = np.empty_like(first_cell), np.empty_like(first_cell), np.empty(len(hashes))
-
-    def tally(bits: int) -> np.ndarray:
-        np.add(np.bitwise_and(votes, (1 << bits) - 1, out=cells), first_cell, out=cells)
-        np.bitwise_and(np.right_shift(votes, bits, out=votes), 4095, out=votes)
-        _VOTE_WEIGHTS.take(votes, out=weights, mode="wrap")
-        return np.bincount(cells, weights, runs * 64)[: runs * 64].reshape(runs, 64)
-
-    sums, least = np.empty((runs, 64)), np.zeros((seeds, runs), np.uint64)
+    first_cell = np.repeat(owners.astype(np.uint32) * 64, np.diff(edges, prepend=0))
+    # All passes work in the same few arrays, which stay in the processor's cache, and in 32 bits wherever they can.
+    votes, ranks, wide = np.empty_like(first_cell), np.empty_like(first_cell), np.empty_like(hashes)
+    places, weights = wide.view(np.int64), np.empty(len(hashes))
+
+    def tally(values: np.ndarray, shift: int, bits: int) -> np.ndarray:
+        votes[:] = np.right_shift(values, shift, out=wide)
+        places[:] = np.bitwise_and(np.right_shift(votes, bits, out=ranks), 4095, out=ranks)
+        _VOTE_WEIGHTS.take(places, out=weights, mode="wrap")
+        places[:] = np.add(np.bitwise_and(votes, (1 << bits) - 1, out=votes), first_cell, out=votes)
+        return np.bincount(places, weights, runs * 64)[: runs * 64].reshape(runs, 64)[:, : 1 << bits]
+
+    least = np.zeros((seeds, runs), np.uint64)
     tied, won = np.empty((2, seeds, runs, 64), bool)
-    for quarter in range(0, 64, 16):
-        np.right_shift(hashes.view(np.int64), quarter, out=votes)
-        sums[:, quarter : quarter + 16] = tally(4)[:, :16]
+    sums = np.hstack([tally(hashes, quarter, 4) for quarter in range(0, 64, 16)])
     for seed, factor in enumerate(mixed(np.arange(seeds, dtype=np.uint64)) | np.uint64(1)):
         if seed:
-            least[seed] = np.minimum.reduceat(np.multiply(hashes, factor, out=votes.view(np.uint64)), edges[:-1])[::2]
-            votes >>= 24
-            sums = tally(6)
+            least[seed] = np.minimum.reduceat(np.multiply(hashes, factor, out=wide), edges[:-1])[::2]
+            sums = tally(wide, 24, 6)
         np.equal(sums, 0, out=tied[seed])
         np.greater(sums, 0, out=won[seed])
     prints = mixed(least).view(np.int64)
@@ -158,13 +160,17 @@ def _unsettled(rows: np.ndarray, step: int, parent: np.ndarray, member: np.ndarr
 
 
 def _spanning_links(batches: Batches, masks: list[int], radius: int, similar: Similar | None) -> Batches:
-    """Compare the rows of each cell, neighbours first, and report only the links that connect something new."""
+    """Compare the rows of each cell, neighbours first, and report only the links that connect something new.
+
+    Rows of one ``group`` are connected already, and links name groups. No node is compared with its ``partner`` again.
+    """
     for batch in whole_groups(batches, "cell"):
         cells, prints, tables = (batch[name].to_numpy() for name in ("cell", "fingerprint", "table"))
-        nodes, member = np.unique(batch["node"].to_numpy(), return_inverse=True)
+        nodes, member = np.unique(batch["group"].to_numpy(), return_inverse=True)
         texts = batch["text"] if similar else None
         seeded = "fingerprints" in batch.schema.names
         all_prints = batch["fingerprints"].flatten().to_numpy().reshape(len(batch), -1) if seeded else None
+        own, partners = (batch[name].to_numpy() if seeded else None for name in ("node", "partner"))
         parent, links, rows = np.arange(len(nodes)), [], np.arange(len(cells))
         cell_end = np.searchsorted(cells, cells, "right")
         for step in count(1):
@@ -179,6 +185,7 @@ def _spanning_links(batches: Batches, masks: list[int], radius: int, similar: Si
                 continue
             if seeded:
                 near = _new_to_seed(near, step, all_prints, tables, masks, radius)
+                near = near[(partners[near] != own[near + step]) & (partners[near + step] != own[near])]
             if similar:
                 near = near[_meet_first_here(prints[near] ^ prints[near + step], tables[near] % len(masks), masks)]
             for row, one, other in zip(near.tolist(), member[near].tolist(), member[near + step].tolist()):
@@ -194,17 +201,17 @@ def _tiles(members: DataFrame, components: DataFrame, cell_rows: int) -> DataFra
 
     The others, the strays, fill the bucket's first chunks. Every chunk is paired with each of those.
     """
-    members = members.join(components, "node", "left").withColumn("node", F.coalesce("component", "node"))
-    sizes = members.groupBy("bucket", "node").count().groupBy("bucket")
+    members = members.join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    sizes = members.groupBy("bucket", "group").count().groupBy("bucket")
     layout = sizes.agg(
-        F.expr("max(struct(count, node)).node AS largest"),
+        F.expr("max(struct(count, group)).group AS largest"),
         F.expr(f"ceil(max(count) / {cell_rows}) AS settled"),
         F.expr(f"ceil((sum(count) - max(count)) / {cell_rows}) AS strays"),
     )
     return (
         members.join(stored(layout.where("strays > 0")), "bucket")
-        .withColumn("chunk", F.expr("if(node = largest, strays + pmod(draw, settled), pmod(draw, strays))"))
-        .withColumn("partner", F.expr("explode(sequence(0L, strays + if(node = largest, 0, settled) - 1))"))
+        .withColumn("chunk", F.expr("if(group = largest, strays + pmod(draw, settled), pmod(draw, strays))"))
+        .withColumn("partner", F.expr("explode(sequence(0L, strays + if(group = largest, 0, settled) - 1))"))
         .withColumn("part", F.expr("greatest(chunk, partner) * strays + least(chunk, partner)"))
     )
 
@@ -220,7 +227,10 @@ def _crowded(entries: DataFrame, cell_rows: int) -> DataFrame:
     return lookup(drawn.agg(F.expr(f"ceil(count(*) * {one_in} / {cell_rows}) AS chunks")).where("chunks > 1"))
 
 
-def _links(entries: DataFrame, carried: list[str], bucket: Column, compare: Callable, cell_rows: int) -> DataFrame:
+def _links(
+    entries: DataFrame, carried: list[str], bucket: Column, compare: Callable, cell_rows: int, *known: DataFrame
+) -> DataFrame:
+    """The ``known`` links, which tie each ``node`` to its ``group``, and those that the buckets add to them."""
     cell = F.xxhash64(bucket, "part")
 
     def search(entries: DataFrame) -> DataFrame:
@@ -233,7 +243,7 @@ def _links(entries: DataFrame, carried: list[str], bucket: Column, compare: Call
     entries = entries.withColumns({"bucket": bucket, "draw": F.xxhash64("node", bucket)})
     crowded = _crowded(entries, cell_rows)
     entries = entries.join(crowded, "bucket", "left")
-    links = search(entries.withColumn("part", F.pmod("draw", "chunks")))
+    links = reduce(DataFrame.union, known, search(entries.withColumn("part", F.pmod("draw", "chunks"))))
     if crowded.isEmpty():
         return links
     return links.union(search(_tiles(entries.where("chunks IS NOT NULL"), connected_components(links), cell_rows)))
@@ -251,9 +261,9 @@ def near_links(
     copies. A second pass makes up for exactly the comparisons that can still matter. Bucket sizes are estimated from a
     draw of the nodes; the estimate divides the work and never affects the result.
     """
-    carried = ["node", "fingerprint", *(["text"] if similar else [])]
+    carried = ["group", "fingerprint", *(["text"] if similar else [])]
     compare = partial(_spanning_links, masks=masks, radius=radius, similar=similar)
-    entries = items.withColumn("table", F.explode(F.lit(list(range(len(masks))))))
+    entries = items.withColumns({"group": F.col("node"), "table": F.explode(F.lit(list(range(len(masks)))))})
     return _links(entries, carried, _bucket(masks), compare, cell_rows)
 
 
@@ -305,13 +315,29 @@ def _parcels(batches: Batches, routes: list[_Route], shards_per_route: int) -> B
             yield pa.record_batch({"shard": number * shards_per_route + np.flatnonzero(sizes), "parcel": parcels})
 
 
+def _bucket_pairs(nodes: np.ndarray, ends: np.ndarray, crowded: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows in the buckets with these ``ends``, a bounded number at a time.
+
+    A ``crowded`` row is paired only with the least node of its bucket.
+    """
+    sizes, rows = np.diff(ends, prepend=0), np.arange(len(nodes))
+    for bucket in np.flatnonzero(crowded[ends - 1]):
+        members = rows[ends[bucket] - sizes[bucket] : ends[bucket]]
+        yield members, np.full(len(members), members[nodes[members].argmin()])
+    later = np.where(crowded, 0, np.repeat(ends, sizes) - rows - 1)
+    for first, end in pairwise([*np.flatnonzero(np.diff(later.cumsum() // _PAIRS_AT_ONCE, prepend=-1)), len(rows)]):
+        left, right = ranges(rows[first:end] + 1, later[first:end])
+        yield left + first, right
+
+
 def _with_neighbour(
     nodes: np.ndarray, prints: np.ndarray, masks: list[int], table: int, radius: int, cell_rows: int
 ) -> pa.RecordBatch:
     """Each ``node`` that meets another within the radius in this ``table``, and in no earlier one of its seed.
 
-    ``company`` is a hash of the nodes that it meets. All members of a bucket of over ``cell_rows`` are returned, with
-    the table as their company.
+    ``company`` is a hash of the nodes that it meets, and ``partner`` the least among them and itself.
+    All members of a bucket of over ``cell_rows`` are returned, with the table as their company, and are compared with
+    its least node alone.
     """
     *earlier_masks, mask = masks[: table % len(masks) + 1]
     # Sorting a hash of the bucket with the place in its lower bits is several times faster than sorting indirectly.
@@ -328,20 +354,19 @@ def _with_neighbour(
 
     crowded = np.isin(buckets, buckets[cell_rows:][buckets[cell_rows:] == buckets[:-cell_rows]])
     nodes, prints, earlier = nodes[places], prints[places], np.array(earlier_masks, np.int64)[:, None]
-    marks, company = mixed(nodes.view(np.uint64)).view(np.int64), np.where(crowded, table, 0)
-    rows, close = np.flatnonzero(~crowded), crowded
-    for step in count(1):
-        rows = rows[followed[step - 1 :][rows]]
-        if not len(rows):
-            tables = np.full(close.sum(), table, np.int32)
-            return pa.record_batch({"node": nodes[close], "table": tables, "company": company[close]})
-        near = rows[np.bitwise_count((prints[rows] ^ prints[step:][rows]).view(np.uint64)) <= radius]
-        if len(near):
-            differences = prints[near] ^ prints[near + step]
-            near = near[(differences & mask == 0) & (differences & earlier).all(axis=0)]
-            for one, other in permutations([near, near + step]):
-                close[one] = True
-                company[one] += marks[other]
+    marks, company, partner = mixed(nodes.view(np.uint64)).view(np.int64), np.zeros_like(nodes), nodes.copy()
+    close = crowded.copy()
+    for left, right in _bucket_pairs(nodes, np.flatnonzero(~followed) + 1, crowded):
+        differences = prints[left] ^ prints[right]
+        near = np.flatnonzero(np.bitwise_count(differences.view(np.uint64)) <= radius)
+        near = near[(differences[near] & mask == 0) & (differences[near] & earlier).all(axis=0)]
+        for one, other in permutations([left[near], right[near]]):
+            close[one] = True
+            np.add.at(company, one, marks[other])
+            np.minimum.at(partner, one, nodes[other])
+    company[crowded], tables = table, np.full(len(nodes), table, np.int32)
+    columns = {"node": nodes, "table": tables, "company": company, "partner": partner}
+    return pa.record_batch({name: values[close] for name, values in columns.items()})
 
 
 def _close_entries(
@@ -359,6 +384,15 @@ def _all_entries(items: DataFrame, seeds: int, masks: list[int]) -> DataFrame:
     return _seeded_entries(items, tables, masks).withColumn("bucket", _bucket(masks * seeds))
 
 
+def _crowded_entries(entries: DataFrame, radius: int, cell_rows: int) -> DataFrame:
+    """What :func:`_with_neighbour` gives for the members of crowded buckets, without bringing them together."""
+    members = entries.join(_crowded(entries, cell_rows), "bucket", "semi")
+    members = stored(members.select("bucket", "node", "table", "fingerprint"))
+    least = members.groupBy("bucket").agg(F.expr("min(node) AS least"), F.expr("min_by(fingerprint, node) AS print"))
+    partner = f"if(bit_count(fingerprint ^ print) <= {radius}, least, node) AS partner"
+    return members.join(lookup(least), "bucket").selectExpr("node", "table", "bigint(`table`) AS company", partner)
+
+
 def meeting_tables(
     items: DataFrame,
     seeds: int,
@@ -373,6 +407,8 @@ def meeting_tables(
     the disk holds the shuffle of only those. All members of a crowded bucket are passed on without a search. A table
     is left out if the node meets just the same others in an earlier one, since a pair is judged where it first meets.
 
+    A node's ``partner`` is the lesser neighbour that is most often the least in its company, or else the node itself.
+
     Tables share their routes, unless a draw shows that this would bind over ``shard_rows`` items together. Then each
     table has its own, and crowded buckets are taken out ahead of the shuffle.
     """
@@ -381,9 +417,8 @@ def meeting_tables(
     common_masks = [route.common for route in _routes(masks, 1, shared=True)]
     shared = _crowded(_all_entries(items, seeds, common_masks), shard_rows).isEmpty()
     if not shared:
-        entries = _all_entries(items, seeds, masks)
-        crowded = stored(entries.join(_crowded(entries, cell_rows), "bucket", "semi").select("node", "table"))
-        found.append(crowded.withColumn("company", F.col("table").cast("long")))
+        crowded = _crowded_entries(_all_entries(items, seeds, masks), radius, cell_rows)
+        found.append(crowded)
         skipped = crowded.groupBy("node").agg(F.collect_list("table").alias("crowded"))
         items = items.join(lookup(skipped), "node", "left")
     all_routes = _routes(masks, seeds, shared)
@@ -397,12 +432,40 @@ def meeting_tables(
             .mapInArrow(partial(_parcels, **layout), "shard long, parcel binary")
             .repartition("shard")
             .sortWithinPartitions("shard")
-            .mapInArrow(search, "node long, table int, company long")
+            .mapInArrow(search, "node long, table int, company long, partner long")
         )
-        found.append(stored(close))
+        found.append(stored(close, UNIQUE_VALUES))
     meetings = reduce(DataFrame.union, found).repartition("node")
-    first_meetings = meetings.groupBy("node", "company").agg(F.min("table").alias("table"))
-    return first_meetings.groupBy("node").agg(F.collect_list("table").alias("tables"))
+    firsts = meetings.groupBy("node", "company").agg(F.min("table").alias("table"), F.min("partner").alias("partner"))
+    listed = firsts.groupBy("node").agg(
+        F.collect_list("table").alias("tables"), F.expr("collect_list(nullif(partner, node)) AS lesser")
+    )
+    ranked = "transform(array_distinct(lesser), one -> struct(size(array_remove(lesser, one)) AS rest, one AS partner))"
+    return listed.selectExpr("node", "tables", f"coalesce(array_min({ranked}).partner, node) AS partner")
+
+
+def _similar_partners(batches: Batches, similar: Similar) -> Batches:
+    for batch in batches:
+        passed = list(map(similar, batch["text"].to_pylist(), batch["parent_text"].to_pylist()))
+        yield batch.select(["node", "parent"]).filter(pa.array(passed, pa.bool_()))
+
+
+def _partner_links(items: DataFrame, similar: Similar) -> DataFrame:
+    """At most one link for each node: to the end of its chain of partners, as far as their texts are similar."""
+    children = items.where("partner < node").selectExpr("node", "partner AS parent", "text")
+    pairs = children.join(items.selectExpr("node AS parent", "text AS parent_text"), "parent")
+    passed = stored(pairs.mapInArrow(partial(_similar_partners, similar=similar), "node long, parent long"))
+    return follow_to_roots(passed).selectExpr("node", "root AS other")
+
+
+def _open_tables(items: DataFrame, known: DataFrame, bucket: Column, masks: list[int]) -> DataFrame:
+    """Each ``node`` that shares a bucket with another group, its own ``group``, and the ``tables`` where it does."""
+    nodes = items.select("node", "fingerprints", "tables").join(lookup(known), "node", "left")
+    entries = _seeded_entries(nodes, F.col("tables"), masks)
+    entries = entries.select("node", "table", F.coalesce("other", "node").alias("group"), bucket.alias("bucket"))
+    divided = entries.groupBy("bucket").agg(F.expr("min(group) < max(group) AS divided")).where("divided")
+    members = entries.join(lookup(divided.select("bucket")), "bucket", "semi")
+    return members.groupBy("node", "group").agg(F.collect_list("table").alias("tables"))
 
 
 def united_links(
@@ -410,8 +473,15 @@ def united_links(
 ) -> DataFrame:
     """Like :func:`near_links`, for the pairs of all seeds together.
 
-    ``items`` has a ``node``, its ``text``, its ``fingerprints`` and the ``tables`` from :func:`meeting_tables`.
+    ``items`` has a ``node``, its ``text``, its ``fingerprints`` and the columns from :func:`meeting_tables`.
+
+    A family of near copies meets in every table, and each would verify and link all its members anew. So a node is
+    first compared with its partner, which connects most of a family at one link per member. Texts then travel only to
+    the buckets that still hold several groups, where every pair that can still matter is compared.
     """
+    bucket, known = _bucket(masks * seeds), _partner_links(items, similar)
+    unsettled = items.drop("tables").join(lookup(_open_tables(items, known, bucket, masks)), "node")
+    entries = _seeded_entries(stored(unsettled, UNIQUE_VALUES), F.col("tables"), masks)
+    carried = ["node", "partner", "group", "fingerprint", "fingerprints", "text"]
     compare = partial(_spanning_links, masks=masks, radius=radius, similar=similar)
-    entries = _seeded_entries(items, F.col("tables"), masks)
-    return _links(entries, ["node", "fingerprint", "fingerprints", "text"], _bucket(masks * seeds), compare, cell_rows)
+    return _links(entries, carried, bucket, compare, cell_rows, known)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kerbsight.execution import lookup
 from kerbsight.llm import batches as arrays
 from kerbsight.llm.batches import Batches
-from kerbsight.llm.corpus import stored, texts_of
+from kerbsight.llm.corpus import UNIQUE_VALUES, stored, texts_of
 from kerbsight.llm.edit_distance import edit_similar
 from kerbsight.llm.hamming import meeting_tables, pigeonhole_masks, united_links, weighted_simhashes
 from kerbsight.operators.graphs import connected_components
@@ -124,23 +124,24 @@ def _groups(texts: DataFrame, lines: DataFrame, matching: LineMatching) -> DataF
     The search runs on fingerprints alone first, so that only the lines with a close neighbour travel with their text.
     """
     search = matching.seeds, pigeonhole_masks(matching.radius, matching.blocks), matching.max_distance
-    close = stored(lines.select("node", "source", "fingerprints").join(lookup(meeting_tables(lines, *search)), "node"))
+    meetings = lookup(meeting_tables(lines, *search))
+    close = stored(lines.select("node", "source", "fingerprints").join(meetings, "node"), UNIQUE_VALUES)
     wanted = close.groupBy("source.doc_id").agg(F.expr("collect_list(struct(source.line, node)) AS wanted"))
     holders = texts.join(lookup(wanted), "doc_id")
     candidates = holders.mapInArrow(_wanted_lines, "node long, text string").join(close.drop("source"), "node")
     similar = partial(edit_similar, min_similarity=matching.min_similarity)
-    return connected_components(united_links(stored(candidates), *search, similar))
+    return connected_components(united_links(stored(candidates, UNIQUE_VALUES), *search, similar))
 
 
 def _repeats(texts: DataFrame, matching: LineMatching) -> DataFrame:
     describe = partial(_occurrences, gram_bytes=matching.gram_bytes, seeds=matching.seeds)
     schema = "doc_id long, line int, digest long, fingerprint long, fingerprints array<long>"
-    occurrences = stored(texts.mapInArrow(describe, schema))
+    occurrences = stored(texts.mapInArrow(describe, schema), UNIQUE_VALUES)
     # Any occurrence can supply a line's text. Plain numbers, unlike a struct, are aggregated without sorting.
     distinct = occurrences.groupBy(*_CONTENT, "fingerprints").agg(
         F.expr("struct(first(doc_id) AS doc_id, first(line) AS line) AS source"), F.expr("count(*) AS n")
     )
-    lines = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
+    lines = stored(distinct.withColumn("node", F.monotonically_increasing_id()), UNIQUE_VALUES)
     linked = _groups(texts, lines, matching)
     linked = lookup(linked.union(linked.selectExpr("component AS node", "component").distinct()))
     repeated = lines.join(linked, "node", "left").where("n > 1 OR component IS NOT NULL")

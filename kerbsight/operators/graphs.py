@@ -40,14 +40,15 @@ def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between ``node`` and ``other``: the least node (``component``) of each ``node`` that has a lesser one.
 
-    Every node is merged into its least neighbour, and the edges that remain are handled in the same way.
+    Every node is merged into its least neighbour, and the edges that remain are handled in the same way. An edge that
+    is given many times is joined only once.
     """
     downwards = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    edges = pinned(downwards.where("node != other"))
+    edges = pinned(downwards.where("node != other").distinct())
     if edges.isEmpty():
         return edges.limit(0).withColumnRenamed("other", "component")
     roots = follow_to_roots(edges.groupBy("node").agg(F.min("other").alias("parent")))
-    with written(_renamed(_renamed(edges, "node", roots), "other", roots).distinct()) as remaining:
+    with written(_renamed(_renamed(edges, "node", roots), "other", roots).where("node != other")) as remaining:
         merged = connected_components(remaining)
     members = _renamed(roots.selectExpr("node", "root AS component"), "component", merged.toDF("node", "root"))
     return pinned_table(members.unionByName(merged))

@@ -193,6 +193,26 @@ def test_shared_and_separate_routes_lose_no_pair(spark, shard_rows):
     assert links and components(nodes, lambda a, b: (a, b) in links) == components(nodes, linked)
 
 
+def near_fingerprints(spark, texts: list[str], **layout):
+    """Items whose ten fingerprints each differ from zero in three bits at most, so that they meet in many tables."""
+    prints = np.bitwise_or.reduce(1 << np.random.default_rng(3).integers(0, 64, (3, len(texts), 10))).tolist()
+    items = stored(spark.createDataFrame(pa.table({"node": range(len(texts)), "fingerprints": prints, "text": texts})))
+    return stored(items.join(hamming.meeting_tables(items, 10, hamming.pigeonhole_masks(3, 5), 8, **layout), "node"))
+
+
+@pytest.mark.parametrize("layout", [{}, {"cell_rows": 16}, {"cell_rows": 16, "shard_rows": 64}])
+def test_a_family_that_meets_in_many_tables_gets_one_link_per_member(spark, layout):
+    items = near_fingerprints(spark, ["same"] * 300, **layout)
+    links = tuples_of(hamming.united_links(items, 10, hamming.pigeonhole_masks(3, 5), 8, operator.eq))
+    assert len(links) == 299 and set(links) == {(node, 0) for node in range(1, 300)}
+
+
+def test_nodes_that_are_unlike_their_partner_still_find_each_other(spark):
+    items, nodes = near_fingerprints(spark, ["unlike any", *["odd", "even"] * 20]), list(range(41))
+    links = set(tuples_of(hamming.united_links(items, 10, hamming.pigeonhole_masks(3, 5), 8, operator.eq)))
+    assert components(nodes, lambda a, b: (a, b) in links) == dict(enumerate([0, *[1, 2] * 20]))
+
+
 def test_a_crowded_fingerprint_is_verified_completely(spark):
     texts = [f"{stem}{number:02}" for stem in ("a" * 8, "b" * 8) for number in range(30)] + ["aaaaaaxx07", "unlike any"]
     rows = [(number, 5, text) for number, text in enumerate(texts)]

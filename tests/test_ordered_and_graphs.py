@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kerbsight.operators import groups, ordered
+from kerbsight.operators import graphs, groups, ordered
 from kerbsight.operators.graphs import connected_components, follow_to_roots
 from tests.comparing import tuples_of
 
@@ -65,3 +65,11 @@ def test_components_of_shuffled_paths(spark):
     edges = [pair for path in paths for pair in zip(path, path[1:])] + [(nodes[0], nodes[0]), (nodes[9], nodes[3])]
     expected = sorted((node, min(path)) for path in paths for node in path if node != min(path))
     assert tuples_of(connected_components(spark.createDataFrame(edges, "node int, other int"))) == expected
+
+
+def test_a_repeated_edge_is_joined_once(spark, monkeypatch):
+    joined, renamed = [], graphs._renamed
+    monkeypatch.setattr(graphs, "_renamed", lambda rows, *rest: joined.append(rows.count()) or renamed(rows, *rest))
+    edges = spark.createDataFrame([(1, 0), (0, 1), (2, 1)] * 100, "node int, other int")
+    assert tuples_of(connected_components(edges)) == [(1, 0), (2, 0)]
+    assert max(joined) == 2
